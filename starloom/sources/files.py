@@ -1,0 +1,72 @@
+"""Folder listings and small marker files, on whatever file system Spark itself can reach."""
+
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names in a folder, without those that Spark treats as hidden; none if it is missing."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, if they are missing."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a uniquely named folder under ``parent`` that is removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    system, location = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file that appears whole or not at all."""
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/_{name}.draft"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a file made by ``write_marker``."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

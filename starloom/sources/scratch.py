@@ -1,0 +1,37 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starloom.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a one-machine session may leave it unset."""
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty shared folder that lasts until the application ends."""
+    return files.make_temporary_folder(spark, shared_folder(spark), f"starloom-{label}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table.
+
+    This cuts the lineage as ``checkpoint`` does. Being Parquet, the copy can also be read column by
+    column, and its true size is known when later joins are planned.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
