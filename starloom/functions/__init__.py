@@ -23,3 +23,8 @@ def holds(condition: Column) -> Column:
 def any_null(values: Iterable[ColumnOrName]) -> Column:
     """Whether one of the values is null."""
     return reduce(or_, map(F.isnull, values), F.lit(False))
+
+
+def stable_draw(identifier: ColumnOrName, seed: int = 0) -> Column:
+    """A uniform number from 0 to 1 that depends only on the identifier and the seed."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identifier), 1) / float(2**63)

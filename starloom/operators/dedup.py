@@ -37,12 +37,16 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def without_copies(rows: DataFrame, removed: DataFrame) -> DataFrame:
     """``rows`` less one copy for each row of ``removed``.
 
-    ``exceptAll`` gives the same rows, but has one task write out all remaining copies of a row. Here they
-    are counted, cut into chunks, and spread over the cluster before they are written out again.
+    ``exceptAll`` gives the same rows, but has one task write out all remaining copies of a row.
     """
     signed = rows.withColumn("_copies", F.lit(1)).unionByName(removed.withColumn("_copies", F.lit(-1)))
-    left = signed.groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies")).filter(F.col("_copies") > 0)
-    starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_PER_CHUNK))
-    chunks = left.withColumn("_start", F.explode(starts)).repartition("_start", *rows.columns)
-    size = F.least(F.col("_copies") - F.col("_start"), F.lit(COPIES_PER_CHUNK))
-    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).select(*rows.columns)
+    remaining = signed.groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies"))
+    return repeat_rows(remaining, F.col("_copies"), "_copy").select(*rows.columns)
+
+
+def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
+    """Each row so many times, numbered from 1 in column ``name``. Long runs are shared out in chunks."""
+    starts = F.sequence(F.lit(1), times, F.lit(COPIES_PER_CHUNK))
+    chunks = rows.filter(times > 0).withColumn(name, F.explode(starts)).repartition(name, *rows.columns)
+    last = F.least(F.col(name) + COPIES_PER_CHUNK - 1, times)
+    return chunks.withColumn(name, F.explode(F.sequence(name, last)))

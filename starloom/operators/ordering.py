@@ -34,16 +34,20 @@ def with_running_totals(
     cheap projection of one. At most ``MAX_RANGES`` cuts and totals leave the cluster.
     """
     sort_key = F.struct(*(column(part).alias(f"part_{index}") for index, part in enumerate(order_by)))
-    ranged, range_count = _with_range(rows, sort_key)
-    sums = ranged.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    totals = {row["_range"]: row for row in sums.collect()}
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    types = {field.name: field.dataType for field in rows.select(*sums).schema}
+    row_count = rows.count()
+    if not row_count:
+        return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in types.items()})
+    ranged, range_count = _with_range(rows, sort_key, row_count)
+    totals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
 
     so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     running = {}
     for name, amount in amounts.items():
         per_range = (totals[index][name] if index in totals else 0 for index in range(range_count))
         earlier = ",".join(str(total) for total in accumulate(per_range, initial=0))
-        offsets = _array_literal(f"[{earlier}]", sums.schema[name].dataType)
+        offsets = _array_literal(f"[{earlier}]", types[name])
         running[name] = F.sum(amount).over(so_far) + offsets[F.col("_range")]
     return ranged.withColumns(running).drop("_range")
 
@@ -70,9 +74,9 @@ def with_previous(
     return marked.filter(~at_edge).unionByName(edges).drop("_period", "_opens", "_closes")
 
 
-def _with_range(rows: DataFrame, sort_key: Column) -> tuple[DataFrame, int]:
+def _with_range(rows: DataFrame, sort_key: Column, row_count: int) -> tuple[DataFrame, int]:
     """Add ``_range``, the number of cuts below the row, by a binary search of one projection per halving."""
-    cuts, cut_count = _sample_cuts(rows.select(sort_key.alias("key")))
+    cuts, cut_count = _sample_cuts(rows.select(sort_key.alias("key")), row_count)
     ranged = rows.withColumn("_range", F.lit(0))
     for power in reversed(range(max(cut_count.bit_length(), 1))):
         further = F.col("_range") + 2**power
@@ -81,11 +85,11 @@ def _with_range(rows: DataFrame, sort_key: Column) -> tuple[DataFrame, int]:
     return ranged, cut_count + 1
 
 
-def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
+def _sample_cuts(keys: DataFrame, row_count: int) -> tuple[Column, int]:
     """Ascending keys that split the table into ranges of similar size, and how many there are."""
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
-    sample = keys.sample(min(1.0, sample_size / max(keys.count(), 1)), seed=0)
+    sample = keys.sample(min(1.0, sample_size / row_count), seed=0)
     spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % SAMPLES_PER_RANGE == 0)
     cuts = F.slice(spaced, 1, MAX_RANGES - 1)
     text, count = sample.agg(F.to_json(cuts), F.size(cuts)).first()

@@ -1,0 +1,27 @@
+"""Who is behind an order, and where they are."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.functions.codes import state_label
+from starloom.operators.joins import lookup
+
+BUYER = "customer_unique_id"
+
+
+def with_state(rows: DataFrame, parties: DataFrame, party: str, name: str = "state") -> DataFrame:
+    """Add the state of each row's ``customer`` or ``seller``; ``Unknown`` if either is missing."""
+    states = parties.select(f"{party}_id", F.col(f"{party}_state").alias(name))
+    return lookup(rows, states, f"{party}_id").withColumn(name, state_label(name))
+
+
+def with_buyer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The orders of known accounts, with the columns of the account and so with the buyer behind it."""
+    return lookup(orders, customers, "customer_id", "inner")
+
+
+def with_position(parties: DataFrame, positions: DataFrame, party: str) -> DataFrame:
+    """Add ``<party>_lat`` and ``<party>_lng`` to customers or sellers, from the positions of zips."""
+    zip_code = f"{party}_zip_code_prefix"
+    role = positions.withColumnsRenamed({"zip_code_prefix": zip_code, "lat": f"{party}_lat", "lng": f"{party}_lng"})
+    return lookup(parties, role, zip_code)
