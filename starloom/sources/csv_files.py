@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from starloom import schemas
 from starloom.errors import ErrorBudgetExceeded
-from starloom.functions import casts
+from starloom.functions import casts, holds
 from starloom.operators.aggregates import named, stack
 from starloom.operators.joins import lookup
 from starloom.schemas import Source
@@ -28,6 +28,7 @@ from starloom.sources.tables import TableFolder, local_table
 DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
 _MISSHAPEN = "_misshapen_record"
+_NONCHARACTER = "\uffff"
 _PARTS_PREFIX = "file_name="
 
 
@@ -44,6 +45,11 @@ def reader_options(quoted_line_breaks: bool = True) -> dict[str, str]:
     """Options for a batch or stream reader whose output goes to ``convert_records``."""
     return DIALECT | {
         "multiLine": str(quoted_line_breaks),
+        # Left to itself, the parser takes the first line's ending for all, and loses records in mixed files.
+        "lineSep": "\n",
+        # It would also skip records that start with "#", and drop NUL inside quotes. Neither can be turned off.
+        "comment": _NONCHARACTER,
+        "charToEscapeQuoteEscaping": _NONCHARACTER,
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": _MISSHAPEN,
         "columnPruning": "false",
@@ -58,7 +64,7 @@ def reader_schema(schema: StructType) -> StructType:
 def convert_records(records: DataFrame, schema: StructType, file_name: Column) -> DataFrame:
     """Type the fields by position. A bad record gets a ``problem`` and keeps its ``record_text``."""
     typed = {field.name: casts.read_field(field.name, field.dataType) for field in schema}
-    converted = records.select(
+    converted = _without_carriage_returns(records, schema.names[-1]).select(
         file_name.alias("file_name"), _MISSHAPEN, F.struct(*schema.names).alias("_fields"), *named(typed)
     )
     problem = F.when(F.col(_MISSHAPEN).isNotNull(), "wrong number of fields")
@@ -147,6 +153,12 @@ def require_accepted(file_report: DataFrame) -> None:
         raise ErrorBudgetExceeded("\n".join(["files refused:", *lines]))
 
 
+def _without_carriage_returns(records: DataFrame, last_field: str) -> DataFrame:
+    """Drop the carriage return that ends a record, and the records that hold nothing else."""
+    filled = records.filter(~holds(F.btrim(F.col(_MISSHAPEN), F.lit("\r\n")) == ""))
+    return filled.withColumn(last_field, F.nullif(F.regexp_replace(last_field, r"\r\z", ""), F.lit("")))
+
+
 def _file_report(listed: DataFrame, records: DataFrame, error_budget: int | None) -> DataFrame:
     counts = records.groupBy("file_name").agg(
         F.count_if(F.col("problem").isNull()).alias("good_records"), F.count("problem").alias("bad_records")

@@ -1,15 +1,16 @@
 """A Parquet table that takes upserts at the cost of the change rather than of the table."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.aggregates import stack
+from starloom.operators.joins import lookup
 from starloom.schemas import conform
 from starloom.sources import files
-from starloom.sources.tables import local_table, write_counted
+from starloom.sources.tables import TableFolder, local_table, write_counted
 
 _SNAPSHOT, _DELTA = "snapshot", "delta"
 
@@ -29,23 +30,27 @@ class KeyedTable:
     key: tuple[str, ...]
     max_deltas: int = 24
 
+    @classmethod
+    def at(cls, folder: TableFolder, name: str, schema: StructType, *key: str) -> "KeyedTable":
+        """The keyed table of that name in a folder; it is empty until something is written."""
+        return cls(folder.spark, f"{folder.root}/{name}", schema, key)
+
     def read(self) -> DataFrame:
         """The current rows. Only the deltas are ranked; the snapshot just loses the keys they hold."""
         versions = self._live_versions()
-        if not versions:
-            return local_table(self.spark, self.schema)
-        oldest, later = self._rows(versions[0]), versions[1:]
-        if not later:
+        oldest = self._rows(versions[:1]).drop("_version")
+        if len(versions) <= 1:
             return oldest
-        deltas = self._numbered(later)
+        deltas = self._rows(versions[1:])
         return self._newest(deltas).unionByName(oldest.join(deltas, list(self.key), "left_anti"))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are all or some of the key."""
-        versions = self._live_versions()
-        if not versions:
-            return local_table(self.spark, self.schema)
-        return self._newest(self._numbered(versions).join(wanted, wanted.columns, "left_semi"))
+        return self._newest(lookup(self._rows(self._live_versions()), wanted.distinct(), wanted.columns, "left_semi"))
+
+    def high_water_mark(self, name: str) -> int:
+        """The greatest value of a counter column that upserts never lower; 0 for an empty table."""
+        return self._rows(self._live_versions()).agg(F.max(name)).first()[0] or 0
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -80,12 +85,11 @@ class KeyedTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/versions/{version:09d}"
 
-    def _rows(self, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(version))
-
-    def _numbered(self, versions: list[int]) -> DataFrame:
-        parts = [self._rows(version).withColumn("_version", F.lit(version)) for version in versions]
-        return reduce(DataFrame.unionByName, parts)
+    def _rows(self, versions: list[int]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        parts = {version: reader.parquet(self._folder(version)) for version in versions}
+        parts = parts or {0: local_table(self.spark, self.schema)}
+        return stack(rows.withColumn("_version", F.lit(version)) for version, rows in parts.items())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
