@@ -18,6 +18,8 @@ from starloom.schemas import TOTAL
 
 log = logging.getLogger(__name__)
 
+Outcome = tuple[Column, Column, Column]
+
 
 @dataclass(frozen=True)
 class Figure:
@@ -30,55 +32,52 @@ class Figure:
 
 @dataclass(frozen=True)
 class Check:
-    """A rule about a table. ``outcome`` turns the values of the figures into observed, total and status."""
+    """A rule about the table of its first figure. ``outcome`` turns the figures into observed, total and status."""
 
+    kind: str
     name: str
-    table: str
     figures: Sequence[Figure]
-    outcome: Callable[..., tuple[Column, Column, Column]]
+    outcome: Callable[..., Outcome]
 
-
-def _rows(table: str, where: Column | None = None) -> Figure:
-    return Figure(table, F.count("*") if where is None else F.count_if(where))
+    @property
+    def table(self) -> str:
+        return self.figures[0].table
 
 
-def no_rows(table: str, offending: Column, name: str) -> Check:
+def no_rows(table: str, offending: Column, name: str, kind: str = "count") -> Check:
     """Fails if any row meets the condition. A row for which it is null does not."""
-    figures = [_rows(table, offending), _rows(table)]
-    return Check(name, table, figures, lambda found, total: (found, total, verdicts.fail_if(found > 0)))
+    return Check(kind, name, [_rows(table, offending), _rows(table)], _none_allowed)
 
 
 def some_rows(table: str, wanted: Column, name: str) -> Check:
     """Fails unless a row meets the condition."""
     figures = [_rows(table, wanted), _rows(table)]
-    return Check(name, table, figures, lambda found, total: (found, total, verdicts.fail_if(found == 0)))
+    return Check("count", name, figures, lambda found, total: (found, total, verdicts.fail_if(found == 0)))
 
 
 def not_null(table: str, column: str) -> Check:
     """Fails if the column is ever null."""
-    return no_rows(table, F.col(column).isNull(), f"{column} is never null")
+    return no_rows(table, F.isnull(column), f"{column} is never null", "not_null")
 
 
 def in_range(table: str, column: str, lowest: int, highest: int | None = None) -> Check:
     """Fails if a value lies outside the bounds, which are included. Nulls pass."""
     if highest is None:
-        return no_rows(table, F.col(column) < lowest, f"{column} is at least {lowest}")
-    return no_rows(table, ~F.col(column).between(lowest, highest), f"{column} is from {lowest} to {highest}")
+        return no_rows(table, F.col(column) < lowest, f"{column} is at least {lowest}", "range")
+    return no_rows(table, ~F.col(column).between(lowest, highest), f"{column} is from {lowest} to {highest}", "range")
 
 
 def unique(table: str, *key: str) -> Check:
     """Fails if a key repeats. It counts such keys, not their surplus rows."""
-    figures = [Figure(table, F.count("*"), key), _rows(table)]
-    name = f"{', '.join(key)} is unique"
-    return Check(name, table, figures, lambda found, total: (found, total, verdicts.fail_if(found > 0)))
+    return Check("unique", f"{', '.join(key)} is unique", [Figure(table, F.count("*"), key), _rows(table)], _none_allowed)
 
 
 def null_rate(table: str, column: str, limit_pct: Decimal = verdicts.NULL_LIMIT_PCT) -> Check:
     """Fails if the column's share of nulls is strictly over the limit; skips an empty table."""
     return Check(
+        "null_rate",
         f"{column} is at most {limit_pct}% null",
-        table,
-        [_rows(table, F.col(column).isNull()), _rows(table)],
+        [_rows(table, F.isnull(column)), _rows(table)],
         lambda found, total: (found, total, verdicts.share_verdict(found, total, limit_pct)),
     )
 
@@ -86,14 +85,14 @@ def null_rate(table: str, column: str, limit_pct: Decimal = verdicts.NULL_LIMIT_
 def profile(table: str, noteworthy: Column, name: str) -> Check:
     """Reports how many rows meet the condition, and never fails."""
     figures = [_rows(table, noteworthy), _rows(table)]
-    return Check(name, table, figures, lambda found, total: (found, total, F.lit(verdicts.INFO)))
+    return Check("profile", name, figures, lambda found, total: (found, total, F.lit(verdicts.INFO)))
 
 
 def same_row_count(table: str, source: str, source_filter: Column | None = None) -> Check:
     """Fails unless the table has as many rows as its source."""
     return Check(
+        "row_count",
         f"row count matches {source}",
-        table,
         [_rows(table), _rows(source, source_filter)],
         lambda actual, expected: (F.abs(actual - expected), actual, verdicts.fail_if(actual != expected)),
     )
@@ -103,16 +102,12 @@ def same_total(
     table: str, source: str, amount: ColumnOrName, tolerance_pct: Decimal = verdicts.MONEY_TOLERANCE_PCT
 ) -> Check:
     """Fails if an amount adds up differently in the table and its source."""
-    return Check(
-        f"money total matches {source}",
-        table,
-        [Figure(table, money.total(amount)), Figure(source, money.total(amount))],
-        lambda actual, expected: (
-            F.abs(actual - expected),
-            expected,
-            verdicts.totals_verdict(expected, actual, tolerance_pct),
-        ),
-    )
+
+    def outcome(actual: Column, expected: Column) -> Outcome:
+        return F.abs(actual - expected), expected, verdicts.totals_verdict(expected, actual, tolerance_pct)
+
+    figures = [Figure(table, money.total(amount)), Figure(source, money.total(amount))]
+    return Check("total", f"money total matches {source}", figures, outcome)
 
 
 def run_checks(checks: Sequence[Check], read: Callable[[str], DataFrame]) -> DataFrame:
@@ -156,3 +151,11 @@ def require_passed(report: DataFrame) -> None:
             failures.append(line)
     if failures:
         raise ValidationFailed("\n".join([f"{len(failures)} checks failed:", *failures]))
+
+
+def _rows(table: str, where: Column | None = None) -> Figure:
+    return Figure(table, F.count("*") if where is None else F.count_if(where))
+
+
+def _none_allowed(found: Column, total: Column) -> Outcome:
+    return found, total, verdicts.fail_if(found > 0)
