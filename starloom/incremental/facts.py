@@ -104,7 +104,8 @@ class MonthlyPaymentFact:
     def _prepare(self, changes: DataFrame) -> None:
         new_key = F.when(~F.col("is_deleted"), dates.date_key(APPROVED))
         new_keys = winning_changes(changes).select("order_id", F.struct(new_key.alias("key")).alias("new"))
-        moved = lookup(self.read(), new_keys, "order_id", "inner").filter("NOT payment_date_key <=> new.key")
+        old_keys = self.read().select("order_id", "payment_date_key", MONTH).distinct()
+        moved = old_keys.join(new_keys, "order_id").filter("NOT payment_date_key <=> new.key")
         ends = moved.select(F.explode(F.array(MONTH, self._month("new.key"))).alias(MONTH))
         months = self._months(self.folder.replace("backfill_months", ends.distinct()))
         date_key = F.when(F.isnotnull("new"), F.col("new.key")).otherwise(F.col("payment_date_key"))

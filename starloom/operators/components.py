@@ -12,12 +12,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step every node merges into the neighbour, or itself, that a fresh hash puts first. The graph
     shrinks by a constant factor each time, so even a long chain takes a logarithmic number of ever cheaper
-    steps. No neighbourhood is ever gathered, and each step is stored, so lineage stays short.
+    steps. The first step goes by the nodes' own order instead, which folds a star around its least node at
+    once. No neighbourhood is ever gathered, and each step is stored, so lineage stays short.
     """
     edges = _stored_links(edges)
     merges = []
     while not edges.isEmpty():
-        merges.append(materialize(_leaders(edges, seed=len(merges)), "leaders"))
+        merges.append(materialize(_leaders(edges, step=len(merges)), "leaders"))
         edges = _stored_links(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
     if not merges:
         return edges.toDF("node", "component")
@@ -32,9 +33,10 @@ def _stored_links(edges: DataFrame) -> DataFrame:
     return materialize(links.distinct(), "links")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
     def drawn(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+        draw = F.xxhash64(F.lit(step), node) if step else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(drawn("a"), drawn("b")).alias("first"))
     return ends.groupBy("node").agg(F.min("first")["node"].alias("component"))

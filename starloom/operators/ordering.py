@@ -7,6 +7,7 @@ total of all earlier ranges is added. Where the cuts fall affects the balance on
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,37 +20,47 @@ RANGES_PER_PARTITION = 4
 SAMPLES_PER_RANGE = 20
 
 
-def with_dense_key(rows: DataFrame, name: str, order_by: Sequence[ColumnOrName], after: int = 0) -> DataFrame:
+class _Cuts(NamedTuple):
+    """A constant array of ascending sort keys that split a table into ranges of similar size."""
+
+    keys: Column
+    size: int
+
+
+def with_dense_key(
+    rows: DataFrame, name: str, order_by: Sequence[ColumnOrName], after: int = 0, origin: DataFrame | None = None
+) -> DataFrame:
     """Prepend a column that numbers the rows from ``after + 1``, without gaps, in ascending order."""
-    numbered = with_running_totals(rows, order_by, {name: F.lit(1)})
+    numbered = with_running_totals(rows, order_by, {name: F.lit(1)}, origin)
     return numbered.select((F.col(name) + after).alias(name), *rows.columns)
 
 
 def with_running_totals(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], amounts: Mapping[str, Column]
+    rows: DataFrame, order_by: Sequence[ColumnOrName], amounts: Mapping[str, Column], origin: DataFrame | None = None
 ) -> DataFrame:
     """Add, for each never-null amount, its sum up to and including the row, in ascending order.
 
-    The sort columns are scanned before the result is planned, so ``rows`` should be a stored table or a
-    cheap projection of one. At most ``MAX_RANGES`` cuts and totals leave the cluster.
+    The sort columns are scanned before the result is planned, and at most ``MAX_RANGES`` cuts and totals
+    leave the cluster. So ``rows`` should be a stored table. If it is one with columns joined on, pass that
+    table as ``origin`` and the joins run only once.
     """
+    origin = rows if origin is None else origin
     sort_key = F.struct(*(column(part).alias(f"part_{index}") for index, part in enumerate(order_by)))
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    types = {field.name: field.dataType for field in rows.select(*sums).schema}
-    row_count = rows.count()
+    types = {field.name: field.dataType for field in origin.select(*sums).schema}
+    row_count = origin.count()
     if not row_count:
         return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in types.items()})
-    ranged, range_count = _with_range(rows, sort_key, row_count)
-    totals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
+    cuts = _sample_cuts(origin.select(sort_key.alias("key")), row_count)
+    totals = {row["_range"]: row for row in _with_range(origin, sort_key, cuts).groupBy("_range").agg(*sums).collect()}
 
     so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     running = {}
     for name, amount in amounts.items():
-        per_range = (totals[index][name] if index in totals else 0 for index in range(range_count))
+        per_range = (totals[index][name] if index in totals else 0 for index in range(cuts.size + 1))
         earlier = ",".join(str(total) for total in accumulate(per_range, initial=0))
-        offsets = _array_literal(f"[{earlier}]", types[name])
-        running[name] = F.sum(amount).over(so_far) + offsets[F.col("_range")]
-    return ranged.withColumns(running).drop("_range")
+        running[name] = F.sum(amount).over(so_far) + _array_literal(f"[{earlier}]", types[name])[F.col("_range")]
+    return _with_range(rows, sort_key, cuts).withColumns(running).drop("_range")
 
 
 def with_previous(
@@ -74,26 +85,24 @@ def with_previous(
     return marked.filter(~at_edge).unionByName(edges).drop("_period", "_opens", "_closes")
 
 
-def _with_range(rows: DataFrame, sort_key: Column, row_count: int) -> tuple[DataFrame, int]:
-    """Add ``_range``, the number of cuts below the row, by a binary search of one projection per halving."""
-    cuts, cut_count = _sample_cuts(rows.select(sort_key.alias("key")), row_count)
-    ranged = rows.withColumn("_range", F.lit(0))
-    for power in reversed(range(max(cut_count.bit_length(), 1))):
-        further = F.col("_range") + 2**power
-        is_above = sort_key > F.get(cuts, further - 1)
-        ranged = ranged.withColumn("_range", F.when(is_above, further).otherwise(F.col("_range")))
-    return ranged, cut_count + 1
-
-
-def _sample_cuts(keys: DataFrame, row_count: int) -> tuple[Column, int]:
-    """Ascending keys that split the table into ranges of similar size, and how many there are."""
+def _sample_cuts(keys: DataFrame, row_count: int) -> _Cuts:
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
     sample = keys.sample(min(1.0, sample_size / row_count), seed=0)
     spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % SAMPLES_PER_RANGE == 0)
     cuts = F.slice(spaced, 1, MAX_RANGES - 1)
-    text, count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-    return _array_literal(text, keys.schema["key"].dataType), count
+    text, size = sample.agg(F.to_json(cuts), F.size(cuts)).first()
+    return _Cuts(_array_literal(text, keys.schema["key"].dataType), size)
+
+
+def _with_range(rows: DataFrame, sort_key: Column, cuts: _Cuts) -> DataFrame:
+    """Add ``_range``, the number of cuts below the row, by a binary search of one projection per halving."""
+    ranged = rows.withColumns({"_sort_key": sort_key, "_range": F.lit(0)})
+    for power in reversed(range(cuts.size.bit_length())):
+        further = F.col("_range") + 2**power
+        is_above = F.col("_sort_key") > F.get(cuts.keys, further - 1)
+        ranged = ranged.withColumn("_range", F.when(is_above, further).otherwise(F.col("_range")))
+    return ranged.drop("_sort_key")
 
 
 def _array_literal(json_text: str, element_type: DataType) -> Column:

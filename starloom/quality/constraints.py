@@ -54,7 +54,10 @@ def foreign_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def calendar_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each date key of the warehouse ``tables``: rows that a join to the calendar would lose."""
+    """For each date key of the warehouse ``tables``: rows that a join to the calendar would lose.
+
+    A table may be condensed, with a ``row_count`` that says how many rows each of its rows stands for.
+    """
     report = stack(_date_key_figures(name, tables[name]) for name in DATE_KEYS)
     return report.withColumn("status", verdicts.fail_if(F.col("outside_rows") > 0))
 
@@ -88,15 +91,16 @@ def _orphan_figures(link: ForeignKey, children: DataFrame, parents: DataFrame) -
 
 def _date_key_figures(table: str, rows: DataFrame) -> DataFrame:
     first, last = (dates.date_key(F.lit(day)) for day in (dates.CALENDAR_START, dates.CALENDAR_END))
+    row_count = F.col("row_count") if "row_count" in rows.columns else F.lit(1)
     return aggregate_rows(
         rows,
         (
             {
                 "table_name": F.lit(table),
                 "column_name": F.lit(key),
-                "total_rows": F.count("*"),
-                "null_rows": F.count_if(F.isnull(key)),
-                "outside_rows": F.count_if(~F.col(key).between(first, last)),
+                "total_rows": sum_where(row_count),
+                "null_rows": sum_where(row_count, F.isnull(key)),
+                "outside_rows": sum_where(row_count, ~F.col(key).between(first, last)),
                 "min_key": F.min(key),
                 "max_key": F.max(key),
             }

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starloom.errors import ConversionFailed
 from starloom.functions.orders import delivery_date_keys, is_delivered, order_date_keys
 from starloom.functions.reviews import review_date_keys
-from starloom.operators.joins import lookup
 from starloom.quality import anomalies, constraints, profiles, reconciliation
 from starloom.schemas import SOURCES
 from starloom.session import side_by_side
@@ -41,7 +40,8 @@ def check_calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     dated_orders = orders.withColumns(order_date_keys())
 
     def dated_by_approval(lines: DataFrame, key: str) -> DataFrame:
-        return lookup(lines, dated_orders.select("order_id", F.col("approved_date_key").alias(key)), "order_id")
+        per_order = lines.groupBy("order_id").agg(F.count("*").alias("row_count"))
+        return per_order.join(dated_orders.withColumnRenamed("approved_date_key", key), "order_id", "left")
 
     return constraints.calendar_coverage(
         {

@@ -74,13 +74,22 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
-        path = f"{self.folder.path(self.name)}/batch_no={batch_no}"
-        conform(rows, self.schema).write.parquet(path, mode="overwrite")
-        return self.folder.spark.read.schema(self.schema).parquet(path)
+        conform(rows, self.schema).write.parquet(self._batch_path(batch_no), mode="overwrite")
+        return self.read_batch(batch_no)
+
+    def read_batch(self, batch_no: int) -> DataFrame:
+        """The rows of one batch; none if there was no such batch."""
+        return self._read(self._batch_path(batch_no))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        spark, path = self.folder.spark, self.folder.path(self.name)
+        return self._read(self.folder.path(self.name)).drop("batch_no")
+
+    def _batch_path(self, batch_no: int) -> str:
+        return f"{self.folder.path(self.name)}/batch_no={batch_no}"
+
+    def _read(self, path: str) -> DataFrame:
+        spark = self.folder.spark
         if not files.exists(spark, path):
             return local_table(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(path).drop("batch_no")
+        return spark.read.schema(self.schema).parquet(path)

@@ -91,21 +91,28 @@ def latest_reviews(inbox: str, target: TableFolder, orders: DataFrame) -> Stream
     return StreamJob(inbox_reader(target.spark, schemas.RAW_REVIEWS).parquet(inbox), store, result, target)
 
 
-def order_payment_match(order_inbox: str, payment_inbox: str, target: TableFolder, salts: int = 4) -> StreamJob:
+def order_payment_match(order_inbox: str, payment_inbox: str, target: TableFolder) -> StreamJob:
     """Append each payment to ``matched_payments`` as soon as both it and its order have arrived.
 
-    Either side waits in the join's state for as long as it takes. An order is kept ``salts`` times there and
-    its payments are shared among the copies, so no one task gets them all. The checkpoint fixes ``salts``.
+    Without a bound on the wait, a stream-stream join would keep every payment for ever, and all those of one
+    order in one task. Here only order headers and unmatched payments are kept, in tables. Each batch takes
+    over the payments that the batch before left waiting, and joins in a way that Spark can split.
     """
     orders = inbox_reader(target.spark, schemas.ORDERS).parquet(order_inbox)
-    payments = inbox_reader(target.spark, schemas.PAYMENTS).parquet(payment_inbox)
-    headers = orders.select(
-        "order_id",
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-        "customer_id",
-        dates.date_key(APPROVED).alias("payment_date_key"),
-    )
-    salted = payments.drop("payment_installments").withColumn("salt", F.pmod(F.hash("payment_sequential"), F.lit(salts)))
-    matches = salted.join(headers, ["order_id", "salt"]).drop("salt")
-    table = AppendTable(target, "matched_payments", matches.schema)
-    return StreamJob(matches, table.append, table.read, target)
+    orders = orders.select("order_id", "customer_id", dates.date_key(APPROVED).alias("payment_date_key"))
+    payments = inbox_reader(target.spark, schemas.PAYMENTS).parquet(payment_inbox).drop("payment_installments")
+    arrivals = payments.unionByName(orders.withColumn("is_order", F.lit(True)), allowMissingColumns=True)
+
+    headers = AppendTable(target, "order_headers", orders.schema)
+    waiting = AppendTable(target, "waiting_payments", payments.schema)
+    matched = AppendTable(target, "matched_payments", arrivals.drop("is_order").schema)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        with held(batch):
+            headers.append(batch.filter("is_order"), batch_no)
+            due = batch.filter(F.isnull("is_order")).select(*payments.columns).union(waiting.read_batch(batch_no - 1))
+            with held(lookup(due, headers.read().withColumn("has_order", F.lit(True)), "order_id")) as tried:
+                matched.append(tried.filter("has_order"), batch_no)
+                waiting.append(tried.filter(F.isnull("has_order")), batch_no)
+
+    return StreamJob(arrivals, store, matched.read, target)

@@ -15,7 +15,7 @@ from starloom.functions import codes, dates
 from starloom.functions.geometry import product_volume
 from starloom.functions.orders import PURCHASED, is_delivered, is_terminal, order_date_keys
 from starloom.operators.aggregates import most_frequent, named
-from starloom.operators.dedup import first_per_key
+from starloom.operators.dedup import first_per_key, repeated_keys
 from starloom.operators.joins import join_aggregate, lookup, lookup_key
 from starloom.operators.ordering import with_dense_key
 from starloom.schemas import conform
@@ -128,13 +128,13 @@ def dim_date(
 
 def dim_customer(customers: DataFrame) -> DataFrame:
     """One row per account; a buyer with several accounts has several rows."""
-    accounts = with_address(_keyed(first_per_key(customers, ["customer_id"]), "customer_key", "customer_id"), "customer")
+    accounts = with_address(_numbered_members(customers, "customer_key", "customer_id"), "customer")
     return conform(accounts, schemas.DIM_CUSTOMER)
 
 
 def dim_seller(sellers: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per seller, valid since the calendar began, with its region and first order date."""
-    members = with_address(_keyed(first_per_key(sellers, ["seller_id"]), "seller_key", "seller_id"), "seller")
+    members = with_address(_numbered_members(sellers, "seller_key", "seller_id"), "seller")
     described = members.join(first_order_dates(items, orders), "seller_id", "left").withColumns(
         {
             "region": codes.state_region("state"),
@@ -148,7 +148,7 @@ def dim_seller(sellers: DataFrame, items: DataFrame, orders: DataFrame) -> DataF
 
 def dim_product(products: DataFrame, translations: DataFrame | None = None) -> DataFrame:
     """One row per product with both category names, its volume and its size class."""
-    members = _keyed(first_per_key(products, ["product_id"]), "product_key", "product_id")
+    members = _numbered_members(products, "product_key", "product_id")
     described = with_english_category(members, translations).withColumns(
         {"product_volume_cm3": product_volume(), "size_bucket": codes.size_bucket(product_volume())}
     )
@@ -157,21 +157,21 @@ def dim_product(products: DataFrame, translations: DataFrame | None = None) -> D
 
 def dim_geolocation(points: DataFrame) -> DataFrame:
     """One row per zip. The city is lower-cased after it is chosen, so case variants vote separately."""
-    zips = _keyed(zip_summaries(points), "geo_key", "zip_code_prefix")
+    zips = _numbered_groups(zip_summaries(points), "geo_key", "zip_code_prefix")
     described = zips.withColumns({"city": F.lower("city"), "region": codes.state_region("state")})
     return conform(described, schemas.DIM_GEOLOCATION)
 
 
 def dim_paymenttype(payments: DataFrame) -> DataFrame:
     """One row per payment type that occurs."""
-    types = _keyed(observed_codes(payments, "payment_type"), "payment_type_key", "payment_type")
+    types = _numbered_groups(observed_codes(payments, "payment_type"), "payment_type_key", "payment_type")
     described = types.withColumn("description_vn", codes.description("payment_type", codes.PAYMENT_TYPES))
     return conform(described, schemas.DIM_PAYMENTTYPE)
 
 
 def dim_orderstatus(orders: DataFrame) -> DataFrame:
     """One row per order status that occurs."""
-    described = _keyed(observed_codes(orders, "order_status"), "status_key", "order_status").withColumns(
+    described = _numbered_groups(observed_codes(orders, "order_status"), "status_key", "order_status").withColumns(
         {
             "is_terminal": is_terminal(),
             "is_success": is_delivered(),
@@ -184,13 +184,20 @@ def dim_orderstatus(orders: DataFrame) -> DataFrame:
 def dim_order(orders: DataFrame, items: DataFrame, customer_dim: DataFrame, status_dim: DataFrame) -> DataFrame:
     """One row per order of any status: the bridge between customers and all four facts."""
     headers = orders.select("order_id", "customer_id", "order_status", *named(order_date_keys()))
-    rows = with_dense_key(headers, "order_key", ["order_id"])
-    rows = lookup_key(rows, status_dim, "order_status", "status_key")
+    rows = lookup_key(headers, status_dim, "order_status", "status_key")
     rows = lookup_key(rows, customer_dim, "customer_id", "customer_key")
     rows = join_aggregate(rows, items, "order_id", F.count("*").alias("item_count"))
+    rows = with_dense_key(rows, "order_key", ["order_id"], origin=orders)
     return conform(rows.withColumnRenamed("status_key", "order_status_key"), schemas.DIM_ORDER)
 
 
-def _keyed(members: DataFrame, surrogate_key: str, natural_key: str) -> DataFrame:
-    """Number the members, storing them first so that the shuffle that made them runs once."""
-    return with_dense_key(materialize(members, surrogate_key), surrogate_key, [natural_key])
+def _numbered_members(rows: DataFrame, surrogate_key: str, natural_key: str) -> DataFrame:
+    """Number one row per natural key. Duplicates are rare, so the keys alone are checked for them first."""
+    if not repeated_keys(rows, [natural_key]).isEmpty():
+        rows = materialize(first_per_key(rows, [natural_key]), surrogate_key)
+    return with_dense_key(rows, surrogate_key, [natural_key])
+
+
+def _numbered_groups(groups: DataFrame, surrogate_key: str, natural_key: str) -> DataFrame:
+    """Number the rows of an aggregate, storing it first so that it is computed once."""
+    return with_dense_key(materialize(groups, surrogate_key), surrogate_key, [natural_key])

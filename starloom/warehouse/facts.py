@@ -2,7 +2,8 @@
 
 Each keeps the grain and the row count of its source: a row whose order, seller, product or location is
 unknown stays, with a null key. Customer keys come from the order dimension, which took them from the
-customer dimension, and that saves each fact a shuffle by customer.
+customer dimension, and that saves each fact a shuffle by customer. Rows are numbered last, when ids have
+shrunk to keys, which also leaves the files sorted by the natural key.
 """
 
 from pyspark.sql import DataFrame
@@ -44,18 +45,18 @@ def fact_sale(
     headers = order_dim.select(
         "order_id", "order_key", "customer_key", F.col("approved_date_key").alias("sale_date_key")
     ).join(orders.select("order_id", F.hour(PURCHASED).alias("purchase_hour")), "order_id", "left")
-    sales = with_dense_key(items, "sale_sk", ["order_id", "order_item_id"])
-    sales = lookup_key(sales, current_rows(seller_dim), "seller_id", "seller_key")
+    sales = lookup_key(items, current_rows(seller_dim), "seller_id", "seller_key")
     sales = lookup_key(sales, product_dim, "product_id", "product_key")
-    return conform(lookup(sales, headers, "order_id"), schemas.FACT_SALE)
+    sales = lookup(sales, headers, "order_id")
+    return conform(with_dense_key(sales, "sale_sk", ["order_id", "order_item_id"], origin=items), schemas.FACT_SALE)
 
 
 def fact_payment(payments: DataFrame, order_dim: DataFrame, payment_type_dim: DataFrame) -> DataFrame:
     """One row per payment, dated by the order's approval. It is apart from sales so that neither multiplies."""
     headers = order_dim.select("order_id", "order_key", F.col("approved_date_key").alias("payment_date_key"))
-    paid = with_dense_key(payments, "payment_sk", ["order_id", "payment_sequential"])
-    paid = lookup_key(paid, payment_type_dim, "payment_type", "payment_type_key")
-    return conform(lookup(paid, headers, "order_id"), schemas.FACT_PAYMENT)
+    paid = lookup(lookup_key(payments, payment_type_dim, "payment_type", "payment_type_key"), headers, "order_id")
+    paid = with_dense_key(paid, "payment_sk", ["order_id", "payment_sequential"], origin=payments)
+    return conform(paid, schemas.FACT_PAYMENT)
 
 
 def fact_delivery(
@@ -69,16 +70,13 @@ def fact_delivery(
 ) -> DataFrame:
     """One row per delivered order, even without a delivery time: timing, one seller and both locations."""
     timed = orders.filter(is_delivered()).select("order_id", *named(delivery_date_keys() | delivery_measures()))
-    deliveries = (
-        with_dense_key(timed, "delivery_sk", ["order_id"])
-        .join(order_dim.select("order_id", "order_key", "customer_key"), "order_id", "left")
-        .join(order_parcels(items, products), "order_id", "left")
-    )
+    deliveries = timed.join(order_dim.select("order_id", "order_key", "customer_key"), "order_id", "left")
+    deliveries = deliveries.join(order_parcels(items, products), "order_id", "left")
     sellers = _located(current_rows(seller_dim), geo_dim, "geo_seller_key")
     customers = _located(customer_dim, geo_dim, "geo_customer_key")
     deliveries = lookup(deliveries, sellers.select("seller_id", "seller_key", "geo_seller_key"), "seller_id")
     deliveries = lookup(deliveries, customers.select("customer_key", "geo_customer_key"), "customer_key")
-    return conform(deliveries, schemas.FACT_DELIVERY)
+    return conform(with_dense_key(deliveries, "delivery_sk", ["order_id"], origin=timed), schemas.FACT_DELIVERY)
 
 
 def fact_reviews(reviews: DataFrame, order_dim: DataFrame) -> DataFrame:
@@ -91,12 +89,12 @@ def fact_reviews(reviews: DataFrame, order_dim: DataFrame) -> DataFrame:
         has_comment().alias("has_comment"),
         dates.elapsed_hours(CREATED, ANSWERED).alias("answer_time_hours"),
     )
+    rated = lookup(measured, order_dim.select("order_id", "order_key", "customer_key"), "order_id")
     # Review ids can collide once they are cut, so the other columns settle the order.
-    described = with_dense_key(measured, "review_sk", measured.columns).withColumns(
+    described = with_dense_key(rated, "review_sk", measured.columns, origin=measured).withColumns(
         {"review_score_label": codes.score_label("review_score"), "is_negative": is_negative()}
     )
-    headers = order_dim.select("order_id", "order_key", "customer_key")
-    return conform(lookup(described, headers, "order_id"), schemas.FACT_REVIEWS)
+    return conform(described, schemas.FACT_REVIEWS)
 
 
 def _located(party_dim: DataFrame, geo_dim: DataFrame, role_key: str) -> DataFrame:

@@ -1,30 +1,40 @@
 """The Spark session and the tables that all tests share."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from starloom.plans.refresh import Refresh
+from starloom.plans.staging import folder_reader
 from starloom.session import build_session
 from starloom.sources.tables import TableFolder
 from tests import marketplace
 
 pytest.register_assert_rewrite("tests.support")
 
+# Tests run many tiny jobs, for which the optimizing compiler costs more than it gains. Derby keeps no log file.
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Dderby.stream.error.method=java.io.OutputStream.nullOutputStream",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # Tests run many tiny jobs, for which the JVM's optimizing compiler costs more than it gains.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
     settings = {
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
-        "spark.sql.maxPlanStringLength": "100000",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -47,13 +57,27 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return marketplace.write_tables(tmp_path_factory.mktemp("odd"), marketplace.ODD_TABLES)
 
 
+@pytest.fixture(scope="session")
+def sound_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A hand-written marketplace that passes every check."""
+    return marketplace.write_tables(tmp_path_factory.mktemp("sound"), marketplace.SOUND_TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables, without a row."""
     return marketplace.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def sound_refresh(spark: SparkSession, sound_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Refresh:
+    """A finished refresh of the sound marketplace, which tests must leave as it is."""
+    refresh = Refresh(TableFolder(spark, str(tmp_path_factory.mktemp("refreshed"))))
+    refresh.run(folder_reader(TableFolder(spark, sound_dir)))
+    return refresh
+
+
 @pytest.fixture
-def folder(spark: SparkSession, tmp_path) -> TableFolder:
+def folder(spark: SparkSession, tmp_path: Path) -> TableFolder:
     """An empty place for a test's tables."""
     return TableFolder(spark, str(tmp_path / "tables"))

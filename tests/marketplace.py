@@ -1,6 +1,6 @@
 """A tiny marketplace of special cases. Every name, message and damaged record here is made up for the tests."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -17,7 +17,7 @@ INPUT_TABLES = {source.table: source.schema for source in schemas.SOURCES.values
 LONG_ID = "f" * 32
 
 
-def typed(schema: StructType, rows: Sequence[tuple]) -> list[tuple]:
+def typed(schema: StructType, rows: Iterable[tuple]) -> list[tuple]:
     """Rows in which times and amounts were written as text and trailing nulls left out, made whole."""
     readers = {schemas.TIME: datetime.fromisoformat, schemas.AMOUNT: Decimal}
     padded = (row + (None,) * (len(schema) - len(row)) for row in rows)
@@ -216,3 +216,16 @@ ODD_TABLES = {
     "order_changes": ORDER_CHANGES,
     "seller_changes": SELLER_CHANGES,
 }
+
+# The smallest marketplace that passes every check.
+SOUND_TABLES = {
+    "src_customers": CUSTOMERS[:2],
+    "src_sellers": SELLERS[:2],
+    "src_products": PRODUCTS[:2],
+    "src_categories": CATEGORIES,
+    "src_orders": ORDERS[:2],
+    "src_items": ITEMS[:4],
+    "src_payments": PAYMENTS[:2],
+    "raw_geo": GEO[:6],
+    "raw_reviews": REVIEWS[:4],
+}

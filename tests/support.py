@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -10,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.sources.tables import local_table
-from tests.marketplace import INPUT_TABLES
+from tests.marketplace import INPUT_TABLES, typed
+
+
+class Outcome(NamedTuple):
+    """What a query planned and what it returned."""
+
+    plan: str
+    rows: pa.Table
 
 
 def table(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
-    """A DataFrame of tuples, without the Python workers that ``createDataFrame`` would start."""
-    return local_table(spark, StructType.fromDDL(schema) if isinstance(schema, str) else schema, rows)
+    """A DataFrame of tuples, in which times and amounts may be text and trailing nulls may be left out."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return local_table(spark, schema, typed(schema, rows))
 
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -43,18 +53,43 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
-def start_all(spark: SparkSession, queries: Mapping[str, Callable], folder: str) -> dict[str, Future]:
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action on ``rows`` itself, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def start_all(spark: SparkSession, queries: Mapping[str, Callable], folder: str) -> dict[str, Future[Outcome]]:
     """Start queries several at a time, as planning small ones leaves most cores idle."""
     pool = ThreadPoolExecutor(max_workers=6)
 
-    def run(query: Callable) -> pa.Table:
-        return query(spark.newSession(), folder).toArrow()
+    def run(query: Callable) -> Outcome:
+        rows = query(spark.newSession(), folder)
+        return Outcome(plan_of(rows), rows.toArrow())
 
     futures = {name: pool.submit(run, query) for name, query in queries.items()}
     pool.shutdown(wait=False)
     return futures
 
 
+def selected(request: pytest.FixtureRequest, parameter: str) -> set[str]:
+    """The values that a parameter has among the selected tests of the requesting module."""
+    tests = (test for test in request.session.items if test.module is request.module and hasattr(test, "callspec"))
+    return {test.callspec.params.get(parameter) for test in tests}
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own, so that settings do not leak into other tests."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder. Spark names each uniquely, so a rewritten file shows as a new one."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def _roughly(value: object) -> object:
     return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
 
