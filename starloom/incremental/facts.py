@@ -52,13 +52,16 @@ class DeliveryFact:
     @staticmethod
     def _measured(orders: DataFrame, items: DataFrame) -> DataFrame:
         freight = money.total_or_null("freight_value").alias("freight_value")
-        return join_aggregate(orders.withColumns(delivery_date_keys() | delivery_measures()), items, "order_id", freight)
+        timed = orders.withColumns(delivery_date_keys() | delivery_measures())
+        return join_aggregate(timed, items, "order_id", freight)
 
 
 class MonthlyPaymentFact:
     """Payments stored in a folder per approval month; month 0 holds those without approval or order."""
 
-    SCHEMA = schemas.combined(schemas.PAYMENTS, schemas.columns(payment_date_key=schemas.INT, payment_month=schemas.INT))
+    SCHEMA = schemas.combined(
+        schemas.PAYMENTS, schemas.columns(payment_date_key=schemas.INT, payment_month=schemas.INT)
+    )
 
     def __init__(self, folder: TableFolder):
         self.folder = folder

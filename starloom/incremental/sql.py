@@ -9,7 +9,8 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, chang
 
 ORDERS_UPSERT = f"""
 SELECT * FROM src_orders WHERE order_id NOT IN (SELECT order_id FROM order_changes)
-UNION ALL SELECT * EXCLUDE (change_id, changed_at, received_at, is_deleted) FROM ({WINNING_CHANGES}) WHERE NOT is_deleted"""
+UNION ALL
+SELECT * EXCLUDE (change_id, changed_at, received_at, is_deleted) FROM ({WINNING_CHANGES}) WHERE NOT is_deleted"""
 
 DIM_ORDER_STABLE_KEYS = f"""
 WITH arrivals AS (
@@ -44,13 +45,16 @@ WITH daily AS (
     SELECT seller_id, seller_zip_code_prefix AS zip_code_prefix, lower(seller_city) AS city, seller_state AS state,
         greatest(changed_at::DATE, DATE '2016-01-01') AS start_date
     FROM (FROM src_sellers UNION ALL BY NAME FROM seller_changes)
-    QUALIFY row_number() OVER (PARTITION BY seller_id, start_date ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY seller_id, start_date ORDER BY changed_at DESC NULLS LAST, change_id DESC
+    ) = 1
 ), moves AS (
     FROM daily QUALIFY [zip_code_prefix, city, state]
         IS DISTINCT FROM lag([zip_code_prefix, city, state]) OVER (PARTITION BY seller_id ORDER BY start_date)
 )
 SELECT seller_id, (row_number() OVER in_time)::INTEGER AS version_no, zip_code_prefix, city, state,
-    {sql.region("state")} AS region, start_date, lead(start_date) OVER in_time AS end_date, end_date IS NULL AS is_current
+    {sql.region("state")} AS region, start_date, lead(start_date) OVER in_time AS end_date,
+    end_date IS NULL AS is_current
 FROM moves WINDOW in_time AS (PARTITION BY seller_id ORDER BY start_date)"""
 
 FACT_SALE_SELLER_AS_OF = f"""

@@ -41,7 +41,9 @@ def nearest_sellers(customers: DataFrame, sellers: DataFrame, geo: DataFrame, ra
     )
 
 
-def place_hubs(orders: DataFrame, customers: DataFrame, geo: DataFrame, hubs: int = 8, iterations: int = 10) -> DataFrame:
+def place_hubs(
+    orders: DataFrame, customers: DataFrame, geo: DataFrame, hubs: int = 8, iterations: int = 10
+) -> DataFrame:
     """Hubs placed by k-means over zips weighted by their delivered orders, starting from the busiest zips."""
     deliveries = orders.filter(is_delivered()).groupBy("customer_id").count().join(customers, "customer_id")
     weights = deliveries.groupBy(F.col("customer_zip_code_prefix").alias(ZIP)).agg(F.sum("count").alias("weight"))

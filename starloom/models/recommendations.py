@@ -92,4 +92,5 @@ def _hit_rates(bought_later: DataFrame, lists: dict[str, DataFrame]) -> dict[str
     offered = stack(rows.select(BUYER, PRODUCT, F.lit(name).alias("list")) for name, rows in lists.items())
     per_buyer = bought_later.join(offered, [BUYER, PRODUCT], "left").groupBy(BUYER)
     hits = per_buyer.agg(*(F.max(F.col("list").eqNullSafe(name).cast("int")).alias(name) for name in lists))
-    return hits.agg(F.count("*").alias("testable_buyers"), *(F.avg(name).alias(name) for name in lists)).first().asDict()
+    rates = hits.agg(F.count("*").alias("testable_buyers"), *(F.avg(name).alias(name) for name in lists))
+    return rates.first().asDict()

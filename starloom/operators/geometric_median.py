@@ -6,6 +6,8 @@ shorten distances, which makes a lower bound for the cells a lower bound for the
 accepted once its exact total distance is close to that bound; the other groups get another, finer pass.
 """
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,9 +18,14 @@ from starloom.operators.joins import lookup
 from starloom.session import ship_with_tasks
 from starloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+# Shares by which a total distance may exceed its lower bound: on the points, and on their grid.
 ACCEPTED_EXCESS = 0.009
 SOLVER_EXCESS = 0.002
 SOLVER_STEPS = 10_000
+
+# Points nearer than this share of the mean distance pull less, so that a guess cannot get stuck on one.
 SMOOTHING = 0.001
 
 # Width of a grid cell in each pass, in radians and in natural logarithms of the distance.
@@ -37,9 +44,12 @@ def geometric_medians(points: DataFrame) -> DataFrame:
             "group", *((F.col(f"at_{axis}") + F.col("better")[axis]).alias(f"at_{axis}") for axis in "xy")
         )
         if guesses.isEmpty():
-            position = (F.col(f"at_{axis}").alias(axis) for axis in "xy")
-            return stack(proven).select("group", "points", *position, "total_distance")
-    raise ArithmeticError(f"no geometric median found for group {guesses.first()['group']!r}")
+            break
+    else:
+        log.warning("some groups have points too close together for a double to lie between them")
+        proven.append(assessed.filter(~is_proven))
+    position = (F.col(f"at_{axis}").alias(axis) for axis in "xy")
+    return stack(proven).select("group", "points", *position, "total_distance")
 
 
 def _assess(points: DataFrame, guesses: DataFrame, cell_width: float) -> DataFrame:
@@ -85,7 +95,8 @@ def _solve(grids: pd.Series) -> pd.DataFrame:
 
         # The unit pulls, shifted until they cancel, solve the dual problem and so bound the optimum.
         drift = force / mass
-        dual = np.add.reduceat(pull * distance**2, starts) - (drift.conj() * np.add.reduceat(weight * offset, starts)).real
+        shift_loss = (drift.conj() * np.add.reduceat(weight * offset, starts)).real
+        dual = np.add.reduceat(pull * distance**2, starts) - shift_loss
         lower_bound[unsolved] = np.maximum(lower_bound[unsolved], dual / (1 + np.abs(drift)))
 
         goes_on = cost > lower_bound[unsolved] * (1 + SOLVER_EXCESS)

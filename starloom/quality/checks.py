@@ -69,7 +69,8 @@ def in_range(table: str, column: str, lowest: int, highest: int | None = None) -
 
 def unique(table: str, *key: str) -> Check:
     """Fails if a key repeats. It counts such keys, not their surplus rows."""
-    return Check("unique", f"{', '.join(key)} is unique", [Figure(table, F.count("*"), key), _rows(table)], _none_allowed)
+    figures = [Figure(table, F.count("*"), key), _rows(table)]
+    return Check("unique", f"{', '.join(key)} is unique", figures, _none_allowed)
 
 
 def null_rate(table: str, column: str, limit_pct: Decimal = verdicts.NULL_LIMIT_PCT) -> Check:

@@ -31,7 +31,8 @@ CHECK_FOREIGN_KEYS = f"WITH src_reviews AS ({CLEAN_REVIEWS_LATEST}) " + " UNION
 
 CHECK_CALENDAR_COVERAGE = f"WITH {STAR} " + " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, '{key}' AS column_name, count(*) AS total_rows, count(*) - count({key}) AS null_rows,
+    SELECT '{table}' AS table_name, '{key}' AS column_name,
+        count(*) AS total_rows, count(*) - count({key}) AS null_rows,
         count(*) FILTER ({key} NOT BETWEEN 20160101 AND 20181231) AS outside_rows,
         min({key}) AS min_key, max({key}) AS max_key, if(outside_rows > 0, 'FAIL', 'PASS') AS status
     FROM {table}"""
@@ -69,8 +70,8 @@ SELECT left(review_id, 32) AS review_id, count(*) AS row_count, count(DISTINCT r
 FROM raw_reviews WHERE review_id IS NOT NULL GROUP BY 1 HAVING row_count > 1"""
 
 _OUT_OF_SEQUENCE = " UNION ALL ".join(
-    f"SELECT order_id, '{rule}' AS rule, {sql.hours(early, other)} AS hours_early FROM src_orders WHERE {early} < {other}"
-    for rule, early, other in (
+    f"SELECT order_id, '{rule}' AS rule, {sql.hours(time, due)} AS hours_early FROM src_orders WHERE {time} < {due}"
+    for rule, time, due in (
         ("approval_before_purchase", "order_approved_at", "order_purchase_timestamp"),
         ("carrier_before_approval", "order_delivered_carrier_date", "order_approved_at"),
         ("delivery_before_carrier", "order_delivered_customer_date", "order_delivered_carrier_date"),

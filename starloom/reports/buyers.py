@@ -33,7 +33,7 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
     # Everyone in a cohort is active in its first month.
     size = F.max("active_buyers").over(Window.partitionBy("cohort_month"))
-    return cohorts.withColumn("cohort_size", size).withColumn("retention", F.col("active_buyers") / F.col("cohort_size"))
+    return cohorts.withColumns({"cohort_size": size, "retention": F.col("active_buyers") / size})
 
 
 def rfm_scores(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from starloom.functions import codes, dates, money
 from starloom.functions.geometry import great_circle_km, product_volume
 from starloom.functions.orders import PROMISED, PURCHASED, RECEIVED, delivery_days, is_abandoned, is_delivered, is_late
 from starloom.functions.reviews import has_comment, has_valid_score, is_negative
-from starloom.operators.aggregates import MEDIAN, quantile, sum_where, with_positions
+from starloom.operators.aggregates import MEDIAN, named, quantile, sum_where, with_positions
 from starloom.operators.joins import join_aggregate, lookup
 from starloom.reports.parties import with_position, with_state
 from starloom.warehouse.dimensions import zip_positions
@@ -103,7 +103,7 @@ def open_order_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     def step(counter: str, day: Column, change: int) -> Column:
         spans_a_day = starts[counter].isNotNull() & (closed.isNull() | (starts[counter] < closed))
-        return F.when(spans_a_day, F.struct(F.lit(counter).alias("counter"), day.alias("day"), F.lit(change).alias("by")))
+        return F.when(spans_a_day, F.struct(*named({"counter": F.lit(counter), "day": day, "by": F.lit(change)})))
 
     steps = [step(name, day, change) for name, start in starts.items() for day, change in ((start, 1), (closed, -1))]
     changes = (

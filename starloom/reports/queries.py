@@ -6,7 +6,6 @@ from starloom.reports import buyers, delivery, orders, payments, sales
 from starloom.sources.tables import TableFolder, output_folder, read_table, read_tables
 from starloom.warehouse import star
 from starloom.warehouse.cleansing import clean_reviews_latest
-from starloom.warehouse.queries import sources_as_staged
 
 
 def monthly_revenue_by_seller_region(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -18,7 +17,7 @@ def monthly_revenue_by_seller_region(spark: SparkSession, source_dir: str) -> Da
 def monthly_revenue_from_star(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build the sales star under ``target``, and ask it for monthly revenue by seller region."""
     warehouse, names = output_folder(spark, target), ("fact_sale", "dim_date", "dim_seller")
-    star.build_tables(names, sources_as_staged(TableFolder(spark, source_dir)), warehouse)
+    star.build_tables(names, star.sources_as_staged(TableFolder(spark, source_dir)), warehouse)
     return sales.monthly_revenue_from_star(*map(warehouse.read, names))
 
 

@@ -172,7 +172,8 @@ WITH placed AS (
     WHERE order_purchase_timestamp IS NOT NULL AND NOT {sql.IS_ABANDONED}
 )
 SELECT {sql.month_key("cohort")} AS cohort_month, date_diff('month', cohort, bought)::INTEGER AS months_since,
-    count(*) AS order_count, count(DISTINCT buyer) AS active_buyers, cohort_size, active_buyers / cohort_size AS retention
+    count(*) AS order_count, count(DISTINCT buyer) AS active_buyers,
+    cohort_size, active_buyers / cohort_size AS retention
 FROM placed JOIN (SELECT cohort, count(DISTINCT buyer) AS cohort_size FROM placed GROUP BY 1) USING (cohort)
 GROUP BY 1, 2, cohort_size"""
 

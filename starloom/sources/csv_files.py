@@ -7,11 +7,10 @@ Quoted line breaks stop Spark from splitting a file, so parts are how one very l
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from starloom import schemas
 from starloom.errors import ErrorBudgetExceeded
@@ -29,7 +28,9 @@ DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
 _MISSHAPEN = "_misshapen_record"
 _NONCHARACTER = "\uffff"
-_PARTS_PREFIX = "file_name="
+_FILE_LISTING = schemas.columns(
+    path=schemas.TEXT, modificationTime=TimestampType(), length=schemas.LONG, content=BinaryType()
+)
 
 
 @dataclass(frozen=True)
@@ -61,11 +62,11 @@ def reader_schema(schema: StructType) -> StructType:
     return schemas.as_text(schema).add(_MISSHAPEN, schemas.TEXT)
 
 
-def convert_records(records: DataFrame, schema: StructType, file_name: Column) -> DataFrame:
-    """Type the fields by position. A bad record gets a ``problem`` and keeps its ``record_text``."""
+def convert_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """Type the fields of records that carry a ``file_name``. A bad one gets a ``problem`` and its ``record_text``."""
     typed = {field.name: casts.read_field(field.name, field.dataType) for field in schema}
     converted = _without_carriage_returns(records, schema.names[-1]).select(
-        file_name.alias("file_name"), _MISSHAPEN, F.struct(*schema.names).alias("_fields"), *named(typed)
+        "file_name", _MISSHAPEN, F.struct(*schema.names).alias("_fields"), *named(typed)
     )
     problem = F.when(F.col(_MISSHAPEN).isNotNull(), "wrong number of fields")
     for name in schema.names:
@@ -98,24 +99,14 @@ def load_csv(
 
     Turn ``quoted_line_breaks`` off for large plain files known to have none, and Spark will split them.
     """
-    entries = files.children(spark, folder)
-    in_parts = any(entry.startswith(_PARTS_PREFIX) for entry in entries)
-    names = [unquote(entry.removeprefix(_PARTS_PREFIX)) for entry in entries] if in_parts else entries
-
-    reader = spark.read.options(**reader_options(quoted_line_breaks))
-    if not entries:
-        text, file_name = local_table(spark, reader_schema(schema)), F.lit("")
-    elif in_parts:
-        text = reader.schema(reader_schema(schema).add("file_name", schemas.TEXT)).csv(folder)
-        file_name = F.col("file_name")
-    else:
-        text = reader.schema(reader_schema(schema)).csv(folder)
-        file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    records = materialize(convert_records(text, schema, file_name), "csv-records")
-
-    listed = local_table(spark, schemas.columns(file_name=schemas.TEXT), zip(names))
+    text = _scan(spark, "csv", folder, reader_schema(schema), reader_options(quoted_line_breaks))
+    records = materialize(convert_records(text, schema), "csv-records")
+    listed = _scan(spark, "binaryFile", folder, _FILE_LISTING, {})
     report = _file_report(listed, records, error_budget)
-    accepted = records if error_budget is None else lookup(records, report.filter("NOT accepted"), "file_name", "anti")
+    accepted = records
+    if error_budget is not None:
+        refused = bad_records(records).groupBy("file_name").count().filter(F.col("count") > error_budget)
+        accepted = lookup(records, refused, "file_name", "left_anti")
     return CsvLoad(good_rows(accepted, schema), bad_records(records), report)
 
 
@@ -153,6 +144,18 @@ def require_accepted(file_report: DataFrame) -> None:
         raise ErrorBudgetExceeded("\n".join(["files refused:", *lines]))
 
 
+def _scan(spark: SparkSession, file_format: str, folder: str, schema: StructType, options: dict[str, str]) -> DataFrame:
+    """Read a folder, which may be missing, adding the ``file_name`` under which each row was delivered."""
+    reader = spark.read.format(file_format).options(**options)
+    with_name = schemas.combined(schema, schemas.columns(file_name=schemas.TEXT))
+    if not files.exists(spark, folder):
+        return local_table(spark, with_name)
+    if files.matches_any(spark, f"{folder}/file_name=*"):
+        return reader.load(folder, schema=with_name).fillna("", "file_name")
+    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return reader.load(folder, schema=schema).withColumn("file_name", F.url_decode(encoded_name))
+
+
 def _without_carriage_returns(records: DataFrame, last_field: str) -> DataFrame:
     """Drop the carriage return that ends a record, and the records that hold nothing else."""
     filled = records.filter(~holds(F.btrim(F.col(_MISSHAPEN), F.lit("\r\n")) == ""))
@@ -160,13 +163,13 @@ def _without_carriage_returns(records: DataFrame, last_field: str) -> DataFrame:
 
 
 def _file_report(listed: DataFrame, records: DataFrame, error_budget: int | None) -> DataFrame:
-    counts = records.groupBy("file_name").agg(
-        F.count_if(F.col("problem").isNull()).alias("good_records"), F.count("problem").alias("bad_records")
-    )
+    """The listing, whose contents are never read, adds the files that hold nothing but a header."""
+    verdicts = records.select("file_name", F.isnull("problem").alias("is_good"))
     accepted = F.lit(True) if error_budget is None else F.col("bad_records") <= error_budget
     return (
-        listed.join(counts, "file_name", "left")
-        .fillna(0)
+        verdicts.unionByName(listed.select("file_name"), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(F.count_if("is_good").alias("good_records"), F.count_if(~F.col("is_good")).alias("bad_records"))
         .withColumns(
             {
                 "error_budget": F.lit(error_budget).cast("int"),

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, without those that Spark treats as hidden; none if it is missing."""
     system, location = _locate(spark, folder)

@@ -4,6 +4,7 @@ Each writes its tables under ``target``, or to scratch space without one, and re
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.schemas import SOURCES
 from starloom.sources.csv_archive import unpacked_inbox
@@ -19,10 +20,14 @@ def csv_typed_load(spark: SparkSession, source_dir: str, target: str | None = No
 
 
 def csv_raw_landing(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """The review files landed with every column as text, for cleansing to sort out."""
+    """The review files landed with every column as text, for cleansing to sort out.
+
+    The table keeps line breaks as they came; the returned rows show them all as line feeds.
+    """
     reviews, output = SOURCES["reviews"], output_folder(spark, target)
     load_inbox(unpacked_inbox(spark, source_dir, [reviews.layout]), output, [reviews])
-    return output.read(reviews.table)
+    unified = {name: F.replace(F.col(name), F.lit("\r\n"), F.lit("\n")) for name in reviews.schema.names}
+    return output.read(reviews.table).withColumns(unified)
 
 
 def csv_error_budget(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -1,10 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.session import is_one_machine
 from starloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -15,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if is_one_machine(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

@@ -56,7 +56,9 @@ def loaded_rows(layout: str, condition: str = "accepted") -> str:
 
 CSV_TYPED_LOAD = f"WITH parsed AS ({PARSED_RECORDS}) {loaded_rows('items', 'true')}"
 
-CSV_RAW_LANDING = f"WITH parsed AS ({PARSED_RECORDS}) {loaded_rows('reviews')}"
+CSV_RAW_LANDING = rf"""
+WITH parsed AS ({PARSED_RECORDS})
+SELECT replace(COLUMNS(*), chr(13) || chr(10), chr(10)) AS "\0" FROM ({loaded_rows("reviews")})"""
 
 CSV_ERROR_BUDGET = f"""
 SELECT layout, file_name, count(*) FILTER (is_good) AS good_records, count(*) FILTER (NOT is_good) AS bad_records,

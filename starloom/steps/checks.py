@@ -8,7 +8,6 @@ from starloom.quality.checks import no_rows, run_checks, some_rows
 from starloom.quality.gate import warehouse_checks
 from starloom.sources.tables import TableFolder, output_folder
 from starloom.warehouse import star
-from starloom.warehouse.queries import sources_as_staged
 
 
 def row_count_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def source_sanity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _gate(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     checks = [check for check in warehouse_checks() if check.kind == kind]
-    warehouse, read_staged = output_folder(spark, None), sources_as_staged(TableFolder(spark, source_dir))
+    warehouse, read_staged = output_folder(spark, None), star.sources_as_staged(TableFolder(spark, source_dir))
     star.build_tables({check.table for check in checks}, read_staged, warehouse)
     report = run_checks(checks, lambda table: warehouse.read(table) if table in star.RECIPES else read_staged(table))
     return report.drop("check_no")

@@ -6,8 +6,8 @@ from starloom.functions import money
 from starloom.operators.joins import join_aggregate, lookup, lookup_key, lookup_role_keys
 from starloom.plans import staging
 from starloom.schemas import SOURCES
-from starloom.sources.tables import TableFolder, output_folder, read_table, read_tables
-from starloom.warehouse import dimensions, facts, queries
+from starloom.sources.tables import TableFolder, output_folder, read_tables
+from starloom.warehouse import dimensions, facts
 
 ITEM_KEY = ("order_id", "order_item_id")
 
@@ -39,24 +39,26 @@ def orders_with_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def item_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product key that each item resolves to."""
-    items, product_dim = read_table(spark, source_dir, "src_items"), queries.dim_product(spark, source_dir)
+    items, products = read_tables(spark, source_dir, "src_items", "src_products")
+    product_dim = dimensions.dim_product(products)
     return lookup_key(items, product_dim, "product_id", "product_key").select(*ITEM_KEY, "product_key")
 
 
 def item_seller_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The key of the current seller row that each item resolves to."""
-    items, sellers = read_table(spark, source_dir, "src_items"), facts.current_rows(queries.dim_seller(spark, source_dir))
-    return lookup_key(items, sellers, "seller_id", "seller_key").select(*ITEM_KEY, "seller_key")
+    items, sellers = read_tables(spark, source_dir, "src_items", "src_sellers")
+    current = facts.current_rows(dimensions.seller_members(sellers))
+    return lookup_key(items, current, "seller_id", "seller_key").select(*ITEM_KEY, "seller_key")
 
 
 def item_location_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The location keys of where each item came from and went to."""
-    items, orders, customers, sellers = read_tables(
-        spark, source_dir, "src_items", "src_orders", "src_customers", "src_sellers"
+    items, orders, customers, sellers, geo = read_tables(
+        spark, source_dir, "src_items", "src_orders", "src_customers", "src_sellers", "raw_geo"
     )
     routes = lookup(lookup(items, sellers, "seller_id"), lookup(orders, customers, "customer_id"), "order_id")
     roles = {f"geo_{party}_key": f"{party}_zip_code_prefix" for party in ("customer", "seller")}
-    located = lookup_role_keys(routes, queries.dim_geolocation(spark, source_dir), "zip_code_prefix", "geo_key", roles)
+    located = lookup_role_keys(routes, dimensions.dim_geolocation(geo), "zip_code_prefix", "geo_key", roles)
     return located.select(*ITEM_KEY, *roles)
 
 

@@ -22,7 +22,8 @@ LATE_FLAGS = f"SELECT order_id, {sql.IS_LATE} AS is_late FROM src_orders"
 ORDER_DATE_KEYS = f"""
 SELECT order_id, purchase_date_key, approved_date_key, estimated_delivery_key FROM ({warehouse.DIM_ORDER})"""
 PURCHASE_CALENDAR_PARTS = f"SELECT order_id, {sql.calendar_parts('order_purchase_timestamp')} FROM src_orders"
-HOLIDAY_PURCHASES = f"SELECT order_id, {sql.is_holiday('order_purchase_timestamp')} AS is_holiday_brazil FROM src_orders"
+HOLIDAY_PURCHASES = f"""
+SELECT order_id, {sql.is_holiday("order_purchase_timestamp")} AS is_holiday_brazil FROM src_orders"""
 PURCHASE_HOURS = "SELECT order_id, hour(order_purchase_timestamp)::INTEGER AS purchase_hour FROM src_orders"
 DELIVERY_DURATIONS = f"SELECT order_id, {sql.DELIVERY_DAYS} AS delivery_days FROM src_orders"
 DELIVERY_DELAYS = f"SELECT order_id, {sql.DELAY_DAYS} AS delay_days FROM src_orders"
@@ -47,10 +48,12 @@ ORDER_FREIGHT = f"SELECT order_id, freight_value FROM ({warehouse.ORDER_PARCELS}
 ORDER_WEIGHTS = f"SELECT order_id, avg_weight_g FROM ({warehouse.ORDER_PARCELS})"
 ORDER_SELLERS = f"SELECT order_id, seller_id FROM ({warehouse.ORDER_PARCELS})"
 OBSERVED_PAYMENT_TYPES = f"SELECT payment_type FROM ({warehouse.DIM_PAYMENTTYPE})"
-ORDER_COUNTS = f"SELECT count(*) AS order_count, count(*) FILTER ({sql.IS_DELIVERED}) AS delivered_orders FROM src_orders"
+ORDER_COUNTS = f"""
+SELECT count(*) AS order_count, count(*) FILTER ({sql.IS_DELIVERED}) AS delivered_orders FROM src_orders"""
 TOTAL_REVENUE = f"SELECT {sql.REVENUE} AS revenue FROM src_items"
 REPEAT_BUYERS = "SELECT customer_unique_id, count(*) AS row_count FROM src_customers GROUP BY 1 HAVING row_count > 1"
-FIRST_ACCOUNTS = "SELECT * FROM src_customers QUALIFY customer_id = min(customer_id) OVER (PARTITION BY customer_unique_id)"
+FIRST_ACCOUNTS = """
+SELECT * FROM src_customers QUALIFY customer_id = min(customer_id) OVER (PARTITION BY customer_unique_id)"""
 WINNING_ANSWERS = warehouse.WINNING_ANSWERS
 SALE_KEYS = f"SELECT sale_sk, order_id, order_item_id FROM ({warehouse.FACT_SALE})"
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom.schemas import conform
-from starloom.session import default_settings
+from starloom.session import default_settings, is_one_machine
 from starloom.sources import files
 from starloom.sources.tables import TableFolder, local_table
 
@@ -56,7 +56,11 @@ class StreamJob:
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.store).trigger(**trigger)
-        with default_settings(self.target.spark, STATE_SETTINGS):
+        spark, settings = self.target.spark, dict(STATE_SETTINGS)
+        if is_one_machine(spark):
+            # State partitions are never coalesced, and Spark's default of 200 is meant for a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, settings):
             return writer.start(checkpointLocation=f"{self.target.root}/checkpoint")
 
     def catch_up(self) -> None:

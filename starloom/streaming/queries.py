@@ -38,8 +38,9 @@ def stream_reviews_latest(spark: SparkSession, source_dir: str, target: str | No
 
 def stream_order_payment_match(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The payments whose order arrived, before or after them."""
+    orders, payments = read_tables(spark, source_dir, "src_orders", "src_payments")
     replay = Replay(spark)
-    inboxes = [replay.parquet_inbox(name, read_table(spark, source_dir, name)) for name in ("src_orders", "src_payments")]
+    inboxes = replay.parquet_inbox("orders", orders), replay.parquet_inbox("payments", payments)
     return replay.run(source_feeds.order_payment_match(*inboxes, output_folder(spark, target)))
 
 

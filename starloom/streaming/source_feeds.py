@@ -26,7 +26,8 @@ WINNING_REVIEWS = schemas.combined(schemas.RAW_REVIEWS, schemas.columns(customer
 def csv_ingest(inbox: str, target: TableFolder, source: schemas.Source) -> StreamJob:
     """Append the good records of arriving CSV files to the source's staging table, the bad to ``quarantine``."""
     reader = inbox_reader(target.spark, csv_files.reader_schema(source.schema)).options(**csv_files.reader_options())
-    records = csv_files.convert_records(reader.csv(inbox), source.schema, F.col("_metadata.file_path"))
+    text = reader.csv(inbox).withColumn("file_name", F.col("_metadata.file_path"))
+    records = csv_files.convert_records(text, source.schema)
     staged = AppendTable(target, source.staging_table, source.schema)
     quarantine = AppendTable(target, "quarantine", csv_files.bad_records(records).schema)
 

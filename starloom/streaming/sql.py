@@ -14,7 +14,8 @@ FROM src_items JOIN src_orders USING (order_id) WHERE seller_id IS NOT NULL AND
 STREAM_REVIEWS_LATEST = f"""
 SELECT raw_review_id, order_id, customer_id, review_score, review_score <= 2 AS is_negative, has_comment
 FROM (
-    SELECT review_id AS raw_review_id, left(order_id, 32) AS order_id, {sql.read_integer("review_score")} AS review_score,
+    SELECT review_id AS raw_review_id, left(order_id, 32) AS order_id,
+        {sql.read_integer("review_score")} AS review_score,
         review_comment_message IS NOT NULL AS has_comment
     FROM ({WINNING_ANSWERS})
 ) LEFT JOIN src_orders USING (order_id) WHERE review_score IS NOT NULL"""

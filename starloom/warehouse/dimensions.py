@@ -132,10 +132,9 @@ def dim_customer(customers: DataFrame) -> DataFrame:
     return conform(accounts, schemas.DIM_CUSTOMER)
 
 
-def dim_seller(sellers: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per seller, valid since the calendar began, with its region and first order date."""
-    members = with_address(_numbered_members(sellers, "seller_key", "seller_id"), "seller")
-    described = members.join(first_order_dates(items, orders), "seller_id", "left").withColumns(
+def seller_members(sellers: DataFrame) -> DataFrame:
+    """The seller dimension as far as facts need it: everything but the first order date."""
+    return with_address(_numbered_members(sellers, "seller_key", "seller_id"), "seller").withColumns(
         {
             "region": codes.state_region("state"),
             "start_date": F.lit(dates.CALENDAR_START),
@@ -143,7 +142,12 @@ def dim_seller(sellers: DataFrame, items: DataFrame, orders: DataFrame) -> DataF
             "is_current": F.lit(True),
         }
     )
-    return conform(described, schemas.DIM_SELLER)
+
+
+def dim_seller(sellers: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per seller, valid since the calendar began, with its region and first order date."""
+    dated = seller_members(sellers).join(first_order_dates(items, orders), "seller_id", "left")
+    return conform(dated, schemas.DIM_SELLER)
 
 
 def dim_product(products: DataFrame, translations: DataFrame | None = None) -> DataFrame:
@@ -181,14 +185,18 @@ def dim_orderstatus(orders: DataFrame) -> DataFrame:
     return conform(described, schemas.DIM_ORDERSTATUS)
 
 
+def order_members(orders: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """Orders with the columns of their dimension that need no other table: their own key and date keys."""
+    return with_dense_key(orders.withColumns(order_date_keys()), "order_key", ["order_id"], origin=origin)
+
+
 def dim_order(orders: DataFrame, items: DataFrame, customer_dim: DataFrame, status_dim: DataFrame) -> DataFrame:
     """One row per order of any status: the bridge between customers and all four facts."""
-    headers = orders.select("order_id", "customer_id", "order_status", *named(order_date_keys()))
-    rows = lookup_key(headers, status_dim, "order_status", "status_key")
+    rows = lookup_key(orders, status_dim, "order_status", "status_key")
     rows = lookup_key(rows, customer_dim, "customer_id", "customer_key")
     rows = join_aggregate(rows, items, "order_id", F.count("*").alias("item_count"))
-    rows = with_dense_key(rows, "order_key", ["order_id"], origin=orders)
-    return conform(rows.withColumnRenamed("status_key", "order_status_key"), schemas.DIM_ORDER)
+    members = order_members(rows, origin=orders)
+    return conform(members.withColumnRenamed("status_key", "order_status_key"), schemas.DIM_ORDER)
 
 
 def _numbered_members(rows: DataFrame, surrogate_key: str, natural_key: str) -> DataFrame:

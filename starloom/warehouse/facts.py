@@ -1,9 +1,9 @@
 """The four facts.
 
 Each keeps the grain and the row count of its source: a row whose order, seller, product or location is
-unknown stays, with a null key. Customer keys come from the order dimension, which took them from the
-customer dimension, and that saves each fact a shuffle by customer. Rows are numbered last, when ids have
-shrunk to keys, which also leaves the files sorted by the natural key.
+unknown stays, with a null key. Sales and reviews get their customer key from the order dimension, which took
+it from the customer dimension; that saves them a shuffle by customer. Rows are numbered last, when ids have
+shrunk to keys, which also leaves the files in sorted runs of the natural key.
 """
 
 from pyspark.sql import DataFrame
@@ -69,13 +69,13 @@ def fact_delivery(
     geo_dim: DataFrame,
 ) -> DataFrame:
     """One row per delivered order, even without a delivery time: timing, one seller and both locations."""
-    timed = orders.filter(is_delivered()).select("order_id", *named(delivery_date_keys() | delivery_measures()))
-    deliveries = timed.join(order_dim.select("order_id", "order_key", "customer_key"), "order_id", "left")
+    timed = orders.filter(is_delivered()).withColumns(delivery_date_keys() | delivery_measures())
+    deliveries = timed.join(order_dim.select("order_id", "order_key"), "order_id", "left")
     deliveries = deliveries.join(order_parcels(items, products), "order_id", "left")
     sellers = _located(current_rows(seller_dim), geo_dim, "geo_seller_key")
     customers = _located(customer_dim, geo_dim, "geo_customer_key")
     deliveries = lookup(deliveries, sellers.select("seller_id", "seller_key", "geo_seller_key"), "seller_id")
-    deliveries = lookup(deliveries, customers.select("customer_key", "geo_customer_key"), "customer_key")
+    deliveries = lookup(deliveries, customers.select("customer_id", "customer_key", "geo_customer_key"), "customer_id")
     return conform(with_dense_key(deliveries, "delivery_sk", ["order_id"], origin=timed), schemas.FACT_DELIVERY)
 
 

@@ -1,17 +1,21 @@
 """Single warehouse tables, built straight from a folder of source tables.
 
 Each replaces its table under ``target``, or in scratch space without one, and returns what was written.
-The dimensions whose keys a table carries are rebuilt beside it.
+Keys come from the dimensions stored under ``target``, so one fact can be rebuilt without upsetting the others.
+A dimension that is not stored there is derived from the sources, with the keys it will have once it is.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.dedup import repeated_keys
+from starloom.operators.joins import lookup_key
 from starloom.quality import checks
-from starloom.schemas import SOURCES
+from starloom.session import side_by_side
 from starloom.sources.scratch import materialize
-from starloom.sources.tables import TableFolder, output_folder, read_table
-from starloom.warehouse import cleansing, star
+from starloom.sources.tables import TableFolder, output_folder, read_table, read_tables
+from starloom.warehouse import cleansing, dimensions, facts
 
 
 def clean_geolocation(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -46,71 +50,113 @@ def review_reject_reasons(spark: SparkSession, source_dir: str, target: str | No
 
 def dim_customer(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The customer dimension."""
-    return _table("dim_customer", spark, source_dir, target)
+    rows = dimensions.dim_customer(read_table(spark, source_dir, "src_customers"))
+    return output_folder(spark, target).replace("dim_customer", rows)
 
 
 def dim_seller(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The seller dimension."""
-    return _table("dim_seller", spark, source_dir, target)
+    rows = dimensions.dim_seller(*read_tables(spark, source_dir, "src_sellers", "src_items", "src_orders"))
+    return output_folder(spark, target).replace("dim_seller", rows)
 
 
 def dim_product(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The product dimension."""
-    return _table("dim_product", spark, source_dir, target)
+    rows = dimensions.dim_product(*read_tables(spark, source_dir, "src_products", "src_categories"))
+    return output_folder(spark, target).replace("dim_product", rows)
 
 
 def dim_geolocation(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The location dimension, from all points of each zip rather than from the one that staging keeps."""
-    return _table("dim_geolocation", spark, source_dir, target)
+    rows = dimensions.dim_geolocation(read_table(spark, source_dir, "raw_geo"))
+    return output_folder(spark, target).replace("dim_geolocation", rows)
 
 
 def dim_paymenttype(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The dimension of payment types."""
-    return _table("dim_paymenttype", spark, source_dir, target)
+    rows = dimensions.dim_paymenttype(read_table(spark, source_dir, "src_payments"))
+    return output_folder(spark, target).replace("dim_paymenttype", rows)
 
 
 def dim_orderstatus(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The dimension of order statuses."""
-    return _table("dim_orderstatus", spark, source_dir, target)
+    rows = dimensions.dim_orderstatus(read_table(spark, source_dir, "src_orders"))
+    return output_folder(spark, target).replace("dim_orderstatus", rows)
 
 
 def dim_order(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The order dimension."""
-    return _table("dim_order", spark, source_dir, target)
+    orders, items, customers = read_tables(spark, source_dir, "src_orders", "src_items", "src_customers")
+    warehouse = output_folder(spark, target)
+    dims = _dimensions(
+        warehouse,
+        dim_customer=lambda: dimensions.dim_customer(customers),
+        dim_orderstatus=lambda: dimensions.dim_orderstatus(orders),
+    )
+    return warehouse.replace("dim_order", dimensions.dim_order(orders, items, *dims))
 
 
 def fact_sale(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The sales fact."""
-    return _table("fact_sale", spark, source_dir, target)
+    items, orders, customers, sellers, products = read_tables(
+        spark, source_dir, "src_items", "src_orders", "src_customers", "src_sellers", "src_products"
+    )
+    warehouse = output_folder(spark, target)
+    dims = _dimensions(
+        warehouse,
+        dim_order=lambda: _orders_with_customer_key(warehouse, orders, customers),
+        dim_seller=lambda: dimensions.seller_members(sellers),
+        dim_product=lambda: dimensions.dim_product(products),
+    )
+    return warehouse.replace("fact_sale", facts.fact_sale(items, orders, *dims))
 
 
 def fact_payment(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The payment fact."""
-    return _table("fact_payment", spark, source_dir, target)
+    payments, orders = read_tables(spark, source_dir, "src_payments", "src_orders")
+    warehouse = output_folder(spark, target)
+    dims = _dimensions(
+        warehouse,
+        dim_order=lambda: dimensions.order_members(orders),
+        dim_paymenttype=lambda: dimensions.dim_paymenttype(payments),
+    )
+    return warehouse.replace("fact_payment", facts.fact_payment(payments, *dims))
 
 
 def fact_delivery(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The delivery fact."""
-    return _table("fact_delivery", spark, source_dir, target)
+    orders, items, products, customers, sellers, geo = read_tables(
+        spark, source_dir, "src_orders", "src_items", "src_products", "src_customers", "src_sellers", "raw_geo"
+    )
+    warehouse = output_folder(spark, target)
+    dims = _dimensions(
+        warehouse,
+        dim_order=lambda: dimensions.order_members(orders),
+        dim_customer=lambda: dimensions.dim_customer(customers),
+        dim_seller=lambda: dimensions.seller_members(sellers),
+        dim_geolocation=lambda: dimensions.dim_geolocation(geo),
+    )
+    return warehouse.replace("fact_delivery", facts.fact_delivery(orders, items, products, *dims))
 
 
 def fact_reviews(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The review fact."""
-    return _table("fact_reviews", spark, source_dir, target)
+    raw_reviews, orders, customers = read_tables(spark, source_dir, "raw_reviews", "src_orders", "src_customers")
+    warehouse = output_folder(spark, target)
+    reviews = materialize(cleansing.clean_reviews_latest(raw_reviews), "reviews")
+    dims = _dimensions(warehouse, dim_order=lambda: _orders_with_customer_key(warehouse, orders, customers))
+    return warehouse.replace("fact_reviews", facts.fact_reviews(reviews, *dims))
 
 
-def sources_as_staged(sources: TableFolder) -> star.StagingReader:
-    """Let Parquet sources stand in for their staging copies. Only the reviews have to be prepared."""
-    source_tables = {source.staging_table: source.table for source in SOURCES.values()}
+def _dimensions(warehouse: TableFolder, **derive: Callable[[], DataFrame]) -> list[DataFrame]:
+    stored = warehouse.names()
 
-    def read(table: str) -> DataFrame:
-        rows = sources.read(source_tables[table])
-        return materialize(cleansing.clean_reviews_latest(rows), table) if table == "stg_reviews" else rows
+    def dimension(name: str) -> DataFrame:
+        return warehouse.read(name) if name in stored else derive[name]()
 
-    return read
+    return side_by_side(warehouse.spark, dimension, derive)
 
 
-def _table(name: str, spark: SparkSession, source_dir: str, target: str | None) -> DataFrame:
-    warehouse = output_folder(spark, target)
-    star.build_tables([name], sources_as_staged(TableFolder(spark, source_dir)), warehouse)
-    return warehouse.read(name)
+def _orders_with_customer_key(warehouse: TableFolder, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    (customer_dim,) = _dimensions(warehouse, dim_customer=lambda: dimensions.dim_customer(customers))
+    return dimensions.order_members(lookup_key(orders, customer_dim, "customer_id", "customer_key"), origin=orders)

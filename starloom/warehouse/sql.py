@@ -21,7 +21,8 @@ TYPED_REVIEWS = f"SELECT {_TYPED_COLUMNS} FROM raw_reviews"
 
 CLEAN_REVIEWS_TYPED = f"SELECT * FROM ({TYPED_REVIEWS}) WHERE review_score IS NOT NULL"
 
-CLEAN_REVIEWS_LATEST = f"SELECT * FROM (SELECT {_TYPED_COLUMNS} FROM ({WINNING_ANSWERS})) WHERE review_score IS NOT NULL"
+CLEAN_REVIEWS_LATEST = f"""
+SELECT * FROM (SELECT {_TYPED_COLUMNS} FROM ({WINNING_ANSWERS})) WHERE review_score IS NOT NULL"""
 
 REVIEW_REJECT_REASONS = f"""
 SELECT * EXCLUDE (place),

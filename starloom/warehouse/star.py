@@ -10,8 +10,9 @@ from starloom import schemas
 from starloom.functions import any_null, money
 from starloom.operators.aggregates import stack
 from starloom.session import side_by_side
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import TableFolder
-from starloom.warehouse import dimensions, facts
+from starloom.warehouse import cleansing, dimensions, facts
 
 StagingReader = Callable[[str], DataFrame]
 
@@ -58,6 +59,17 @@ DIMENSION_KEYS = {
 }
 
 
+def sources_as_staged(sources: TableFolder) -> StagingReader:
+    """Let Parquet sources stand in for their staging copies. Only the reviews have to be prepared."""
+    source_tables = {source.staging_table: source.table for source in schemas.SOURCES.values()}
+
+    def read(table: str) -> DataFrame:
+        rows = sources.read(source_tables[table])
+        return materialize(cleansing.clean_reviews_latest(rows), table) if table == "stg_reviews" else rows
+
+    return read
+
+
 def build_table(name: str, read_staged: StagingReader, warehouse: TableFolder) -> DataFrame:
     """Replace one table, taking keys from the dimensions already written to ``warehouse``."""
     build, inputs = RECIPES[name]

@@ -51,7 +51,7 @@ def csv_file(layout: str, name: str, *records: str) -> list[tuple]:
 
 CUSTOMERS = [
     ("c1", "ana", "01001", "São Paulo", "SP"),
-    ("c2", "ana", "01001", "SÃO  PAULO ", "sp"),
+    ("c2", "ana", "01001", "SA\u0303O  PAULO ", "sp"),
     ("c3", "bia", "1001", "sao paulo", " SP"),
     ("C4", "caio", None, None, None),
     ("ç5", "davi", "20002", "Rio", "RJ"),
@@ -73,7 +73,7 @@ PRODUCTS = [
 ]
 CATEGORIES = [("livros", "print"), ("revistas", "print"), ("sem_nome", None), ("vazia", "unused")]
 ORDERS = [
-    ("o1", "c1", "delivered", "2017-01-01 10:00", "2017-01-01 11:00", "2017-01-01 09:00", "2017-01-11 02:00", "2017-01-11"),
+    ("o1", "c1", "delivered", "2017-01-01T10", "2017-01-01T11", "2017-01-01T09", "2017-01-11T02", "2017-01-11"),
     ("o2", "c2", "delivered", "2015-12-31 23:59", "2016-01-01", "2016-01-02", "2016-01-09 01:00", "2016-01-07"),
     ("o3", "c3", "delivered", "2018-06-02 08:00", None, None, None, "2018-06-20"),
     ("o4", "nobody", "delivered", "2018-06-04 08:00:00.5", "2018-12-31 23:59:59.9", None, "2018-06-04 08:00", None),
@@ -146,7 +146,7 @@ CSV_RECORDS = [
     *csv_file(
         "items",
         "windows, 100% +1=é.csv",
-        '﻿"order_id","any","names"\r',
+        '\ufeff"order_id","any","names"\r',
         'o1,1,p1,"s,""1""",2017-01-05 10:00:00,1.50,"2"\r',
         'o1,1,p1,"s,""1""",2017-01-05 10:00:00,1.50,"2"\r',
         "\r",
@@ -162,6 +162,7 @@ CSV_RECORDS = [
     ),
     *csv_file("items", "007", "", "o4,2147483647,p,s,,1,1", "o4,2147483648,p,s,,1,1", " ", '""', "o5,1,p,s,,1,1\r"),
     *csv_file("items", "_header/only.csv", "order_id"),
+    *csv_file("sellers", "", "h", "s1,01001,a,SP"),
     *csv_file("payments", "at-budget.csv", "h", "o1,1,boleto,1,1.00", *["torn"] * 100),
     *csv_file("payments", "over-budget.csv", "h", "o1,1,boleto,1,2.00", *["o1,dois,boleto,1,1.00"] * 101),
     *csv_file("geo", "geo.csv", "h", "01001,-1.5,2,a,SP", "01001,1,2,b,SP", ",1,2,c,SP", "1,NaN,2,c,SP", "1,1d,2,c,SP"),
@@ -170,7 +171,7 @@ CSV_RECORDS = [
         "reviews",
         "reviews.csv",
         "h",
-        'r1,o1,5,,"duas\n\nlinhas, ""aspas"" e \\",2018-01-01,sem data',
+        'r1,o1,5,,"duas\r\n\nlinhas, ""aspas"" e \\",2018-01-01,sem data',
         "r1,o1,x,,,,",
         "r2,o1,4,😀, ,,",
         "r3,o1",

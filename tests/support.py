@@ -45,7 +45,8 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order; only doubles may differ, in their last digits."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     actual_rows, expected_rows = tuples(actual), tuples(expected)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         if actual_row != expected_row:

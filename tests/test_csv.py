@@ -25,8 +25,9 @@ def write_files(folder: Path, contents: dict[str, str]) -> str:
 
 def test_any_text_survives_any_line_ending_and_quoting(spark, tmp_path):
     generator = random.Random(7)
-    pieces = ["a", " ", ",", '"', "\n", "\r\n", "\ra", "\\", "#", "é", "😀", "\t", "'", "\x00", "﻿"]
-    rows = [tuple("".join(generator.choices(pieces, k=generator.randrange(4))) or None for _ in "abc") for _ in range(900)]
+    pieces = ["a", " ", ",", '"', "\n", "\r\n", "\ra", "\\", "#", "é", "😀", "\t", "'", "\x00", "\ufeff"]
+    texts = ["".join(generator.choices(pieces, k=generator.randrange(4))) or None for _ in range(2_700)]
+    rows = list(zip(texts[::3], texts[1::3], texts[2::3]))
     rows.append(("01037", "x" * 50_000, "null"))
 
     def field(value):
@@ -35,10 +36,10 @@ def test_any_text_survives_any_line_ending_and_quoting(spark, tmp_path):
         return '"' + value.replace('"', '""') + '"' if needs_quotes else value
 
     def render(*endings):
-        lines = ['﻿"x",y,z', "", *(",".join(map(field, row)) for row in rows)]
+        lines = ['\ufeff"x",y,z', "", *(",".join(map(field, row)) for row in rows)]
         return "".join(line + generator.choice(endings) for line in lines)
 
-    contents = {"unix.csv": render("\n").removesuffix("\n"), "dos.csv": render("\r\n"), "mixed.csv": render("\n", "\r\n")}
+    contents = {"lf.csv": render("\n")[:-1], "crlf.csv": render("\r\n"), "mixed.csv": render("\n", "\r\n")}
     load = load_csv(spark, write_files(tmp_path, contents), schemas.as_text(NOTES))
 
     assert Counter(tuples(load.rows)) == Counter(rows * 3)
@@ -46,7 +47,8 @@ def test_any_text_survives_any_line_ending_and_quoting(spark, tmp_path):
 
 
 def test_bad_records_are_quarantined_with_file_reason_and_text(spark, tmp_path):
-    contents = {"a b+%.csv": 'zip,count,note\r\n01,1,fine\r\n\r\n02,two," a,b"\r\n03,3\r\n04,4,x,y\r\n', "none.csv": ""}
+    damaged = 'zip,count,note\r\n01,1,fine\r\n\r\n02,two," a,b"\r\n03,3\r\n04,4,x,y\r\n'
+    contents = {"a b+%.csv": damaged, "none.csv": "header"}
     load = load_csv(spark, write_files(tmp_path, contents), NOTES, error_budget=3)
 
     assert tuples(load.rows) == [("01", 1, "fine")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions import sql
+from starloom.functions.orders import PURCHASED, RECEIVED
 from starloom.mining import queries as mining
 from starloom.operators.heavy_hitters import heavy_hitters
 from starloom.reports import buyers
@@ -27,7 +28,8 @@ def test_distinct_buyers(spark, large_sample_dir):
     estimates = reports.approx_distinct_buyers(spark, large_sample_dir)
     estimated = tuples(estimates, "state", "purchase_month", "order_count", "buyers", "level")
 
-    for (*group, estimate, level), (*exact_group, truth) in zip(estimated, tuples(run_sql(large_sample_dir, exact)), strict=True):
+    truths = tuples(run_sql(large_sample_dir, exact))
+    for (*group, estimate, level), (*exact_group, truth) in zip(estimated, truths, strict=True):
         assert group == exact_group
         assert level == ("_".join(name for name, value in zip(("state", "month"), group) if value) or "total")
         assert abs(estimate - truth) <= max(2, 0.05 * truth)
@@ -36,7 +38,7 @@ def test_distinct_buyers(spark, large_sample_dir):
 def test_delivery_quantiles(spark, large_sample_dir):
     exact = f"""
         SELECT {STATE}, list(took ORDER BY took)
-        FROM (SELECT *, {sql.hours("order_purchase_timestamp", "order_delivered_customer_date")} AS took FROM src_orders)
+        FROM (SELECT *, {sql.hours(PURCHASED, RECEIVED)} AS took FROM src_orders)
         LEFT JOIN src_customers USING (customer_id) WHERE {sql.IS_DELIVERED} AND took IS NOT NULL GROUP BY 1"""
     hours = dict(tuples(run_sql(large_sample_dir, exact)))
     estimates = tuples(reports.approx_delivery_quantiles(spark, large_sample_dir))
@@ -57,7 +59,8 @@ def test_heavy_sellers_and_products(spark, large_sample_dir):
         estimates = {id_: rows for of, id_, rows, total_rows in reported if of == kind and total_rows == total}
 
         assert {id_ for id_ in counts if counts[id_] >= 0.005 * total} <= estimates.keys()
-        assert all(counts[id_] >= 0.004 * total and abs(rows - counts[id_]) <= 0.001 * total for id_, rows in estimates.items())
+        assert all(counts[id_] >= 0.004 * total for id_ in estimates)
+        assert all(abs(estimates[id_] - counts[id_]) <= 0.001 * total for id_ in estimates)
 
 
 def test_heavy_hitters_among_far_more_values_than_counters(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.functions import casts, codes, dates, geometry, orders, reviews, stable_draw, text
+from starloom.functions import casts, codes, dates, orders, reviews, stable_draw, text
 from tests.support import table, with_settings
 
 NOON = datetime(2018, 3, 1, 12)
@@ -105,7 +105,7 @@ def test_a_strict_cast_fails_on_junk_but_not_on_null(spark):
 
 
 def test_spellings_fold_across_case_accents_form_and_spaces(spark):
-    variants = dict.fromkeys(["São Paulo", " SÃO   PAULO ", "sao paulo"], "sao paulo")
+    variants = dict.fromkeys(["São Paulo", "Sa\u0303o Paulo", " SA\u0303O   PAULO ", "sao paulo"], "sao paulo")
     assert_maps(spark, text.fold_spelling("s"), "s string", variants | {"a\tb": "a\tb", "  ": "", None: None})
 
 

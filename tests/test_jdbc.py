@@ -21,7 +21,8 @@ def database(spark):
 
 def test_publishing_replaces_rows_and_schema_and_keeps_every_value(spark, database):
     schema = "id bigint, text string, amount decimal(10,2), at timestamp_ntz, day date, never date, flag boolean"
-    rows = table(spark, schema, [(1, "01 ção 😀 ", "-0.01", "2017-10-15 00:30:00.5", date(2016, 1, 1), None, True), (2,)])
+    filled = (1, "01 ção 😀 ", "-0.01", "2017-10-15 00:30:00.5", date(2016, 1, 1), None, True)
+    rows = table(spark, schema, [filled, (2,)])
     database.execute("CREATE TABLE things (legacy INT)", "INSERT INTO things VALUES (1)")
 
     database.publish(rows, "things")
@@ -60,13 +61,15 @@ def test_key_ranges_read_each_row_once(database, connections):
 
 
 def test_the_database_evaluates_a_query(database):
-    database.execute('CREATE TABLE sold ("id" INT, "n" INT)', "INSERT INTO sold VALUES (1, 2), (1, 3), (2, NULL), (3, 1)")
+    database.execute('CREATE TABLE sold ("id" INT, "n" INT)')
+    database.execute("INSERT INTO sold VALUES (1, 2), (1, 3), (2, NULL), (3, 1)")
     query = 'SELECT "id", SUM("n") AS "n" FROM sold GROUP BY "id"'
     assert tuples(database.read_query(query, database.key_ranges("sold", "id"))) == [(1, 5), (2, None), (3, 1)]
 
 
 def test_extracted_zips_become_text_and_null_stays_null(database, folder):
-    database.execute('CREATE TABLE shops ("id" INT, "shop_zip_code" INT)', "INSERT INTO shops VALUES (1, 1037), (2, NULL)")
+    database.execute('CREATE TABLE shops ("id" INT, "shop_zip_code" INT)')
+    database.execute("INSERT INTO shops VALUES (1, 1037), (2, NULL)")
     assert tuples(extract_table(database, "shops", "id", folder, "stg_shops")) == [(1, "1037"), (2, None)]
 
 

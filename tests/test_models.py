@@ -30,7 +30,11 @@ def trained(spark, large_sample_dir, outputs):
     storing = {name: query for name, query in MODELS.items() if catalog.takes(query, "target")}
     jobs = {name: partial(query, target=outputs.subfolder(name).root) for name, query in storing.items()}
     outcomes = start_all(spark, jobs, large_sample_dir)
-    return lambda name: (outcomes[name].result().rows.to_pandas(), dict(tuples(outputs.subfolder(name).read("metrics"))))
+
+    def outcome(name):
+        return outcomes[name].result().rows.to_pandas(), dict(tuples(outputs.subfolder(name).read("metrics")))
+
+    return outcome
 
 
 def area_under_roc(truth, scores):
@@ -80,7 +84,7 @@ def test_categories_beat_the_most_frequent_one(trained):
     assert metrics["model_accuracy"] >= 4 * held_out.category.value_counts(normalize=True).max()
 
 
-@pytest.mark.parametrize("known, proposal", [(["livros"], "livros"), (["livros", "livros", "mapas"], "livros"), ([], None)])
+@pytest.mark.parametrize("known, proposal", [(["jogos"], "jogos"), (["jogos", "jogos", "mapas"], "jogos"), ([], None)])
 def test_categories_are_proposed_even_without_any_measure(spark, folder, known, proposal):
     products = table(spark, schemas.PRODUCTS, [(f"p{number}", name) for number, name in enumerate([*known, None])])
     proposals = categories.impute_categories(products, folder, holdout_share=0)
@@ -141,9 +145,9 @@ def test_a_small_catalogue_gives_short_lists(spark, folder):
 
 def test_planted_complaints_end_up_in_topics_of_their_own(spark):
     # The messages are made up for the test.
-    themes = {"late": "entrega atrasada transportadora sumiu prazo", "broken": "produto quebrado caixa amassada defeito"}
+    themes = {"late": "entrega atrasada transportadora sumiu prazo", "broken": "peça quebrada caixa amassada defeito"}
     generator = np.random.default_rng(8)
-    messages = [(theme, " e ".join(generator.choice(text.split(), 4))) for theme, text in themes.items() for _ in range(40)]
+    messages = [(theme, " e ".join(generator.choice(themes[theme].split(), 4))) for theme in list(themes) * 40]
     rows = [(theme, "o", 1, None, message) for theme, message in [*messages, ("mute", "?!")]]
     rows += [("content", "o", 5, None, themes["late"]), ("silent", "o", 1, None, "")]
 

@@ -64,7 +64,8 @@ def test_dense_keys_survive_retried_tasks(spark):
             raise OSError("a lost executor, made up for the test")
 
     source = spark.range(1_000, numPartitions=2)
-    numbered = ordering.with_dense_key(source.mapInArrow(fail_first_attempts, source.schema), "key", ["id"], origin=source)
+    flaky = source.mapInArrow(fail_first_attempts, source.schema)
+    numbered = ordering.with_dense_key(flaky, "key", ["id"], origin=source)
     retried = numbered.mapInArrow(fail_first_attempts, numbered.schema)
     assert tuples(retried) == [(id_ + 1, id_) for id_ in range(1_000)]
 
@@ -115,7 +116,8 @@ def test_as_of_lookup_finds_the_version_of_every_day(spark):
     )
 
     def valid(key, day):
-        return next((start for of, start, end in versions if of == key and day and start <= day < (end or date.max)), None)
+        starts = (start for of, start, end in versions if of == key and day and start <= day < (end or date.max))
+        return next(starts, None)
 
     assert tuples(found, "key", "day", "start_date") == [(key, day, valid(key, day)) for key, day in rows]
 
@@ -123,7 +125,8 @@ def test_as_of_lookup_finds_the_version_of_every_day(spark):
 def test_the_surviving_duplicate_does_not_depend_on_input_order(spark):
     rows = [("a", 2, None), ("a", 2, "y"), ("a", 2, "x"), ("a", 1, "a"), ("a", None, "a"), (None, None, None)]
     for arrangement in (rows, rows[::-1]):
-        latest = dedup.latest_per_key(table(spark, "key string, version int, note string", arrangement), ["key"], ["version"])
+        notes = table(spark, "key string, version int, note string", arrangement)
+        latest = dedup.latest_per_key(notes, ["key"], ["version"])
         assert tuples(latest) == [(None, None, None), ("a", 2, "x")]
 
 

@@ -60,7 +60,7 @@ def test_tasks_of_an_earlier_refresh_never_count(attempts):
     assert attempts() == Counter(TASKS)
 
 
-def test_a_rerun_that_is_stopped_and_resumed_gives_the_same_tables(spark, sound_dir, sound_refresh, folder, monkeypatch):
+def test_a_stopped_and_resumed_rerun_gives_the_same_tables(spark, sound_dir, sound_refresh, folder, monkeypatch):
     shutil.copytree(sound_refresh.target.root, folder.root)
     refresh, sources = Refresh(folder), staging.folder_reader(TableFolder(spark, sound_dir))
     refresh.warehouse.replace("dim_product", spark.range(9))
@@ -93,7 +93,8 @@ def test_a_failed_copy_names_its_table(spark, folder):
 def test_staging_casts_strictly_to_the_declared_types(spark, folder):
     def stage(installments):
         as_text = table(spark, schemas.as_text(schemas.PAYMENTS), [("o1", "1", "boleto", installments, "2.50")])
-        return staging.stage_source(lambda _: as_text.withColumn("extra", F.lit(1)), schemas.SOURCES["payments"], folder)
+        wider = as_text.withColumn("extra", F.lit(1))
+        return staging.stage_source(lambda _: wider, schemas.SOURCES["payments"], folder)
 
     assert tuples(stage("3")) == [("o1", 1, "boleto", 3, 2.5)]
     with pytest.raises(CopyFailed, match="stg_payments"):

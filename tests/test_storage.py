@@ -78,7 +78,8 @@ def test_deltas_are_folded_once_there_are_too_many(spark, keyed):
 
 
 def session_on(master, shared_folder):
-    return Mock(conf={scratch.SHARED_FOLDER_SETTING: shared_folder}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+    context = Mock(master=master, getCheckpointDir=lambda: None)
+    return Mock(conf={scratch.SHARED_FOLDER_SETTING: shared_folder}, sparkContext=context)
 
 
 def test_a_cluster_must_name_its_shared_folder():

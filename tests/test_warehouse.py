@@ -41,11 +41,8 @@ def test_stored_schemas_are_the_declared_ones(warehouse):
 def test_the_calendar(warehouse):
     calendar = warehouse.read("dim_date")
     assert tuples(calendar)[366] == (date(2017, 1, 1), 20170101, 1, 7, 1, 1, 2017, True, True)
-    assert tuple(calendar.agg(F.count("*"), F.count_if("is_weekend"), F.count_if("is_holiday_brazil")).first()) == (
-        1096,
-        314,
-        24,
-    )
+    days = calendar.agg(F.count("*"), F.count_if("is_weekend"), F.count_if("is_holiday_brazil"))
+    assert tuples(days) == [(1096, 314, 24)]
 
 
 def test_cleansed_locations_are_whole_input_rows_and_stay_as_they_are(spark, sample_dir):
@@ -60,7 +57,8 @@ def test_cleansed_locations_are_whole_input_rows_and_stay_as_they_are(spark, sam
 
 
 def test_a_bad_latest_answer_withdraws_a_review_and_junk_outranks_a_date(spark, odd_dir, folder):
-    latest = dict(tuples(queries.clean_reviews_latest(spark, odd_dir, folder.root), "review_id", "review_comment_message"))
+    written = queries.clean_reviews_latest(spark, odd_dir, folder.root)
+    latest = dict(tuples(written, "review_id", "review_comment_message"))
     assert "r2" not in latest
     assert latest["r4"] == "chegou quebrado 😠"
     assert tuples(folder.read("review_id_collisions")) == [(LONG_ID, 2)]
@@ -81,7 +79,7 @@ def test_spellings_of_a_city_vote_separately_and_ties_go_to_the_least(spark):
 
 def test_categories_fall_back_to_their_original_name(spark, odd_dir, warehouse):
     translated = dict(tuples(warehouse.read("dim_product"), "category_name_pt", "category_name_en"))
-    assert translated == {"livros": "print", "revistas": "print", "sem_nome": "sem_nome", "LIVROS": "LIVROS", None: None}
+    assert translated == {"livros": "print", "revistas": "print"} | {pt: pt for pt in ("sem_nome", "LIVROS", None)}
     untranslated = dimensions.dim_product(read_table(spark, odd_dir, "src_products"))
     assert all(pt == en for pt, en in tuples(untranslated, "category_name_pt", "category_name_en"))
 
@@ -105,6 +103,13 @@ def test_a_delivery_from_two_sellers_has_the_least_of_them_and_the_freight_of_bo
     assert of_order(warehouse, "fact_delivery", "o1", *columns) == [(2, Decimal("11.50"), 400 / 3, -1, True, 0)]
 
 
+def test_a_single_fact_takes_the_current_rows_of_a_stored_dimension(spark, odd_dir, warehouse, folder):
+    current = warehouse.read("dim_seller").withColumn("seller_key", F.col("seller_key") + 100)
+    folder.replace("dim_seller", current.union(warehouse.read("dim_seller").withColumn("is_current", F.lit(False))))
+    queries.fact_sale(spark, odd_dir, folder.root)
+    assert of_order(folder, "fact_sale", "o1", "order_item_id", "seller_key") == [(1, 103), (2, 102), (3, 102)]
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, odd_dir):
     assert "EqualNullSafe(order_status,delivered)" in plan_of(delivered_orders(spark, odd_dir))
     report = plan_of(reports.monthly_revenue_by_seller_region(spark, odd_dir))
