@@ -17,7 +17,7 @@ from starloom.sources.scratch import materialize
 def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence and lift."""
     members = baskets.memberships(items, "order_id", "product_id")
-    order_count = members.select("basket").distinct().count()
+    order_count = baskets.basket_count(members)
     confidence = F.col("together") / F.col("item_baskets")
     return baskets.frequent_pairs(members, min_orders).select(
         F.col("item").alias("product_a"),

@@ -48,7 +48,7 @@ def classify_negative(reviews: DataFrame, output: TableFolder, cutoff: date = tr
     return scored
 
 
-def complaint_topics(reviews: DataFrame, topics: int = 6, iterations: int = 15) -> DataFrame:
+def complaint_topics(reviews: DataFrame, topics: int = 8, iterations: int = 15) -> DataFrame:
     """Find themes in negative messages by latent Dirichlet allocation, and give each review its main one.
 
     Topics are numbered from 1 and named by their leading terms. Topic 0 holds messages without a recurring word.
@@ -61,7 +61,7 @@ def complaint_topics(reviews: DataFrame, topics: int = 6, iterations: int = 15)
         complaints = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(complaints)
         # Every step sees all reviews, so the learning rate can stay close to 1.
         lda = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.1, seed=0)
-        model = lda.fit(complaints)
+        model = lda.setOptimizeDocConcentration(False).fit(complaints)
         for described in model.describeTopics(TERMS_PER_TOPIC).collect():
             names[described.topic + 1] = ", ".join(vocabulary[index] for index in described.termIndices)
         complaints, mixture = model.transform(complaints), vector_to_array("topicDistribution")

@@ -7,7 +7,7 @@ The input is a table of ``basket`` and ``item``. In an ordinary basket each item
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.aggregates import stack, sum_where
+from starloom.operators.aggregates import stack
 from starloom.operators.dedup import top_per_key
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
@@ -15,6 +15,9 @@ from starloom.sources.scratch import materialize
 LARGE_BASKET = 64
 TILE_SIZE = 256
 
+# Iterations in one plan share the shuffles of the memberships; storing the ranks then cuts the lineage.
+ITERATIONS_PER_PLAN = 5
+
 
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """The stored, distinct pairs of ``basket`` and non-null ``item``, each with its basket's ``size``."""
@@ -23,6 +26,11 @@ def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
     return materialize(lookup(members, sizes, "basket"), "memberships")
 
 
+def basket_count(members: DataFrame) -> int:
+    """The number of baskets, from their sizes rather than from a shuffle of their ids."""
+    return members.groupBy("size").count().agg(F.sum(F.expr("count div size"))).first()[0] or 0
+
+
 def frequent_pairs(members: DataFrame, min_baskets: int, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Pairs ``item < partner`` that are ``together`` in at least ``min_baskets`` baskets.
 
@@ -84,24 +92,28 @@ def partner_counts(members: DataFrame, large_basket: int = LARGE_BASKET) -> Data
 def page_rank(members: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank ``score`` of items, where the weight of a link is the number of shared baskets.
 
-    The links are never listed. Items pay into their baskets and take out what the others paid in, which
-    moves the same amounts at a cost linear in the memberships.
+    The links are never listed. Each item pays into the pots of its baskets and then receives what they hold,
+    which moves the same amounts at a cost linear in the memberships. To hand back its own payments, it also
+    has a private pot, of which it receives minus its number of baskets.
     """
     shared = members.filter(F.col("size") > 1)
     degrees = shared.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight"))
-    degrees = materialize(degrees, "degrees")
-    even_share = 1 / max(degrees.count(), 1)
-    ranks = degrees.withColumn("score", F.lit(even_share))
-    payment = F.col("score") / F.col("weight")
-    for _ in range(iterations):
-        paid = lookup(shared, ranks.select("item", payment.alias("amount")), "item")
-        pots = paid.groupBy("basket").agg(F.sum("amount").alias("amount"))
-        own_payments = ranks.select("item", "baskets", "weight", (-payment * F.col("baskets")).alias("amount"))
-        ledger = lookup(shared, pots, "basket").unionByName(own_payments, allowMissingColumns=True)
-        score = (1 - damping) * even_share + damping * F.sum("amount")
-        carried = (sum_where(name).alias(name) for name in ("baskets", "weight"))
-        ranks = materialize(ledger.groupBy("item").agg(*carried, score.alias("score")), "ranks")
-    return ranks.select("item", "score")
+    common = lookup(shared, degrees, "item").select("basket", "item", "weight", F.lit(1).alias("receives"))
+    private = degrees.select(F.col("item").alias("owner"), "item", "weight", (-F.col("baskets")).alias("receives"))
+    stakes = common.unionByName(private, allowMissingColumns=True).withColumn("pot", F.struct("basket", "owner"))
+    stakes = materialize(stakes.drop("basket", "owner"), "stakes")
+
+    ranks = stakes.filter(F.col("receives") < 0).select("item")
+    even_share = 1 / max(ranks.count(), 1)
+    ranks = ranks.withColumn("score", F.lit(even_share))
+    paid = F.sum(F.col("score") / F.col("weight")).alias("amount")
+    score = ((1 - damping) * even_share + damping * F.sum(F.col("receives") * F.col("amount"))).alias("score")
+    for iteration in range(1, iterations + 1):
+        pots = lookup(stakes, ranks, "item", "inner").groupBy("pot").agg(paid)
+        ranks = lookup(stakes, pots, "pot", "inner").groupBy("item").agg(score)
+        if iteration % ITERATIONS_PER_PLAN == 0:
+            ranks = materialize(ranks, "ranks")
+    return ranks
 
 
 def _largest_baskets(members: DataFrame, count: int, large_basket: int) -> DataFrame:

@@ -34,16 +34,6 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).filter(F.col("row_count") > 1)
 
 
-def without_copies(rows: DataFrame, removed: DataFrame) -> DataFrame:
-    """``rows`` less one copy for each row of ``removed``.
-
-    ``exceptAll`` gives the same rows, but has one task write out all remaining copies of a row.
-    """
-    signed = rows.withColumn("_copies", F.lit(1)).unionByName(removed.withColumn("_copies", F.lit(-1)))
-    remaining = signed.groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies"))
-    return repeat_rows(remaining, F.col("_copies"), "_copy").select(*rows.columns)
-
-
 def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     """Each row so many times, numbered from 1 in column ``name``. Long runs are shared out in chunks."""
     starts = F.sequence(F.lit(1), times, F.lit(COPIES_PER_CHUNK))

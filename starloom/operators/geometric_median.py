@@ -34,7 +34,8 @@ CELL_WIDTHS = (0.1, 0.1, 0.05, 0.02, 0.01, 0.005, 0.002, 0.002)
 
 def geometric_medians(points: DataFrame) -> DataFrame:
     """For each ``group`` of points ``x``, ``y``: ``points``, the median's ``x``, ``y`` and ``total_distance``."""
-    guesses = points.groupBy("group").agg(*(F.percentile_approx(axis, 0.5, 1000).alias(f"at_{axis}") for axis in "xy"))
+    axis_medians = (F.percentile_approx(axis, 0.5, 1000).alias(f"at_{axis}") for axis in "xy")
+    guesses = materialize(points.groupBy("group").agg(*axis_medians), "guesses")
     is_proven = F.col("total_distance") <= F.col("better.lower_bound") * (1 + ACCEPTED_EXCESS)
     proven = []
     for cell_width in CELL_WIDTHS:

@@ -1,30 +1,55 @@
 """Dense keys, running totals and predecessors, without sorting a table or a hot key in one task.
 
-For a total order, a sample cuts the key space into ranges. The cuts are then fixed as literals, so a
-retried task puts every row into the same range again. Rows are accumulated within their range, and the
-total of all earlier ranges is added. Where the cuts fall affects the balance only, never the result.
+A sample cuts the sort order into ranges. The cuts are then fixed as literals, so a retried task puts every
+row into the same range again. Each range is sorted on its own, and only a total or a row at its edge is
+carried over to the next. Where the cuts fall affects the balance only, never the result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from starloom.functions import ColumnOrName, column
+from starloom.functions import ColumnOrName, column, holds
 
 MAX_RANGES = 32_768
 RANGES_PER_PARTITION = 4
 SAMPLES_PER_RANGE = 20
 
+_RANGE = "_range"
 
-class _Cuts(NamedTuple):
-    """A constant array of ascending sort keys that split a table into ranges of similar size."""
 
-    keys: Column
-    size: int
+@dataclass(frozen=True)
+class Ranges:
+    """Cuts in a sort order, as the levels of a binary search tree. An empty table has no levels."""
+
+    order_by: Sequence[ColumnOrName]
+    levels: Sequence[Column]
+
+    @classmethod
+    def sample(cls, rows: DataFrame, order_by: Sequence[ColumnOrName]) -> "Ranges":
+        """Ranges that share the rows about equally. The sample's size does not depend on the table's."""
+        row_count = rows.count()
+        if not row_count:
+            return cls(order_by, [])
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sample_size = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
+        keys = rows.sample(min(1.0, sample_size / row_count), seed=0).select(_sort_key(order_by).alias("key"))
+        spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % SAMPLES_PER_RANGE == 0)
+        cuts = keys.agg(F.transform(F.slice(spaced, 1, MAX_RANGES - 1), lambda cut: F.to_json(cut))).first()[0]
+        strides = (2**power for power in reversed(range(len(cuts).bit_length())))
+        key_type = keys.schema["key"].dataType
+        return cls(order_by, [_array_literal(cuts[stride - 1 :: 2 * stride], key_type) for stride in strides])
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts below each row, with one generated comparison per level."""
+        ranged, node = rows.withColumns({"_sort_key": _sort_key(self.order_by), _RANGE: F.lit(0)}), F.col(_RANGE)
+        for cuts in self.levels:
+            ranged = ranged.withColumn(_RANGE, node * 2 + holds(F.col("_sort_key") > F.get(cuts, node)).cast("int"))
+        return ranged.drop("_sort_key")
 
 
 def with_dense_key(
@@ -45,66 +70,44 @@ def with_running_totals(
     table as ``origin`` and the joins run only once.
     """
     origin = rows if origin is None else origin
-    sort_key = F.struct(*(column(part).alias(f"part_{index}") for index, part in enumerate(order_by)))
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    types = {field.name: field.dataType for field in origin.select(*sums).schema}
-    row_count = origin.count()
-    if not row_count:
-        return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in types.items()})
-    cuts = _sample_cuts(origin.select(sort_key.alias("key")), row_count)
-    totals = {row["_range"]: row for row in _with_range(origin, sort_key, cuts).groupBy("_range").agg(*sums).collect()}
-
-    so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    ranges = Ranges.sample(origin, order_by)
+    sums = ranges.assign(origin).groupBy(_RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    if not ranges.levels:
+        return rows.withColumns({name: F.lit(None).cast(sums.schema[name].dataType) for name in amounts})
+    totals = {row[_RANGE]: row for row in sums.collect()}
+
+    so_far = Window.partitionBy(_RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {}
     for name, amount in amounts.items():
-        per_range = (totals[index][name] if index in totals else 0 for index in range(cuts.size + 1))
-        earlier = ",".join(str(total) for total in accumulate(per_range, initial=0))
-        running[name] = F.sum(amount).over(so_far) + _array_literal(f"[{earlier}]", types[name])[F.col("_range")]
-    return _with_range(rows, sort_key, cuts).withColumns(running).drop("_range")
+        per_range = (totals[index][name] if index in totals else 0 for index in range(max(totals)))
+        earlier = _array_literal(map(str, accumulate(per_range, initial=0)), sums.schema[name].dataType)
+        running[name] = F.sum(amount).over(so_far) + earlier[F.col(_RANGE)]
+    return ranges.assign(rows).withColumns(running).drop(_RANGE)
 
 
-def with_previous(
-    rows: DataFrame, name: str, value: Column, key: str, order_by: Sequence[str], period: Column
-) -> DataFrame:
-    """Add ``value`` of the row before, within each key, as ``lag`` would.
+def with_previous(rows: DataFrame, name: str, value: ColumnOrName, key: str, ranges: Ranges) -> DataFrame:
+    """Add ``value`` of the key's row before, as ``lag`` would. The order of ``ranges`` must start with ``key``.
 
-    ``period`` must never fall along ``order_by``, such as the hour of a time. Each period of a key is
-    sorted on its own, and only its first and last row meet the key's other periods.
+    Of a key that spans several ranges, only the first and last row in each meet in one task.
     """
-    in_period = Window.partitionBy(key, "_period").orderBy(*order_by)
-    marked = rows.withColumn("_period", period).withColumns(
+    in_range = Window.partitionBy(key, _RANGE).orderBy(*ranges.order_by)
+    marked = ranges.assign(rows).withColumns(
         {
-            name: F.lag(value).over(in_period),
-            "_opens": F.lag(F.lit(False), default=True).over(in_period),
-            "_closes": F.lead(F.lit(False), default=True).over(in_period),
+            name: F.lag(value).over(in_range),
+            "_opens": F.lag(F.lit(False), default=True).over(in_range),
+            "_closes": F.lead(F.lit(False), default=True).over(in_range),
         }
     )
     at_edge = F.col("_opens") | F.col("_closes")
-    across_periods = F.lag(value).over(Window.partitionBy(key).orderBy(*order_by))
-    edges = marked.filter(at_edge).withColumn(name, F.when(F.col("_opens"), across_periods).otherwise(F.col(name)))
-    return marked.filter(~at_edge).unionByName(edges).drop("_period", "_opens", "_closes")
-
-
-def _sample_cuts(keys: DataFrame, row_count: int) -> _Cuts:
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
-    sample = keys.sample(min(1.0, sample_size / row_count), seed=0)
-    spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % SAMPLES_PER_RANGE == 0)
-    cuts = F.slice(spaced, 1, MAX_RANGES - 1)
-    text, size = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-    return _Cuts(_array_literal(text, keys.schema["key"].dataType), size)
+    across_ranges = F.lag(value).over(Window.partitionBy(key).orderBy(*ranges.order_by))
+    edges = marked.filter(at_edge).withColumn(name, F.when(F.col("_opens"), across_ranges).otherwise(F.col(name)))
+    return marked.filter(~at_edge).unionByName(edges).select(*rows.columns, name)
 
 
-def _with_range(rows: DataFrame, sort_key: Column, cuts: _Cuts) -> DataFrame:
-    """Add ``_range``, the number of cuts below the row, by a binary search of one projection per halving."""
-    ranged = rows.withColumns({"_sort_key": sort_key, "_range": F.lit(0)})
-    for power in reversed(range(cuts.size.bit_length())):
-        further = F.col("_range") + 2**power
-        is_above = F.col("_sort_key") > F.get(cuts.keys, further - 1)
-        ranged = ranged.withColumn("_range", F.when(is_above, further).otherwise(F.col("_range")))
-    return ranged.drop("_sort_key")
+def _sort_key(order_by: Sequence[ColumnOrName]) -> Column:
+    return F.struct(*(column(part).alias(f"part_{index}") for index, part in enumerate(order_by)))
 
 
-def _array_literal(json_text: str, element_type: DataType) -> Column:
+def _array_literal(json_values: Iterable[str], element_type: DataType) -> Column:
     """An array constant that is one node of the plan, however long it is."""
-    return F.from_json(F.lit(json_text), ArrayType(element_type))
+    return F.from_json(F.lit(f"[{','.join(json_values)}]"), ArrayType(element_type))

@@ -2,7 +2,8 @@
 
 An inbox has a folder for each layout, named ``<layout>`` or ``layout=<layout>``. It holds either plain
 files or, for each delivered file, a folder ``file_name=<name>`` of parts that each start with the header.
-Quoted line breaks stop Spark from splitting a file, so parts are how one very large file loads in parallel.
+Plain files are split among tasks unless they have quoted line breaks; a very large file that has them loads in
+parallel only if it comes in parts.
 """
 
 from collections.abc import Sequence
@@ -88,18 +89,10 @@ def bad_records(records: DataFrame) -> DataFrame:
     return records.filter(F.col("problem").isNotNull()).select("file_name", "problem", "record_text")
 
 
-def load_csv(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    error_budget: int | None = None,
-    quoted_line_breaks: bool = True,
-) -> CsvLoad:
-    """Parse the files of a folder once. A file with more bad records than ``error_budget`` gives no rows.
-
-    Turn ``quoted_line_breaks`` off for large plain files known to have none, and Spark will split them.
-    """
-    text = _scan(spark, "csv", folder, reader_schema(schema), reader_options(quoted_line_breaks))
+def load_csv(spark: SparkSession, folder: str, schema: StructType, error_budget: int | None = None) -> CsvLoad:
+    """Parse the files of a folder once. A file with more bad records than ``error_budget`` gives no rows."""
+    read_whole = _is_in_parts(spark, folder) or _has_quoted_line_breaks(spark, folder)
+    text = _scan(spark, "csv", folder, reader_schema(schema), reader_options(read_whole))
     records = materialize(convert_records(text, schema), "csv-records")
     listed = _scan(spark, "binaryFile", folder, _FILE_LISTING, {})
     report = _file_report(listed, records, error_budget)
@@ -144,13 +137,24 @@ def require_accepted(file_report: DataFrame) -> None:
         raise ErrorBudgetExceeded("\n".join(["files refused:", *lines]))
 
 
+def _is_in_parts(spark: SparkSession, folder: str) -> bool:
+    return files.matches_any(spark, f"{folder}/file_name=*")
+
+
+def _has_quoted_line_breaks(spark: SparkSession, folder: str) -> bool:
+    """Whether some line ends inside quotes. If none does, files of any size can be split between lines."""
+    lines = _scan(spark, "text", folder, schemas.columns(value=schemas.TEXT), {"lineSep": "\n"})
+    quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
+    return not lines.filter(quotes.bitwiseAND(1) == 1).isEmpty()
+
+
 def _scan(spark: SparkSession, file_format: str, folder: str, schema: StructType, options: dict[str, str]) -> DataFrame:
     """Read a folder, which may be missing, adding the ``file_name`` under which each row was delivered."""
     reader = spark.read.format(file_format).options(**options)
     with_name = schemas.combined(schema, schemas.columns(file_name=schemas.TEXT))
     if not files.exists(spark, folder):
         return local_table(spark, with_name)
-    if files.matches_any(spark, f"{folder}/file_name=*"):
+    if _is_in_parts(spark, folder):
         return reader.load(folder, schema=with_name).fillna("", "file_name")
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return reader.load(folder, schema=schema).withColumn("file_name", F.url_decode(encoded_name))

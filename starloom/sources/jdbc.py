@@ -18,6 +18,7 @@ from starloom.errors import CopyFailed
 log = logging.getLogger(__name__)
 
 CHUNK_ROWS = 50_000
+PUBLISH_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -64,21 +65,26 @@ class Database:
         """Replace a table, schema included, so that readers see either the old one or all of the new one.
 
         The rows go to a draft table first. A task that is lost just after it commits runs again and doubles
-        its rows, so the draft takes the table's name only if its row count is right.
+        its rows, so the draft takes the table's name only if its row count is right, and is redone if not.
         """
         draft = f"{table}_draft_{uuid4().hex[:8]}"
         options = {**self.options, "batchsize": str(self.chunk_rows)}
         if column_types:
             options["createTableColumnTypes"] = column_types
-        expected = rows.count()
-        rows.repartition(self.connections, F.xxhash64(*rows.columns)).write.jdbc(self.url, draft, properties=options)
-        written = int(self.read_query(f"SELECT COUNT(*) AS written FROM {draft}").first()[0])
-        if written != expected:
-            self.execute(f"DROP TABLE {draft}")
+        expected, spread = rows.count(), rows.repartition(self.connections, F.xxhash64(*rows.columns))
+        try:
+            for _ in range(PUBLISH_ATTEMPTS):
+                spread.write.jdbc(self.url, draft, "overwrite", options)
+                written = int(self.read_query(f"SELECT COUNT(*) AS written FROM {draft}").first()[0])
+                if written == expected:
+                    drop_old = [f"DROP TABLE {table}"] if self.has_table(table) else []
+                    self.execute(*drop_old, rename_statement(self.url, draft, table))
+                    log.info("%s: %d rows published", table, written)
+                    return
             raise CopyFailed(f"{table}: the database received {written} rows instead of {expected}")
-        drop_old = [f"DROP TABLE {table}"] if self.has_table(table) else []
-        self.execute(*drop_old, rename_statement(self.url, draft, table))
-        log.info("%s: %d rows published", table, written)
+        finally:
+            if self.has_table(draft):
+                self.execute(f"DROP TABLE {draft}")
 
     def has_table(self, table: str) -> bool:
         """Whether the table can be queried."""

@@ -51,6 +51,10 @@ class TableFolder:
         entries = files.children(self.spark, self.root)
         return sorted(entry.removesuffix(SUFFIX) for entry in entries if entry.endswith(SUFFIX))
 
+    def is_complete(self, name: str) -> bool:
+        """Whether a write of the table ran to its end."""
+        return files.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+
     def find(self, fragments: Sequence[str]) -> str | None:
         """The first table whose lower-cased name contains one of the fragments, if there is one."""
         return next((name for name in self.names() if any(part in name.lower() for part in fragments)), None)

@@ -53,6 +53,10 @@ class StreamJob:
     target: TableFolder
     output_mode: str = "append"
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.target.root}/checkpoint"
+
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.store).trigger(**trigger)
@@ -61,7 +65,7 @@ class StreamJob:
             # State partitions are never coalesced, and Spark's default of 200 is meant for a cluster.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         with default_settings(spark, settings):
-            return writer.start(checkpointLocation=f"{self.target.root}/checkpoint")
+            return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> None:
         """Process whatever has arrived since the last run, then stop."""

@@ -9,7 +9,7 @@ from starloom.functions.orders import RECEIVED, is_delivered, is_late, is_termin
 from starloom.incremental.changes import VERSION
 from starloom.operators.aggregates import named
 from starloom.operators.joins import lookup
-from starloom.operators.ordering import with_previous
+from starloom.operators.ordering import Ranges, with_previous
 from starloom.quality import verdicts
 from starloom.sources.keyed import KeyedTable
 from starloom.sources.tables import TableFolder
@@ -89,7 +89,9 @@ def status_transitions(inbox: str, target: TableFolder) -> StreamJob:
 
     def store(batch: DataFrame, batch_no: int) -> None:
         touched = history.append(batch.distinct(), batch_no).select("order_id").distinct()
-        transitions.upsert(order_transitions(lookup(history.read(), touched, "order_id", "left_semi")))
+        stored = history.read()
+        timeline = Ranges.sample(stored, ["order_id", *VERSION])
+        transitions.upsert(_order_transitions(lookup(stored, touched, "order_id", "left_semi"), timeline))
 
     def result() -> DataFrame:
         return (
@@ -105,17 +107,16 @@ def status_transitions(inbox: str, target: TableFolder) -> StreamJob:
     return StreamJob(saves, store, result, target)
 
 
-def order_transitions(saves: DataFrame) -> DataFrame:
+def _order_transitions(saves: DataFrame, timeline: Ranges) -> DataFrame:
     """Per order and pair of statuses: how often it moved so, and the hours it had spent in the first.
 
     A repeated save follows its copy and has the same status, so it never begins a stay.
     """
-    minute = F.struct(dates.day_of("changed_at"), F.hour("changed_at"), F.minute("changed_at"))
-    saves = with_previous(saves, "last_status", F.col("order_status"), "order_id", VERSION, minute)
+    saves = with_previous(saves, "last_status", "order_status", "order_id", timeline)
     stays = saves.filter(~F.col("order_status").eqNullSafe(F.col("last_status")))
     hours = dates.elapsed_hours("since", "changed_at")
     return (
-        with_previous(stays, "since", F.col("changed_at"), "order_id", VERSION, minute)
+        with_previous(stays, "since", "changed_at", "order_id", timeline)
         .dropna(subset=["last_status"])
         .groupBy("order_id", F.col("last_status").alias("from_status"), F.col("order_status").alias("to_status"))
         .agg(F.count("*").alias("transition_count"), F.sum(hours).alias("total_hours"), F.max(hours).alias("max_hours"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.errors import JobError
 from starloom.sources import files
 from starloom.sources.csv_archive import unpack_records
 from starloom.sources.scratch import scratch_folder
@@ -32,6 +33,8 @@ class Replay:
 
     def run(self, job: StreamJob) -> DataFrame:
         """Deliver all waves to a job that reads the inboxes, and return its result."""
+        if files.exists(self.spark, job.checkpoint):
+            raise JobError(f"{job.target.root} already holds a stream, which would count the replayed rows again")
         names = files.children(self.spark, f"{self.root}/held")
         for wave in range(self.waves):
             for name in names:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import casts, reviews
 from starloom.operators.aggregates import stack
-from starloom.operators.dedup import first_per_key, latest_per_key, without_copies
+from starloom.operators.dedup import first_per_key, latest_per_key, repeat_rows
 from starloom.operators.joins import lookup
 
 GEO_ZIP = "geolocation_zip_code_prefix"
@@ -61,6 +61,7 @@ def rejected_reviews(raw: DataFrame) -> DataFrame:
     """Every landed row that ``clean_reviews_latest`` discards, unchanged, with its ``reason``.
 
     Most ids have one sound row. A pass over ids and scores finds the others, and only their rows are ranked.
+    Identical rows travel as one row with a count until they are written out.
     """
     bad_score = casts.read_integer("review_score").isNull()
     doubtful_ids = (
@@ -69,14 +70,16 @@ def rejected_reviews(raw: DataFrame) -> DataFrame:
         .agg(((F.count("*") > 1) | F.bool_or(bad_score)).alias("is_doubtful"))
         .filter("is_doubtful")
     )
-    doubtful = lookup(raw, doubtful_ids, "review_id", "left_semi")
-    winners = latest_answers(doubtful)
+    variants = lookup(raw.groupBy(*raw.columns).count(), doubtful_ids, "review_id", "left_semi")
+    winners = latest_answers(variants)
+    less_winners = variants.unionByName(winners.withColumn("count", F.lit(-1)))
+    losers = less_winners.groupBy(*raw.columns).agg(F.sum("count").alias("count"))
     rejects = {
         "null_id": raw.filter(F.col("review_id").isNull()),
-        "superseded": without_copies(doubtful, winners),
+        "superseded": repeat_rows(losers, F.col("count"), "copy"),
         "bad_score": winners.filter(bad_score),
     }
-    return stack(rows.withColumn("reason", F.lit(reason)) for reason, rows in rejects.items())
+    return stack(rows.select(*raw.columns, F.lit(reason).alias("reason")) for reason, rows in rejects.items())
 
 
 CLEANSING = {"geo": clean_geolocation, "reviews": clean_reviews_latest}

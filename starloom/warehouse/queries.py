@@ -149,10 +149,8 @@ def fact_reviews(spark: SparkSession, source_dir: str, target: str | None = None
 
 
 def _dimensions(warehouse: TableFolder, **derive: Callable[[], DataFrame]) -> list[DataFrame]:
-    stored = warehouse.names()
-
     def dimension(name: str) -> DataFrame:
-        return warehouse.read(name) if name in stored else derive[name]()
+        return warehouse.read(name) if warehouse.is_complete(name) else derive[name]()
 
     return side_by_side(warehouse.spark, dimension, derive)
 

@@ -28,8 +28,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",

@@ -23,9 +23,10 @@ def write_files(folder: Path, contents: dict[str, str]) -> str:
     return str(folder)
 
 
-def test_any_text_survives_any_line_ending_and_quoting(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [["\n", "\r\n"], []], ids=["with line breaks", "without"])
+def test_any_text_survives_any_line_ending_and_quoting(spark, tmp_path, line_breaks):
     generator = random.Random(7)
-    pieces = ["a", " ", ",", '"', "\n", "\r\n", "\ra", "\\", "#", "é", "😀", "\t", "'", "\x00", "\ufeff"]
+    pieces = ["a", " ", ",", '"', *line_breaks, "\ra", "\\", "#", "é", "😀", "\t", "'", "\x00", "\ufeff"]
     texts = ["".join(generator.choices(pieces, k=generator.randrange(4))) or None for _ in range(2_700)]
     rows = list(zip(texts[::3], texts[1::3], texts[2::3]))
     rows.append(("01037", "x" * 50_000, "null"))
@@ -75,10 +76,10 @@ def test_one_error_names_every_refused_file_and_the_others_load(folder, tmp_path
         require_accepted(report)
 
 
-def test_a_file_without_quoted_line_breaks_can_be_split(spark, tmp_path):
+def test_a_file_without_quoted_line_breaks_is_split(spark, tmp_path):
     small_splits = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"})
     text = "zip,count,note\r\n" + "".join(f'01,{number},"a,b"\r\n\r\n' for number in range(1_000)) + "torn\r\n"
-    load = load_csv(small_splits, write_files(tmp_path, {"large.csv": text}), NOTES, quoted_line_breaks=False)
+    load = load_csv(small_splits, write_files(tmp_path, {"large.csv": text}), NOTES)
 
     assert tuples(load.rows) == [("01", number, "a,b") for number in range(1_000)]
     assert tuples(load.bad_records, "record_text") == [("torn",)]

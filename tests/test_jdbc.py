@@ -34,17 +34,20 @@ def test_publishing_replaces_rows_and_schema_and_keeps_every_value(spark, databa
 
 
 def test_rows_doubled_by_a_retried_task_are_never_published(spark, database, monkeypatch):
-    database.publish(spark.range(3), "numbers")
-    write_once = DataFrameWriter.jdbc
+    write, mishaps = DataFrameWriter.jdbc, [True, False, True, True, True]
 
-    def write_twice(writer, url, name, properties):
-        write_once(writer, url, name, properties=properties)
-        write_once(writer, url, name, "append", properties)
+    def write_with_mishaps(writer, url, name, mode, properties):
+        write(writer, url, name, mode, properties)
+        if mishaps.pop(0):
+            write(writer, url, name, "append", properties)
 
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_mishaps)
+    database.publish(spark.range(3), "numbers")
     with pytest.raises(CopyFailed, match="numbers: the database received 10 rows instead of 5"):
         database.publish(spark.range(5), "numbers")
+
     assert tuples(database.read_table("numbers")) == [(0,), (1,), (2,)]
+    assert database.read_query("SELECT tablename FROM sys.systables WHERE tablename LIKE '%DRAFT%'").isEmpty()
 
 
 @pytest.mark.parametrize("connections", [1, 4, 20])

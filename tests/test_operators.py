@@ -1,7 +1,6 @@
 """The relational operators against brute force, and their plans when one key dominates."""
 
 import random
-from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import accumulate, pairwise
@@ -78,10 +77,10 @@ def test_running_totals_of_decimals_are_exact(spark):
     assert tuples(totals) == sorted(zip(descending, accumulate(descending)))
 
 
-def test_predecessors_cross_periods(spark):
+def test_predecessors_cross_ranges(spark):
     times = {key: sorted(random.Random(key).sample(range(200), size)) for key, size in enumerate([1, 2, 15, 150])}
     rows = table(spark, "key int, time int", ((key, time) for key in times for time in times[key]))
-    linked = ordering.with_previous(rows, "before", F.col("time"), "key", ["time"], F.floor(F.col("time") / 10))
+    linked = ordering.with_previous(rows, "before", "time", "key", ordering.Ranges.sample(rows, ["key", "time"]))
     assert tuples(linked) == [(key, time, before) for key in times for before, time in pairwise([None, *times[key]])]
 
 
@@ -135,12 +134,12 @@ def test_duplicates_are_cut_before_the_shuffle(spark):
     assert "Partial" in plan.partition("Exchange")[2]
 
 
-def test_copies_are_subtracted_one_by_one_and_spread_out(cramped, monkeypatch):
+def test_long_runs_of_copies_are_spread_out(cramped, monkeypatch):
     monkeypatch.setattr(dedup, "COPIES_PER_CHUNK", 100)
-    rows = table(cramped, "key string", zip(["hot"] * 5_001 + [None, None, "once"]))
-    remaining = dedup.without_copies(rows, table(cramped, "key string", zip(["hot", None, "once", "absent"])))
-    assert Counter(tuples(remaining)) == {("hot",): 5_000, (None,): 1}
-    assert largest_task(remaining) < 1_000
+    counts = [("a", 0), ("b", 1), ("c", 100), ("d", 5_001), ("e", None)]
+    copies = dedup.repeat_rows(table(cramped, "key string, times bigint", counts), F.col("times"), "copy")
+    assert tuples(copies, "key", "copy") == [(key, copy + 1) for key, times in counts for copy in range(times or 0)]
+    assert largest_task(copies) < 1_000
 
 
 def test_medians_are_exact_across_bands(spark):

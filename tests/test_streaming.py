@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom import schemas
+from starloom.errors import JobError
 from starloom.sources.tables import read_table
-from starloom.streaming import order_feed, source_feeds, sql
+from starloom.streaming import order_feed, queries, source_feeds, sql
 from tests.marketplace import INPUT_TABLES, ODD_TABLES, write_parquet
 from tests.support import assert_same_table, run_sql, tuples
 
@@ -96,6 +97,12 @@ def test_either_side_of_a_match_may_wait_through_a_restart(feeds, folder, odd_di
     assert_same_table(run_with_crash(job, feeds.deliver), run_sql(odd_dir, sql.STREAM_ORDER_PAYMENT_MATCH))
 
 
+def test_a_replay_refuses_a_target_that_already_holds_a_stream(spark, odd_dir, folder):
+    Path(folder.root, "checkpoint").mkdir(parents=True)
+    with pytest.raises(JobError, match="already holds a stream"):
+        queries.stream_feed_health(spark, odd_dir, folder.root)
+
+
 def test_csv_ingest_keeps_repeats_and_quarantines_once(feeds, folder):
     inbox = feeds.inbox("payments")
 

@@ -18,7 +18,7 @@ from tests.support import plan_of, table, tuples
 @pytest.fixture(scope="module")
 def warehouse(spark, odd_dir, tmp_path_factory):
     folder = TableFolder(spark, str(tmp_path_factory.mktemp("warehouse")))
-    star.build_tables(star.RECIPES, queries.sources_as_staged(TableFolder(spark, odd_dir)), folder)
+    star.build_tables(star.RECIPES, star.sources_as_staged(TableFolder(spark, odd_dir)), folder)
     return folder
 
 
