@@ -36,9 +36,9 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def takes(query: Query, parameter: str) -> bool:
-    """Whether a query has a parameter, such as ``target`` for those that store tables."""
-    return parameter in inspect.signature(query).parameters
+def takes(function: Callable[..., object], parameter: str) -> bool:
+    """Whether a function has a parameter, such as ``target`` for the queries that store tables."""
+    return parameter in inspect.signature(function).parameters
 
 
 def purpose(query: Query) -> str:

@@ -17,15 +17,28 @@ from starloom.plans.refresh import Refresh
 from starloom.quality.checks import require_passed
 from starloom.quality.profiles import load_reviews_strictly
 from starloom.session import build_session
+from starloom.sources import files
 from starloom.sources.csv_files import load_inbox, require_accepted
 from starloom.sources.jdbc import Database
 from starloom.sources.tables import TableFolder, read_table
-from starloom.streaming.source_feeds import csv_ingest
+from starloom.streaming import order_feed, source_feeds
 
 log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+STREAMS = {
+    job.__name__: job
+    for job in (
+        order_feed.order_states,
+        order_feed.status_transitions,
+        order_feed.feed_health,
+        source_feeds.daily_seller_revenue,
+        source_feeds.latest_reviews,
+        source_feeds.order_payment_match,
+    )
+}
+
 
 def bootstrap(spark: SparkSession, arguments: Arguments) -> None:
     """Load an inbox of CSV files into nine cleansed source tables; fail if a file was refused."""
@@ -42,7 +55,8 @@ def load(spark: SparkSession, arguments: Arguments) -> None:
 
 def ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Append the CSV files of one layout that arrived since the last run, each exactly once."""
-    csv_ingest(arguments.inbox, TableFolder(spark, arguments.target), schemas.SOURCES[arguments.layout]).catch_up()
+    source = schemas.SOURCES[arguments.layout]
+    source_feeds.csv_ingest(arguments.inbox, TableFolder(spark, arguments.target), source).catch_up()
 
 
 def strict_reviews(spark: SparkSession, arguments: Arguments) -> None:
@@ -75,6 +89,23 @@ def publish(spark: SparkSession, arguments: Arguments) -> None:
         database.publish(warehouse.read(table), names.get(table, table))
 
 
+def merge(spark: SparkSession, arguments: Arguments) -> None:
+    """Apply the change feed of a source folder to a stored table; a new target is loaded first."""
+    reload = arguments.reload or not files.exists(spark, arguments.target)
+    catalog.all_queries()[arguments.name](spark, arguments.source, arguments.target, reload)
+
+
+def stream(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep tables current from Parquet files in an inbox: once, or at an interval until stopped."""
+    make_job, inputs = STREAMS[arguments.name], [arguments.inbox, TableFolder(spark, arguments.target)]
+    if catalog.takes(make_job, "orders"):
+        if not arguments.source:
+            raise JobError(f"{arguments.name} needs --source to look orders up in")
+        inputs.append(read_table(spark, arguments.source, "src_orders"))
+    trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
+    make_job(*inputs).start(**trigger).awaitTermination()
+
+
 def query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query and show its first rows, or write all of them."""
     function = catalog.all_queries()[arguments.name]
@@ -123,10 +154,12 @@ def _parser() -> argparse.ArgumentParser:
         "database": ".json connection file",
     }
 
-    def add(command: Callable[[SparkSession, Arguments], None], *positional: str) -> argparse.ArgumentParser:
+    def add(command: Callable[..., None], *positional: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
         summary = inspect.getdoc(command)
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(command=command)
+        if names:
+            subparser.add_argument("name", choices=names, metavar="name", help=", ".join(names))
         for name in positional:
             subparser.add_argument(name, help=places[name])
         return subparser
@@ -144,6 +177,12 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--tables", nargs="+", choices=schemas.WAREHOUSE, default=schemas.WAREHOUSE)
 
     queries = catalog.all_queries()
+    merging = add(merge, "source", "target", names=[name for name in queries if catalog.takes(queries[name], "reload")])
+    merging.add_argument("--reload", action="store_true", help="start over from the source's full tables")
+    streaming = add(stream, "inbox", "target", names=list(STREAMS))
+    streaming.add_argument("--source", help="folder of source tables, for streams that look orders up")
+    streaming.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "5 minutes", say')
+
     querying = add(query)
     querying.formatter_class = argparse.RawDescriptionHelpFormatter
     querying.epilog = "\n".join(f"{name}: {catalog.purpose(function)}" for name, function in queries.items())

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from starloom import schemas
 from starloom.functions import dates, money
 from starloom.functions.orders import APPROVED, delivery_date_keys, delivery_measures, is_delivered
-from starloom.incremental.changes import PROVENANCE, unapplied_changes, unchanged, winning_changes
+from starloom.incremental.changes import PROVENANCE, unapplied_changes, unchanged
 from starloom.operators.joins import join_aggregate, lookup
 from starloom.plans.journal import Journal
 from starloom.sources.keyed import KeyedTable
@@ -66,10 +66,12 @@ class MonthlyPaymentFact:
     def __init__(self, folder: TableFolder):
         self.folder = folder
         self.path = folder.path("monthly_payments")
+        self.last_changes = KeyedTable.at(folder, "last_order_changes", schemas.ORDER_CHANGES, "order_id")
 
     def load(self, payments: DataFrame, orders: DataFrame) -> None:
         """Start over from a full extract."""
         Journal.start(self.folder.spark, self._journal_root).begin_run()
+        self.last_changes.replace(local_table(self.folder.spark, schemas.ORDER_CHANGES))
         date_keys = orders.select("order_id", dates.date_key(APPROVED).alias("payment_date_key"))
         self._write(self._with_month(lookup(payments, date_keys, "order_id")), "static")
 
@@ -78,7 +80,7 @@ class MonthlyPaymentFact:
         return self.folder.spark.read.schema(self.SCHEMA).parquet(self.path)
 
     def backfill(self, changes: DataFrame) -> list[int]:
-        """Rewrite the months that the changes since the load move payments into, out of or within.
+        """Rewrite the months that a batch of changes moves payments into, out of or within.
 
         Returns those months. Their new rows are stored before any month is touched, so a backfill that
         stopped among them is completed by the next one instead of losing the payments that were moving.
@@ -88,7 +90,8 @@ class MonthlyPaymentFact:
             self._publish(last, last.begin_run())
         journal = Journal.start(self.folder.spark, self._journal_root)
         run = journal.begin_run()
-        self._prepare(changes)
+        self.last_changes.upsert(unapplied_changes(changes, self.last_changes))
+        self._prepare(self.last_changes.rows_for(changes.select("order_id")))
         journal.record("prepare", run)
         return self._publish(journal, run)
 
@@ -104,9 +107,9 @@ class MonthlyPaymentFact:
     def _journal_root(self) -> str:
         return f"{self.folder.root}/backfill_journal"
 
-    def _prepare(self, changes: DataFrame) -> None:
+    def _prepare(self, winners: DataFrame) -> None:
         new_key = F.when(~F.col("is_deleted"), dates.date_key(APPROVED))
-        new_keys = winning_changes(changes).select("order_id", F.struct(new_key.alias("key")).alias("new"))
+        new_keys = materialize(winners.select("order_id", F.struct(new_key.alias("key")).alias("new")), "date-keys")
         old_keys = self.read().select("order_id", "payment_date_key", MONTH).distinct()
         moved = old_keys.join(new_keys, "order_id").filter("NOT payment_date_key <=> new.key")
         ends = moved.select(F.explode(F.array(MONTH, self._month("new.key"))).alias(MONTH))

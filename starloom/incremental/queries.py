@@ -1,6 +1,7 @@
 """The incremental jobs, run on a folder of source tables and change feeds.
 
 Each loads its table under ``target``, or in scratch space without one, and then applies the feed to it.
+With ``reload`` off, the feed is applied to what an earlier run left there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,54 +10,63 @@ from starloom.incremental.changes import equal_periods, monthly_batches
 from starloom.incremental.facts import DeliveryFact, MonthlyPaymentFact
 from starloom.incremental.orders import OrderTable, StableOrderDimension
 from starloom.incremental.sellers import SellerHistory, sales_with_address, seller_versions
-from starloom.sources.tables import output_folder, read_tables
+from starloom.sources.tables import output_folder, read_table, read_tables
 
 SELLER_BATCHES = 2
 
 
-def orders_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def orders_upsert(spark: SparkSession, source_dir: str, target: str | None = None, reload: bool = True) -> DataFrame:
     """The stored orders after merging each month's changes."""
-    orders, changes = read_tables(spark, source_dir, "src_orders", "order_changes")
     table = OrderTable(output_folder(spark, target))
-    table.load(orders)
-    for _, batch in monthly_batches(changes):
+    if reload:
+        table.load(read_table(spark, source_dir, "src_orders"))
+    for _, batch in monthly_batches(read_table(spark, source_dir, "order_changes")):
         table.merge(batch)
     return table.read()
 
 
-def dim_order_stable_keys(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def dim_order_stable_keys(
+    spark: SparkSession, source_dir: str, target: str | None = None, reload: bool = True
+) -> DataFrame:
     """The order dimension after merging each month's changes, with its first keys intact."""
-    orders, changes = read_tables(spark, source_dir, "src_orders", "order_changes")
     dimension = StableOrderDimension(output_folder(spark, target))
-    dimension.load(orders)
-    for month, batch in monthly_batches(changes):
+    if reload:
+        dimension.load(read_table(spark, source_dir, "src_orders"))
+    for month, batch in monthly_batches(read_table(spark, source_dir, "order_changes")):
         dimension.merge(batch, month)
     return dimension.read()
 
 
-def fact_delivery_incremental(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def fact_delivery_incremental(
+    spark: SparkSession, source_dir: str, target: str | None = None, reload: bool = True
+) -> DataFrame:
     """The stored delivery measures after merging the order changes."""
-    orders, changes, items = read_tables(spark, source_dir, "src_orders", "order_changes", "src_items")
+    changes, items = read_tables(spark, source_dir, "order_changes", "src_items")
     fact = DeliveryFact(output_folder(spark, target))
-    fact.load(orders, items)
+    if reload:
+        fact.load(read_table(spark, source_dir, "src_orders"), items)
     fact.merge(changes, items)
     return fact.read()
 
 
-def fact_payment_month_backfill(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def fact_payment_month_backfill(
+    spark: SparkSession, source_dir: str, target: str | None = None, reload: bool = True
+) -> DataFrame:
     """What the order changes did to each month of the stored payments."""
-    payments, orders, changes = read_tables(spark, source_dir, "src_payments", "src_orders", "order_changes")
     fact = MonthlyPaymentFact(output_folder(spark, target))
-    fact.load(payments, orders)
-    return fact.backfill_report(changes)
+    if reload:
+        fact.load(*read_tables(spark, source_dir, "src_payments", "src_orders"))
+    return fact.backfill_report(read_table(spark, source_dir, "order_changes"))
 
 
-def dim_seller_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def dim_seller_history(
+    spark: SparkSession, source_dir: str, target: str | None = None, reload: bool = True
+) -> DataFrame:
     """The stored seller history after merging the changes in their order of arrival."""
-    sellers, changes = read_tables(spark, source_dir, "src_sellers", "seller_changes")
     history = SellerHistory(output_folder(spark, target))
-    history.load(sellers)
-    for batch in equal_periods(changes, SELLER_BATCHES):
+    if reload:
+        history.load(read_table(spark, source_dir, "src_sellers"))
+    for batch in equal_periods(read_table(spark, source_dir, "seller_changes"), SELLER_BATCHES):
         history.merge(batch)
     return history.read()
 

@@ -1,7 +1,8 @@
 """Recommending products from what other buyers of the same products went on to buy.
 
 Buyers are never scored against the whole catalogue. Their candidates are the companions of what they own,
-plus just enough best sellers that the list fills up even if they own the best ones.
+plus just enough best sellers that the list fills up even if they own the best ones. Candidates are many, so
+they carry numbers instead of ids: ``buyer`` is arbitrary, and ``product`` is the rank among the best sellers.
 """
 
 from datetime import date
@@ -17,11 +18,9 @@ from starloom.operators.dedup import repeat_rows, top_per_key
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_dense_key
 from starloom.reports.parties import BUYER, with_buyer
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_numbered
 from starloom.sources.tables import TableFolder
 
-PRODUCT = "product_id"
-
 # A purchase is linked to this many that follow it, within stretches of about this many of a buyer's.
 CONTEXT = 3
 STRETCH = 1_000
@@ -30,6 +29,9 @@ STRETCH = 1_000
 COMPANIONS = 10
 SHRINKAGE_LINKS = 20
 
+# What the best seller scores without any evidence from the buyer; the product of rank n scores an n-th of it.
+BEST_SELLER_SCORE = 0.01
+
 
 def recommend(
     items: DataFrame,
@@ -41,56 +43,58 @@ def recommend(
 ) -> DataFrame:
     """Write ``recommendations`` learned from purchases before the cutoff, and ``metrics`` from those after."""
     dated = with_buyer(orders.dropna(subset=[PURCHASED]), customers)
-    purchases = lookup(items.dropna(subset=[PRODUCT]), dated, "order_id", "inner")
-    firsts = materialize(purchases.groupBy(BUYER, PRODUCT).agg(F.min(PURCHASED).alias(PURCHASED)), "purchases")
+    purchases = lookup(items.dropna(subset=["product_id"]), dated, "order_id", "inner")
+    firsts = materialize(purchases.groupBy(BUYER, "product_id").agg(F.min(PURCHASED).alias(PURCHASED)), "purchases")
     is_past = dates.day_of(PURCHASED) < cutoff
-    owned = firsts.filter(is_past)
-    buyers = owned.groupBy(BUYER).agg(F.count("*").alias("owned"))
-
-    def best_new(candidates: DataFrame) -> DataFrame:
-        scores = candidates.groupBy(BUYER, PRODUCT).agg(F.sum("score").alias("score"))
-        unowned = scores.join(owned, [BUYER, PRODUCT], "left_anti")
-        best = top_per_key(unowned, [BUYER], [F.desc("score"), F.asc(PRODUCT)], count, "position")
-        return best.select(BUYER, "position", PRODUCT, "score")
-
-    popular = _best_sellers(owned, buyers, count)
-    related = lookup(owned, _companions(owned, buyers), PRODUCT, "inner").select(BUYER, "companion", "score")
-    recommended = output.replace("recommendations", best_new(popular.union(related)))
-    lists = {"model_hit_rate": recommended, "best_seller_hit_rate": best_new(popular)}
-    training.report_metrics(output, _hit_rates(lookup(firsts.filter(~is_past), buyers, BUYER, "left_semi"), lists))
-    return recommended
-
-
-def _best_sellers(owned: DataFrame, buyers: DataFrame, count: int) -> DataFrame:
-    """For a buyer of ``n`` products, the ``n + count`` with the most buyers, scored by their share of purchases."""
-    products = materialize(owned.groupBy(PRODUCT).count(), "popularity")
-    ranked = with_dense_key(products, "rank", [-F.col("count"), PRODUCT])
-    wanted = repeat_rows(buyers, F.col("owned") + count, "rank")
-    score = F.col("count") / max(owned.count(), 1)
-    return lookup(wanted, ranked, "rank", "inner").select(BUYER, PRODUCT, score.alias("score"))
-
-
-def _companions(owned: DataFrame, buyers: DataFrame) -> DataFrame:
-    """For each product, those most often bought close to it, scored by their share of its links."""
-    stretch = F.pmod(F.xxhash64(PRODUCT), F.ceil(F.col("owned") / STRETCH))
-    in_order = Window.partitionBy(BUYER, stretch).orderBy(PURCHASED, F.xxhash64(BUYER, PRODUCT))
-    following = F.array(*(F.lead(PRODUCT, step).over(in_order) for step in range(1, CONTEXT + 1)))
-    links = (
-        lookup(owned, buyers, BUYER)
-        .select(PRODUCT, following.alias("following"))
-        .select(PRODUCT, F.explode("following").alias("companion"))
-        .dropna()
+    buyers = materialize_numbered(firsts.filter(is_past).groupBy(BUYER).agg(F.count("*").alias("owned")), "buyer")
+    popularity = materialize(firsts.filter(is_past).groupBy("product_id").count(), "popularity")
+    products = with_dense_key(popularity, "product", [-F.col("count"), "product_id"]).drop("count")
+    numbered = lookup(lookup(firsts, buyers, BUYER, "inner"), products, "product_id").drop(BUYER, "product_id")
+    numbered = materialize(numbered, "purchases")
+    owned, later = numbered.filter(is_past), numbered.filter(~is_past)
+
+    related = lookup(owned, _companions(owned), "product", "inner").withColumn("product", F.col("companion"))
+    chosen = materialize(_best_new(buyers, owned, count, related), "chosen")
+    returning = later.select("buyer", "owned").distinct()
+    best_sellers = _best_new(returning, lookup(owned, returning, "buyer", "left_semi"), count)
+    training.report_metrics(output, _hit_rates(later, model_hit_rate=chosen, best_seller_hit_rate=best_sellers))
+
+    # Ranks beyond the end of a small catalogue come last on a list, and drop out here.
+    named = lookup(lookup(chosen, products, "product", "inner"), buyers, "buyer")
+    return output.replace("recommendations", named.select(BUYER, "position", "product_id", "score"))
+
+
+def _companions(owned: DataFrame) -> DataFrame:
+    """For each product, those most often bought close to it, with their share of its links as ``affinity``."""
+    shuffled = F.xxhash64(PURCHASED, "product")
+    stretch = F.pmod(shuffled, F.ceil(F.col("owned") / STRETCH))
+    in_order = Window.partitionBy("buyer", stretch).orderBy(PURCHASED, shuffled)
+    following = F.array(*(F.lead("product", step).over(in_order) for step in range(1, CONTEXT + 1)))
+    links = owned.withColumn("following", following).select("product", F.explode("following").alias("companion"))
+    pairs = links.union(links.select("companion", "product")).dropna().groupBy("product", "companion").count()
+    strongest = top_per_key(pairs, ["product"], [F.desc("count"), F.asc("companion")], COMPANIONS, "position")
+    totals = pairs.groupBy("product").agg((F.sum("count") + SHRINKAGE_LINKS).alias("links"))
+    return strongest.join(totals, "product").withColumn("affinity", F.col("count") / F.col("links"))
+
+
+def _best_new(buyers: DataFrame, owned: DataFrame, count: int, *related: DataFrame) -> DataFrame:
+    """The best products that each buyer does not own, among the best sellers and any ``related`` ones."""
+    popular = repeat_rows(buyers.select("buyer", "owned"), F.col("owned") + count, "product")
+    vetoes = owned.withColumn("affinity", F.lit(float("-inf")))
+    votes = (*related, popular.withColumn("affinity", F.lit(0.0)), vetoes)
+    scores = (
+        stack(rows.select("buyer", "product", "affinity") for rows in votes)
+        .groupBy("buyer", "product")
+        .agg((F.sum("affinity") + BEST_SELLER_SCORE / F.col("product")).alias("score"))
+        .filter(F.col("score") > 0)
     )
-    pairs = links.union(links.select("companion", PRODUCT)).groupBy(PRODUCT, "companion").count()
-    strongest = top_per_key(pairs, [PRODUCT], [F.desc("count"), F.asc("companion")], COMPANIONS, "position")
-    totals = pairs.groupBy(PRODUCT).agg(F.sum("count").alias("links"))
-    return strongest.join(totals, PRODUCT).withColumn("score", F.col("count") / (F.col("links") + SHRINKAGE_LINKS))
+    return top_per_key(scores, ["buyer"], [F.desc("score"), F.asc("product")], count, "position")
 
 
-def _hit_rates(bought_later: DataFrame, lists: dict[str, DataFrame]) -> dict[str, float | None]:
+def _hit_rates(bought_later: DataFrame, **lists: DataFrame) -> dict[str, float | None]:
     """For each list: the share of returning buyers who bought something on it."""
-    offered = stack(rows.select(BUYER, PRODUCT, F.lit(name).alias("list")) for name, rows in lists.items())
-    per_buyer = bought_later.join(offered, [BUYER, PRODUCT], "left").groupBy(BUYER)
+    offered = stack(rows.select("buyer", "product", F.lit(name).alias("list")) for name, rows in lists.items())
+    per_buyer = lookup(bought_later, offered, ["buyer", "product"]).groupBy("buyer")
     hits = per_buyer.agg(*(F.max(F.col("list").eqNullSafe(name).cast("int")).alias(name) for name in lists))
     rates = hits.agg(F.count("*").alias("testable_buyers"), *(F.avg(name).alias(name) for name in lists))
     return rates.first().asDict()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators.aggregates import stack
 from starloom.operators.dedup import top_per_key
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_numbered
 
 LARGE_BASKET = 64
 TILE_SIZE = 256
@@ -20,10 +20,10 @@ ITERATIONS_PER_PLAN = 5
 
 
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
-    """The stored, distinct pairs of ``basket`` and non-null ``item``, each with its basket's ``size``."""
-    members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    return materialize(lookup(members, sizes, "basket"), "memberships")
+    """The stored, distinct pairs of a ``basket`` number and a non-null ``item``, with the basket's ``size``."""
+    members = rows.select(basket, item).toDF("basket_id", "item").dropna().distinct()
+    sizes = materialize_numbered(members.groupBy("basket_id").agg(F.count("*").alias("size")), "basket")
+    return materialize(lookup(members, sizes, "basket_id").drop("basket_id"), "memberships")
 
 
 def basket_count(members: DataFrame) -> int:
@@ -98,22 +98,21 @@ def page_rank(members: DataFrame, iterations: int = 10, damping: float = 0.85) -
     """
     shared = members.filter(F.col("size") > 1)
     degrees = shared.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight"))
-    common = lookup(shared, degrees, "item").select("basket", "item", "weight", F.lit(1).alias("receives"))
-    private = degrees.select(F.col("item").alias("owner"), "item", "weight", (-F.col("baskets")).alias("receives"))
-    stakes = common.unionByName(private, allowMissingColumns=True).withColumn("pot", F.struct("basket", "owner"))
-    stakes = materialize(stakes.drop("basket", "owner"), "stakes")
-
-    ranks = stakes.filter(F.col("receives") < 0).select("item")
-    even_share = 1 / max(ranks.count(), 1)
-    ranks = ranks.withColumn("score", F.lit(even_share))
+    nodes = materialize_numbered(degrees, "node")
+    common = lookup(shared, nodes, "item").select("basket", "node", "weight", F.lit(1))
+    private = nodes.select(-1 - F.col("node"), "node", "weight", -F.col("baskets"))
+    stakes = materialize(common.union(private).toDF("pot", "node", "weight", "receives"), "stakes")
+
+    even_share = 1 / max(nodes.count(), 1)
+    ranks = nodes.select("node", F.lit(even_share).alias("score"))
     paid = F.sum(F.col("score") / F.col("weight")).alias("amount")
     score = ((1 - damping) * even_share + damping * F.sum(F.col("receives") * F.col("amount"))).alias("score")
     for iteration in range(1, iterations + 1):
-        pots = lookup(stakes, ranks, "item", "inner").groupBy("pot").agg(paid)
-        ranks = lookup(stakes, pots, "pot", "inner").groupBy("item").agg(score)
+        pots = lookup(stakes, ranks, "node", "inner").groupBy("pot").agg(paid)
+        ranks = lookup(stakes, pots, "pot", "inner").groupBy("node").agg(score)
         if iteration % ITERATIONS_PER_PLAN == 0:
             ranks = materialize(ranks, "ranks")
-    return ranks
+    return nodes.join(ranks, "node").select("item", "score")
 
 
 def _largest_baskets(members: DataFrame, count: int, large_basket: int) -> DataFrame:

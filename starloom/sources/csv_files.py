@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from starloom import schemas
-from starloom.errors import ErrorBudgetExceeded
+from starloom.errors import ErrorBudgetExceeded, JobError
 from starloom.functions import casts, holds
 from starloom.operators.aggregates import named, stack
 from starloom.operators.joins import lookup
@@ -117,6 +117,8 @@ def load_inbox(inbox: str, target: TableFolder, sources: Sequence[Source], budge
     Bad records go to ``quarantine/<layout>`` and the report to ``csv_files``. A refused file does not stop
     the others; pass the report to ``require_accepted`` to make it an error.
     """
+    if not files.exists(target.spark, inbox):
+        raise JobError(f"there is no inbox at {inbox}; loading it would empty the tables")
 
     def load(source: Source) -> DataFrame:
         outcome = load_layout(target.spark, inbox, source, budgeted)

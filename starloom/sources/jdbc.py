@@ -25,7 +25,7 @@ PUBLISH_ATTEMPTS = 3
 class Database:
     """A JDBC connection. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
 
-    ``connections`` bounds how many tasks talk to the database at once, and ``chunk_rows`` how many rows each
+    ``connections`` is the number of tasks that move one table, and ``chunk_rows`` how many rows each of them
     moves at a time. Table names go into statements as given, so they must come from trusted configuration.
     """
 

@@ -3,6 +3,7 @@
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.session import is_one_machine
 from starloom.sources import files
@@ -35,3 +36,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Store ``rows`` with an arbitrary, unique number each, which is cheaper to shuffle than a text id.
+
+    The numbers are only ever read back from the stored table, so a retried task cannot change them later.
+    """
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), name)

@@ -40,8 +40,9 @@ def stream_order_payment_match(spark: SparkSession, source_dir: str, target: str
     """The payments whose order arrived, before or after them."""
     orders, payments = read_tables(spark, source_dir, "src_orders", "src_payments")
     replay = Replay(spark)
-    inboxes = replay.parquet_inbox("orders", orders), replay.parquet_inbox("payments", payments)
-    return replay.run(source_feeds.order_payment_match(*inboxes, output_folder(spark, target)))
+    replay.parquet_inbox("orders", orders)
+    replay.parquet_inbox("payments", payments)
+    return replay.run(source_feeds.order_payment_match(replay.inboxes, output_folder(spark, target)))
 
 
 def stream_order_state(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ class Replay:
         self.spark = spark
         self.waves = waves
         self.root = scratch_folder(spark, "replay")
+        self.inboxes = f"{self.root}/inboxes"
 
     def parquet_inbox(self, name: str, rows: DataFrame) -> str:
         """The inbox in which the rows will arrive as Parquet files."""
@@ -48,6 +49,6 @@ class Replay:
         return rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(self.waves)))
 
     def _inbox(self, name: str) -> str:
-        inbox = f"{self.root}/inboxes/{name}"
+        inbox = f"{self.inboxes}/{name}"
         files.make_folder(self.spark, inbox)
         return inbox

@@ -92,16 +92,16 @@ def latest_reviews(inbox: str, target: TableFolder, orders: DataFrame) -> Stream
     return StreamJob(inbox_reader(target.spark, schemas.RAW_REVIEWS).parquet(inbox), store, result, target)
 
 
-def order_payment_match(order_inbox: str, payment_inbox: str, target: TableFolder) -> StreamJob:
-    """Append each payment to ``matched_payments`` as soon as both it and its order have arrived.
+def order_payment_match(inbox: str, target: TableFolder) -> StreamJob:
+    """Append each payment to ``matched_payments`` once it and its order are in ``payments`` and ``orders``.
 
     Without a bound on the wait, a stream-stream join would keep every payment for ever, and all those of one
     order in one task. Here only order headers and unmatched payments are kept, in tables. Each batch takes
     over the payments that the batch before left waiting, and joins in a way that Spark can split.
     """
-    orders = inbox_reader(target.spark, schemas.ORDERS).parquet(order_inbox)
+    orders = inbox_reader(target.spark, schemas.ORDERS).parquet(f"{inbox}/orders")
     orders = orders.select("order_id", "customer_id", dates.date_key(APPROVED).alias("payment_date_key"))
-    payments = inbox_reader(target.spark, schemas.PAYMENTS).parquet(payment_inbox).drop("payment_installments")
+    payments = inbox_reader(target.spark, schemas.PAYMENTS).parquet(f"{inbox}/payments").drop("payment_installments")
     arrivals = payments.unionByName(orders.withColumn("is_order", F.lit(True)), allowMissingColumns=True)
 
     headers = AppendTable(target, "order_headers", orders.schema)

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import cli, schemas
+from starloom.incremental.orders import OrderTable
+from starloom.incremental.sql import ORDERS_UPSERT
 from starloom.sources.jdbc import Database
 from starloom.sources.tables import read_table
-from tests.marketplace import SOUND_TABLES, typed
-from tests.support import tuples
+from tests.marketplace import ODD_TABLES, ORDER_CHANGES, SOUND_TABLES, typed, write_parquet, write_tables
+from tests.support import run_sql, tuples
 
 
 @pytest.fixture
@@ -89,6 +91,22 @@ def test_loading_replaces_and_ingesting_takes_each_file_once(spark, sound_dir, i
     assert tuples(folder.read("stg_payments"), *schemas.PAYMENTS.names) == payments
 
 
+def test_merges_continue_from_the_stored_table(odd_dir, folder, tmp_path):
+    first = write_tables(tmp_path / "first", ODD_TABLES | {"order_changes": ORDER_CHANGES[::2]})
+    later = write_tables(tmp_path / "later", {"order_changes": ORDER_CHANGES[1::2]})
+    for source in (first, later):
+        assert cli.main(["merge", "orders_upsert", source, folder.root]) == 0
+    assert tuples(OrderTable(folder).read()) == tuples(run_sql(odd_dir, ORDERS_UPSERT))
+
+
+def test_streams_run_by_name(odd_dir, folder, tmp_path):
+    write_parquet(tmp_path / "items" / "0.parquet", schemas.ITEMS, ODD_TABLES["src_items"])
+    command = ["stream", "daily_seller_revenue", str(tmp_path / "items"), folder.root]
+    assert cli.main(command) == 1
+    assert cli.main([*command, "--source", odd_dir]) == 0
+    assert folder.read("set_aside").count() == 3
+
+
 def test_a_strict_load_fails_on_junk(odd_dir, folder):
     assert cli.main(["strict-reviews", odd_dir, folder.root]) == 1
     assert folder.names() == ["conversion_report"]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from starloom import schemas
-from starloom.errors import ErrorBudgetExceeded
+from starloom.errors import ErrorBudgetExceeded, JobError
 from starloom.sources.csv_archive import unpack_records
 from starloom.sources.csv_files import load_csv, load_inbox, load_layout, require_accepted
 from tests.marketplace import csv_file
@@ -76,6 +76,12 @@ def test_one_error_names_every_refused_file_and_the_others_load(folder, tmp_path
         require_accepted(report)
 
 
+def test_a_mistyped_inbox_does_not_empty_the_tables(folder, tmp_path):
+    with pytest.raises(JobError, match="there is no inbox"):
+        load_inbox(f"{tmp_path}/inbx", folder, [schemas.SOURCES["items"]])
+    assert folder.names() == []
+
+
 def test_a_file_without_quoted_line_breaks_is_split(spark, tmp_path):
     small_splits = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"})
     text = "zip,count,note\r\n" + "".join(f'01,{number},"a,b"\r\n\r\n' for number in range(1_000)) + "torn\r\n"

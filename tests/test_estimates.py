@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom import schemas
@@ -18,30 +19,35 @@ from tests.support import run_sql, tuples
 STATE = sql.state_label("customer_state")
 
 
-def test_distinct_buyers(spark, large_sample_dir):
+@pytest.fixture(params=["odd_dir", "large_sample_dir"])
+def source_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_distinct_buyers(spark, source_dir):
     exact = f"""
         SELECT state, month, count(*), count(DISTINCT customer_unique_id)
         FROM (
             SELECT *, {STATE} AS state, {sql.month_key("order_purchase_timestamp")} AS month
             FROM src_orders JOIN src_customers USING (customer_id)
         ) WHERE month IS NOT NULL GROUP BY CUBE (state, month)"""
-    estimates = reports.approx_distinct_buyers(spark, large_sample_dir)
+    estimates = reports.approx_distinct_buyers(spark, source_dir)
     estimated = tuples(estimates, "state", "purchase_month", "order_count", "buyers", "level")
 
-    truths = tuples(run_sql(large_sample_dir, exact))
+    truths = tuples(run_sql(source_dir, exact))
     for (*group, estimate, level), (*exact_group, truth) in zip(estimated, truths, strict=True):
         assert group == exact_group
         assert level == ("_".join(name for name, value in zip(("state", "month"), group) if value) or "total")
         assert abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
-def test_delivery_quantiles(spark, large_sample_dir):
+def test_delivery_quantiles(spark, source_dir):
     exact = f"""
         SELECT {STATE}, list(took ORDER BY took)
         FROM (SELECT *, {sql.hours(PURCHASED, RECEIVED)} AS took FROM src_orders)
         LEFT JOIN src_customers USING (customer_id) WHERE {sql.IS_DELIVERED} AND took IS NOT NULL GROUP BY 1"""
-    hours = dict(tuples(run_sql(large_sample_dir, exact)))
-    estimates = tuples(reports.approx_delivery_quantiles(spark, large_sample_dir))
+    hours = dict(tuples(run_sql(source_dir, exact)))
+    estimates = tuples(reports.approx_delivery_quantiles(spark, source_dir))
 
     assert [(state, count) for state, count, *_ in estimates] == [(state, len(hours[state])) for state in hours]
     for state, count, *quantiles in estimates:
@@ -50,11 +56,11 @@ def test_delivery_quantiles(spark, large_sample_dir):
             assert min(abs(position - share * count) for position in positions) <= 0.002 * count + 1
 
 
-def test_heavy_sellers_and_products(spark, large_sample_dir):
-    reported = tuples(mining.approx_heavy_hitters(spark, large_sample_dir))
+def test_heavy_sellers_and_products(spark, source_dir):
+    reported = tuples(mining.approx_heavy_hitters(spark, source_dir))
     for kind in ("seller", "product"):
         exact = f"SELECT {kind}_id, count(*) FROM src_items WHERE {kind}_id IS NOT NULL GROUP BY 1"
-        counts = dict(tuples(run_sql(large_sample_dir, exact)))
+        counts = dict(tuples(run_sql(source_dir, exact)))
         total = sum(counts.values())
         estimates = {id_: rows for of, id_, rows, total_rows in reported if of == kind and total_rows == total}
 
@@ -92,3 +98,16 @@ def test_a_sampled_buyer_brings_all_rows_and_stays_in_a_larger_sample(spark, sam
 
     buyers.write_buyer_sample(TableFolder(spark, sample_dir), folder, share=0.2)
     assert {buyer[:1] for buyer in chosen} < set(tuples(folder.read("src_customers"), "customer_unique_id"))
+
+
+def test_sampling_every_buyer_leaves_out_only_the_rows_that_have_none(spark, odd_dir, folder):
+    sources = TableFolder(spark, odd_dir)
+    buyers.write_buyer_sample(sources, folder, share=1)
+
+    def left_out(name):
+        return {row[0] for row in set(tuples(sources.read(name))) ^ set(tuples(folder.read(name)))}
+
+    assert left_out("src_customers") == set()
+    assert left_out("src_orders") == {"o4"}
+    assert left_out("src_items") == {"o4", "lost", "lost "}
+    assert left_out("src_payments") == {"new"}

@@ -1,11 +1,15 @@
 """Spatial operators against brute force."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
+from starloom.mining.queries import zip_robust_position
 from starloom.operators import kmeans
 from starloom.operators.geometric_median import geometric_medians
 from starloom.operators.proximity import nearest_within
+from starloom.sources.tables import read_table
 from tests.support import table, tuples
 
 
@@ -19,16 +23,17 @@ def great_circle_km(a, b):
     return 2 * 6371 * np.arcsin(np.sqrt(haversine))
 
 
-def total_distance(points, centre):
-    return np.hypot(*(np.array(points) - centre).T).sum()
+def total_distance(points, centres):
+    offsets = np.array(points) - np.array(centres)[..., None, :]
+    return np.linalg.norm(offsets, axis=-1).sum(axis=-1)
 
 
 def least_total_distance(points):
     """By ever finer grids around the best position so far, starting from the best of the points."""
-    best, reach = min(points, key=lambda point: total_distance(points, point)), np.ptp(points)
-    steps = np.mgrid[-1:1:9j, -1:1:9j].reshape(2, -1).T
-    for _ in range(40):
-        best, reach = min(best + reach * steps, key=lambda centre: total_distance(points, centre)), reach * 0.7
+    candidates, steps = np.array(points), np.ptp(points) * np.mgrid[-1:1:9j, -1:1:9j].reshape(2, -1).T
+    for _ in range(50):
+        best = candidates[total_distance(points, candidates).argmin()]
+        candidates, steps = best + steps, steps * 0.7
     return total_distance(points, best)
 
 
@@ -86,6 +91,20 @@ def test_geometric_medians_are_within_one_percent(spark):
         assert distance <= 1.01 * least_total_distance(groups[name]), name
 
 
+def test_every_zip_with_points_gets_a_robust_position(spark, sample_dir):
+    zips = defaultdict(list)
+    for zip_code, lat, lng, *_ in tuples(read_table(spark, sample_dir, "raw_geo")):
+        if None not in (zip_code, lat, lng):
+            zips[zip_code].append([lat, lng])
+
+    positions = tuples(zip_robust_position(spark, sample_dir))
+
+    assert [position[:2] for position in positions] == [(zip_code, len(points)) for zip_code, points in zips.items()]
+    for zip_code, _, lat, lng, distance in positions:
+        assert distance == pytest.approx(total_distance(zips[zip_code], (lat, lng)))
+        assert distance <= 1.01 * least_total_distance(zips[zip_code])
+
+
 def test_kmeans_weighs_points_breaks_ties_low_and_leaves_empty_centres(spark):
     points = table(spark, "x double, y double, weight bigint", [(0.0, 0.0, 3), (4.0, 0.0, 1), (8.0, 0.0, 1)])
     centres = kmeans.move_centres(points, [(0.0, 0.0), (8.0, 0.0), (99.0, 99.0)], iterations=10)

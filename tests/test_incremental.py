@@ -1,7 +1,5 @@
 """Merges give the same tables whatever the order of their batches, and survive replays and stops."""
 
-from unittest.mock import Mock
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,7 +69,7 @@ def test_a_late_seller_change_turns_an_idle_save_into_a_move(sources, folder):
     assert cities_after(early) == ["são paulo", "santos", None, "santos"]
 
 
-def test_a_backfill_leaves_other_months_alone_and_empties_vacated_ones(spark, sources, folder):
+def test_a_backfill_leaves_other_months_alone_and_empties_vacated_ones(spark, sources, batches, folder):
     fact = MonthlyPaymentFact(folder)
     fact.load(sources.read("src_payments"), sources.read("src_orders"))
     loaded = data_files(fact.path)
@@ -82,7 +80,7 @@ def test_a_backfill_leaves_other_months_alone_and_empties_vacated_ones(spark, so
     assert kept == {f"payment_month={month}" for month in (197001, 201805, 201809, 201901)}
     assert spark.read.parquet(fact.path).filter("payment_month = 201701").isEmpty()
     backfilled = data_files(fact.path)
-    assert fact.backfill(sources.read("order_changes")) == []
+    assert fact.backfill(batches[201811]) == []
     assert data_files(fact.path) == backfilled
 
 
@@ -95,7 +93,7 @@ def test_a_backfill_that_stops_between_months_is_completed_by_the_next(sources,
         write(rows.filter("payment_month = 0"), mode)
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(fact, "_write", Mock(side_effect=write_one_month_and_stop))
+    monkeypatch.setattr(fact, "_write", write_one_month_and_stop)
     with pytest.raises(KeyboardInterrupt):
         fact.backfill(changes)
     MonthlyPaymentFact(folder).backfill(changes)

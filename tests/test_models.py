@@ -5,19 +5,30 @@ from datetime import date, datetime, timedelta
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from starloom import catalog, schemas
 from starloom.functions import sql
-from starloom.functions.orders import APPROVED, HANDED_OVER, RECEIVED
+from starloom.functions.orders import APPROVED, HANDED_OVER, PROMISED, PURCHASED, RECEIVED
 from starloom.models import categories, delivery, forecast, queries, recommendations, reviews
 from starloom.sources.tables import TableFolder, read_tables
+from starloom.warehouse.sql import CLEAN_REVIEWS_LATEST
 from tests.support import run_sql, start_all, table, tuples
 
 MODELS = {name: query for name, query in catalog.all_queries().items() if query.__module__ == queries.__name__}
 
+RECENT_DELIVERIES = f"src_orders WHERE {sql.IS_DELIVERED} AND {PURCHASED} >= '2018-05-01' AND {RECEIVED} IS NOT NULL"
+SCORED_ROWS = {
+    "predict_late_delivery": f"SELECT order_id, {sql.IS_LATE} FROM {RECENT_DELIVERIES} AND {PROMISED} IS NOT NULL",
+    "predict_delivery_days": f"SELECT order_id, {sql.DELIVERY_DAYS} AS took FROM {RECENT_DELIVERIES} AND took >= 0",
+    "classify_negative_reviews": f"""
+        SELECT review_id, review_score <= 2 FROM ({CLEAN_REVIEWS_LATEST})
+        WHERE review_score BETWEEN 1 AND 5 AND review_comment_message <> '' AND review_creation_date >= '2018-05-01'""",
+}
+
 
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory):
@@ -65,6 +76,14 @@ def test_delivery_days_beat_the_median(trained):
     assert error <= 0.75 * (scored.delivery_days - scored.delivery_days.median()).abs().mean()
 
 
+@pytest.mark.parametrize("name", SCORED_ROWS)
+def test_exactly_the_eligible_rows_are_scored_beside_their_truth(spark, trained, large_sample_dir, odd_dir, name):
+    generated, odd = pa.Table.from_pandas(trained(name)[0]), MODELS[name](spark, odd_dir).toArrow()
+    assert tuples(generated.select([0, 1])) == tuples(run_sql(large_sample_dir, SCORED_ROWS[name]))
+    assert tuples(odd.select([0, 1])) == tuples(run_sql(odd_dir, SCORED_ROWS[name]))
+    assert np.isfinite(odd.column(2).to_numpy()).all()
+
+
 def test_delivery_features_ignore_everything_after_the_purchase(spark, odd_dir):
     names = ("src_orders", "src_items", "src_products", "src_customers", "src_sellers", "raw_geo")
     orders, *others = read_tables(spark, odd_dir, *names)

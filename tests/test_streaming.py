@@ -26,7 +26,8 @@ class Feeds:
 
     def deliver(self, number):
         for inbox in self.root.iterdir():
-            write_parquet(inbox / f"{number}.parquet", INPUT_TABLES[inbox.name], ODD_TABLES[inbox.name][number::2])
+            name = schemas.SOURCES[inbox.name].table if inbox.name in schemas.SOURCES else inbox.name
+            write_parquet(inbox / f"{number}.parquet", INPUT_TABLES[name], ODD_TABLES[name][number::2])
 
 
 @pytest.fixture
@@ -82,18 +83,20 @@ def test_a_late_change_takes_back_a_transition(feeds, folder):
 
 
 def test_daily_revenue_and_what_it_sets_aside(feeds, folder, odd_dir, orders):
-    job = source_feeds.daily_seller_revenue(feeds.inbox("src_items"), folder, orders)
+    job = source_feeds.daily_seller_revenue(feeds.inbox("items"), folder, orders)
     assert_same_table(run_with_crash(job, feeds.deliver), run_sql(odd_dir, sql.STREAM_DAILY_SELLER_REVENUE))
     assert tuples(folder.read("set_aside"), "order_id", "order_item_id") == [("lost", 1), ("lost ", 1), ("o2", 2)]
 
 
 def test_latest_reviews(feeds, folder, odd_dir, orders):
-    job = source_feeds.latest_reviews(feeds.inbox("raw_reviews"), folder, orders)
+    job = source_feeds.latest_reviews(feeds.inbox("reviews"), folder, orders)
     assert_same_table(run_with_crash(job, feeds.deliver), run_sql(odd_dir, sql.STREAM_REVIEWS_LATEST))
 
 
 def test_either_side_of_a_match_may_wait_through_a_restart(feeds, folder, odd_dir):
-    job = source_feeds.order_payment_match(feeds.inbox("src_orders"), feeds.inbox("src_payments"), folder)
+    feeds.inbox("orders")
+    feeds.inbox("payments")
+    job = source_feeds.order_payment_match(str(feeds.root), folder)
     assert_same_table(run_with_crash(job, feeds.deliver), run_sql(odd_dir, sql.STREAM_ORDER_PAYMENT_MATCH))
 
 

@@ -45,8 +45,9 @@ def test_the_calendar(warehouse):
     assert tuples(days) == [(1096, 314, 24)]
 
 
-def test_cleansed_locations_are_whole_input_rows_and_stay_as_they_are(spark, sample_dir):
-    points = read_table(spark, sample_dir, "raw_geo")
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_cleansed_locations_are_whole_input_rows_and_stay_as_they_are(request, spark, tables):
+    points = read_table(spark, request.getfixturevalue(tables), "raw_geo")
     cleansed = cleansing.clean_geolocation(points)
     kept, landed = tuples(cleansed), tuples(points)
 
