@@ -3,9 +3,8 @@
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,29 +47,29 @@ def classify_negative(reviews: DataFrame, output: TableFolder, cutoff: date = tr
     return scored
 
 
-def complaint_topics(reviews: DataFrame, topics: int = 8, iterations: int = 15) -> DataFrame:
-    """Find themes in negative messages by latent Dirichlet allocation, and give each review its main one.
+def complaint_topics(reviews: DataFrame, topics: int = 16, iterations: int = 10) -> DataFrame:
+    """Give each negative review with a message a ``topic``, its ``topic_terms``, and the ``matched_terms`` it uses.
 
-    Topics are numbered from 1 and named by their leading terms. Topic 0 holds messages without a recurring word.
+    Messages are too short to be mixtures of themes, so their sets of words are clustered by k-means on the unit
+    sphere. Topics are numbered from 1; topic 0 holds the messages that have no recurring word.
     """
     tokenized = _with_message(reviews).filter(is_negative()).select("review_id", words(MESSAGE).alias("words"))
     complaints = materialize(tokenized, "complaints")
     vocabulary = _recurring_words(complaints)
-    names, mixture = {0: ""}, F.lit(None).cast("array<double>")
+    names, topic = {0: ""}, F.lit(0)
     if vocabulary:
-        complaints = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(complaints)
-        # Every step sees all reviews, so the learning rate can stay close to 1.
-        lda = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.1, seed=0)
-        model = lda.setOptimizeDocConcentration(False).fit(complaints)
-        for described in model.describeTopics(TERMS_PER_TOPIC).collect():
-            names[described.topic + 1] = ", ".join(vocabulary[index] for index in described.termIndices)
-        complaints, mixture = model.transform(complaints), vector_to_array("topicDistribution")
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "used", binary=True)
+        complaints = Normalizer(inputCol="used", outputCol="features").transform(vectorizer.transform(complaints))
+        has_topic = F.exists("words", lambda word: word.isin(vocabulary))
+        model = KMeans(k=topics, maxIter=iterations, seed=0).fit(complaints.filter(has_topic))
+        for number, centre in enumerate(model.clusterCenters(), start=1):
+            leading = (-centre).argsort(kind="stable")[:TERMS_PER_TOPIC]
+            names[number] = ", ".join(vocabulary[index] for index in leading if centre[index] >= centre.max() / 2)
+        complaints, topic = model.transform(complaints), F.when(has_topic, F.col("prediction") + 1).otherwise(0)
 
-    weight = F.coalesce(F.array_max("mixture"), F.lit(0.0))
-    topic = F.when(weight > 0, F.array_position("mixture", weight)).otherwise(0).cast("int")
-    return complaints.withColumn("mixture", mixture).select(
-        "review_id", topic.alias("topic"), codes.label(topic, names).alias("topic_terms"), weight.alias("topic_weight")
-    )
+    matched = F.array_intersect(F.split("topic_terms", ", "), "words")
+    named = complaints.withColumns({"topic": topic, "topic_terms": codes.label(topic, names)})
+    return named.select("review_id", "topic", "topic_terms", F.array_join(matched, ", ").alias("matched_terms"))
 
 
 def _with_message(reviews: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import accumulate
 from numbers import Number
 from uuid import uuid4
 
@@ -36,10 +37,7 @@ class Database:
     chunk_rows: int = CHUNK_ROWS
 
     def read_table(self, table: str, key: str | None = None) -> DataFrame:
-        """A whole table, read in parallel ranges of ``key`` if one is named. The key may be text.
-
-        The database picks the cuts and compares against them, so its collation cannot make ranges overlap.
-        """
+        """A whole table, read in parallel ranges of ``key`` if one is named. The key may be text."""
         ranges = self.key_ranges(table, key) if key else None
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._read_options())
 
@@ -57,7 +55,8 @@ class Database:
             _literal(self._value_at(f"SELECT {column} {filled} ORDER BY {column}", offset))
             for offset in range(step, row_count, step)
         ]
-        lower_bounds = [f"{column} IS NOT NULL", *(f"{column} >= {cut}" for cut in cuts)]
+        # Each range repeats all earlier cuts, so they cannot overlap even if the database reads a literal lossily.
+        lower_bounds = list(accumulate((f" AND {column} >= {cut}" for cut in cuts), initial=f"{column} IS NOT NULL"))
         ranges = [f"{lower} AND {column} < {cut}" for lower, cut in zip(lower_bounds, cuts)]
         return [*ranges, lower_bounds[-1], f"{column} IS NULL"]
 

@@ -4,7 +4,7 @@ Surrogate keys run from 1 without gaps in the order of the natural key, so a rer
 them. A new natural key shifts the later ones, which is why facts are rebuilt along with their dimensions.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,25 +185,36 @@ def dim_orderstatus(orders: DataFrame) -> DataFrame:
     return conform(described, schemas.DIM_ORDERSTATUS)
 
 
-def order_members(orders: DataFrame, origin: DataFrame | None = None) -> DataFrame:
-    """Orders with the columns of their dimension that need no other table: their own key and date keys."""
-    return with_dense_key(orders.withColumns(order_date_keys()), "order_key", ["order_id"], origin=origin)
+def order_members(orders: DataFrame, extend: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """One row per order with its own key and date keys. ``extend`` joins on more columns before the numbering."""
+    orders = _one_per_key(orders, "order_id")
+    return with_dense_key(extend(orders.withColumns(order_date_keys())), "order_key", ["order_id"], origin=orders)
+
+
+def with_customer_key(orders: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Add the key of each order's account; null if the account is unknown."""
+    return lookup_key(orders, customer_dim, "customer_id", "customer_key")
 
 
 def dim_order(orders: DataFrame, items: DataFrame, customer_dim: DataFrame, status_dim: DataFrame) -> DataFrame:
     """One row per order of any status: the bridge between customers and all four facts."""
-    rows = lookup_key(orders, status_dim, "order_status", "status_key")
-    rows = lookup_key(rows, customer_dim, "customer_id", "customer_key")
-    rows = join_aggregate(rows, items, "order_id", F.count("*").alias("item_count"))
-    members = order_members(rows, origin=orders)
-    return conform(members.withColumnRenamed("status_key", "order_status_key"), schemas.DIM_ORDER)
+
+    def extend(rows: DataFrame) -> DataFrame:
+        rows = with_customer_key(lookup_key(rows, status_dim, "order_status", "status_key"), customer_dim)
+        return join_aggregate(rows, items, "order_id", F.count("*").alias("item_count"))
+
+    return conform(order_members(orders, extend).withColumnRenamed("status_key", "order_status_key"), schemas.DIM_ORDER)
+
+
+def _one_per_key(rows: DataFrame, natural_key: str) -> DataFrame:
+    """Drop duplicates, which would multiply facts. They are rare, so the keys alone are checked for them first."""
+    if repeated_keys(rows, [natural_key]).isEmpty():
+        return rows
+    return materialize(first_per_key(rows, [natural_key]), natural_key)
 
 
 def _numbered_members(rows: DataFrame, surrogate_key: str, natural_key: str) -> DataFrame:
-    """Number one row per natural key. Duplicates are rare, so the keys alone are checked for them first."""
-    if not repeated_keys(rows, [natural_key]).isEmpty():
-        rows = materialize(first_per_key(rows, [natural_key]), surrogate_key)
-    return with_dense_key(rows, surrogate_key, [natural_key])
+    return with_dense_key(_one_per_key(rows, natural_key), surrogate_key, [natural_key])
 
 
 def _numbered_groups(groups: DataFrame, surrogate_key: str, natural_key: str) -> DataFrame:

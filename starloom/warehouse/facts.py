@@ -14,7 +14,7 @@ from starloom.functions import codes, dates, money
 from starloom.functions.orders import PURCHASED, delivery_date_keys, delivery_measures, is_delivered
 from starloom.functions.reviews import ANSWERED, CREATED, has_comment, is_negative, review_date_keys
 from starloom.operators.aggregates import named
-from starloom.operators.joins import lookup, lookup_key, lookup_role_keys
+from starloom.operators.joins import join_aggregate, lookup, lookup_key, lookup_role_keys
 from starloom.operators.ordering import with_dense_key
 from starloom.schemas import conform
 
@@ -42,12 +42,10 @@ def fact_sale(
     items: DataFrame, orders: DataFrame, order_dim: DataFrame, seller_dim: DataFrame, product_dim: DataFrame
 ) -> DataFrame:
     """One row per order item, dated by the order's approval, with the hour of its purchase."""
-    headers = order_dim.select(
-        "order_id", "order_key", "customer_key", F.col("approved_date_key").alias("sale_date_key")
-    ).join(orders.select("order_id", F.hour(PURCHASED).alias("purchase_hour")), "order_id", "left")
+    headers = join_aggregate(order_dim, orders, "order_id", F.min(F.hour(PURCHASED)).alias("purchase_hour"))
     sales = lookup_key(items, current_rows(seller_dim), "seller_id", "seller_key")
     sales = lookup_key(sales, product_dim, "product_id", "product_key")
-    sales = lookup(sales, headers, "order_id")
+    sales = lookup(sales, headers, "order_id").withColumnRenamed("approved_date_key", "sale_date_key")
     return conform(with_dense_key(sales, "sale_sk", ["order_id", "order_item_id"], origin=items), schemas.FACT_SALE)
 
 

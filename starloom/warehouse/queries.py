@@ -10,7 +10,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.dedup import repeated_keys
-from starloom.operators.joins import lookup_key
 from starloom.quality import checks
 from starloom.session import side_by_side
 from starloom.sources.scratch import materialize
@@ -157,4 +156,4 @@ def _dimensions(warehouse: TableFolder, **derive: Callable[[], DataFrame]) -> li
 
 def _orders_with_customer_key(warehouse: TableFolder, orders: DataFrame, customers: DataFrame) -> DataFrame:
     (customer_dim,) = _dimensions(warehouse, dim_customer=lambda: dimensions.dim_customer(customers))
-    return dimensions.order_members(lookup_key(orders, customer_dim, "customer_id", "customer_key"), origin=orders)
+    return dimensions.order_members(orders, lambda rows: dimensions.with_customer_key(rows, customer_dim))

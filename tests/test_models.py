@@ -103,7 +103,7 @@ def test_categories_beat_the_most_frequent_one(trained):
     assert metrics["model_accuracy"] >= 4 * held_out.category.value_counts(normalize=True).max()
 
 
-@pytest.mark.parametrize("known, proposal", [(["jogos"], "jogos"), (["jogos", "jogos", "mapas"], "jogos"), ([], None)])
+@pytest.mark.parametrize("known, proposal", [([""], ""), (["jogos", "jogos", "mapas"], "jogos"), ([], None)])
 def test_categories_are_proposed_even_without_any_measure(spark, folder, known, proposal):
     products = table(spark, schemas.PRODUCTS, [(f"p{number}", name) for number, name in enumerate([*known, None])])
     proposals = categories.impute_categories(products, folder, holdout_share=0)

@@ -71,6 +71,16 @@ def test_a_repeated_natural_key_gets_one_row(spark):
     assert tuples(members, "customer_key", "customer_id", "customer_unique_id") == [(1, "a", "1"), (2, "b", "2")]
 
 
+def test_repeated_parents_do_not_multiply_sales(spark, odd_dir, warehouse, folder):
+    read_once = star.sources_as_staged(TableFolder(spark, odd_dir))
+
+    def read_parents_twice(name):
+        return read_once(name) if name == "stg_items" else read_once(name).union(read_once(name))
+
+    star.build_tables(["fact_sale"], read_parents_twice, folder)
+    assert tuples(folder.read("fact_sale")) == tuples(warehouse.read("fact_sale"))
+
+
 def test_spellings_of_a_city_vote_separately_and_ties_go_to_the_least(spark):
     cities = [("1", city) for city in ["Rio", "Rio", "rio", "rio", "Bel", "Bel", "Bel"]]
     cities += [("2", city) for city in ["b", "a", None, None]]
