@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from starloom import catalog, schemas
+from starloom import catalog, files, schemas
 from starloom.errors import JobError
 from starloom.plans import staging
 from starloom.plans.bootstrap import bootstrap as bootstrap_sources
@@ -17,7 +17,6 @@ from starloom.plans.refresh import Refresh
 from starloom.quality.checks import require_passed
 from starloom.quality.profiles import load_reviews_strictly
 from starloom.session import build_session
-from starloom.sources import files
 from starloom.sources.csv_files import load_inbox, require_accepted
 from starloom.sources.jdbc import Database
 from starloom.sources.tables import TableFolder, read_table

@@ -9,12 +9,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom import schemas
+from starloom import files, schemas
 from starloom.functions.dates import month_key
 from starloom.operators.dedup import latest_per_key
-from starloom.sources import files
+from starloom.scratch import scratch_folder
 from starloom.sources.keyed import KeyedTable
-from starloom.sources.scratch import scratch_folder
 
 VERSION = ("changed_at", "change_id")
 PROVENANCE = schemas.columns(changed_at=schemas.TIME, change_id=schemas.LONG, is_deleted=schemas.FLAG)

@@ -9,9 +9,9 @@ from starloom.functions import dates, money
 from starloom.functions.orders import APPROVED, delivery_date_keys, delivery_measures, is_delivered
 from starloom.incremental.changes import PROVENANCE, unapplied_changes, unchanged
 from starloom.operators.joins import join_aggregate, lookup
-from starloom.plans.journal import Journal
+from starloom.scratch import materialize
+from starloom.sources.journal import Journal
 from starloom.sources.keyed import KeyedTable
-from starloom.sources.scratch import materialize
 from starloom.sources.tables import TableFolder, local_table
 
 MONTH = "payment_month"

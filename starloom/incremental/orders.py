@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.incremental.changes import PROVENANCE, unapplied_changes, unchanged
 from starloom.operators.ordering import with_dense_key
+from starloom.scratch import materialize
 from starloom.sources.keyed import KeyedTable
-from starloom.sources.scratch import materialize
 from starloom.sources.tables import TableFolder
 
 

@@ -8,7 +8,7 @@ from starloom.functions.orders import is_delivered
 from starloom.operators import kmeans
 from starloom.operators.geometric_median import geometric_medians
 from starloom.operators.proximity import nearest_within
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 from starloom.sources.tables import local_table
 from starloom.warehouse.cleansing import GEO_ZIP
 from starloom.warehouse.dimensions import zip_positions

@@ -7,7 +7,7 @@ from starloom.functions.reviews import cut_id
 from starloom.operators.components import connected_components
 from starloom.operators.dedup import repeated_keys
 from starloom.operators.joins import lookup
-from starloom.reports.parties import BUYER, with_buyer
+from starloom.warehouse.parties import BUYER, with_buyer
 
 
 def identity_groups(customers: DataFrame, orders: DataFrame, raw_reviews: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from starloom.operators import baskets
 from starloom.operators.aggregates import stack
 from starloom.operators.heavy_hitters import heavy_hitters
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 
 
 def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:

@@ -18,10 +18,10 @@ from starloom.functions.orders import PROMISED, PURCHASED, RECEIVED, delivery_da
 from starloom.models import training
 from starloom.operators.aggregates import named
 from starloom.operators.joins import join_aggregate, lookup
-from starloom.reports.parties import with_position
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 from starloom.sources.tables import TableFolder
 from starloom.warehouse.dimensions import zip_positions
+from starloom.warehouse.parties import with_position
 
 HASHED_FEATURES = 2**16
 ITERATIONS = 20

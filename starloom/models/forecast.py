@@ -14,9 +14,9 @@ from starloom.functions import dates
 from starloom.functions.orders import PURCHASED
 from starloom.models import training
 from starloom.operators.aggregates import sum_where
-from starloom.reports.parties import with_state
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 from starloom.sources.tables import TableFolder
+from starloom.warehouse.parties import with_state
 
 FIRST_DAY = date(2018, 9, 3)
 WEEK = 7

@@ -17,9 +17,9 @@ from starloom.operators.aggregates import stack
 from starloom.operators.dedup import repeat_rows, top_per_key
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_dense_key
-from starloom.reports.parties import BUYER, with_buyer
-from starloom.sources.scratch import materialize, materialize_numbered
+from starloom.scratch import materialize, materialize_numbered
 from starloom.sources.tables import TableFolder
+from starloom.warehouse.parties import BUYER, with_buyer
 
 # A purchase is linked to this many that follow it, within stretches of about this many of a buyer's.
 CONTEXT = 3

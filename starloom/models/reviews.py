@@ -12,7 +12,7 @@ from starloom.functions import codes, dates
 from starloom.functions.reviews import CREATED, MESSAGE, TITLE, has_valid_score, is_negative
 from starloom.functions.text import words
 from starloom.models import training
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 from starloom.sources.tables import TableFolder
 
 HASHED_TERMS = 2**15

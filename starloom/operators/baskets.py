@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators.aggregates import stack
 from starloom.operators.dedup import top_per_key
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize, materialize_numbered
+from starloom.scratch import materialize, materialize_numbered
 
 LARGE_BASKET = 64
 TILE_SIZE = 256

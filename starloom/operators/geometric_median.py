@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.aggregates import stack
 from starloom.operators.joins import lookup
+from starloom.scratch import materialize
 from starloom.session import ship_with_tasks
-from starloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

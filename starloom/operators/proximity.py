@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.geometry import EARTH_RADIUS_KM, cartesian_km, great_circle_km
 from starloom.operators.aggregates import sum_where
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 
 AXES = ("x", "y", "z")
 REFINEMENT = 4

@@ -8,7 +8,7 @@ from starloom.functions.orders import APPROVED, HANDED_OVER, PURCHASED, RECEIVED
 from starloom.functions.text import fold_spelling
 from starloom.operators.aggregates import exact_median, most_frequent, stack
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 
 # Each rule names a time and the one it must not precede.
 SEQUENCE_RULES = {

@@ -33,7 +33,7 @@ def null_rates(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     return profile.withColumns(
         {
-            "null_pct": F.coalesce(F.try_divide(100 * F.col("null_rows"), "total_rows"), F.lit(0.0)),
+            "null_pct": verdicts.percentage("null_rows", "total_rows"),
             "status": verdicts.share_verdict("null_rows", "total_rows"),
         }
     )

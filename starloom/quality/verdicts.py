@@ -18,6 +18,11 @@ def fail_if(condition: Column) -> Column:
     return F.when(condition, FAIL).otherwise(PASS)
 
 
+def percentage(part: ColumnOrName, total: ColumnOrName) -> Column:
+    """A share for people to read; 0 when there is nothing to take a share of."""
+    return F.coalesce(F.try_divide(column(part).cast("double") * 100, total), F.lit(0.0))
+
+
 def share_verdict(offending: ColumnOrName, total: ColumnOrName, limit_pct: Decimal = NULL_LIMIT_PCT) -> Column:
     """``FAIL`` for a share strictly over the limit; ``SKIP`` when there is nothing to take a share of."""
     return F.when(column(total) == 0, SKIP).otherwise(fail_if(column(offending) * 100 > column(total) * limit_pct))

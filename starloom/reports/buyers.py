@@ -8,10 +8,10 @@ from starloom.functions.orders import PURCHASED, is_abandoned, is_delivered
 from starloom.operators.aggregates import sum_where
 from starloom.operators.joins import join_aggregate, lookup
 from starloom.operators.ordering import with_running_totals
-from starloom.reports.parties import BUYER, with_buyer
 from starloom.schemas import TOTAL
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 from starloom.sources.tables import TableFolder
+from starloom.warehouse.parties import BUYER, with_buyer
 
 SCORE_STEPS = 5
 

@@ -11,8 +11,8 @@ from starloom.functions.orders import PROMISED, PURCHASED, RECEIVED, delivery_da
 from starloom.functions.reviews import has_comment, has_valid_score, is_negative
 from starloom.operators.aggregates import MEDIAN, named, quantile, sum_where, with_positions
 from starloom.operators.joins import join_aggregate, lookup
-from starloom.reports.parties import with_position, with_state
 from starloom.warehouse.dimensions import zip_positions
+from starloom.warehouse.parties import with_position, with_state
 
 # Bands, each with the kilometres or whole days that it stays below.
 DISTANCE_LIMITS = {"local": 100, "regional": 500, "long": 1_500}

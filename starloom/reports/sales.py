@@ -13,7 +13,7 @@ from starloom.operators.dedup import top_per_key
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_running_totals
 from starloom.schemas import TOTAL
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 from starloom.warehouse.dimensions import date_spine, with_english_category
 
 WEEK_DAYS = 7

@@ -5,8 +5,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import files
 from starloom.session import is_one_machine
-from starloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

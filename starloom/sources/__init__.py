@@ -1 +1 @@
-"""Reading and writing: Parquet tables, CSV files, SQL databases and shared scratch space."""
+"""Reading and writing: Parquet tables, CSV files and SQL databases."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.codes import label
 from starloom.schemas import SOURCES
-from starloom.sources.scratch import scratch_folder
+from starloom.scratch import scratch_folder
 from starloom.sources.tables import read_table
 
 RECORDS_PER_PART = 100_000

@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType, TimestampType
 
-from starloom import schemas
+from starloom import files, schemas
 from starloom.errors import ErrorBudgetExceeded, JobError
 from starloom.functions import casts, holds
 from starloom.operators.aggregates import named, stack
 from starloom.operators.joins import lookup
 from starloom.schemas import Source
+from starloom.scratch import materialize
 from starloom.session import side_by_side
-from starloom.sources import files
-from starloom.sources.scratch import materialize
 from starloom.sources.tables import TableFolder, local_table
 
 # UTF-8, commas, doubled quotes and a header. Spark's default escape, the backslash, is ordinary text here.

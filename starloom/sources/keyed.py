@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom import files
 from starloom.operators.aggregates import stack
 from starloom.operators.joins import lookup
 from starloom.schemas import conform
-from starloom.sources import files
 from starloom.sources.tables import TableFolder, local_table, write_counted
 
 _SNAPSHOT, _DELTA = "snapshot", "delta"

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom import schemas
+from starloom import files, schemas
+from starloom.scratch import scratch_folder
 from starloom.session import side_by_side
-from starloom.sources import files
-from starloom.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 

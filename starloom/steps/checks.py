@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.orders import is_delivered
 from starloom.quality.checks import no_rows, run_checks, some_rows
 from starloom.quality.gate import warehouse_checks
+from starloom.quality.verdicts import percentage
 from starloom.sources.tables import TableFolder, output_folder
 from starloom.warehouse import star
 
@@ -60,4 +61,4 @@ def _gate(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     warehouse, read_staged = output_folder(spark, None), star.sources_as_staged(TableFolder(spark, source_dir))
     star.build_tables({check.table for check in checks}, read_staged, warehouse)
     report = run_checks(checks, lambda table: warehouse.read(table) if table in star.RECIPES else read_staged(table))
-    return report.drop("check_no")
+    return report.drop("check_no").withColumn("pct", percentage("observed", "total"))

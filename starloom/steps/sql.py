@@ -88,7 +88,9 @@ SELECT product_id, product_category_name AS category_name_pt, product_category_n
     NULL::VARCHAR AS lookup_table
 FROM src_products"""
 
-_GATE = f"SELECT * EXCLUDE (kind, check_no) FROM ({CHECKS_BY_KIND}) WHERE kind"
+_GATE = f"""
+SELECT * EXCLUDE (kind, check_no), if(total = 0, 0, 100 * observed::DOUBLE / total) AS pct
+FROM ({CHECKS_BY_KIND}) WHERE kind"""
 ROW_COUNT_CHECKS = f"{_GATE} = 'row_count'"
 MANDATORY_KEY_CHECKS = f"{_GATE} = 'not_null'"
 UNIQUENESS_CHECKS = f"{_GATE} = 'unique'"

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from starloom import files
 from starloom.schemas import conform
 from starloom.session import default_settings, is_one_machine
-from starloom.sources import files
 from starloom.sources.tables import TableFolder, local_table
 
 STATE_SETTINGS = {

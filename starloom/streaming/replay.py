@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import files
 from starloom.errors import JobError
-from starloom.sources import files
+from starloom.scratch import scratch_folder
 from starloom.sources.csv_archive import unpack_records
-from starloom.sources.scratch import scratch_folder
 from starloom.streaming.job import StreamJob
 
 

@@ -19,7 +19,7 @@ from starloom.operators.dedup import first_per_key, repeated_keys
 from starloom.operators.joins import join_aggregate, lookup, lookup_key
 from starloom.operators.ordering import with_dense_key
 from starloom.schemas import conform
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 
 # Source columns of a product and their names in the dimension.
 PRODUCT_COLUMNS = {

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.dedup import repeated_keys
 from starloom.quality import checks
+from starloom.scratch import materialize
 from starloom.session import side_by_side
-from starloom.sources.scratch import materialize
 from starloom.sources.tables import TableFolder, output_folder, read_table, read_tables
 from starloom.warehouse import cleansing, dimensions, facts
 

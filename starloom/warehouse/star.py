@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.functions import any_null, money
 from starloom.operators.aggregates import stack
+from starloom.scratch import materialize
 from starloom.session import side_by_side
-from starloom.sources.scratch import materialize
 from starloom.sources.tables import TableFolder
 from starloom.warehouse import cleansing, dimensions, facts
 

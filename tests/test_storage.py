@@ -8,9 +8,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from starloom import schemas
+from starloom import files, schemas, scratch
 from starloom.session import default_settings, side_by_side
-from starloom.sources import files, scratch
 from starloom.sources.keyed import KeyedTable
 from tests.support import data_files, table, tuples
 
