@@ -1,6 +1,8 @@
-"""A Parquet table that takes upserts at the cost of the change rather than of the table."""
+"""A Parquet table that takes upserts by writing the change rather than the table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,23 +14,32 @@ from starloom.operators.joins import lookup
 from starloom.schemas import conform
 from starloom.sources.tables import TableFolder, local_table, write_counted
 
-_SNAPSHOT, _DELTA = "snapshot", "delta"
+# The base is rewritten only once its deltas hold this share of its rows.
+REWRITE_SHARE = 0.2
+
+
+class _Commit(NamedTuple):
+    """A finished write. It stands in for all versions from ``since`` through its own."""
+
+    version: int
+    since: int
+    rows: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot followed by deltas, in which the newest version to mention a key holds all of its rows.
+    """A base followed by deltas, in which the newest version to mention a key holds all of that key's rows.
 
     Each write goes to a numbered folder of its own and counts only once its marker is in ``commits``.
     Committed files are never touched, so a writer that stops halfway leaves the previous state readable.
-    One writer at a time is assumed.
+    Keys must not be null, and there may be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...]
-    max_deltas: int = 24
+    max_deltas: int = 16
 
     @classmethod
     def at(cls, folder: TableFolder, name: str, schema: StructType, *key: str) -> "KeyedTable":
@@ -36,58 +47,70 @@ class KeyedTable:
         return cls(folder.spark, f"{folder.root}/{name}", schema, key)
 
     def read(self) -> DataFrame:
-        """The current rows. Only the deltas are ranked; the snapshot just loses the keys they hold."""
-        versions = self._live_versions()
-        oldest = self._rows(versions[:1]).drop("_version")
-        if len(versions) <= 1:
-            return oldest
-        deltas = self._rows(versions[1:])
-        return self._newest(deltas).unionByName(oldest.join(deltas, list(self.key), "left_anti"))
+        """The current rows. Only the deltas are ranked; the base just loses the keys they hold."""
+        live = self._live()
+        base = self._rows(live[:1]).drop("_version")
+        if len(live) <= 1:
+            return base
+        deltas = self._rows(live[1:])
+        return self._newest(deltas).unionByName(base.join(deltas, list(self.key), "left_anti"))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are all or some of the key."""
-        return self._newest(lookup(self._rows(self._live_versions()), wanted.distinct(), wanted.columns, "left_semi"))
+        return self._newest(lookup(self._rows(self._live()), wanted.distinct(), wanted.columns, "left_semi"))
 
     def high_water_mark(self, name: str) -> int:
         """The greatest value of a counter column that upserts never lower; 0 for an empty table."""
-        return self._rows(self._live_versions()).agg(F.max(name)).first()[0] or 0
+        return self._rows(self._live()).agg(F.max(name)).first()[0] or 0
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _SNAPSHOT)
+        self._write(rows, since=0)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Replace the stored rows of every key in ``rows``, and fold the deltas once there are too many."""
-        self._write(rows, _DELTA)
-        if len(self._live_versions()) > self.max_deltas + 1:
+        """Replace the stored rows of every key in ``rows``.
+
+        Too many deltas are folded into one, or into the base once they are large enough to be worth it.
+        """
+        self._write(rows)
+        live = self._live()
+        deltas = live[1:]
+        if len(deltas) <= self.max_deltas:
+            return
+        if sum(delta.rows for delta in deltas) >= REWRITE_SHARE * live[0].rows:
             self.replace(self.read())
+        else:
+            self._write(self._newest(self._rows(deltas)), since=deltas[0].since)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current state no longer needs, for a retention job to expire."""
-        live = self._live_versions()
-        return [self._folder(version) for version in self._commits() if version not in live]
+        live = self._live()
+        return [self._folder(commit.version) for commit in self._commits() if commit not in live]
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        version = max(self._commits(), default=0) + 1
+    def _write(self, rows: DataFrame, since: int | None = None) -> None:
+        """Commit a version, unless it neither holds a row nor stands in for another."""
+        version = max((commit.version for commit in self._commits()), default=0) + 1
         written = write_counted(conform(rows, self.schema), self._folder(version))
-        if written or kind == _SNAPSHOT:
-            files.write_marker(self.spark, f"{self.path}/commits/{version:09d}.{kind}")
+        if written or since is not None:
+            commit = _Commit(version, version if since is None else since, written)
+            files.write_marker(self.spark, f"{self.path}/commits/{'-'.join(map(str, commit))}")
 
-    def _commits(self) -> dict[int, str]:
-        markers = (name.split(".") for name in files.children(self.spark, f"{self.path}/commits"))
-        return {int(version): kind for version, kind in markers}
+    def _commits(self) -> list[_Commit]:
+        markers = files.children(self.spark, f"{self.path}/commits")
+        return sorted(_Commit(*map(int, marker.split("-"))) for marker in markers)
 
-    def _live_versions(self) -> list[int]:
-        commits = self._commits()
-        snapshot = max((version for version, kind in commits.items() if kind == _SNAPSHOT), default=0)
-        return [version for version in commits if version >= snapshot]
+    def _live(self) -> list[_Commit]:
+        live = []
+        for commit in self._commits():
+            live = [*(earlier for earlier in live if earlier.version < commit.since), commit]
+        return live
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/versions/{version:09d}"
 
-    def _rows(self, versions: list[int]) -> DataFrame:
+    def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
-        parts = {version: reader.parquet(self._folder(version)) for version in versions}
+        parts = {commit.version: reader.parquet(self._folder(commit.version)) for commit in commits}
         parts = parts or {0: local_table(self.spark, self.schema)}
         return stack(rows.withColumn("_version", F.lit(version)) for version, rows in parts.items())
 

@@ -97,7 +97,8 @@ def order_payment_match(inbox: str, target: TableFolder) -> StreamJob:
 
     Without a bound on the wait, a stream-stream join would keep every payment for ever, and all those of one
     order in one task. Here only order headers and unmatched payments are kept, in tables. Each batch takes
-    over the payments that the batch before left waiting, and joins in a way that Spark can split.
+    over the payments that the batch before left waiting, and joins in a way that Spark can split. All but the
+    last two batches of ``waiting_payments`` may be expired.
     """
     orders = inbox_reader(target.spark, schemas.ORDERS).parquet(f"{inbox}/orders")
     orders = orders.select("order_id", "customer_id", dates.date_key(APPROVED).alias("payment_date_key"))

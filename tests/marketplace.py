@@ -53,7 +53,7 @@ CUSTOMERS = [
     ("c1", "ana", "01001", "São Paulo", "SP"),
     ("c2", "ana", "01001", "SA\u0303O  PAULO ", "sp"),
     ("c3", "bia", "1001", "sao paulo", " SP"),
-    ("C4", "caio", None, None, None),
+    ("Cz", "caio", None, None, None),
     ("ç5", "davi", "20002", "Rio", "RJ"),
     ("\U0001f600", "", "", "", "XX"),
     ("Ａ", "eva", "20002", "rio", "RJ"),
@@ -77,7 +77,7 @@ ORDERS = [
     ("o2", "c2", "delivered", "2015-12-31 23:59", "2016-01-01", "2016-01-02", "2016-01-09 01:00", "2016-01-07"),
     ("o3", "c3", "delivered", "2018-06-02 08:00", None, None, None, "2018-06-20"),
     ("o4", "nobody", "delivered", "2018-06-04 08:00:00.5", "2018-12-31 23:59:59.9", None, "2018-06-04 08:00", None),
-    ("o5", "C4", "Delivered", "2018-09-05 12:00", "1970-01-01", "2018-09-06", "2018-09-08", "2018-09-01"),
+    ("o5", "Cz", "Delivered", "2018-09-05 12:00", "1970-01-01", "2018-09-06", "2018-09-08", "2018-09-01"),
     ("o6", "ç5", None, None, "2019-01-01"),
     ("o7", "c1", "canceled", "2018-08-30 00:30", "2018-09-01"),
     ("o8", "Ａ", "shipped", "2017-10-15 00:30", "2017-10-15 00:40", "2017-10-17", None, "2017-10-01"),

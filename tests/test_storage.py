@@ -66,14 +66,21 @@ def test_a_stop_before_the_commit_leaves_the_previous_state(spark, keyed, monkey
     assert tuples(keyed.read()) == [("a", 1), ("a", 2), ("b", 4)]
 
 
-def test_deltas_are_folded_once_there_are_too_many(spark, keyed):
-    keyed = replace(keyed, max_deltas=2)
-    for value in range(3):
-        assert keyed.superseded_folders() == []
-        keyed.upsert(table(spark, PAIRS, [("a", value)]))
-
-    assert len(keyed.superseded_folders()) == 4
-    assert tuples(keyed.read()) == [("a", 2), ("b", 3)]
+def test_deltas_fold_among_themselves_until_they_are_worth_rewriting_the_base(spark, folder):
+    keyed = replace(KeyedTable.at(folder, "pairs", PAIRS, "key"), max_deltas=1)
+    expected = dict.fromkeys("abcdefghijklmnopqrstuvwxyz", 0)
+    keyed.replace(table(spark, PAIRS, expected.items()))
+    base = set(keyed.read().inputFiles())
+
+    for value, (keys, superseded, keeps_base) in enumerate(
+        [("a", 0, True), ("ab", 2, True), ("b", 4, True), ("bcde", 7, False), ("a", 7, False)], start=1
+    ):
+        expected |= dict.fromkeys(keys, value)
+        keyed.upsert(table(spark, PAIRS, [(key, value) for key in keys]))
+
+        assert tuples(keyed.read()) == list(expected.items())
+        assert len(keyed.superseded_folders()) == superseded
+        assert (base <= set(keyed.read().inputFiles())) == keeps_base
 
 
 def session_on(master, shared_folder):
