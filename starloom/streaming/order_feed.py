@@ -71,7 +71,9 @@ def feed_health(inbox: str, target: TableFolder) -> StreamJob:
     def store(batch: DataFrame, _: int) -> None:
         with held(batch):
             seen.upsert(batch)
-            report.upsert(daily_report(seen.rows_for(batch.select("change_date"))))
+            days = [day for (day,) in batch.select("change_date").distinct().collect()]
+        # As literals, the batch's few days let the scan skip the files that hold none of them.
+        report.upsert(daily_report(seen.read().filter(F.col("change_date").isin(days))))
 
     return StreamJob(copies, store, report.read, target, "update")
 

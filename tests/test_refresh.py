@@ -101,6 +101,14 @@ def test_staging_casts_strictly_to_the_declared_types(spark, folder):
         stage("three")
 
 
+def test_a_staged_translation_table_overrides_the_sources_own(spark, sound_refresh, folder):
+    refresh = Refresh(folder)
+    shutil.copytree(sound_refresh.staging.root, refresh.staging.root)
+    refresh.staging.replace("category_name_fixes", table(spark, schemas.CATEGORIES, [("livros", "books")]))
+    refresh.run_task("dim_product", sources=None)
+    assert tuples(refresh.warehouse.read("dim_product"), "category_name_en") == [("books",), ("revistas",)]
+
+
 def test_a_translation_table_is_optional(spark, sound_dir, folder, caplog):
     products, categories = (read_table(spark, sound_dir, name) for name in ("src_products", "src_categories"))
     folder.replace("stg_categories", categories)
