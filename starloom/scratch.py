@@ -39,8 +39,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_numbered(rows: DataFrame, name: str) -> DataFrame:
-    """Store ``rows`` with an arbitrary, unique number each, which is cheaper to shuffle than a text id.
+    """Store ``rows`` with a unique number each, which is cheaper to shuffle than a text id.
 
-    The numbers are only ever read back from the stored table, so a retried task cannot change them later.
+    The numbers have gaps, and rise within each partition. They are only ever read back from the stored table,
+    so a retried task cannot change them later.
     """
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()), name)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.codes import label
 from starloom.schemas import SOURCES
 from starloom.scratch import scratch_folder
+from starloom.sources.csv_parts import write_parts
 from starloom.sources.tables import read_table
 
 RECORDS_PER_PART = 100_000
@@ -33,15 +34,7 @@ def unpack_records(
         .groupBy(*part)
         .agg(F.coalesce(F.max("own_header"), usual_header).alias("record_text"))
     )
-    (
-        records.filter(~is_header)
-        .unionByName(headers, allowMissingColumns=True)
-        .repartition(*part)
-        .sortWithinPartitions(*part, F.asc_nulls_first("record_no"))
-        .select(*part, "record_text")
-        .write.partitionBy(*part)
-        .text(inbox)
-    )
+    write_parts(records.filter(~is_header).unionByName(headers, allowMissingColumns=True), inbox, part, ["record_no"])
 
 
 def unpacked_inbox(spark: SparkSession, source_dir: str, layouts: Sequence[str] = tuple(SOURCES)) -> str:

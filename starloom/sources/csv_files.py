@@ -2,8 +2,7 @@
 
 An inbox has a folder for each layout, named ``<layout>`` or ``layout=<layout>``. It holds either plain
 files or, for each delivered file, a folder ``file_name=<name>`` of parts that each start with the header.
-Plain files are split among tasks unless they have quoted line breaks; a very large file that has them loads in
-parallel only if it comes in parts.
+No large file is left to one task: it is split between lines or, if it has quoted line breaks, cut into parts.
 """
 
 from collections.abc import Sequence
@@ -21,11 +20,14 @@ from starloom.operators.joins import lookup
 from starloom.schemas import Source
 from starloom.scratch import materialize
 from starloom.session import side_by_side
+from starloom.sources.csv_parts import cut_into_parts, has_quoted_line_breaks
 from starloom.sources.tables import TableFolder, local_table
 
 # UTF-8, commas, doubled quotes and a header. Spark's default escape, the backslash, is ordinary text here.
 DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
+LARGE_FILE_BYTES = 512 * 2**20
+
 _MISSHAPEN = "_misshapen_record"
 _NONCHARACTER = "\uffff"
 _FILE_LISTING = schemas.columns(
@@ -90,15 +92,9 @@ def bad_records(records: DataFrame) -> DataFrame:
 
 def load_csv(spark: SparkSession, folder: str, schema: StructType, error_budget: int | None = None) -> CsvLoad:
     """Parse the files of a folder once. A file with more bad records than ``error_budget`` gives no rows."""
-    read_whole = _is_in_parts(spark, folder) or _has_quoted_line_breaks(spark, folder)
-    text = _scan(spark, "csv", folder, reader_schema(schema), reader_options(read_whole))
-    records = materialize(convert_records(text, schema), "csv-records")
-    listed = _scan(spark, "binaryFile", folder, _FILE_LISTING, {})
-    report = _file_report(listed, records, error_budget)
-    accepted = records
-    if error_budget is not None:
-        refused = bad_records(records).groupBy("file_name").count().filter(F.col("count") > error_budget)
-        accepted = lookup(records, refused, "file_name", "left_anti")
+    records = materialize(convert_records(_read_fields(spark, folder, schema), schema), "csv-records")
+    report = _file_report(_listing(spark, folder), records, error_budget)
+    accepted = records if error_budget is None else _within_budget(records, error_budget)
     return CsvLoad(good_rows(accepted, schema), bad_records(records), report)
 
 
@@ -142,11 +138,24 @@ def _is_in_parts(spark: SparkSession, folder: str) -> bool:
     return files.matches_any(spark, f"{folder}/file_name=*")
 
 
-def _has_quoted_line_breaks(spark: SparkSession, folder: str) -> bool:
-    """Whether some line ends inside quotes. If none does, files of any size can be split between lines."""
-    lines = _scan(spark, "text", folder, schemas.columns(value=schemas.TEXT), {"lineSep": "\n"})
-    quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
-    return not lines.filter(quotes.bitwiseAND(1) == 1).isEmpty()
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The name and length of each file; their contents are never read."""
+    return _scan(spark, "binaryFile", folder, _FILE_LISTING, {}).select("file_name", "length")
+
+
+def _has_large_files(spark: SparkSession, folder: str) -> bool:
+    return not _listing(spark, folder).filter(F.col("length") > LARGE_FILE_BYTES).isEmpty()
+
+
+def _read_fields(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The records of a folder as text fields. Spark can split a file only if each line is a record."""
+    quoted_line_breaks = True
+    if not _is_in_parts(spark, folder) and _has_large_files(spark, folder):
+        lines = _scan(spark, "text", folder, schemas.columns(record_text=schemas.TEXT), {"lineSep": "\n"})
+        quoted_line_breaks = has_quoted_line_breaks(lines)
+        if quoted_line_breaks:
+            folder = cut_into_parts(lines, ",".join(schema.names))
+    return _scan(spark, "csv", folder, reader_schema(schema), reader_options(quoted_line_breaks))
 
 
 def _scan(spark: SparkSession, file_format: str, folder: str, schema: StructType, options: dict[str, str]) -> DataFrame:
@@ -167,8 +176,16 @@ def _without_carriage_returns(records: DataFrame, last_field: str) -> DataFrame:
     return filled.withColumn(last_field, F.nullif(F.regexp_replace(last_field, r"\r\z", ""), F.lit("")))
 
 
+def _within_budget(records: DataFrame, error_budget: int) -> DataFrame:
+    """Drop refused files. Their names are stored first, or Spark would shuffle all records by file to be safe."""
+    refused = bad_records(records).groupBy("file_name").count().filter(F.col("count") > error_budget)
+    if refused.isEmpty():
+        return records
+    return lookup(records, materialize(refused, "refused-files"), "file_name", "left_anti")
+
+
 def _file_report(listed: DataFrame, records: DataFrame, error_budget: int | None) -> DataFrame:
-    """The listing, whose contents are never read, adds the files that hold nothing but a header."""
+    """The listing adds the files that hold nothing but a header."""
     verdicts = records.select("file_name", F.isnull("problem").alias("is_good"))
     accepted = F.lit(True) if error_budget is None else F.col("bad_records") <= error_budget
     return (

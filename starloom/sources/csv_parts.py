@@ -1,0 +1,46 @@
+"""Long CSV files as folders of parts that end between records, so that each part can be read by itself."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starloom.operators.joins import lookup
+from starloom.scratch import materialize_numbered, scratch_folder
+
+# A quote at the start of a field, after which the line has only doubled ones.
+_MAY_OPEN_A_FIELD = r'(?:\A|,)"(?:[^"]++|"")*+\z'
+
+# A line's last quote that neither follows a comma nor is doubled cannot open a field. Whatever came before it,
+# such a line ends outside quotes, and so ends a record.
+_ENDS_A_RECORD = r'[^,"]"[^"]*+\z'
+
+
+def write_parts(lines: DataFrame, folder: str, part: Sequence[str], order_by: Sequence[str]) -> None:
+    """Write ``record_text`` to one file per part, in order. A header has null for its place, and comes first."""
+    in_order = lines.repartition(*part).sortWithinPartitions(*part, *map(F.asc_nulls_first, order_by))
+    in_order.select(*part, "record_text").write.partitionBy(*part).text(folder)
+
+
+def has_quoted_line_breaks(lines: DataFrame) -> bool:
+    """Whether some ``record_text`` may leave a field open. If none does, every line is a record."""
+    return not lines.filter(F.col("record_text").rlike(_MAY_OPEN_A_FIELD)).isEmpty()
+
+
+def cut_into_parts(lines: DataFrame, header: str) -> str:
+    """Copy a text scan of files to a scratch folder of parts, about one for each split, and return the folder.
+
+    A split may begin in the middle of a record, so it is cut after its first line that certainly ends one.
+    """
+    split = ["file_name", "split"]
+    lines = materialize_numbered(lines.withColumn("split", F.col("_metadata.file_block_start")), "line")
+    first_end = F.min(F.when(F.col("record_text").rlike(_ENDS_A_RECORD), F.col("line")))
+    cuts_so_far = F.count("cut").over(Window.partitionBy("file_name").orderBy("split"))
+    cuts = lines.groupBy(*split).agg(first_end.alias("cut")).withColumn("part", cuts_so_far)
+
+    part = F.when(F.col("line") <= F.col("cut"), F.col("part") - 1).otherwise(F.col("part"))
+    headers = cuts.dropna(subset=["cut"]).select("file_name", "part", F.lit(header).alias("record_text"))
+    parts = lookup(lines, cuts, split).withColumn("part", part).unionByName(headers, allowMissingColumns=True)
+    folder = f"{scratch_folder(lines.sparkSession, 'csv')}/parts"
+    write_parts(parts, folder, ["file_name", "part"], ["split", "line"])
+    return folder

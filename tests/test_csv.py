@@ -8,6 +8,7 @@ import pytest
 
 from starloom import schemas
 from starloom.errors import ErrorBudgetExceeded, JobError
+from starloom.sources import csv_files
 from starloom.sources.csv_archive import unpack_records
 from starloom.sources.csv_files import load_csv, load_inbox, load_layout, require_accepted
 from tests.marketplace import csv_file
@@ -23,13 +24,25 @@ def write_files(folder: Path, contents: dict[str, str]) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("line_breaks", [["\n", "\r\n"], []], ids=["with line breaks", "without"])
-def test_any_text_survives_any_line_ending_and_quoting(spark, tmp_path, line_breaks):
+@pytest.fixture
+def small_splits(spark, monkeypatch):
+    """A session to which a few kilobytes are too much for one task."""
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2_000)
+    return with_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"})
+
+
+@pytest.mark.parametrize(
+    "session, line_breaks",
+    [("spark", ["\n", "\r\n"]), ("small_splits", ["\n", "\r\n"]), ("small_splits", [])],
+    ids=["read whole", "cut into parts", "split between lines"],
+)
+def test_any_text_survives_any_line_ending_and_quoting(request, tmp_path, session, line_breaks):
+    spark = request.getfixturevalue(session)
     generator = random.Random(7)
     pieces = ["a", " ", ",", '"', *line_breaks, "\ra", "\\", "#", "é", "😀", "\t", "'", "\x00", "\ufeff"]
     texts = ["".join(generator.choices(pieces, k=generator.randrange(4))) or None for _ in range(2_700)]
     rows = list(zip(texts[::3], texts[1::3], texts[2::3]))
-    rows.append(("01037", "x" * 50_000, "null"))
+    rows.append(("01037", "".join(["x" * 9, *line_breaks]) * 1_200, "null"))
 
     def field(value):
         value = value or ""
@@ -82,14 +95,14 @@ def test_a_mistyped_inbox_does_not_empty_the_tables(folder, tmp_path):
     assert folder.names() == []
 
 
-def test_a_file_without_quoted_line_breaks_is_split(spark, tmp_path):
-    small_splits = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"})
-    text = "zip,count,note\r\n" + "".join(f'01,{number},"a,b"\r\n\r\n' for number in range(1_000)) + "torn\r\n"
-    load = load_csv(small_splits, write_files(tmp_path, {"large.csv": text}), NOTES)
+@pytest.mark.parametrize("note", ["a,b", "a\n01,1,looks like a record\nb"])
+def test_a_large_file_is_read_by_many_tasks_despite_a_stray_quote(small_splits, tmp_path, note):
+    records = ["zip,count,note", '02,0,a 12" pipe', *(f'01,{number},"{note}"\r\n' for number in range(500)), "torn"]
+    load = load_csv(small_splits, write_files(tmp_path, {"large.csv": "\r\n".join(records)}), NOTES)
 
-    assert tuples(load.rows) == [("01", number, "a,b") for number in range(1_000)]
-    assert tuples(load.bad_records, "record_text") == [("torn",)]
-    assert len(load.rows.inputFiles()) > 1
+    assert tuples(load.rows) == [*(("01", number, note) for number in range(500)), ("02", 0, 'a 12" pipe')]
+    assert tuples(load.bad_records, "file_name", "record_text") == [("large.csv", "torn")]
+    assert len(load.rows.inputFiles()) > 3
 
 
 def test_a_long_archived_file_is_unpacked_in_parts_that_share_one_budget(spark, tmp_path):
