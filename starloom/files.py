@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host of the file system that Spark would look for it on."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether some path matches a glob pattern."""
     system, location = _locate(spark, pattern)

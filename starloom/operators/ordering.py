@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from starloom.functions import ColumnOrName, column, holds
+from starloom.scratch import materialize
 
 MAX_RANGES = 32_768
 RANGES_PER_PARTITION = 4
@@ -51,6 +52,11 @@ class Ranges:
             ranged = ranged.withColumn(_RANGE, node * 2 + holds(F.col("_sort_key") > F.get(cuts, node)).cast("int"))
         return ranged.drop("_sort_key")
 
+    def sum_so_far(self, amount: Column) -> Column:
+        """The sum of an amount from the start of the row's range through the row."""
+        in_range = Window.partitionBy(_RANGE).orderBy(*self.order_by)
+        return F.sum(amount).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
 
 def with_dense_key(
     rows: DataFrame, name: str, order_by: Sequence[ColumnOrName], after: int = 0, origin: DataFrame | None = None
@@ -71,20 +77,22 @@ def with_running_totals(
     """
     origin = rows if origin is None else origin
     ranges = Ranges.sample(origin, order_by)
-    sums = ranges.assign(origin).groupBy(_RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     if not ranges.levels:
-        return rows.withColumns({name: F.lit(None).cast(sums.schema[name].dataType) for name in amounts})
-    totals = {row[_RANGE]: row for row in sums.collect()}
-
-    so_far = Window.partitionBy(_RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {}
-    for name, amount in amounts.items():
-        per_range = (totals[index][name] if index in totals else 0 for index in range(max(totals)))
-        earlier = _array_literal(map(str, accumulate(per_range, initial=0)), sums.schema[name].dataType)
-        running[name] = F.sum(amount).over(so_far) + earlier[F.col(_RANGE)]
+        sums = rows.select(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        return rows.withColumns({total.name: F.lit(None).cast(total.dataType) for total in sums.schema})
+    earlier = _earlier_ranges(ranges.assign(origin), amounts)
+    running = {name: ranges.sum_so_far(amount) + earlier[name] for name, amount in amounts.items()}
     return ranges.assign(rows).withColumns(running).drop(_RANGE)
 
 
+def store_with_running_total(
+    rows: DataFrame, name: str, amount: Column, ranges: Ranges, compression: str | None = None
+) -> DataFrame:
+    """Like ``with_running_totals``, for rows that are too costly to compute twice: they are stored, once."""
+    stored = materialize(ranges.assign(rows).withColumn(name, ranges.sum_so_far(amount)), name, compression)
+    return stored.withColumn(name, F.col(name) + _earlier_ranges(stored, {name: amount})[name]).drop(_RANGE)
+
+
 def with_previous(rows: DataFrame, name: str, value: ColumnOrName, key: str, ranges: Ranges) -> DataFrame:
     """Add ``value`` of the key's row before, as ``lag`` would. The order of ``ranges`` must start with ``key``.
 
@@ -104,6 +112,18 @@ def with_previous(rows: DataFrame, name: str, value: ColumnOrName, key: str, ran
     return marked.filter(~at_edge).unionByName(edges).select(*rows.columns, name)
 
 
+def _earlier_ranges(ranged: DataFrame, amounts: Mapping[str, Column]) -> dict[str, Column]:
+    """Each amount's sum over all ranges before the row's."""
+    sums = ranged.groupBy(_RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    totals = {row[_RANGE]: row for row in sums.collect()}
+    earlier = {}
+    for name in amounts:
+        per_range = (totals[index][name] if index in totals else 0 for index in range(max(totals, default=0)))
+        before = _array_literal(map(str, accumulate(per_range, initial=0)), sums.schema[name].dataType)
+        earlier[name] = before[F.col(_RANGE)]
+    return earlier
+
+
 def _sort_key(order_by: Sequence[ColumnOrName]) -> Column:
     return F.struct(*(column(part).alias(f"part_{index}") for index, part in enumerate(order_by)))
 

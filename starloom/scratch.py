@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import files
-from starloom.session import is_one_machine
+from starloom.session import default_settings, is_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,15 +27,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"starloom-{label}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage as ``checkpoint`` does. Being Parquet, the copy can also be read column by
-    column, and its true size is known when later joins are planned.
+    column, and its true size is known when later joins are planned. Spark is told to release the shuffles
+    behind it at once, so a job of many steps needs only the disk of its largest.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    with default_settings(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
