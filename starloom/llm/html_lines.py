@@ -78,9 +78,9 @@ class _Open(NamedTuple):
     linked: bool = False
 
 
-def read_lines(html: str) -> list[Line]:
+def read_lines(html: str, furniture: frozenset[str] = FURNITURE) -> list[Line]:
     """The lines of a page in order, with character references decoded and white space collapsed."""
-    reader = _LineReader()
+    reader = _LineReader(furniture)
     reader.feed(OVERLONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_line()
@@ -88,8 +88,9 @@ def read_lines(html: str) -> list[Line]:
 
 
 class _LineReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, furniture: frozenset[str]) -> None:
         super().__init__()
+        self.furniture = furniture
         self.lines: list[Line] = []
         self.open = [_Open("", "body", Region("body", None, 0))]
         self.open_counts: Counter[str] = Counter()
@@ -145,7 +146,8 @@ class _LineReader(HTMLParser):
             article = article or region
         if tag in BLOCKS:
             heads_article = tag == "header" and (article is not None or region.parent.tag == "main")
-            block, furniture = tag, tag != "main" and (furniture or named or tag in FURNITURE and not heads_article)
+            block = tag
+            furniture = tag != "main" and (furniture or named or tag in self.furniture and not heads_article)
         return _Open(tag, block, region, article, furniture, invisible, linked or tag == "a" and "href" in attributes)
 
     def _close(self, tag: str) -> None:

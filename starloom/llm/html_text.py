@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.html_lines import HEADINGS, Line, Region, read_lines
+from starloom.llm.html_lines import FURNITURE, HEADINGS, Line, Region, read_lines
 
 ARTICLE_ADVANTAGE = 4
 PROSE_BLOCKS = HEADINGS | {"p", "pre", "blockquote"}
@@ -43,7 +43,11 @@ def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 def main_text(html: str, smoothing: float = 1.0) -> str:
     """The blocks of a page's article, joined by blank lines. ``smoothing`` is the Gaussian's deviation in lines."""
-    lines = read_lines(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    html = html.removeprefix("\N{BYTE ORDER MARK}")
+    lines = read_lines(html)
+    if all(line.furniture for line in lines) and any(line.block == "h1" for line in lines):
+        # Some frameworks wrap the whole page in one form.
+        lines = read_lines(html, FURNITURE - {"form"})
     if all(line.furniture for line in lines):
         return ""
     ratios = np.log1p([_plain_chars(line) / max(line.tags, 1) for line in lines])
@@ -63,10 +67,11 @@ def smooth(values: np.ndarray, deviation: float) -> np.ndarray:
 def threshold(values: np.ndarray) -> float:
     """The border between two clusters of non-negative values, of which the lower has its centre fixed at 0.
 
-    Fixing it keeps a page of nothing but prose from being split into better and worse prose.
+    Fixing it keeps a page of nothing but prose from being split into better and worse prose. The upper centre
+    starts at the greatest value.
     """
-    border = 0.0
-    while len(upper := values[values > border]) and (middle := upper.sum() / len(upper) / 2) > border:
+    border = values.max() / 2
+    while len(upper := values[values > border]) and (middle := upper.sum() / len(upper) / 2) < border:
         border = middle
     return border
 
@@ -103,13 +108,19 @@ def _belongs_to_prose(line: Line, with_prose: set[Region]) -> bool:
 
 
 def _content_regions(lines: list[Line], mass: Counter[Region]) -> list[Region]:
-    """The region with the most dense text and those of its kind. An article with the page's headline comes first."""
-    headed = {line.article for line in lines if line.block == "h1"}
+    """The region with the most dense text and, unless it has the headline to itself, those of its kind.
+
+    An article with a headline comes first, however short it is.
+    """
+    headlines = [line for line in lines if line.block == "h1"]
+    headed = {line.article for line in headlines}
     best = max(mass, key=lambda at: (at in headed, mass[at] * (ARTICLE_ADVANTAGE if at.tag == "article" else 1)))
     if not mass[best] and best not in headed:
         return []
     while best.tag != "article" and best.parent and best.parent.tag != "body" and mass[best.parent]:
         best = best.parent
+    if best.tag != "section":
+        headed |= {line.region for line in headlines}
     alike = (region for region in mass if region.kind == best.kind and (region in headed) == (best in headed))
     return [region for region in alike if region is best or mass[region]]
 
