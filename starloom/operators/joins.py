@@ -23,10 +23,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     gives this join shuffles of its own, so it can always be split.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys).alias(_ROUTE)
+    route = F.hash(*(_as_compared(rows, table, key) for key in keys)).alias(_ROUTE)
     return rows.select("*", route).join(table.select("*", route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+def matching(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a large ``table`` whose keys occur in a stored ``batch``.
+
+    An outer join from the batch would shuffle the whole table. This only scans it, if the batch is small.
+    """
+    return lookup(table, batch.select(*keys).distinct(), keys, "left_semi")
+
+
 def lookup_key(rows: DataFrame, dimension: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
     """Add a dimension's surrogate key; null where the natural key is null or unknown."""
     return lookup(rows, dimension.select(natural_key, surrogate_key), natural_key)
@@ -74,3 +82,10 @@ def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, day: str) -> Dat
     valid = F.when(F.col(day) >= F.col("_open.start_date"), F.col("_open")).otherwise(F.col("_closed"))
     matched = lookup(rows, still_open, key).join(closed, covers_day, "left")
     return matched.select(*rows.columns, *(valid[name].alias(name) for name in attributes))
+
+
+def _as_compared(rows: DataFrame, table: DataFrame, key: str) -> Column:
+    """A key in the type that both sides widen to. Equal values of different types have different hashes."""
+    if rows.schema[key].dataType == table.schema[key].dataType:
+        return F.col(key)
+    return F.col(key).cast(rows.select(key).union(table.select(key)).schema[key].dataType)

@@ -5,20 +5,22 @@ row into the same range again. Each range is sorted on its own, and only a total
 carried over to the next. Where the cuts fall affects the balance only, never the result.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from starloom.functions import ColumnOrName, column, holds
+from starloom.operators.dedup import first_per_key
 from starloom.scratch import materialize
 
 MAX_RANGES = 32_768
 RANGES_PER_PARTITION = 4
 SAMPLES_PER_RANGE = 20
+GUESSED_ROW_BYTES = 128
 
 _RANGE = "_range"
 
@@ -33,14 +35,14 @@ class Ranges:
     @classmethod
     def sample(cls, rows: DataFrame, order_by: Sequence[ColumnOrName]) -> "Ranges":
         """Ranges that share the rows about equally. The sample's size does not depend on the table's."""
-        row_count = rows.count()
-        if not row_count:
-            return cls(order_by, [])
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sample_size = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
-        keys = rows.sample(min(1.0, sample_size / row_count), seed=0).select(_sort_key(order_by).alias("key"))
-        spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % SAMPLES_PER_RANGE == 0)
-        cuts = keys.agg(F.transform(F.slice(spaced, 1, MAX_RANGES - 1), lambda cut: F.to_json(cut))).first()[0]
+        range_count = min(partitions * RANGES_PER_PARTITION, MAX_RANGES - 1)
+        keys = rows.select(_sort_key(order_by).alias("key"))
+        # The table's size gives a guess at its rows, which saves counting them unless the sample turns out thin.
+        guessed_rows = _estimated_bytes(keys) // GUESSED_ROW_BYTES
+        cuts = _sampled_cuts(keys, guessed_rows, range_count)
+        if guessed_rows > range_count * SAMPLES_PER_RANGE and len(cuts) < range_count / 2:
+            cuts = _sampled_cuts(keys, rows.count(), range_count)
         strides = (2**power for power in reversed(range(len(cuts).bit_length())))
         key_type = keys.schema["key"].dataType
         return cls(order_by, [_array_literal(cuts[stride - 1 :: 2 * stride], key_type) for stride in strides])
@@ -66,6 +68,23 @@ def with_dense_key(
     return numbered.select((F.col(name) + after).alias(name), *rows.columns)
 
 
+def numbered_members(
+    rows: DataFrame, name: str, natural_key: str, extend: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """One row per natural key, numbered from 1 in its order. ``extend`` joins on columns before the numbering.
+
+    Repeated keys are rare. The pass that sizes the ranges also shows whether there are any to remove.
+    """
+    ranges = Ranges.sample(rows, [natural_key])
+    counts = {"rows": F.count("*"), name: F.count_distinct(natural_key) + F.max(F.isnull(natural_key).cast("int"))}
+    totals, types = _range_totals(ranges.assign(rows), counts)
+    if any(total["rows"] > total[name] for total in totals.values()):
+        rows = first_per_key(rows, [natural_key])
+    members = extend(rows)
+    number = ranges.sum_so_far(F.lit(1)) + _in_earlier_ranges(totals, types[name]) if totals else F.lit(None)
+    return ranges.assign(members).select(number.cast("bigint").alias(name), *members.columns)
+
+
 def with_running_totals(
     rows: DataFrame, order_by: Sequence[ColumnOrName], amounts: Mapping[str, Column], origin: DataFrame | None = None
 ) -> DataFrame:
@@ -80,8 +99,8 @@ def with_running_totals(
     if not ranges.levels:
         sums = rows.select(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         return rows.withColumns({total.name: F.lit(None).cast(total.dataType) for total in sums.schema})
-    earlier = _earlier_ranges(ranges.assign(origin), amounts)
-    running = {name: ranges.sum_so_far(amount) + earlier[name] for name, amount in amounts.items()}
+    totals, types = _range_totals(ranges.assign(origin), {name: F.sum(amount) for name, amount in amounts.items()})
+    running = {name: ranges.sum_so_far(amounts[name]) + _in_earlier_ranges(totals, types[name]) for name in amounts}
     return ranges.assign(rows).withColumns(running).drop(_RANGE)
 
 
@@ -90,7 +109,8 @@ def store_with_running_total(
 ) -> DataFrame:
     """Like ``with_running_totals``, for rows that are too costly to compute twice: they are stored, once."""
     stored = materialize(ranges.assign(rows).withColumn(name, ranges.sum_so_far(amount)), name, compression)
-    return stored.withColumn(name, F.col(name) + _earlier_ranges(stored, {name: amount})[name]).drop(_RANGE)
+    totals, types = _range_totals(stored, {name: F.sum(amount)})
+    return stored.withColumn(name, F.col(name) + _in_earlier_ranges(totals, types[name])).drop(_RANGE)
 
 
 def with_previous(rows: DataFrame, name: str, value: ColumnOrName, key: str, ranges: Ranges) -> DataFrame:
@@ -112,16 +132,27 @@ def with_previous(rows: DataFrame, name: str, value: ColumnOrName, key: str, ran
     return marked.filter(~at_edge).unionByName(edges).select(*rows.columns, name)
 
 
-def _earlier_ranges(ranged: DataFrame, amounts: Mapping[str, Column]) -> dict[str, Column]:
-    """Each amount's sum over all ranges before the row's."""
-    sums = ranged.groupBy(_RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    totals = {row[_RANGE]: row for row in sums.collect()}
-    earlier = {}
-    for name in amounts:
-        per_range = (totals[index][name] if index in totals else 0 for index in range(max(totals, default=0)))
-        before = _array_literal(map(str, accumulate(per_range, initial=0)), sums.schema[name].dataType)
-        earlier[name] = before[F.col(_RANGE)]
-    return earlier
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _sampled_cuts(keys: DataFrame, row_count: int, range_count: int) -> list[str]:
+    """At most ``range_count`` keys in order, as JSON, from a sample that is bounded even if ``row_count`` is wrong."""
+    size = range_count * SAMPLES_PER_RANGE
+    drawn = keys.withColumn("draw", F.rand(seed=0)).filter(F.col("draw") < size / max(row_count, 1))
+    spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % SAMPLES_PER_RANGE == 0)
+    return drawn.orderBy("draw").limit(size).agg(F.transform(spaced, lambda cut: F.to_json(cut))).first()[0]
+
+
+def _range_totals(ranged: DataFrame, totals: Mapping[str, Column]) -> tuple[dict[int, Row], StructType]:
+    per_range = ranged.groupBy(_RANGE).agg(*(total.alias(name) for name, total in totals.items()))
+    return {row[_RANGE]: row for row in per_range.collect()}, per_range.schema
+
+
+def _in_earlier_ranges(totals: Mapping[int, Row], total: StructField) -> Column:
+    """One of the totals, summed over all ranges before the row's."""
+    per_range = (totals[index][total.name] if index in totals else 0 for index in range(max(totals, default=0)))
+    return _array_literal(map(str, accumulate(per_range, initial=0)), total.dataType)[F.col(_RANGE)]
 
 
 def _sort_key(order_by: Sequence[ColumnOrName]) -> Column:

@@ -7,7 +7,7 @@ them. A new natural key shifts the later ones, which is why facts are rebuilt al
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
@@ -15,9 +15,8 @@ from starloom.functions import codes, dates
 from starloom.functions.geometry import product_volume
 from starloom.functions.orders import PURCHASED, is_delivered, is_terminal, order_date_keys
 from starloom.operators.aggregates import most_frequent, named
-from starloom.operators.dedup import first_per_key, repeated_keys
 from starloom.operators.joins import join_aggregate, lookup, lookup_key
-from starloom.operators.ordering import with_dense_key
+from starloom.operators.ordering import numbered_members, with_dense_key
 from starloom.schemas import conform
 from starloom.scratch import materialize
 
@@ -98,13 +97,15 @@ def zip_summaries(points: DataFrame) -> DataFrame:
     )
 
 
+def by_zip(points: DataFrame) -> GroupedData:
+    """The points that have a zip, grouped by it as ``zip_code_prefix``."""
+    zip_code = F.col("geolocation_zip_code_prefix")
+    return points.filter(zip_code.isNotNull()).groupBy(zip_code.alias("zip_code_prefix"))
+
+
 def zip_positions(points: DataFrame) -> DataFrame:
     """The mean ``lat`` and ``lng`` of each ``zip_code_prefix`` that has both."""
-    return (
-        points.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"))
-        .agg(F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng"))
-        .dropna()
-    )
+    return by_zip(points).agg(F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng")).dropna()
 
 
 def observed_codes(rows: DataFrame, code: str) -> DataFrame:
@@ -128,13 +129,13 @@ def dim_date(
 
 def dim_customer(customers: DataFrame) -> DataFrame:
     """One row per account; a buyer with several accounts has several rows."""
-    accounts = with_address(_numbered_members(customers, "customer_key", "customer_id"), "customer")
+    accounts = with_address(numbered_members(customers, "customer_key", "customer_id"), "customer")
     return conform(accounts, schemas.DIM_CUSTOMER)
 
 
 def seller_members(sellers: DataFrame) -> DataFrame:
     """The seller dimension as far as facts need it: everything but the first order date."""
-    return with_address(_numbered_members(sellers, "seller_key", "seller_id"), "seller").withColumns(
+    return with_address(numbered_members(sellers, "seller_key", "seller_id"), "seller").withColumns(
         {
             "region": codes.state_region("state"),
             "start_date": F.lit(dates.CALENDAR_START),
@@ -152,13 +153,19 @@ def dim_seller(sellers: DataFrame, items: DataFrame, orders: DataFrame) -> DataF
 
 def dim_product(products: DataFrame, translations: DataFrame | None = None) -> DataFrame:
     """One row per product with both category names, its volume and its size class."""
-    members = _numbered_members(products, "product_key", "product_id")
+    members = numbered_members(products, "product_key", "product_id")
     described = with_english_category(members, translations).withColumns(
         {"product_volume_cm3": product_volume(), "size_bucket": codes.size_bucket(product_volume())}
     )
     return conform(described.withColumnsRenamed(PRODUCT_COLUMNS), schemas.DIM_PRODUCT)
 
 
+def location_members(points: DataFrame) -> DataFrame:
+    """The location dimension as far as facts need it: each zip with its key."""
+    zips = observed_codes(points, "geolocation_zip_code_prefix").toDF("zip_code_prefix")
+    return _numbered_groups(zips, "geo_key", "zip_code_prefix")
+
+
 def dim_geolocation(points: DataFrame) -> DataFrame:
     """One row per zip. The city is lower-cased after it is chosen, so case variants vote separately."""
     zips = _numbered_groups(zip_summaries(points), "geo_key", "zip_code_prefix")
@@ -187,8 +194,7 @@ def dim_orderstatus(orders: DataFrame) -> DataFrame:
 
 def order_members(orders: DataFrame, extend: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """One row per order with its own key and date keys. ``extend`` joins on more columns before the numbering."""
-    orders = _one_per_key(orders, "order_id")
-    return with_dense_key(extend(orders.withColumns(order_date_keys())), "order_key", ["order_id"], origin=orders)
+    return numbered_members(orders, "order_key", "order_id", lambda rows: extend(rows.withColumns(order_date_keys())))
 
 
 def with_customer_key(orders: DataFrame, customer_dim: DataFrame) -> DataFrame:
@@ -206,17 +212,6 @@ def dim_order(orders: DataFrame, items: DataFrame, customer_dim: DataFrame, stat
     return conform(order_members(orders, extend).withColumnRenamed("status_key", "order_status_key"), schemas.DIM_ORDER)
 
 
-def _one_per_key(rows: DataFrame, natural_key: str) -> DataFrame:
-    """Drop duplicates, which would multiply facts. They are rare, so the keys alone are checked for them first."""
-    if repeated_keys(rows, [natural_key]).isEmpty():
-        return rows
-    return materialize(first_per_key(rows, [natural_key]), natural_key)
-
-
-def _numbered_members(rows: DataFrame, surrogate_key: str, natural_key: str) -> DataFrame:
-    return with_dense_key(_one_per_key(rows, natural_key), surrogate_key, [natural_key])
-
-
 def _numbered_groups(groups: DataFrame, surrogate_key: str, natural_key: str) -> DataFrame:
     """Number the rows of an aggregate, storing it first so that it is computed once."""
     return with_dense_key(materialize(groups, surrogate_key), surrogate_key, [natural_key])

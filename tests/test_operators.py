@@ -101,6 +101,25 @@ def test_lookups_keep_misses_and_never_match_null(spark):
     assert tuples(located, "from", "to") == [(None, 1), (1, 2), (2, None)]
 
 
+@pytest.mark.parametrize("other_type", ["bigint", "decimal(12,2)", "double"])
+def test_a_lookup_matches_keys_of_different_types(spark, other_type):
+    rows, others = (spark.range(5).select(F.col("id").cast(kind)) for kind in ("int", other_type))
+    assert tuples(joins.lookup(rows, others, "id", "inner")) == tuples(rows)
+
+
+def test_ranges_are_even_when_the_size_of_a_table_misleads(cramped):
+    few_of_many = cramped.range(3_000_000, numPartitions=4).filter(F.col("id") % 600 == 0)
+    numbered = ordering.with_dense_key(few_of_many, "number", ["id"])
+    assert largest_task(numbered.filter(F.col("number") == F.col("id") / 600 + 1)) in range(150, 600)
+
+
+def test_members_are_numbered_once_however_often_they_repeat(cramped):
+    rows = skewed(cramped, 600).withColumn("key", F.nullif("key", F.lit(1)))
+    expected = [(None, 1), (0, 0), *((id_, id_) for id_ in range(2, 600) if id_ % 3)]
+    members = ordering.numbered_members(rows, "number", "key")
+    assert tuples(members, "number", "key", "id") == [(number, *row) for number, row in enumerate(expected, start=1)]
+
+
 def test_as_of_lookup_finds_the_version_of_every_day(spark):
     days = [date(2017, 12, 20) + timedelta(offset) for offset in range(120)]
     spans = {1: [(3, 4), (4, 12), (12, 90), (90, None)], 2: [(10, 20), (60, 70)], 3: []}
