@@ -1,5 +1,7 @@
 """Folder listings and small marker files, on whatever file system Spark itself can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -53,6 +55,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a uniquely named folder under ``parent``, and remove that folder when the block ends."""
+    folder = make_temporary_folder(spark, parent, label)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that nothing has yet."""
     system, location = _locate(spark, source)

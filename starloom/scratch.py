@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from starloom.session import default_settings, is_one_machine
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a one-machine session may leave it unset."""
@@ -23,8 +28,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"starloom-{label}")
+    """A new, empty shared folder that lasts until the application, or a ``short_lived_scratch`` block, ends."""
+    parent, label = shared_folder(spark), f"starloom-{label}"
+    if scope := _scope.get():
+        return scope.enter_context(files.temporary_folder(spark, parent, label))
+    return files.make_temporary_folder(spark, parent, label)
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Give up the scratch tables that this thread makes within a block, such as a batch of an endless stream."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:

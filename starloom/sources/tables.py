@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,7 @@ from starloom.session import side_by_side
 log = logging.getLogger(__name__)
 
 SUFFIX = ".parquet"
+SUPERSEDED = "_superseded"
 
 
 def local_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence[object]] = ()) -> DataFrame:
@@ -69,7 +71,7 @@ class TableFolder:
         return self.spark.read.parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, schema included, and return what was written."""
+        """Replace a table, schema included, and return what was written. A failed write leaves the old one."""
         return self.load_batches(name, [rows], rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -84,13 +86,35 @@ class TableFolder:
         """
         path, batches = self.path(name), iter(batches)
         first = next(batches, None)
-        loaded = write_counted(local_table(self.spark, schema) if first is None else _cast(first, schema), path)
+        loaded = self._write_and_switch(name, local_table(self.spark, schema) if first is None else _cast(first, schema))
         log.info("%s: %d rows written", name, loaded)
         for batch in batches:
             loaded += write_counted(_cast(batch, schema), path, "append")
             log.info("%s: %d rows written", name, loaded)
         return self.spark.read.schema(schema).parquet(path)
 
+    def superseded_folders(self) -> list[str]:
+        """The tables that were replaced, for a retention job to expire. The library never deletes them."""
+        folder = f"{self.root}/{SUPERSEDED}"
+        return [f"{folder}/{name}" for name in files.children(self.spark, folder)]
+
+    def _write_and_switch(self, name: str, rows: DataFrame) -> int:
+        """Write beside an existing table, and let the new one take its place only once it is whole."""
+        path = self.path(name)
+        if not files.exists(self.spark, path):
+            return write_counted(rows, path, "error")
+        with files.temporary_folder(self.spark, self.root, "_draft") as draft:
+            written = write_counted(rows, f"{draft}/rows", "error")
+            files.make_folder(self.spark, f"{self.root}/{SUPERSEDED}")
+            retired = f"{self.root}/{SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{name.replace('/', '-')}"
+            files.move(self.spark, path, retired)
+            try:
+                files.move(self.spark, f"{draft}/rows", path)
+            except BaseException:
+                files.move(self.spark, retired, path)
+                raise
+        return written
+
 
 def _cast(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows if rows.schema == schema else schemas.conform(rows, schema)

@@ -39,6 +39,17 @@ def test_the_first_batch_replaces_and_later_ones_append(spark, folder, caplog):
     assert folder.load_batches("pairs", [], PAIRS).isEmpty()
 
 
+def test_a_failed_write_leaves_the_old_table_and_a_finished_one_retires_it(spark, folder):
+    folder.replace("numbers", spark.range(3))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        folder.replace("numbers", spark.range(9).select((1 / (F.col("id") - 8)).alias("share")))
+    assert tuples(folder.read("numbers")) == [(0,), (1,), (2,)]
+    assert [path.name for path in Path(folder.root).iterdir()] == ["numbers.parquet"]
+
+    assert tuples(folder.replace("numbers", folder.read("numbers").filter("id > 1"))) == [(2,)]
+    assert [spark.read.parquet(old).count() for old in folder.superseded_folders()] == [3]
+
+
 def test_tables_are_found_by_part_of_their_name(folder):
     assert folder.find(["translation"]) is None
     for name in ("stg_categories", "z_translation", "Category_Name_map"):
@@ -102,6 +113,14 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_only_the_scratch_tables_of_a_block_end_with_it(spark):
+    before = scratch.scratch_folder(spark, "before")
+    with scratch.short_lived_scratch():
+        within = scratch.scratch_folder(spark, "within")
+    after = scratch.scratch_folder(spark, "after")
+    assert [files.exists(spark, made) for made in (before, within, after)] == [True, False, True]
+
+
 def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
     session = spark.newSession()
     session.conf.set("starloom.chosen", "mine")
