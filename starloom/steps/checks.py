@@ -1,9 +1,14 @@
-"""The warehouse gate, one kind of check at a time. Only the tables that those checks read are built."""
+"""The warehouse gate, one kind of check at a time.
+
+The checks read the warehouse that a refresh left under ``target``, as it is, and hold it against the sources.
+Where there is none, the tables that they need are built first, under ``target`` or in scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.orders import is_delivered
+from starloom.plans.refresh import Refresh
 from starloom.quality.checks import no_rows, run_checks, some_rows
 from starloom.quality.gate import warehouse_checks
 from starloom.quality.verdicts import percentage
@@ -11,39 +16,39 @@ from starloom.sources.tables import TableFolder, output_folder
 from starloom.warehouse import star
 
 
-def row_count_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+def row_count_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Whether the tables have as many rows as their sources."""
-    return _gate(spark, source_dir, "row_count")
+    return _gate(spark, source_dir, target, "row_count")
 
 
-def mandatory_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+def mandatory_key_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Whether every mandatory key of the facts was resolved."""
-    return _gate(spark, source_dir, "not_null")
+    return _gate(spark, source_dir, target, "not_null")
 
 
-def uniqueness_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+def uniqueness_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Whether the delivery fact has one row per order."""
-    return _gate(spark, source_dir, "unique")
+    return _gate(spark, source_dir, target, "unique")
 
 
-def null_rate_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+def null_rate_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Whether the columns that may have a few nulls have only a few."""
-    return _gate(spark, source_dir, "null_rate")
+    return _gate(spark, source_dir, target, "null_rate")
 
 
-def informative_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+def informative_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The counts that are watched but never fail."""
-    return _gate(spark, source_dir, "profile")
+    return _gate(spark, source_dir, target, "profile")
 
 
-def money_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+def money_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Whether the facts hold the same money as their sources."""
-    return _gate(spark, source_dir, "total")
+    return _gate(spark, source_dir, target, "total")
 
 
-def range_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+def range_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Whether durations and scores are possible."""
-    return _gate(spark, source_dir, "range")
+    return _gate(spark, source_dir, target, "range")
 
 
 def source_sanity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,12 +58,18 @@ def source_sanity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
         no_rows("src_items", F.col("price") < 0, "no price is negative"),
         no_rows("src_payments", F.col("payment_value") < 0, "no payment is negative"),
     ]
-    return run_checks(rules, TableFolder(spark, source_dir).read)
+    return _with_share(run_checks(rules, TableFolder(spark, source_dir).read))
 
 
-def _gate(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+def _gate(spark: SparkSession, source_dir: str, target: str | None, kind: str) -> DataFrame:
     checks = [check for check in warehouse_checks() if check.kind == kind]
-    warehouse, read_staged = output_folder(spark, None), star.sources_as_staged(TableFolder(spark, source_dir))
-    star.build_tables({check.table for check in checks}, read_staged, warehouse)
+    warehouse = Refresh(output_folder(spark, target)).warehouse
+    read_staged = star.sources_as_staged(TableFolder(spark, source_dir))
+    missing = {check.table for check in checks if not warehouse.is_complete(check.table)}
+    star.build_tables(missing, read_staged, warehouse, keep_stored=True)
     report = run_checks(checks, lambda table: warehouse.read(table) if table in star.RECIPES else read_staged(table))
-    return report.drop("check_no").withColumn("pct", percentage("observed", "total"))
+    return _with_share(report.drop("check_no"))
+
+
+def _with_share(report: DataFrame) -> DataFrame:
+    return report.withColumn("pct", percentage("observed", "total"))

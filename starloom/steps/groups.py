@@ -15,17 +15,18 @@ from starloom.warehouse import cleansing, dimensions, facts
 
 def zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mean position of each zip."""
-    return _zips(spark, source_dir).select("zip_code_prefix", "avg_lat", "avg_lng")
+    means = (F.avg(f"geolocation_{axis}").alias(f"avg_{axis}") for axis in ("lat", "lng"))
+    return dimensions.by_zip(read_table(spark, source_dir, "raw_geo")).agg(*means)
 
 
 def zip_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most frequent spelling of each zip's city."""
-    return _zips(spark, source_dir).select("zip_code_prefix", "city")
+    return dimensions.zip_summaries(read_table(spark, source_dir, "raw_geo")).select("zip_code_prefix", "city")
 
 
 def zip_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """The greatest state code seen in each zip."""
-    return _zips(spark, source_dir).select("zip_code_prefix", "state")
+    return dimensions.by_zip(read_table(spark, source_dir, "raw_geo")).agg(F.max("geolocation_state").alias("state"))
 
 
 def first_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,9 +108,5 @@ def _purchase_span(spark: SparkSession, source_dir: str) -> tuple[date | None, d
     return read_table(spark, source_dir, "src_orders").agg(F.min(day), F.max(day)).first()
 
 
-def _zips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimensions.zip_summaries(read_table(spark, source_dir, "raw_geo"))
-
-
 def _parcels(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.order_parcels(*read_tables(spark, source_dir, "src_items", "src_products"))

@@ -100,7 +100,7 @@ MONEY_CHECKS = f"{_GATE} = 'total'"
 RANGE_CHECKS = f"{_GATE} = 'range'"
 SOURCE_SANITY_CHECKS = f"""
 SELECT check_no, check_name, table_name, found::DECIMAL(20, 2) AS observed, seen::DECIMAL(20, 2) AS total,
-    if((found > 0) = is_wanted, 'PASS', 'FAIL') AS status
+    if((found > 0) = is_wanted, 'PASS', 'FAIL') AS status, if(seen = 0, 0, 100 * found / seen) AS pct
 FROM (
     SELECT 1, 'some order is delivered', 'src_orders', count(*) FILTER ({sql.IS_DELIVERED}), count(*), true
     FROM src_orders

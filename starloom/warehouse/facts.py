@@ -6,15 +6,17 @@ it from the customer dimension; that saves them a shuffle by customer. Rows are
 shrunk to keys, which also leaves the files in sorted runs of the natural key.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions import codes, dates, money
-from starloom.functions.orders import PURCHASED, delivery_date_keys, delivery_measures, is_delivered
+from starloom.functions.orders import APPROVED, PURCHASED, delivery_date_keys, delivery_measures, is_delivered
 from starloom.functions.reviews import ANSWERED, CREATED, has_comment, is_negative, review_date_keys
 from starloom.operators.aggregates import named
-from starloom.operators.joins import join_aggregate, lookup, lookup_key, lookup_role_keys
+from starloom.operators.joins import lookup, lookup_key, lookup_role_keys
 from starloom.operators.ordering import with_dense_key
 from starloom.schemas import conform
 
@@ -38,20 +40,27 @@ def order_parcels(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def sale_times() -> dict[str, Column]:
+    """What a sale takes from the times of its order."""
+    return {"sale_date_key": dates.date_key(APPROVED), "purchase_hour": F.hour(PURCHASED)}
+
+
 def fact_sale(
     items: DataFrame, orders: DataFrame, order_dim: DataFrame, seller_dim: DataFrame, product_dim: DataFrame
 ) -> DataFrame:
     """One row per order item, dated by the order's approval, with the hour of its purchase."""
-    headers = join_aggregate(order_dim, orders, "order_id", F.min(F.hour(PURCHASED)).alias("purchase_hour"))
+    headers = _order_headers(orders, order_dim, sale_times(), "order_key", "customer_key")
     sales = lookup_key(items, current_rows(seller_dim), "seller_id", "seller_key")
     sales = lookup_key(sales, product_dim, "product_id", "product_key")
-    sales = lookup(sales, headers, "order_id").withColumnRenamed("approved_date_key", "sale_date_key")
+    sales = lookup(sales, headers, "order_id")
     return conform(with_dense_key(sales, "sale_sk", ["order_id", "order_item_id"], origin=items), schemas.FACT_SALE)
 
 
-def fact_payment(payments: DataFrame, order_dim: DataFrame, payment_type_dim: DataFrame) -> DataFrame:
+def fact_payment(
+    payments: DataFrame, orders: DataFrame, order_dim: DataFrame, payment_type_dim: DataFrame
+) -> DataFrame:
     """One row per payment, dated by the order's approval. It is apart from sales so that neither multiplies."""
-    headers = order_dim.select("order_id", "order_key", F.col("approved_date_key").alias("payment_date_key"))
+    headers = _order_headers(orders, order_dim, {"payment_date_key": dates.date_key(APPROVED)}, "order_key")
     paid = lookup(lookup_key(payments, payment_type_dim, "payment_type", "payment_type_key"), headers, "order_id")
     paid = with_dense_key(paid, "payment_sk", ["order_id", "payment_sequential"], origin=payments)
     return conform(paid, schemas.FACT_PAYMENT)
@@ -95,5 +104,12 @@ def fact_reviews(reviews: DataFrame, order_dim: DataFrame) -> DataFrame:
     return conform(described, schemas.FACT_REVIEWS)
 
 
+def _order_headers(orders: DataFrame, order_dim: DataFrame, times: Mapping[str, Column], *keys: str) -> DataFrame:
+    """Per order, in one shuffle: ``keys`` from the dimension, and ``times`` from the orders, which may be newer."""
+    timed = orders.select("order_id", *named(times))
+    both = order_dim.select("order_id", *keys).unionByName(timed, allowMissingColumns=True)
+    return both.groupBy("order_id").agg(*(F.min(name).alias(name) for name in [*keys, *times]))
+
+
 def _located(party_dim: DataFrame, geo_dim: DataFrame, role_key: str) -> DataFrame:
     return lookup_role_keys(party_dim, geo_dim, "zip_code_prefix", "geo_key", {role_key: "zip_code_prefix"})

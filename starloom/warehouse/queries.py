@@ -119,7 +119,7 @@ def fact_payment(spark: SparkSession, source_dir: str, target: str | None = None
         dim_order=lambda: dimensions.order_members(orders),
         dim_paymenttype=lambda: dimensions.dim_paymenttype(payments),
     )
-    return warehouse.replace("fact_payment", facts.fact_payment(payments, *dims))
+    return warehouse.replace("fact_payment", facts.fact_payment(payments, orders, *dims))
 
 
 def fact_delivery(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -133,7 +133,7 @@ def fact_delivery(spark: SparkSession, source_dir: str, target: str | None = Non
         dim_order=lambda: dimensions.order_members(orders),
         dim_customer=lambda: dimensions.dim_customer(customers),
         dim_seller=lambda: dimensions.seller_members(sellers),
-        dim_geolocation=lambda: dimensions.dim_geolocation(geo),
+        dim_geolocation=lambda: dimensions.location_members(geo),
     )
     return warehouse.replace("fact_delivery", facts.fact_delivery(orders, items, products, *dims))
 

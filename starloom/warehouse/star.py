@@ -34,7 +34,7 @@ RECIPES = {
     "dim_orderstatus": Recipe(dimensions.dim_orderstatus, ("stg_orders",)),
     "dim_order": Recipe(dimensions.dim_order, ("stg_orders", "stg_items", "dim_customer", "dim_orderstatus")),
     "fact_sale": Recipe(facts.fact_sale, ("stg_items", "stg_orders", "dim_order", "dim_seller", "dim_product")),
-    "fact_payment": Recipe(facts.fact_payment, ("stg_payments", "dim_order", "dim_paymenttype")),
+    "fact_payment": Recipe(facts.fact_payment, ("stg_payments", "stg_orders", "dim_order", "dim_paymenttype")),
     "fact_delivery": Recipe(
         facts.fact_delivery,
         ("stg_orders", "stg_items", "stg_products", "dim_order", "dim_customer", "dim_seller", "dim_geolocation"),
@@ -77,22 +77,24 @@ def build_table(name: str, read_staged: StagingReader, warehouse: TableFolder) -
     return warehouse.replace(name, build(*tables) if tables else build(warehouse.spark))
 
 
-def build_tables(names: Iterable[str], read_staged: StagingReader, warehouse: TableFolder) -> None:
-    """Replace some tables together with the dimensions whose keys they carry."""
+def build_tables(
+    names: Iterable[str], read_staged: StagingReader, warehouse: TableFolder, keep_stored: bool = False
+) -> None:
+    """Write some tables together with the dimensions whose keys they carry; with ``keep_stored``, only the missing."""
     wanted = set(names)
     for layer in reversed(LAYERS):
         wanted.update(*(RECIPES[name].inputs for name in layer if name in wanted))
     for layer in LAYERS:
-        due = [name for name in layer if name in wanted]
+        due = [name for name in layer if name in wanted and not (keep_stored and warehouse.is_complete(name))]
         side_by_side(warehouse.spark, lambda name: build_table(name, read_staged, warehouse), due)
 
 
-def table_figures(warehouse: TableFolder) -> DataFrame:
+def table_figures(read: Callable[[str], DataFrame]) -> DataFrame:
     """Per written table: its rows, greatest key, rows with an unresolved key, and money total."""
     amounts = {"fact_sale": money.item_revenue(), "fact_payment": "payment_value", "fact_delivery": "freight_value"}
 
     def measure(name: str) -> DataFrame:
-        rows, nothing = warehouse.read(name), F.lit(None)
+        rows, nothing = read(name), F.lit(None)
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.reports import queries as reports
 from starloom.sources.tables import TableFolder, read_table
+from starloom.steps import groups
 from starloom.steps.columns import delivered_orders
 from starloom.warehouse import cleansing, dimensions, queries, star
-from tests.marketplace import LONG_ID
+from tests.events import event_log
+from tests.marketplace import LONG_ID, ODD_TABLES, write_tables
 from tests.support import plan_of, table, tuples
 
 
@@ -121,6 +123,31 @@ def test_a_single_fact_takes_the_current_rows_of_a_stored_dimension(spark, odd_d
     assert of_order(folder, "fact_sale", "o1", "order_item_id", "seller_key") == [(1, 103), (2, 102), (3, 102)]
 
 
+@pytest.mark.parametrize("name, date_key", [("fact_sale", "sale_date_key"), ("fact_payment", "payment_date_key")])
+def test_a_rebuilt_fact_is_dated_by_the_orders_and_not_by_the_stored_dimension(
+    spark, warehouse, folder, tmp_path, name, date_key
+):
+    folder.replace("dim_order", warehouse.read("dim_order").filter(F.col("order_id") != "o2"))
+    approved_anew = [(order_id, "c1", None, "2018-03-03", "2018-03-04") for order_id in ("o1", "o2")]
+    sources = write_tables(tmp_path / "sources", ODD_TABLES | {"src_orders": approved_anew})
+
+    getattr(queries, name)(spark, sources, folder.root)
+
+    assert set(of_order(folder, name, "o1", "order_key", date_key)) == {(2, 20180304)}
+    assert set(of_order(folder, name, "o2", "order_key", date_key)) == {(None, 20180304)}
+
+
+def test_numbering_a_dimension_scans_its_source_three_times_at_most(spark, sample_dir, tmp_path):
+    with event_log(spark, tmp_path) as log:
+        written = queries.dim_customer(spark, sample_dir)
+    assert log.rows_read <= 3 * written.count()
+
+
+@pytest.mark.parametrize("query", [groups.zip_centroids, groups.zip_states])
+def test_a_plain_aggregate_is_one_shuffle(spark, odd_dir, query):
+    assert plan_of(query(spark, odd_dir)).count("Exchange") == 1
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, odd_dir):
     assert "EqualNullSafe(order_status,delivered)" in plan_of(delivered_orders(spark, odd_dir))
     report = plan_of(reports.monthly_revenue_by_seller_region(spark, odd_dir))
