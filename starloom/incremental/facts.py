@@ -8,7 +8,7 @@ from starloom import schemas
 from starloom.functions import dates, money
 from starloom.functions.orders import APPROVED, delivery_date_keys, delivery_measures, is_delivered
 from starloom.incremental.changes import PROVENANCE, unapplied_changes, unchanged
-from starloom.operators.joins import join_aggregate, lookup
+from starloom.operators.joins import join_aggregate, lookup, matching
 from starloom.scratch import materialize
 from starloom.sources.journal import Journal
 from starloom.sources.keyed import KeyedTable
@@ -42,8 +42,7 @@ class DeliveryFact:
     def merge(self, changes: DataFrame, items: DataFrame) -> None:
         """Insert, update and delete the rows of changed orders. One that is no longer delivered leaves."""
         changed = unapplied_changes(changes, self.table).withColumn("is_deleted", F.col("is_deleted") | ~is_delivered())
-        their_items = lookup(items, changes.select("order_id").distinct(), "order_id", "left_semi")
-        self.table.upsert(self._measured(changed, their_items))
+        self.table.upsert(self._measured(changed, matching(items, changes, "order_id")))
 
     def read(self) -> DataFrame:
         """The orders that are delivered now."""
@@ -110,8 +109,7 @@ class MonthlyPaymentFact:
     def _prepare(self, winners: DataFrame) -> None:
         new_key = F.when(~F.col("is_deleted"), dates.date_key(APPROVED))
         new_keys = materialize(winners.select("order_id", F.struct(new_key.alias("key")).alias("new")), "date-keys")
-        old_keys = self.read().select("order_id", "payment_date_key", MONTH).distinct()
-        moved = old_keys.join(new_keys, "order_id").filter("NOT payment_date_key <=> new.key")
+        moved = lookup(self.read(), new_keys, "order_id", "inner").filter("NOT payment_date_key <=> new.key")
         ends = moved.select(F.explode(F.array(MONTH, self._month("new.key"))).alias(MONTH))
         months = self._months(self.folder.replace("backfill_months", ends.distinct()))
         date_key = F.when(F.isnotnull("new"), F.col("new.key")).otherwise(F.col("payment_date_key"))

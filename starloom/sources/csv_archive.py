@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions import csv
 from starloom.functions.codes import label
 from starloom.schemas import SOURCES
 from starloom.scratch import scratch_folder
-from starloom.sources.csv_parts import write_parts
 from starloom.sources.tables import read_table
 
 RECORDS_PER_PART = 100_000
@@ -17,13 +17,15 @@ RECORDS_PER_PART = 100_000
 def unpack_records(
     records: DataFrame, inbox: str, split_by: Sequence[str] = (), records_per_part: int = RECORDS_PER_PART
 ) -> None:
-    """Write the records, unchanged and in order, to ``layout=<layout>/file_name=<name>/part=<n>``.
+    """Write the records, in order, to ``layout=<layout>/file_name=<name>/part=<n>``.
 
     A long file becomes many parts, written and later read by different tasks. A part that does not hold
     its file's header gets one with the layout's column names. ``split_by`` adds outer folder levels.
     """
     part = [*split_by, "layout", "file_name", "part"]
-    records = records.withColumn("part", F.floor(F.col("record_no") / records_per_part))
+    records = records.withColumns(
+        {"part": F.floor(F.col("record_no") / records_per_part), "record_text": _self_contained(F.col("record_text"))}
+    )
     is_header = F.col("record_no") == 1
 
     own_header = F.when(is_header & F.col("record_text").rlike(r"\w"), F.col("record_text")).alias("own_header")
@@ -34,7 +36,9 @@ def unpack_records(
         .groupBy(*part)
         .agg(F.coalesce(F.max("own_header"), usual_header).alias("record_text"))
     )
-    write_parts(records.filter(~is_header).unionByName(headers, allowMissingColumns=True), inbox, part, ["record_no"])
+    lines = records.filter(~is_header).unionByName(headers, allowMissingColumns=True)
+    in_order = lines.repartition(*part).sortWithinPartitions(*part, F.asc_nulls_first("record_no"))
+    in_order.select(*part, "record_text").write.partitionBy(*part).text(inbox)
 
 
 def unpacked_inbox(spark: SparkSession, source_dir: str, layouts: Sequence[str] = tuple(SOURCES)) -> str:
@@ -42,3 +46,18 @@ def unpacked_inbox(spark: SparkSession, source_dir: str, layouts: Sequence[str]
     inbox = f"{scratch_folder(spark, 'csv')}/inbox"
     unpack_records(read_table(spark, source_dir, "csv_records").filter(F.col("layout").isin(*layouts)), inbox)
     return inbox
+
+
+def _self_contained(record: Column) -> Column:
+    """A record that ends, in a file, just where it does in the archive.
+
+    One with broken quotes becomes a single quoted field, and so one bad record. A line break outside quotes gets
+    quotes around its field. All other records stay as they are.
+    """
+    text = csv.without_final_return(record)
+
+    def guarded(field: Column) -> Column:
+        return F.when(field.contains("\n") & ~field.startswith('"'), csv.quoted(field)).otherwise(field)
+
+    rejoined = F.concat(F.array_join(F.transform(csv.raw_fields(text), guarded), ","), F.regexp_extract(record, r"\r\z", 0))
+    return F.when(~csv.is_whole(text), csv.quoted(text)).when(text.contains("\n"), rejoined).otherwise(record)

@@ -2,37 +2,33 @@
 
 An inbox has a folder for each layout, named ``<layout>`` or ``layout=<layout>``. It holds either plain
 files or, for each delivered file, a folder ``file_name=<name>`` of parts that each start with the header.
-No large file is left to one task: it is split between lines or, if it has quoted line breaks, cut into parts.
+Files of every size are read by the same rules, and every line ends up in a row, in quarantine or in a header.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from starloom import files, schemas
 from starloom.errors import ErrorBudgetExceeded, JobError
-from starloom.functions import casts, holds
-from starloom.operators.aggregates import named, stack
+from starloom.functions import casts, csv
+from starloom.operators.aggregates import named, stack, sum_where
 from starloom.operators.joins import lookup
 from starloom.schemas import Source
 from starloom.scratch import materialize
 from starloom.session import side_by_side
-from starloom.sources.csv_parts import cut_into_parts, has_quoted_line_breaks
+from starloom.sources.csv_records import join_lines, with_position
 from starloom.sources.tables import TableFolder, local_table
 
-# UTF-8, commas, doubled quotes and a header. Spark's default escape, the backslash, is ordinary text here.
-DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
+LINES = schemas.columns(record_text=schemas.TEXT)
+# Only a line feed ends a line, so that a carriage return inside a field survives.
+LINE_OPTIONS = {"lineSep": "\n"}
+QUARANTINE = schemas.columns(file_name=schemas.TEXT, problem=schemas.TEXT, record_text=schemas.TEXT)
 
-LARGE_FILE_BYTES = 512 * 2**20
-
-_MISSHAPEN = "_misshapen_record"
-_NONCHARACTER = "\uffff"
-_FILE_LISTING = schemas.columns(
-    path=schemas.TEXT, modificationTime=TimestampType(), length=schemas.LONG, content=BinaryType()
-)
+_PLACE = schemas.columns(file_name=schemas.TEXT, file=schemas.LONG, split=schemas.LONG)
 
 
 @dataclass(frozen=True)
@@ -44,58 +40,31 @@ class CsvLoad:
     files: DataFrame
 
 
-def reader_options(quoted_line_breaks: bool = True) -> dict[str, str]:
-    """Options for a batch or stream reader whose output goes to ``convert_records``."""
-    return DIALECT | {
-        "multiLine": str(quoted_line_breaks),
-        # Left to itself, the parser takes the first line's ending for all, and loses records in mixed files.
-        "lineSep": "\n",
-        # It would also skip records that start with "#", and drop NUL inside quotes. Neither can be turned off.
-        "comment": _NONCHARACTER,
-        "charToEscapeQuoteEscaping": _NONCHARACTER,
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": _MISSHAPEN,
-        "columnPruning": "false",
-    }
-
-
-def reader_schema(schema: StructType) -> StructType:
-    """Fields are read as text, with one more column for records that have the wrong number of them."""
-    return schemas.as_text(schema).add(_MISSHAPEN, schemas.TEXT)
-
-
-def convert_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """Type the fields of records that carry a ``file_name``. A bad one gets a ``problem`` and its ``record_text``."""
-    typed = {field.name: casts.read_field(field.name, field.dataType) for field in schema}
-    converted = _without_carriage_returns(records, schema.names[-1]).select(
-        "file_name", _MISSHAPEN, F.struct(*schema.names).alias("_fields"), *named(typed)
-    )
-    problem = F.when(F.col(_MISSHAPEN).isNotNull(), "wrong number of fields")
-    for name in schema.names:
-        problem = problem.when(casts.is_unreadable(F.col("_fields")[name], name), f"unreadable {name}")
-    untrimmed = DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    text = F.coalesce(F.btrim(F.col(_MISSHAPEN), F.lit("\r\n")), F.to_csv("_fields", untrimmed))
-    return converted.withColumn("problem", problem).select(
-        "file_name", *schema.names, "problem", F.when(F.col("problem").isNotNull(), text).alias("record_text")
-    )
-
-
-def good_rows(records: DataFrame, schema: StructType) -> DataFrame:
-    """The typed rows among converted records."""
-    return records.filter(F.col("problem").isNull()).select(*schema.names)
-
+def load_csv(spark: SparkSession, folder: str, schema: StructType, error_budget: int | None = None) -> CsvLoad:
+    """Parse the files of a folder once. A file with more bad records than ``error_budget`` gives no rows."""
+    if not files.exists(spark, folder):
+        return load_lines(local_table(spark, schemas.combined(LINES, _PLACE)), schema, error_budget)
+    in_parts = files.matches_any(spark, f"{folder}/file_name=*")
+    return load_lines(with_position(_scan(spark, folder, in_parts)), schema, error_budget, sound_quotes=in_parts)
 
-def bad_records(records: DataFrame) -> DataFrame:
-    """The converted records that belong in quarantine."""
-    return records.filter(F.col("problem").isNotNull()).select("file_name", "problem", "record_text")
 
+def load_lines(
+    lines: DataFrame, schema: StructType, error_budget: int | None = None, sound_quotes: bool = False
+) -> CsvLoad:
+    """Parse all lines of some files, given ``with_position`` and a ``file_name``.
 
-def load_csv(spark: SparkSession, folder: str, schema: StructType, error_budget: int | None = None) -> CsvLoad:
-    """Parse the files of a folder once. A file with more bad records than ``error_budget`` gives no rows."""
-    records = materialize(convert_records(_read_fields(spark, folder, schema), schema), "csv-records")
-    report = _file_report(_listing(spark, folder), records, error_budget)
-    accepted = records if error_budget is None else _within_budget(records, error_budget)
-    return CsvLoad(good_rows(accepted, schema), bad_records(records), report)
+    Two stray quotes can swallow the records between them. Unless the sender vouches for ``sound_quotes``, a bad
+    record therefore also counts once for each of its later lines that has the fields of a record.
+    """
+    records = materialize(_converted(join_lines(lines), schema, sound_quotes), "csv-records")
+    header = F.min(F.struct("split", "line", "good", "bad"))
+    counts = {f"{kind}_records": F.sum(kind) - header[kind] for kind in ("good", "bad")}
+    parts = records.groupBy("file_name", "file").agg(header["line"].alias("header_line"), *named(counts))
+    parts = materialize(parts, "csv-counts")
+    report = _file_report(parts, error_budget)
+    loaded_parts = parts if error_budget is None else lookup(parts, report.filter("accepted"), "file_name", "left_semi")
+    rows = _after_header(records.filter(F.col("good") > 0), loaded_parts).select(*schema.names)
+    return CsvLoad(rows, _after_header(records.filter(F.col("bad") > 0), parts).select(*QUARANTINE.names), report)
 
 
 def load_layout(spark: SparkSession, inbox: str, source: Source, budgeted: bool = True) -> CsvLoad:
@@ -134,64 +103,57 @@ def require_accepted(file_report: DataFrame) -> None:
         raise ErrorBudgetExceeded("\n".join(["files refused:", *lines]))
 
 
-def _is_in_parts(spark: SparkSession, folder: str) -> bool:
-    return files.matches_any(spark, f"{folder}/file_name=*")
-
-
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    """The name and length of each file; their contents are never read."""
-    return _scan(spark, "binaryFile", folder, _FILE_LISTING, {}).select("file_name", "length")
-
-
-def _has_large_files(spark: SparkSession, folder: str) -> bool:
-    return not _listing(spark, folder).filter(F.col("length") > LARGE_FILE_BYTES).isEmpty()
+def _scan(spark: SparkSession, folder: str, in_parts: bool) -> DataFrame:
+    """The lines in a folder, with the ``file_name`` under which each was delivered."""
+    reader = spark.read.format("text").options(**LINE_OPTIONS)
+    if in_parts:
+        with_name = schemas.combined(LINES, schemas.columns(file_name=schemas.TEXT))
+        return reader.load(folder, schema=with_name).fillna("", "file_name")
+    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return reader.load(folder, schema=LINES).withColumn("file_name", F.url_decode(encoded_name))
 
 
-def _read_fields(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The records of a folder as text fields. Spark can split a file only if each line is a record."""
-    quoted_line_breaks = True
-    if not _is_in_parts(spark, folder) and _has_large_files(spark, folder):
-        lines = _scan(spark, "text", folder, schemas.columns(record_text=schemas.TEXT), {"lineSep": "\n"})
-        quoted_line_breaks = has_quoted_line_breaks(lines)
-        if quoted_line_breaks:
-            folder = cut_into_parts(lines, ",".join(schema.names))
-    return _scan(spark, "csv", folder, reader_schema(schema), reader_options(quoted_line_breaks))
+def _converted(records: DataFrame, schema: StructType, sound_quotes: bool) -> DataFrame:
+    """Type the fields of each record, and say how often it counts as ``good`` or ``bad``; an empty one as neither."""
+    text, fields = F.col("record_text"), F.col("fields")
+    trimmed = records.withColumn("record_text", csv.without_final_return(text))
+    texts = trimmed.withColumn("fields", csv.raw_fields(text)).withColumn(
+        "texts", F.struct(*(csv.unquoted(F.get(fields, index)).alias(name) for index, name in enumerate(schema.names)))
+    )
+    typed = texts.withColumns({field.name: casts.read_field(f"texts.{field.name}", field.dataType) for field in schema})
 
+    problem = F.when(fields.isNull(), "broken quotes").when(F.size(fields) != len(schema), "wrong number of fields")
+    for name in schema.names:
+        problem = problem.when(casts.is_unreadable(f"texts.{name}", name), f"unreadable {name}")
+    is_bad = F.isnotnull("problem") & (text != "")
+    return typed.withColumn("problem", problem).select(
+        *_PLACE.names,
+        "line",
+        *schema.names,
+        "problem",
+        F.when(is_bad, text).alias("record_text"),
+        (F.isnull("problem") & (text != "")).cast("int").alias("good"),
+        F.when(is_bad, 1 if sound_quotes else 1 + _swallowed_records(text, len(schema))).otherwise(0).alias("bad"),
+    )
 
-def _scan(spark: SparkSession, file_format: str, folder: str, schema: StructType, options: dict[str, str]) -> DataFrame:
-    """Read a folder, which may be missing, adding the ``file_name`` under which each row was delivered."""
-    reader = spark.read.format(file_format).options(**options)
-    with_name = schemas.combined(schema, schemas.columns(file_name=schemas.TEXT))
-    if not files.exists(spark, folder):
-        return local_table(spark, with_name)
-    if _is_in_parts(spark, folder):
-        return reader.load(folder, schema=with_name).fillna("", "file_name")
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return reader.load(folder, schema=schema).withColumn("file_name", F.url_decode(encoded_name))
 
+def _swallowed_records(record: Column, field_count: int) -> Column:
+    def is_record(line: Column, number: Column) -> Column:
+        return (number > 0) & (F.size(csv.raw_fields(csv.without_final_return(line))) == field_count)
 
-def _without_carriage_returns(records: DataFrame, last_field: str) -> DataFrame:
-    """Drop the carriage return that ends a record, and the records that hold nothing else."""
-    filled = records.filter(~holds(F.btrim(F.col(_MISSHAPEN), F.lit("\r\n")) == ""))
-    return filled.withColumn(last_field, F.nullif(F.regexp_replace(last_field, r"\r\z", ""), F.lit("")))
+    return F.size(F.filter(F.split(record, "\n"), is_record))
 
 
-def _within_budget(records: DataFrame, error_budget: int) -> DataFrame:
-    """Drop refused files. Their names are stored first, or Spark would shuffle all records by file to be safe."""
-    refused = bad_records(records).groupBy("file_name").count().filter(F.col("count") > error_budget)
-    if refused.isEmpty():
-        return records
-    return lookup(records, materialize(refused, "refused-files"), "file_name", "left_anti")
+def _after_header(records: DataFrame, parts: DataFrame) -> DataFrame:
+    in_parts = lookup(records, parts.select("file", "header_line"), "file", "inner")
+    return in_parts.filter(F.col("line") != F.col("header_line"))
 
 
-def _file_report(listed: DataFrame, records: DataFrame, error_budget: int | None) -> DataFrame:
-    """The listing adds the files that hold nothing but a header."""
-    verdicts = records.select("file_name", F.isnull("problem").alias("is_good"))
+def _file_report(parts: DataFrame, error_budget: int | None) -> DataFrame:
     accepted = F.lit(True) if error_budget is None else F.col("bad_records") <= error_budget
     return (
-        verdicts.unionByName(listed.select("file_name"), allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(F.count_if("is_good").alias("good_records"), F.count_if(~F.col("is_good")).alias("bad_records"))
+        parts.groupBy("file_name")
+        .agg(*(sum_where(name).alias(name) for name in ("good_records", "bad_records")))
         .withColumns(
             {
                 "error_budget": F.lit(error_budget).cast("int"),

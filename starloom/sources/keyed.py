@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from starloom import files
 from starloom.operators.aggregates import stack
-from starloom.operators.joins import lookup
+from starloom.operators.joins import matching
 from starloom.schemas import conform
 from starloom.sources.tables import TableFolder, local_table, write_counted
 
@@ -57,7 +57,7 @@ class KeyedTable:
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are all or some of the key."""
-        return self._newest(lookup(self._rows(self._live()), wanted.distinct(), wanted.columns, "left_semi"))
+        return self._newest(matching(self._rows(self._live()), wanted, *wanted.columns))
 
     def high_water_mark(self, name: str) -> int:
         """The greatest value of a counter column that upserts never lower; 0 for an empty table."""

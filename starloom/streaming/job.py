@@ -5,11 +5,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom import files
 from starloom.schemas import conform
+from starloom.scratch import short_lived_scratch
 from starloom.session import default_settings, is_one_machine
 from starloom.sources.tables import TableFolder, local_table
 
@@ -59,7 +61,7 @@ class StreamJob:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.store).trigger(**trigger)
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store_batch).trigger(**trigger)
         spark, settings = self.target.spark, dict(STATE_SETTINGS)
         if is_one_machine(spark):
             # State partitions are never coalesced, and Spark's default of 200 is meant for a cluster.
@@ -71,6 +73,10 @@ class StreamJob:
         """Process whatever has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def _store_batch(self, batch: DataFrame, batch_no: int) -> None:
+        with short_lived_scratch():
+            self.store(batch, batch_no)
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -83,16 +89,17 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
         conform(rows, self.schema).write.parquet(self._batch_path(batch_no), mode="overwrite")
-        return self.read_batch(batch_no)
-
-    def read_batch(self, batch_no: int) -> DataFrame:
-        """The rows of one batch; none if there was no such batch."""
         return self._read(self._batch_path(batch_no))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self._read(self.folder.path(self.name)).drop("batch_no")
 
+    def read_before(self, batch_no: int) -> DataFrame:
+        """The rows of all batches before one, which a replay of that batch finds unchanged."""
+        rows = self._read(self.folder.path(self.name))
+        return rows.filter(F.col("batch_no") < batch_no).drop("batch_no") if "batch_no" in rows.columns else rows
+
     def _batch_path(self, batch_no: int) -> str:
         return f"{self.folder.path(self.name)}/batch_no={batch_no}"
 

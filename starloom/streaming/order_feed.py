@@ -8,9 +8,10 @@ from starloom.functions import dates
 from starloom.functions.orders import RECEIVED, is_delivered, is_late, is_terminal
 from starloom.incremental.changes import VERSION
 from starloom.operators.aggregates import named
-from starloom.operators.joins import lookup
+from starloom.operators.joins import matching
 from starloom.operators.ordering import Ranges, with_previous
 from starloom.quality import verdicts
+from starloom.scratch import materialize
 from starloom.sources.keyed import KeyedTable
 from starloom.sources.tables import TableFolder
 from starloom.streaming.job import AppendTable, StreamJob, held, inbox_reader
@@ -90,10 +91,9 @@ def status_transitions(inbox: str, target: TableFolder) -> StreamJob:
     transitions = KeyedTable.at(target, "transitions", TRANSITIONS, "order_id")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        touched = history.append(batch.distinct(), batch_no).select("order_id").distinct()
-        stored = history.read()
-        timeline = Ranges.sample(stored, ["order_id", *VERSION])
-        transitions.upsert(_order_transitions(lookup(stored, touched, "order_id", "left_semi"), timeline))
+        arrived = history.append(batch.distinct(), batch_no)
+        touched = materialize(matching(history.read(), arrived, "order_id"), "histories")
+        transitions.upsert(_order_transitions(touched, Ranges.sample(touched, ["order_id", *VERSION])))
 
     def result() -> DataFrame:
         return (

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.functions import dates, money, reviews
 from starloom.functions.orders import APPROVED
-from starloom.operators.joins import lookup
+from starloom.operators.dedup import first_per_key
+from starloom.operators.joins import lookup, matching
+from starloom.scratch import materialize
 from starloom.sources import csv_files
+from starloom.sources.csv_records import with_position
 from starloom.sources.keyed import KeyedTable
 from starloom.sources.tables import TableFolder
 from starloom.streaming.job import AppendTable, StreamJob, held, inbox_reader
@@ -25,18 +28,17 @@ WINNING_REVIEWS = schemas.combined(schemas.RAW_REVIEWS, schemas.columns(customer
 
 def csv_ingest(inbox: str, target: TableFolder, source: schemas.Source) -> StreamJob:
     """Append the good records of arriving CSV files to the source's staging table, the bad to ``quarantine``."""
-    reader = inbox_reader(target.spark, csv_files.reader_schema(source.schema)).options(**csv_files.reader_options())
-    text = reader.csv(inbox).withColumn("file_name", F.col("_metadata.file_path"))
-    records = csv_files.convert_records(text, source.schema)
+    text = inbox_reader(target.spark, csv_files.LINES).options(**csv_files.LINE_OPTIONS).text(inbox)
+    lines = with_position(text).withColumn("file_name", F.col("_metadata.file_path"))
     staged = AppendTable(target, source.staging_table, source.schema)
-    quarantine = AppendTable(target, "quarantine", csv_files.bad_records(records).schema)
+    quarantine = AppendTable(target, "quarantine", csv_files.QUARANTINE)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        with held(batch):
-            staged.append(csv_files.good_rows(batch, source.schema), batch_no)
-            quarantine.append(csv_files.bad_records(batch), batch_no)
+        loaded = csv_files.load_lines(batch, source.schema)
+        staged.append(loaded.rows, batch_no)
+        quarantine.append(loaded.bad_records, batch_no)
 
-    return StreamJob(records, store, staged.read, target)
+    return StreamJob(lines, store, staged.read, target)
 
 
 def daily_seller_revenue(inbox: str, target: TableFolder, orders: DataFrame) -> StreamJob:
@@ -50,7 +52,7 @@ def daily_seller_revenue(inbox: str, target: TableFolder, orders: DataFrame) ->
     is_sale = F.isnotnull("seller_id") & F.isnotnull("sale_date")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        with held(lookup(batch, sale_dates, "order_id")) as items:
+        with held(lookup(batch, matching(sale_dates, batch, "order_id"), "order_id")) as items:
             set_aside.append(items.filter(~is_sale), batch_no)
             sales = items.filter(is_sale).groupBy(*totals.key)
             added = sales.agg(F.count("*").alias("items"), money.total(money.item_revenue()).alias("amount"))
@@ -76,8 +78,8 @@ def latest_reviews(inbox: str, target: TableFolder, orders: DataFrame) -> Stream
 
     def store(batch: DataFrame, _: int) -> None:
         contenders = winners.rows_for(batch.select("review_id")).drop("customer_id").unionByName(batch)
-        latest = latest_answers(contenders).withColumn("cut_order_id", reviews.cut_id("order_id"))
-        winners.upsert(lookup(latest, customers, "cut_order_id"))
+        latest = materialize(latest_answers(contenders).withColumn("cut_order_id", reviews.cut_id("order_id")), "latest")
+        winners.upsert(lookup(latest, matching(customers, latest, "cut_order_id"), "cut_order_id"))
 
     def result() -> DataFrame:
         return clean_reviews_typed(winners.read().withColumn("raw_review_id", F.col("review_id"))).select(
@@ -96,9 +98,9 @@ def order_payment_match(inbox: str, target: TableFolder) -> StreamJob:
     """Append each payment to ``matched_payments`` once it and its order are in ``payments`` and ``orders``.
 
     Without a bound on the wait, a stream-stream join would keep every payment for ever, and all those of one
-    order in one task. Here only order headers and unmatched payments are kept, in tables. Each batch takes
-    over the payments that the batch before left waiting, and joins in a way that Spark can split. All but the
-    last two batches of ``waiting_payments`` may be expired.
+    order in one task. Here order headers, and payments that came before theirs, are appended to tables. A batch
+    scans each of the two once for its own order ids, and shuffles and writes only rows of those orders. An order
+    counts when it first arrives, so an early payment is matched just once.
     """
     orders = inbox_reader(target.spark, schemas.ORDERS).parquet(f"{inbox}/orders")
     orders = orders.select("order_id", "customer_id", dates.date_key(APPROVED).alias("payment_date_key"))
@@ -106,15 +108,17 @@ def order_payment_match(inbox: str, target: TableFolder) -> StreamJob:
     arrivals = payments.unionByName(orders.withColumn("is_order", F.lit(True)), allowMissingColumns=True)
 
     headers = AppendTable(target, "order_headers", orders.schema)
-    waiting = AppendTable(target, "waiting_payments", payments.schema)
+    early = AppendTable(target, "early_payments", payments.schema)
     matched = AppendTable(target, "matched_payments", arrivals.drop("is_order").schema)
 
     def store(batch: DataFrame, batch_no: int) -> None:
         with held(batch):
-            headers.append(batch.filter("is_order"), batch_no)
-            due = batch.filter(F.isnull("is_order")).select(*payments.columns).union(waiting.read_batch(batch_no - 1))
-            with held(lookup(due, headers.read().withColumn("has_order", F.lit(True)), "order_id")) as tried:
-                matched.append(tried.filter("has_order"), batch_no)
-                waiting.append(tried.filter(F.isnull("has_order")), batch_no)
+            known = materialize(matching(headers.read_before(batch_no), batch, "order_id"), "headers")
+            arrived = first_per_key(batch.filter("is_order").select(*orders.columns), ["order_id"])
+            new = headers.append(arrived.join(known, "order_id", "left_anti"), batch_no)
+            paid = batch.filter(F.isnull("is_order")).select(*payments.columns)
+            early.append(lookup(paid, known.unionByName(new), "order_id", "left_anti"), batch_no)
+            due = paid.unionByName(matching(early.read_before(batch_no), new, "order_id"))
+            matched.append(lookup(due, known.unionByName(new), "order_id", "inner"), batch_no)
 
     return StreamJob(arrivals, store, matched.read, target)

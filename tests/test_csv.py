@@ -1,17 +1,22 @@
 """CSV loading from real files. All damaged records are made up for the tests."""
 
+import csv
 import random
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.errors import ErrorBudgetExceeded, JobError
-from starloom.sources import csv_files
+from starloom.sources import queries
 from starloom.sources.csv_archive import unpack_records
 from starloom.sources.csv_files import load_csv, load_inbox, load_layout, require_accepted
-from tests.marketplace import csv_file
+from starloom.sources.tables import TableFolder
+from starloom.streaming.queries import stream_csv_ingest
+from starloom.streaming.source_feeds import csv_ingest
+from tests.marketplace import csv_file, write_tables
 from tests.support import table, tuples, with_settings
 
 NOTES = schemas.columns(zip=schemas.TEXT, count=schemas.INT, note=schemas.TEXT)
@@ -25,21 +30,20 @@ def write_files(folder: Path, contents: dict[str, str]) -> str:
 
 
 @pytest.fixture
-def small_splits(spark, monkeypatch):
+def small_splits(spark):
     """A session to which a few kilobytes are too much for one task."""
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2_000)
     return with_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"})
 
 
 @pytest.mark.parametrize(
     "session, line_breaks",
     [("spark", ["\n", "\r\n"]), ("small_splits", ["\n", "\r\n"]), ("small_splits", [])],
-    ids=["read whole", "cut into parts", "split between lines"],
+    ids=["read whole", "split inside records", "split between lines"],
 )
 def test_any_text_survives_any_line_ending_and_quoting(request, tmp_path, session, line_breaks):
     spark = request.getfixturevalue(session)
     generator = random.Random(7)
-    pieces = ["a", " ", ",", '"', *line_breaks, "\ra", "\\", "#", "é", "😀", "\t", "'", "\x00", "\ufeff"]
+    pieces = ["a", " ", ",", '"', *line_breaks, "\r", "\\", "#", "é", "😀", "\t", "'", "\x00", "\ufeff", "\uffff"]
     texts = ["".join(generator.choices(pieces, k=generator.randrange(4))) or None for _ in range(2_700)]
     rows = list(zip(texts[::3], texts[1::3], texts[2::3]))
     rows.append(("01037", "".join(["x" * 9, *line_breaks]) * 1_200, "null"))
@@ -116,3 +120,83 @@ def test_a_long_archived_file_is_unpacked_in_parts_that_share_one_budget(spark,
     assert len(list(tmp_path.rglob("file_name=long.csv/*/part-*"))) == 4
     assert tuples(load.files) == [("long.csv", 30, 0, 3, True, 30), ("torn.csv", 36, 4, 3, False, 0)]
     assert tuples(load.rows) == sorted((f"pt{number}", "en") for number in range(30))
+
+
+def test_an_unclosed_quote_costs_one_record_and_does_not_defeat_the_budget(spark, tmp_path):
+    items = [f"o{number},1,p,s,,1,1" for number in range(501)] + ["torn"] * 200
+    payments = [f'o{number},1,"a 12"" pipe",1,1' if number == 200 else f"o{number},1,,1,1" for number in range(300)]
+    items.insert(1, 'o,1,"p,s,,1,1')
+    payments.insert(1, 'o,1,"boleto,1,1')
+    archive = csv_file("items", "a.csv", "h", *items) + csv_file("payments", "b.csv", "h", *payments)
+    sources = write_tables(tmp_path / "sources", {"csv_records": archive})
+    plain = load_csv(spark, write_files(tmp_path / "plain", {"a.csv": "\n".join(["h", *items])}), schemas.ITEMS, 100)
+
+    assert tuples(plain.files) == [("a.csv", 501, 201, 100, False, 0)]
+    assert ("items", "a.csv", 501, 201, 100, False, 0) in tuples(queries.csv_error_budget(spark, sources))
+    assert queries.csv_typed_load(spark, sources).count() == 501
+    assert stream_csv_ingest(spark, sources).count() == 300
+
+
+def test_a_very_wide_record_and_what_two_stray_quotes_swallow_are_charged(spark, tmp_path):
+    lines = ["h", "01,1,a", "," * 25_000, '02,"2,b', "03,3,c", "04,4,d", '05,5,e"', "06,6,f"]
+    load = load_csv(spark, write_files(tmp_path, {"a.csv": "\n".join(lines)}), NOTES)
+    assert tuples(load.files, "good_records", "bad_records") == [(2, 5)]
+    assert tuples(load.bad_records, "record_text") == [(lines[2],), ("\n".join(lines[3:7]),)]
+
+
+def read_line_by_line(lines):
+    """Each record after the header with its fields, or with none if Python's strict reader fails on it."""
+    at = 0
+    while at < len(lines):
+        reader = csv.reader((f"{line}\n" for line in lines[at:]), strict=True)
+        try:
+            fields, length = next(reader), reader.line_num
+        except csv.Error:
+            fields, length = None, 1
+        if at and fields != []:
+            yield "\n".join(lines[at : at + length]), fields
+        at += length
+
+
+def test_any_damage_is_read_as_one_pass_would_however_the_file_is_split(spark, small_splits, tmp_path):
+    generator = random.Random(11)
+    kinds = ["a,b,c", "a,b,c", "", "  ", 'a,"b', '",c', '"', 'b",c', 'b","c', '""', '"a"b,c,d', 'a,"b",c', "x" * 60]
+    lines = [*generator.choices(kinds, k=3_000), *['"'] * 2_501, "a,b,c", '"', *["a,b,c"] * 900]
+    folder = write_files(tmp_path, {"a.csv": "\n".join(lines)})
+    records = list(read_line_by_line(lines))
+
+    whole, split = (load_csv(session, folder, schemas.as_text(NOTES)) for session in (spark, small_splits))
+
+    good = [tuple(field or None for field in row) for _, row in records if len(row or ()) == 3]
+    assert Counter(tuples(split.rows)) == Counter(good)
+    assert tuples(split.bad_records, "record_text") == sorted((text,) for text, row in records if len(row or ()) != 3)
+    for outcome in ("rows", "bad_records", "files"):
+        assert tuples(getattr(whole, outcome)) == tuples(getattr(split, outcome))
+
+
+def test_archived_records_add_up_whatever_they_hold(spark, tmp_path):
+    generator = random.Random(12)
+    texts = ["".join(generator.choices('a,,"\n ', k=generator.randrange(8))) for _ in range(2_000)]
+    unpack_records(table(spark, schemas.CSV_RECORDS, csv_file("notes", "a", 'h"', *texts)), f"{tmp_path}/inbox")
+
+    load = load_csv(spark, f"{tmp_path}/inbox/layout=notes", schemas.as_text(NOTES))
+
+    ((good, bad),) = tuples(load.files, "good_records", "bad_records")
+    assert (good, bad) == (load.rows.count(), load.bad_records.count())
+    assert good + bad + texts.count("") == len(texts)
+    unquoted = [tuple(field or None for field in text.split(",")) for text in texts if '"' not in text]
+    assert Counter(row for row in unquoted if len(row) == 3) <= Counter(tuples(load.rows))
+
+
+def test_one_quoted_line_break_leaves_no_large_part_in_batch_or_stream(small_splits, tmp_path):
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    small_splits.conf.set("spark.sql.shuffle.partitions", "16")
+    small_splits.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = ["h", '00,0,"two\nlines"', *(f"01,{number},plain" for number in range(20_000))]
+    inbox = write_files(tmp_path / "inbox", {"large.csv": "\n".join(lines)})
+    job = csv_ingest(inbox, TableFolder(small_splits, f"{tmp_path}/out"), schemas.Source("notes", "notes", NOTES, ()))
+    job.catch_up()
+
+    for rows in (load_csv(small_splits, inbox, NOTES).rows, job.result()):
+        assert tuples(rows) == [("00", 0, "two\nlines"), *(("01", number, "plain") for number in range(20_000))]
+        assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 8_000
