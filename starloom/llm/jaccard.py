@@ -56,9 +56,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     text has no words. All columns pass through, whatever their names.
     """
     grouped = _with_leaders(docs, shingle_words, threshold)
-    leaders = grouped.filter(F.col("document") == F.col("leader")).select("document")
-    rows = docs.groupBy(identity()).agg(F.first(F.struct("*")).alias("row"))
-    return rows.join(leaders, "document", "left_semi").select("row.*")
+    followers = grouped.filter(F.col("document") != F.col("leader")).select("document")
+    # Each follower is marked by an empty row, so one shuffle both drops those and merges repeated rows.
+    marked = docs.select(identity(), F.struct("*").alias("row")).unionByName(followers, allowMissingColumns=True)
+    row, follows = F.first("row", ignorenulls=True).alias("row"), F.bool_or(F.isnull("row")).alias("follows")
+    return marked.groupBy("document").agg(row, follows).filter(~F.col("follows")).select("row.*")
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
