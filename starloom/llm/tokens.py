@@ -21,14 +21,20 @@ from starloom.operators.ordering import Ranges, store_with_running_total
 REMEMBERED_BYTES = 48 << 20
 BYTES_PER_CALL = 1 << 16
 SENTENCE_ENDS = (".", "!", "?", "…", "。", "！", "？")
+PUNCTUATION = "[.,;:!?]"
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+{PUNCTUATION}*$"
+ID_LISTS = pa.list_(pa.int32())
+
+# A byte-level BPE writes each byte that is not a visible Latin-1 character as the next character from U+0100 on.
+BYTE_SYMBOLS = {byte: 0x100 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A file of the ``tokenizers`` library, read where the job is submitted, and the id that ends a document.
 
-    Set ``by_words`` if white space only separates tokens and is never part of one. Each distinct word is then
-    encoded once, which gives the same ids several times faster.
+    Set ``by_words`` for a byte-level BPE that lower-cases, drops white space and splits letters from punctuation.
+    Each distinct word is then encoded once, which gives the same ids several times faster.
     """
 
     path: str
@@ -95,25 +101,43 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     chunks = []
     for portion in arrays.portions(arrays.numbers(pc.binary_length(texts)), BYTES_PER_CALL):
         encodings = tokenizer.encode_batch_fast(texts[portion].to_pylist(), add_special_tokens=False)
-        chunks.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-    return pa.chunked_array(chunks, pa.list_(pa.int32())).combine_chunks()
+        chunks.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
+    return pa.chunked_array(chunks, ID_LISTS).combine_chunks()
 
 
 def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array, memory: dict[str, pa.Array]) -> arrays.Ragged:
     """Encode only the words that are not in ``memory``, and add them to it while it has room."""
     vocabulary, word_at, offsets = split_words(texts)
-    words, spellings = memory.get("words", vocabulary[:0]), memory.get("ids", pa.array([], pa.list_(pa.int32())))
+    words, spellings = memory.get("words", vocabulary[:0]), memory.get("ids", pa.array([], ID_LISTS))
     in_vocabulary = arrays.numbers(pc.index_in(words, vocabulary).fill_null(-1))
     recalled = np.flatnonzero(in_vocabulary >= 0)
     is_new = np.ones(len(vocabulary), bool)
     is_new[in_vocabulary[recalled]] = False
-    new_words = vocabulary.filter(is_new)
-    new_spellings = _encode(tokenizer, new_words)
+
+    new = np.flatnonzero(is_new)
+    is_plain = arrays.numbers(pc.match_substring_regex(vocabulary.take(new), PLAIN_WORD))
+    plain, other = new[is_plain], new[~is_plain]
+    encoded = [_encode_plain_words(tokenizer, vocabulary.take(plain)), _encode(tokenizer, vocabulary.take(other))]
     if words.nbytes + spellings.nbytes < REMEMBERED_BYTES:
-        memory.update(words=pa.concat_arrays([words, new_words]), ids=pa.concat_arrays([spellings, new_spellings]))
+        all_words = pa.concat_arrays([words, vocabulary.take(plain), vocabulary.take(other)])
+        memory.update(words=all_words, ids=pa.concat_arrays([spellings, *encoded]))
 
     entry = np.empty(len(vocabulary), np.int64)
-    entry[np.append(in_vocabulary[recalled], np.flatnonzero(is_new))] = np.arange(len(vocabulary))
-    ids, word_offsets = arrays.from_lists(pa.concat_arrays([spellings.take(recalled), new_spellings]))
-    lengths = np.diff(word_offsets)[entry][word_at]
-    return ids[arrays.spans(word_offsets[entry][word_at], lengths)], arrays.offsets_of(lengths)[offsets]
+    entry[np.concatenate([in_vocabulary[recalled], plain, other])] = np.arange(len(vocabulary))
+    return _spell_out(pa.concat_arrays([spellings.take(recalled), *encoded]), entry[word_at], offsets)
+
+
+def _encode_plain_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Such words need none of the tokenizer's normalising and splitting, which is most of its time."""
+    split = pc.replace_substring_regex(pc.utf8_lower(words), f"{PUNCTUATION}+", r" \0")
+    pieces, piece_at, offsets = split_words(split)
+    merge, symbols = tokenizer.model.tokenize, (piece.decode("latin-1") for piece in pieces.cast(pa.binary()).to_pylist())
+    spellings = pa.array(([token.id for token in merge(text.translate(BYTE_SYMBOLS))] for text in symbols), ID_LISTS)
+    return arrays.to_lists(*_spell_out(spellings, piece_at, offsets))
+
+
+def _spell_out(spellings: pa.ListArray, entries: np.ndarray, offsets: np.ndarray) -> arrays.Ragged:
+    """For each list of ``entries``, their spellings end to end."""
+    ids, bounds = arrays.from_lists(spellings)
+    lengths = np.diff(bounds)[entries]
+    return ids[arrays.spans(bounds[entries], lengths)], arrays.offsets_of(lengths)[offsets]
