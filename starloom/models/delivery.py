@@ -23,6 +23,7 @@ from starloom.sources.tables import TableFolder
 from starloom.warehouse.dimensions import zip_positions
 from starloom.warehouse.parties import with_position
 
+# The default number of buckets for feature values. It should be several times the number of sellers.
 HASHED_FEATURES = 2**16
 ITERATIONS = 20
 
@@ -70,14 +71,16 @@ def delivery_examples(
     return materialize(rows.select("order_id", PURCHASED, PROMISED, RECEIVED, *named(purchase_features())), "examples")
 
 
-def predict_days(examples: DataFrame, output: TableFolder, cutoff: date = training.CUTOFF) -> DataFrame:
+def predict_days(
+    examples: DataFrame, output: TableFolder, cutoff: date = training.CUTOFF, hashed_features: int = HASHED_FEATURES
+) -> DataFrame:
     """Write ``predictions`` of the delivery days of orders from the cutoff on, with ``model`` and ``metrics``."""
     sound = examples.filter(F.col(RECEIVED) >= F.col(PURCHASED)).withColumn("delivery_days", delivery_days())
     past, future = _split(sound, cutoff)
     count, median = past.agg(F.count("*"), F.percentile_approx("delivery_days", 0.5)).fillna(0).first()
     estimate = F.lit(0.0)
     if count:
-        future = training.fit_and_save(_duration_stages(count), past, output).transform(future)
+        future = training.fit_and_save(_duration_stages(count, hashed_features), past, output).transform(future)
         estimate = F.greatest(F.expm1("expected_log_days") - FLOORING_LOSS, estimate)
     scored = output.replace("predictions", future.select("order_id", "delivery_days", estimate.alias("predicted_days")))
     errors = scored.agg(
@@ -88,7 +91,9 @@ def predict_days(examples: DataFrame, output: TableFolder, cutoff: date = traini
     return scored
 
 
-def predict_lateness(examples: DataFrame, output: TableFolder, cutoff: date = training.CUTOFF) -> DataFrame:
+def predict_lateness(
+    examples: DataFrame, output: TableFolder, cutoff: date = training.CUTOFF, hashed_features: int = HASHED_FEATURES
+) -> DataFrame:
     """Write ``predictions`` of which orders from the cutoff on will be late, with ``model`` and ``metrics``.
 
     Few orders are late but all have a duration. So the duration is learned first, and a logistic regression
@@ -99,7 +104,7 @@ def predict_lateness(examples: DataFrame, output: TableFolder, cutoff: date = tr
     )
     past, future = _split(promised, cutoff)
     stages = [
-        *_duration_stages(past.count()),
+        *_duration_stages(past.count(), hashed_features),
         VectorAssembler(inputCols=["expected_log_days", "promised_log_days"], outputCol="durations"),
         LogisticRegression(featuresCol="durations", regParam=1e-3, tol=1e-4, maxIter=ITERATIONS),
     ]
@@ -121,9 +126,9 @@ def _split(examples: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return past.withColumn("log_days", _log_days(RECEIVED)), examples.filter(~placed_before)
 
 
-def _duration_stages(example_count: int) -> training.Stages:
+def _duration_stages(example_count: int, hashed_features: int) -> training.Stages:
     return [
-        FeatureHasher(inputCols=list(purchase_features()), outputCol="features", numFeatures=HASHED_FEATURES),
+        FeatureHasher(inputCols=list(purchase_features()), outputCol="features", numFeatures=hashed_features),
         LinearRegression(
             labelCol="log_days",
             predictionCol="expected_log_days",

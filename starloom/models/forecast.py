@@ -1,43 +1,52 @@
 """Forecasting daily orders per customer state.
 
 Most states have too few orders a day to show a trend or a weekly rhythm. Both are therefore estimated for the
-whole country, and each state takes its usual share of the national forecast.
+whole country, and each state takes its usual share of the national forecast. All history counts, with weights
+that fade with its age.
 """
 
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import dates
 from starloom.functions.orders import PURCHASED
 from starloom.models import training
-from starloom.operators.aggregates import sum_where
 from starloom.scratch import materialize
 from starloom.sources.tables import TableFolder
 from starloom.warehouse.parties import with_state
 
 FIRST_DAY = date(2018, 9, 3)
 WEEK = 7
-HISTORY_WEEKS = 26
 
 
 def forecast_orders(
-    orders: DataFrame, customers: DataFrame, output: TableFolder, first_day: date = FIRST_DAY, weeks: int = 4
+    orders: DataFrame,
+    customers: DataFrame,
+    output: TableFolder,
+    first_day: date = FIRST_DAY,
+    weeks: int = 4,
+    fading_weeks: float = 26,
 ) -> DataFrame:
-    """Write a ``forecast`` made from purchases before ``first_day``, beside what happened, with ``metrics``."""
-    offset, history = F.col("offset"), F.col("offset").between(-HISTORY_WEEKS * WEEK, -1)
+    """Write a ``forecast`` made from purchases before ``first_day``, beside what happened, with ``metrics``.
+
+    A week that lies ``fading_weeks`` back weighs an eighth of the last, and no week weighs nothing.
+    """
+    offset = F.col("offset")
     placed = with_state(orders.dropna(subset=[PURCHASED]), customers, "customer")
     days_on = F.date_diff(dates.day_of(PURCHASED), F.lit(first_day))
     daily = materialize(placed.groupBy("state", days_on.alias("offset")).count(), "daily-orders")
 
-    national = np.zeros(HISTORY_WEEKS * WEEK)
-    for day, count in daily.filter(history).groupBy("offset").agg(F.sum("count")).collect():
-        national[day] = count
-    per_past_order = _national_forecast(national.reshape(-1, WEEK), weeks) / max(national.sum(), 1)
+    past = daily.filter(offset < 0)
+    by_day = dict(past.groupBy("offset").agg(F.sum("count")).collect())
+    national = np.zeros((-(min(by_day, default=-1) // WEEK), WEEK))
+    national.flat[list(by_day)] = list(by_day.values())
+    per_past_order = _national_forecast(national, _weight(np.arange(len(national))[::-1], fading_weeks), weeks)
 
-    states = daily.filter(offset < 0).groupBy("state").agg(sum_where("count", history).alias("past_orders"))
+    weighed = F.col("count") * _weight(F.floor((-offset - 1) / WEEK), fading_weeks)
+    states = past.groupBy("state").agg(F.sum(weighed).alias("past_orders"))
     last_week = daily.filter(offset.between(-WEEK, -1)).select("state", offset + WEEK, "count")
     compared = (
         states.select("*", F.posexplode(F.lit(per_past_order.tolist())).alias("offset", "factor"))
@@ -58,12 +67,17 @@ def forecast_orders(
     return forecast.drop("repeated_orders")
 
 
-def _national_forecast(history: np.ndarray, weeks: int) -> np.ndarray:
-    """Daily orders to come: a straight line through the weekly totals, spread by the weekdays' shares."""
-    totals = np.trim_zeros(history.sum(axis=1), "f")
-    if not totals.size:
+def _weight(age_weeks: np.ndarray | Column, fading_weeks: float) -> np.ndarray | Column:
+    return (1 + age_weeks / fading_weeks) ** -3.0
+
+
+def _national_forecast(history: np.ndarray, weights: np.ndarray, weeks: int) -> np.ndarray:
+    """Daily orders to come, per weighted past order: a line through the weekly totals, spread over the weekdays."""
+    totals = history.sum(axis=1)
+    if not totals.any():
         return np.zeros(weeks * WEEK)
-    # A history no longer than the forecast is too short to tell a trend from noise.
-    trend = np.polyfit(np.arange(-totals.size, 0), totals, deg=1 if totals.size > weeks else 0)
+    # Orders in no more weeks than are forecast are too few to tell a trend from noise.
+    degree = int(np.count_nonzero(totals) > weeks)
+    trend = np.polyfit(np.arange(-totals.size, 0), totals, degree, w=np.sqrt(weights))
     levels = np.maximum(np.polyval(trend, np.arange(weeks)), 0)
-    return np.outer(levels, history.sum(axis=0) / history.sum()).ravel()
+    return np.outer(levels, weights @ history).ravel() / (weights @ totals) ** 2

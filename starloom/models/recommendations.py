@@ -1,13 +1,16 @@
 """Recommending products from what other buyers of the same products went on to buy.
 
-Buyers are never scored against the whole catalogue. Their candidates are the companions of what they own,
-plus just enough best sellers that the list fills up even if they own the best ones. Candidates are many, so
-they carry numbers instead of ids: ``buyer`` is arbitrary, and ``product`` is the rank among the best sellers.
+The model is a Markov chain: every step from one purchase of a buyer to the next counts, in both directions.
+A product scores for a buyer by its likeliest step from anything they own, plus a little for being popular.
+
+Buyers are never scored against the whole catalogue, yet their lists are exact. Each product's steps are sorted,
+and are read only as far as one of them could still enter the list. Candidates are many, so they carry numbers
+instead of ids: ``buyer`` is arbitrary, and ``product`` is the rank among the best sellers.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import dates
@@ -16,17 +19,12 @@ from starloom.models import training
 from starloom.operators.aggregates import stack
 from starloom.operators.dedup import repeat_rows, top_per_key
 from starloom.operators.joins import lookup
-from starloom.operators.ordering import with_dense_key
+from starloom.operators.ordering import Ranges, with_dense_key, with_previous
 from starloom.scratch import materialize, materialize_numbered
 from starloom.sources.tables import TableFolder
 from starloom.warehouse.parties import BUYER, with_buyer
 
-# A purchase is linked to this many that follow it, within stretches of about this many of a buyer's.
-CONTEXT = 3
-STRETCH = 1_000
-
-# The model keeps this many companions per product, and discounts products with about this few links.
-COMPANIONS = 10
+# Products with about this few steps are discounted.
 SHRINKAGE_LINKS = 20
 
 # What the best seller scores without any evidence from the buyer; the product of rank n scores an n-th of it.
@@ -53,8 +51,7 @@ def recommend(
     numbered = materialize(numbered, "purchases")
     owned, later = numbered.filter(is_past), numbered.filter(~is_past)
 
-    related = lookup(owned, _companions(owned), "product", "inner").withColumn("product", F.col("companion"))
-    chosen = materialize(_best_new(buyers, owned, count, related), "chosen")
+    chosen = _best_by_steps(buyers, owned, _steps(owned), count)
     returning = later.select("buyer", "owned").distinct()
     best_sellers = _best_new(returning, lookup(owned, returning, "buyer", "left_semi"), count)
     training.report_metrics(output, _hit_rates(later, model_hit_rate=chosen, best_seller_hit_rate=best_sellers))
@@ -64,29 +61,51 @@ def recommend(
     return output.replace("recommendations", named.select(BUYER, "position", "product_id", "score"))
 
 
-def _companions(owned: DataFrame) -> DataFrame:
-    """For each product, those most often bought close to it, with their share of its links as ``affinity``."""
-    shuffled = F.xxhash64(PURCHASED, "product")
-    stretch = F.pmod(shuffled, F.ceil(F.col("owned") / STRETCH))
-    in_order = Window.partitionBy("buyer", stretch).orderBy(PURCHASED, shuffled)
-    following = F.array(*(F.lead("product", step).over(in_order) for step in range(1, CONTEXT + 1)))
-    links = owned.withColumn("following", following).select("product", F.explode("following").alias("companion"))
-    pairs = links.union(links.select("companion", "product")).dropna().groupBy("product", "companion").count()
-    strongest = top_per_key(pairs, ["product"], [F.desc("count"), F.asc("companion")], COMPANIONS, "position")
+def _steps(owned: DataFrame) -> DataFrame:
+    """Every ``companion`` bought next to a ``product``, numbered as ``step`` by product and falling ``score``."""
+    histories = Ranges.sample(owned, ["buyer", PURCHASED, F.xxhash64(PURCHASED, "product")])
+    steps = with_previous(owned, "companion", "product", "buyer", histories).select("product", "companion").dropna()
+    pairs = materialize(steps.union(steps.select("companion", "product")).groupBy(*steps.columns).count(), "pairs")
     totals = pairs.groupBy("product").agg((F.sum("count") + SHRINKAGE_LINKS).alias("links"))
-    return strongest.join(totals, "product").withColumn("affinity", F.col("count") / F.col("links"))
+    score = F.col("count") / F.col("links") + BEST_SELLER_SCORE / F.col("companion")
+    scored = materialize(lookup(pairs, totals, "product").select(*steps.columns, score.alias("score")), "scores")
+    return materialize(with_dense_key(scored, "step", ["product", -F.col("score"), "companion"]), "steps")
+
+
+def _best_by_steps(buyers: DataFrame, owned: DataFrame, steps: DataFrame, count: int) -> DataFrame:
+    """The stored lists, from the best ``count`` steps of each owned product and then from those still in the race.
+
+    No step beyond the first ``owned + count`` can matter, as ``count`` of those lead to new products.
+    """
+    spans = steps.groupBy("product").agg((F.min("step") - 1).alias("before"), F.count("*").alias("steps"))
+    next_best = steps.select("product", (F.col("step") - count - 1).alias("before"), F.col("score").alias("next_best"))
+    spans = materialize(spans.join(next_best, ["product", "before"], "left"), "spans")
+    starts = lookup(owned, spans, "product", "inner")
+
+    def reached(rows: DataFrame, depth: Column) -> DataFrame:
+        ranks = repeat_rows(rows.select("buyer", "owned", "before", "steps"), F.least("steps", depth), "rank")
+        taken = lookup(ranks.withColumn("step", F.col("before") + F.col("rank")), steps, "step")
+        return taken.withColumn("product", F.col("companion"))
+
+    likely = materialize(_best_new(buyers, owned, count, reached(starts, F.lit(count))), "likely")
+    last_places = likely.filter(F.col("position") == count).select("buyer", "score")
+    undecided = lookup(starts, last_places, "buyer", "inner").filter(F.col("next_best") >= F.col("score"))
+    return materialize(_best_of(owned, count, likely, reached(undecided, F.col("owned") + count)), "chosen")
 
 
 def _best_new(buyers: DataFrame, owned: DataFrame, count: int, *related: DataFrame) -> DataFrame:
-    """The best products that each buyer does not own, among the best sellers and any ``related`` ones."""
+    """The best products that each buyer does not own, among enough best sellers and any ``related`` ones."""
     popular = repeat_rows(buyers.select("buyer", "owned"), F.col("owned") + count, "product")
-    vetoes = owned.withColumn("affinity", F.lit(float("-inf")))
-    votes = (*related, popular.withColumn("affinity", F.lit(0.0)), vetoes)
+    return _best_of(owned, count, popular.withColumn("score", BEST_SELLER_SCORE / F.col("product")), *related)
+
+
+def _best_of(owned: DataFrame, count: int, *candidates: DataFrame) -> DataFrame:
+    vetoes = owned.withColumn("score", F.lit(float("inf")))
     scores = (
-        stack(rows.select("buyer", "product", "affinity") for rows in votes)
+        stack(rows.select("buyer", "product", "score") for rows in (*candidates, vetoes))
         .groupBy("buyer", "product")
-        .agg((F.sum("affinity") + BEST_SELLER_SCORE / F.col("product")).alias("score"))
-        .filter(F.col("score") > 0)
+        .agg(F.max("score").alias("score"))
+        .filter(F.col("score") < float("inf"))
     )
     return top_per_key(scores, ["buyer"], [F.desc("score"), F.asc("product")], count, "position")
 

@@ -2,25 +2,34 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions import codes, dates
+from starloom.functions import dates
 from starloom.functions.reviews import CREATED, MESSAGE, TITLE, has_valid_score, is_negative
 from starloom.functions.text import words
 from starloom.models import training
+from starloom.operators.dedup import top_per_key
+from starloom.operators.joins import lookup
 from starloom.scratch import materialize
 from starloom.sources.tables import TableFolder
 
 HASHED_TERMS = 2**15
-VOCABULARY_SIZE = 10_000
 TERMS_PER_TOPIC = 5
+SAME_THEME_COSINE = 0.7
 
+# Portuguese words that turn the next one round, and fillers that Spark's stop list lacks.
+NEGATIONS = ("não", "nao", "nem", "nunca", "sem")
+FILLERS = ("é",)
 
-def classify_negative(reviews: DataFrame, output: TableFolder, cutoff: date = training.CUTOFF) -> DataFrame:
+
+def classify_negative(
+    reviews: DataFrame, output: TableFolder, cutoff: date = training.CUTOFF, hashed_terms: int = HASHED_TERMS
+) -> DataFrame:
     """Write ``predictions`` of which reviews from the cutoff on are negative, with ``model`` and ``metrics``.
 
     Naive Bayes sees the words of title and message, and pairs of adjacent words, which carry the negations.
@@ -39,7 +48,7 @@ def classify_negative(reviews: DataFrame, output: TableFolder, cutoff: date = tr
     )
     examples = materialize(examples, "examples")
     past, future = examples.filter(F.col("day") < cutoff), examples.filter(F.col("day") >= cutoff)
-    stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS), NaiveBayes(smoothing=0.1)]
+    stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_terms), NaiveBayes(smoothing=0.1)]
     future = training.with_probability(stages, past, future, "negative_probability", output)
     scored = output.replace("predictions", future.select("review_id", "is_negative", "negative_probability"))
     ranking = training.area_under_roc(scored, "is_negative", "negative_probability")
@@ -47,38 +56,60 @@ def classify_negative(reviews: DataFrame, output: TableFolder, cutoff: date = tr
     return scored
 
 
-def complaint_topics(reviews: DataFrame, topics: int = 16, iterations: int = 10) -> DataFrame:
+def complaint_topics(
+    reviews: DataFrame, topics: int = 24, iterations: int = 10, hashed_terms: int = HASHED_TERMS
+) -> DataFrame:
     """Give each negative review with a message a ``topic``, its ``topic_terms``, and the ``matched_terms`` it uses.
 
-    Messages are too short to be mixtures of themes, so their sets of words are clustered by k-means on the unit
-    sphere. Topics are numbered from 1; topic 0 holds the messages that have no recurring word.
+    Messages are too short to be mixtures of themes, so their sets of terms, all of them hashed, are clustered by
+    k-means on the unit sphere. Clusters with nearly the same centre become one of at most ``topics`` themes.
+    Those are numbered from 1; topic 0 holds the messages that have nothing but filler words.
     """
-    tokenized = _with_message(reviews).filter(is_negative()).select("review_id", words(MESSAGE).alias("words"))
-    complaints = materialize(tokenized, "complaints")
-    vocabulary = _recurring_words(complaints)
-    names, topic = {0: ""}, F.lit(0)
-    if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "used", binary=True)
-        complaints = Normalizer(inputCol="used", outputCol="features").transform(vectorizer.transform(complaints))
-        has_topic = F.exists("words", lambda word: word.isin(vocabulary))
-        model = KMeans(k=topics, maxIter=iterations, seed=0).fit(complaints.filter(has_topic))
-        for number, centre in enumerate(model.clusterCenters(), start=1):
-            leading = (-centre).argsort(kind="stable")[:TERMS_PER_TOPIC]
-            names[number] = ", ".join(vocabulary[index] for index in leading if centre[index] >= centre.max() / 2)
-        complaints, topic = model.transform(complaints), F.when(has_topic, F.col("prediction") + 1).otherwise(0)
-
-    matched = F.array_intersect(F.split("topic_terms", ", "), "words")
-    named = complaints.withColumns({"topic": topic, "topic_terms": codes.label(topic, names)})
-    return named.select("review_id", "topic", "topic_terms", F.array_join(matched, ", ").alias("matched_terms"))
+    complaints = materialize(_terms(_with_message(reviews).filter(is_negative())), "complaints")
+    used = HashingTF(inputCol="terms", outputCol="used", numFeatures=hashed_terms, binary=True).transform(complaints)
+    complaints = Normalizer(inputCol="used", outputCol="features").transform(used)
+    has_terms, topic = F.size("terms") > 0, F.lit(0)
+    wordings = materialize(complaints.filter(has_terms).groupBy("features").count(), "wordings")
+    if wording_count := wordings.count():
+        clusters = max(min(topics, wording_count), 2)
+        model = KMeans(k=clusters, initSteps=5, maxIter=iterations, seed=0, weightCol="count").fit(wordings)
+        themes = F.lit(_themes(np.array(model.clusterCenters())))
+        complaints, topic = model.transform(complaints), F.when(has_terms, themes[F.col("prediction")]).otherwise(0)
+
+    assigned = materialize(complaints.select("review_id", "terms", topic.alias("topic")), "topics")
+    return lookup(assigned, _leading_terms(assigned), "topic").select(
+        "review_id",
+        "topic",
+        F.concat_ws(", ", "leading").alias("topic_terms"),
+        F.concat_ws(", ", F.array_intersect("leading", "terms")).alias("matched_terms"),
+    )
 
 
 def _with_message(reviews: DataFrame) -> DataFrame:
     return reviews.filter(has_valid_score() & (F.col(MESSAGE) != ""))
 
 
-def _recurring_words(complaints: DataFrame) -> list[str]:
-    """The most widespread meaningful words among those that at least two reviews use."""
-    used = complaints.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    is_filler = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("portuguese")) | (F.length("word") < 3)
-    recurring = used.filter(~is_filler & (F.col("count") > 1)).orderBy(F.desc("count"), "word")
-    return [row.word for row in recurring.take(VOCABULARY_SIZE)]
+def _terms(reviews: DataFrame) -> DataFrame:
+    """Each message's distinct words and emoji, less the fillers. A negation and the word it bears on are one term."""
+    fillers = sorted({*StopWordsRemover.loadDefaultStopWords("portuguese"), *FILLERS} - set(NEGATIONS))
+    meaningful = F.array_join(F.filter(words(MESSAGE), lambda word: ~word.isin(fillers)), " ")
+    terms = F.regexp_extract_all(meaningful, F.lit(rf"(?:(?:{'|'.join(NEGATIONS)}) ){{0,2}}[^ ]+"), 0)
+    return reviews.select("review_id", F.array_distinct(terms).alias("terms"))
+
+
+def _themes(centres: np.ndarray) -> list[int]:
+    """For each cluster, the number of the first one like it."""
+    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    first_alike = (directions @ directions.T >= SAME_THEME_COSINE).argmax(axis=1)
+    for cluster, earlier in enumerate(first_alike):
+        first_alike[cluster] = first_alike[earlier]
+    return (np.unique(first_alike, return_inverse=True)[1] + 1).tolist()
+
+
+def _leading_terms(assigned: DataFrame) -> DataFrame:
+    """Each topic's most used terms, as far as they are half as common as its first."""
+    uses = assigned.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
+    top = top_per_key(uses, ["topic"], [F.desc("count"), F.asc("term")], TERMS_PER_TOPIC, "position")
+    ranked = top.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("position", "term", "count"))).alias("top"))
+    common = F.filter("top", lambda entry: 2 * entry["count"] >= F.col("top")[0]["count"])
+    return ranked.select("topic", common["term"].alias("leading"))

@@ -6,20 +6,17 @@ shorten distances, which makes a lower bound for the cells a lower bound for the
 accepted once its exact total distance is close to that bound; the other groups get another, finer pass.
 """
 
-import logging
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import JobError
 from starloom.operators.aggregates import stack
 from starloom.operators.joins import lookup
 from starloom.scratch import materialize
 from starloom.session import ship_with_tasks
 
-log = logging.getLogger(__name__)
-
 # Shares by which a total distance may exceed its lower bound: on the points, and on their grid.
 ACCEPTED_EXCESS = 0.009
 SOLVER_EXCESS = 0.002
@@ -33,7 +30,10 @@ CELL_WIDTHS = (0.1, 0.1, 0.05, 0.02, 0.01, 0.005, 0.002, 0.002)
 
 
 def geometric_medians(points: DataFrame) -> DataFrame:
-    """For each ``group`` of points ``x``, ``y``: ``points``, the median's ``x``, ``y`` and ``total_distance``."""
+    """For each ``group`` of points ``x``, ``y``: ``points``, the median's ``x``, ``y`` and ``total_distance``.
+
+    Raises rather than return a position that is not proven, as when no double lies close enough to the median.
+    """
     axis_medians = (F.percentile_approx(axis, 0.5, 1000).alias(f"at_{axis}") for axis in "xy")
     guesses = materialize(points.groupBy("group").agg(*axis_medians), "guesses")
     is_proven = F.col("total_distance") <= F.col("better.lower_bound") * (1 + ACCEPTED_EXCESS)
@@ -47,8 +47,7 @@ def geometric_medians(points: DataFrame) -> DataFrame:
         if guesses.isEmpty():
             break
     else:
-        log.warning("some groups have points too close together for a double to lie between them")
-        proven.append(assessed.filter(~is_proven))
+        raise JobError(f"no position of {guesses.count()} groups could be proven, among them {guesses.first().group}")
     position = (F.col(f"at_{axis}").alias(axis) for axis in "xy")
     return stack(proven).select("group", "points", *position, "total_distance")
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from starloom.errors import JobError
 from starloom.mining.queries import zip_robust_position
 from starloom.operators import kmeans
 from starloom.operators.geometric_median import geometric_medians
@@ -91,6 +92,13 @@ def test_geometric_medians_are_within_one_percent(spark):
         assert distance <= 1.01 * least_total_distance(groups[name]), name
 
 
+def test_a_median_that_cannot_be_proven_is_refused(spark):
+    step = np.nextafter(1.0, 2.0).item()
+    points = table(spark, "group string, x double, y double", [("z", 1.0, 1.0), ("z", step, 1.0), ("z", 1.0, step)])
+    with pytest.raises(JobError, match="could be proven, among them z"):
+        geometric_medians(points)
+
+
 def test_every_zip_with_points_gets_a_robust_position(spark, sample_dir):
     zips = defaultdict(list)
     for zip_code, lat, lng, *_ in tuples(read_table(spark, sample_dir, "raw_geo")):

@@ -133,6 +133,39 @@ def test_the_forecast_continues_a_trend_and_ignores_the_future(spark, folder):
     assert [row[3] for row in rows] == pytest.approx([0 if day % 7 else 10 + day // 7 for day in range(28)])
 
 
+def test_a_state_with_only_old_orders_still_gets_a_share(spark, folder):
+    orders = table(spark, schemas.ORDERS, [("o1", "old", None, "2016-01-04"), ("o2", "new", None, "2018-08-27")])
+    customers = table(spark, schemas.CUSTOMERS, [(name, name, None, None, name) for name in ("old", "new")])
+    totals = dict(tuples(forecast.forecast_orders(orders, customers, folder).groupBy("state").sum("forecast_orders")))
+    assert 0 < totals["OLD"] < totals["NEW"]
+
+
+def test_recommendations_equal_scoring_every_product_for_every_buyer(spark, folder):
+    generator = np.random.default_rng(9)
+    histories = [generator.permutation(40)[:size].tolist() for size in [1, 2, 3, 5, 12, 30, 36] * 8]
+    histories.append([*range(2_500, 40, -1), 0])
+    bought = [(str(buyer), f"{item:04}", at) for buyer, own in enumerate(histories) for at, item in enumerate(own)]
+    start = datetime(2017, 1, 1)
+    items = table(spark, schemas.ITEMS, [(f"{buyer}/{at}", 1, product) for buyer, product, at in bought])
+    orders = [(f"{buyer}/{at}", buyer, None, start + timedelta(minutes=at)) for buyer, _, at in bought]
+    customers = table(spark, schemas.CUSTOMERS, [(str(buyer),) * 2 for buyer in range(len(histories))])
+
+    offered = recommendations.recommend(items, table(spark, schemas.ORDERS, orders), customers, folder)
+
+    buyers, steps = Counter(item for own in histories for item in own), np.zeros((2_501, 2_501))
+    for own in histories:
+        steps[own[1:], own[:-1]] += 1
+        steps[own[:-1], own[1:]] += 1
+    steps /= steps.sum(axis=1, keepdims=True) + 20
+    ranks = {item: rank for rank, item in enumerate(sorted(buyers, key=lambda item: (-buyers[item], item)), start=1)}
+    expected = []
+    for buyer, own in enumerate(histories):
+        likeliest = steps[own].max(axis=0)
+        best = sorted(ranks.keys() - own, key=lambda item: (-likeliest[item] - 0.01 / ranks[item], ranks[item]))
+        expected += [(str(buyer), position, f"{item:04}") for position, item in enumerate(best[:5], start=1)]
+    assert tuples(offered.drop("score")) == sorted(expected)
+
+
 def test_recommendations_are_new_ordered_and_beat_best_sellers(trained, large_sample_dir):
     rows, metrics = trained("recommend_products")
     firsts = """
@@ -177,3 +210,16 @@ def test_planted_complaints_end_up_in_topics_of_their_own(spark):
         *((theme, frozenset(text.split())) for theme, text in themes.items()),
         ("mute", frozenset([""])),
     }
+
+
+def test_negations_and_emoji_stay_in_the_themes(spark):
+    # The messages are made up for the test.
+    messages = ["Não é bom.", "não confere com o anúncio", "😠"] * 5
+    rows = table(spark, schemas.REVIEWS, [(message, "o", 1, None, message) for message in messages])
+    themes = dict(tuples(reviews.complaint_topics(rows), "review_id", "topic_terms"))
+    assert [themes[message] for message in messages[:3]] == ["não bom", "anúncio, não confere", "😠"]
+
+
+def test_every_review_gets_a_topic_however_many_words_recur(spark):
+    rows = table(spark, schemas.REVIEWS, [("r", "o", 1, None, f"palavra{number // 2}") for number in range(24_000)])
+    assert reviews.complaint_topics(rows, topics=4).filter("topic > 0").count() == 24_000
