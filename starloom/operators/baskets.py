@@ -4,17 +4,25 @@ The input is a table of ``basket`` and ``item``. In an ordinary basket each item
 ``LARGE_BASKET`` others, which keeps the work linear. Larger baskets count in full, by other means.
 """
 
+from collections.abc import Iterable
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.aggregates import stack
 from starloom.operators.dedup import top_per_key
 from starloom.operators.joins import lookup
+from starloom.operators.ordering import with_dense_key
 from starloom.scratch import materialize, materialize_numbered
 
 LARGE_BASKET = 64
 TILE_SIZE = 256
 
+# An item in at most this many large baskets is described by their subsets instead of by their other items.
+FEW_BASKETS = 8
+WORD_BITS = 64
+
 # Iterations in one plan share the shuffles of the memberships; storing the ranks then cuts the lineage.
 ITERATIONS_PER_PLAN = 5
 
@@ -37,19 +45,26 @@ def frequent_pairs(members: DataFrame, min_baskets: int, large_basket: int = LAR
     This is a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006). Each item may sit out its
     ``min_baskets - 1`` largest baskets: a frequent pair still meets in the smallest basket it shares. The
     baskets that were sat out are then only probed for the pairs that did meet.
+
+    Where large baskets overlap thinly, most such meetings lead to nothing. Items in few of them then sit them all
+    out, and meet under each set of ``min_baskets`` of them instead, where every meeting is a frequent pair.
     """
     counts = members.groupBy("item").agg(F.count("*").alias("baskets")).filter(F.col("baskets") >= min_baskets)
     frequent = lookup(members.filter(F.col("size") > 1), counts, "item", "left_semi")
-    sat_out = materialize(_largest_baskets(frequent, min_baskets - 1, large_basket), "large-baskets")
-    active = lookup(frequent, sat_out, ["basket", "item"], "left_anti")
-    met = _meetings(active, active).filter(F.col("item") < F.col("partner"))
-    pairs = met.groupBy("item", "partner").agg(F.count("*").alias("together"))
-
-    if not sat_out.isEmpty():
-        pairs = materialize(pairs, "pairs")
-        missed = stack(_shared(pairs, sat_out, members, *roles) for roles in (("item", "partner"), ("partner", "item")))
-        recounted = pairs.unionByName(missed.distinct().select("item", "partner", F.lit(1).alias("together")))
-        pairs = recounted.groupBy("item", "partner").agg(F.sum("together").alias("together"))
+    small, large = frequent.filter(F.col("size") <= large_basket), frequent.filter(F.col("size") > large_basket)
+    large = _with_basket_count(large)
+    if large.isEmpty():
+        pairs = _times_together(small)
+    else:
+        sat_out = top_per_key(large, ["item"], [F.desc("size"), F.asc("basket")], min_baskets - 1, "position")
+        attending = materialize(lookup(large, sat_out, ["basket", "item"], "left_anti"), "attending")
+        is_few, hints = F.col("large_baskets") <= FEW_BASKETS, []
+        subsets = _subset_members(large.filter(is_few), [min_baskets])
+        if _meeting_count(subsets) < _meeting_count(attending.filter(is_few)):
+            few, attending = attending.filter(is_few), attending.filter(~is_few)
+            hints = [_meetings(subsets, subsets), _meetings(attending, few)]
+        met = _times_together(small.unionByName(attending.select(*small.columns)))
+        pairs = _recounted(met, hints, lookup(large, attending, ["basket", "item"], "left_anti"), large)
 
     pairs = pairs.filter(F.col("together") >= min_baskets)
     for role in ("item", "partner"):
@@ -60,33 +75,31 @@ def frequent_pairs(members: DataFrame, min_baskets: int, large_basket: int = LAR
 def partner_counts(members: DataFrame, large_basket: int = LARGE_BASKET) -> DataFrame:
     """For each item that shares a basket: its number of distinct ``partners``.
 
-    An item's largest large basket, its anchor, contributes just its size. Its other large baskets are
-    walked once for all items that are in the same ones, and only partners outside the anchor are counted.
+    Partners in small baskets are listed. Those in large baskets are only counted: by inclusion and exclusion among
+    the items that are in few of them, and by uniting bitmaps wherever an item in many is involved.
     """
     small = members.filter(F.col("size").between(2, large_basket))
     nearby = _meetings(small, small).select("item", "partner").distinct()
-    large = members.filter(F.col("size") > large_basket)
+    large = _with_basket_count(members.filter(F.col("size") > large_basket))
     if large.isEmpty():
         return nearby.groupBy("item").agg(F.count("*").alias("partners"))
 
-    profiles = materialize(_large_basket_profiles(large), "profiles")
-
-    def outside_anchor(pairs: DataFrame) -> DataFrame:
-        anchored = large.select(F.col("basket").alias("anchor"), F.col("item").alias("partner"))
-        return lookup(pairs, anchored, ["anchor", "partner"], "left_anti")
-
-    walked = lookup(large, profiles.filter(F.col("item") == F.col("stand_in")), "item", "inner")
-    reached = _meetings(walked.filter(F.col("basket") != F.col("anchor")), large)
-    beyond = materialize(outside_anchor(reached.select("stand_in", "anchor", "partner").distinct()), "partners")
-    unseen = lookup(outside_anchor(lookup(nearby, profiles, "item")), beyond, ["stand_in", "partner"], "left_anti")
-    from_large = lookup(profiles, beyond.groupBy("stand_in").count(), "stand_in").select(
-        "item", (F.col("anchor_size") - 1 + F.coalesce("count", F.lit(0))).alias("partners")
-    )
-    return (
-        from_large.unionByName(unseen.select("item", F.lit(1).alias("partners")))
-        .groupBy("item")
-        .agg(F.sum("partners").alias("partners"))
-    )
+    is_few = F.col("large_baskets") <= FEW_BASKETS
+    few, busy = large.filter(is_few), large.filter(~is_few)
+    subsets, items = _subset_members(few, range(1, FEW_BASKETS + 1)), large.select("item", "large_baskets").distinct()
+    # A pair is probed for a common large basket from the side that is in fewer.
+    both = lookup(lookup(nearby, items, "item", "inner"), items.toDF("partner", "partner_baskets"), "partner", "inner")
+    probing = both.filter(F.expr("(large_baskets, item) < (partner_baskets, partner)"))
+    counted_twice = _shared(probing, large, large, "item", "partner").select("item", "partner").distinct()
+    terms = [
+        nearby.select("item", F.lit(1)),
+        counted_twice.select(F.explode(F.array("item", "partner")), F.lit(-1)),
+        subsets.select("item", F.col("size") * (F.col("chosen") % 2 * 2 - 1)),
+        items.select("item", F.lit(-1)),
+    ]
+    if not busy.isEmpty():
+        terms += [_union_sizes(busy, large), _union_sizes(few, busy)]
+    return stack(term.toDF("item", "count") for term in terms).groupBy("item").agg(F.sum("count").alias("partners"))
 
 
 def page_rank(members: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -115,34 +128,93 @@ def page_rank(members: DataFrame, iterations: int = 10, damping: float = 0.85) -
     return nodes.join(ranks, "node").select("item", "score")
 
 
-def _largest_baskets(members: DataFrame, count: int, large_basket: int) -> DataFrame:
-    large = members.filter(F.col("size") > large_basket)
-    return top_per_key(large, ["item"], [F.desc("size"), F.asc("basket")], count, "position").select("basket", "item")
+def _with_basket_count(large: DataFrame) -> DataFrame:
+    counts = large.groupBy("item").agg(F.count("*").alias("large_baskets"))
+    return materialize(lookup(large, counts, "item"), "large-baskets")
 
 
-def _meetings(visitors: DataFrame, residents: DataFrame) -> DataFrame:
-    """Each row of ``visitors`` with every other ``partner`` in its basket, joined in tiles of bounded size."""
+def _tiled_join(visitors: DataFrame, residents: DataFrame, resident: str) -> DataFrame:
+    """Join on ``basket`` in tiles of bounded size. On both sides, ``size`` is at least the basket's residents."""
     tiles = F.ceil(F.col("size") / TILE_SIZE)
     spread = visitors.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    tiled = residents.select("basket", F.pmod(F.xxhash64("item"), tiles).alias("tile"), F.col("item").alias("partner"))
-    return spread.join(tiled, ["basket", "tile"]).filter(F.col("item") != F.col("partner"))
+    tiled = residents.withColumn("tile", F.pmod(F.xxhash64(resident), tiles)).drop("size")
+    return spread.join(tiled, ["basket", "tile"])
+
+
+def _meetings(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """Each row of ``visitors`` with every other ``partner`` in its basket."""
+    partners = residents.select("basket", "size", F.col("item").alias("partner"))
+    return _tiled_join(visitors, partners, "partner").filter(F.col("item") != F.col("partner"))
 
 
-def _shared(pairs: DataFrame, sat_out: DataFrame, members: DataFrame, absent: str, other: str) -> DataFrame:
-    """The baskets that hold both of a pair, but that the one in column ``absent`` sat out."""
-    probes = lookup(pairs.select(absent, other), sat_out.withColumnRenamed("item", absent), absent, "inner")
+def _meeting_count(members: DataFrame) -> float:
+    return members.groupBy("basket").count().agg(F.sum(F.pow("count", 2) - F.col("count"))).first()[0] or 0
+
+
+def _times_together(members: DataFrame) -> DataFrame:
+    met = _meetings(members, members).filter(F.col("item") < F.col("partner"))
+    return met.groupBy("item", "partner").agg(F.count("*").alias("together"))
+
+
+def _recounted(met: DataFrame, hints: Iterable[DataFrame], sat_out: DataFrame, large: DataFrame) -> DataFrame:
+    """The pairs that met or are hinted at, counted also in the baskets that one of the two sat out."""
+    unmet = (pairs.select(F.least("item", "partner"), F.greatest("item", "partner"), F.lit(0)) for pairs in hints)
+    together = F.sum("together").alias("together")
+    candidates = stack([met, *(pairs.toDF(*met.columns) for pairs in unmet)]).groupBy("item", "partner").agg(together)
+    pairs = materialize(candidates, "pairs")
+    missed = stack(_shared(pairs, sat_out, large, *roles) for roles in (("item", "partner"), ("partner", "item")))
+    recounted = pairs.unionByName(missed.distinct().select("item", "partner", F.lit(1).alias("together")))
+    return recounted.groupBy("item", "partner").agg(together)
+
+
+def _shared(pairs: DataFrame, probed: DataFrame, members: DataFrame, one: str, other: str) -> DataFrame:
+    """Each pair with those ``probed`` baskets of the item in column ``one`` that also hold the ``other``."""
+    probes = lookup(pairs.select(one, other), probed.select("item", "basket").toDF(one, "basket"), one, "inner")
     return lookup(probes, members.withColumnRenamed("item", other), ["basket", other], "left_semi")
 
 
-def _large_basket_profiles(large: DataFrame) -> DataFrame:
-    """Per item: its ``anchor``, ``anchor_size``, and the ``stand_in`` of all items in the same large baskets.
+def _subset_members(few: DataFrame, lengths: Iterable[int]) -> DataFrame:
+    """Stored memberships in which a ``basket`` stands for a set of ``chosen`` baskets, and holds the items in all."""
+    choices = [list(choice) for length in lengths for choice in combinations(range(FEW_BASKETS), length)]
+    fitting = F.filter(F.lit(choices).cast("array<array<int>>"), lambda choice: F.array_max(choice) < F.size("baskets"))
+    lists = few.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("baskets"))
+    subset = F.transform("choice", lambda index: F.col("baskets")[index]).cast("string")
+    members = lists.withColumn("choice", F.explode(fitting)).select("item", subset.alias("basket"), F.size("choice"))
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    return materialize(lookup(members.toDF("item", "basket", "chosen"), sizes, "basket"), "subsets")
+
+
+def _union_sizes(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """For each item of ``visitors``, how many different ``residents`` its baskets hold between them.
+
+    A basket is a bitmap of residents in words of 64 bits. An item's largest basket, its anchor, contributes just
+    its count. Its others are united once for all items that are in the same ones, less the bits of the anchor.
+    """
+    numbers = with_dense_key(_profiles(residents), "number", ["anchor", "stand_in", "item"]).select("item", "number")
+    bit = F.expr(f"shiftleft(1L, int(number % {WORD_BITS}))")
+    by_word = lookup(residents, numbers, "item").groupBy("basket", F.floor(F.col("number") / WORD_BITS).alias("word"))
+    words = materialize(by_word.agg(F.bit_or(bit).alias("bits")), "bitmaps")
+    baskets = words.groupBy("basket").agg(F.count("*").alias("size"), F.sum(F.bit_count("bits")).alias("count"))
+
+    profiles = _profiles(visitors)
+    stand_ins = profiles.filter(F.col("item") == F.col("stand_in"))
+    walks = lookup(visitors.drop("size"), stand_ins, "item", "inner").filter(F.col("basket") != F.col("anchor"))
+    walked = _tiled_join(lookup(walks, baskets, "basket", "inner"), lookup(words, baskets, "basket"), "word")
+    united = walked.groupBy("stand_in", "anchor", "word").agg(F.bit_or("bits").alias("bits"))
+    compared = lookup(united, words.toDF("anchor", "word", "anchor_bits"), ["anchor", "word"])
+    beyond = compared.select("stand_in", F.expr("bit_count(bits & ~coalesce(anchor_bits, 0L))"))
+    anchored = lookup(stand_ins, baskets.withColumnRenamed("basket", "anchor"), "anchor", "inner")
+    sizes = anchored.select("stand_in", "count").union(beyond).groupBy("stand_in").agg(F.sum("count").alias("count"))
+    return lookup(profiles, sizes, "stand_in", "inner").select("item", "count")
+
+
+def _profiles(large: DataFrame) -> DataFrame:
+    """A stored row per item: its ``anchor``, and the ``stand_in`` of all items in the same large baskets.
 
     The set of baskets is compared by a 128-bit fingerprint, as a popular item's list has no bound.
     """
-    anchor = F.max(F.struct("size", "basket"))
+    anchor = F.max(F.struct("size", "basket"))["basket"]
     fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)))
-    items = large.groupBy("item").agg(
-        anchor["basket"].alias("anchor"), anchor["size"].alias("anchor_size"), fingerprint.alias("fingerprint")
-    )
+    items = large.groupBy("item").agg(anchor.alias("anchor"), fingerprint.alias("fingerprint"))
     stand_ins = items.groupBy("fingerprint").agg(F.min("item").alias("stand_in"))
-    return lookup(items, stand_ins, "fingerprint").drop("fingerprint")
+    return materialize(lookup(items, stand_ins, "fingerprint").drop("fingerprint"), "profiles")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import baskets
 from starloom.operators.components import connected_components
+from tests.events import event_log
 from tests.support import table, tuples
 
 _generator = random.Random(3)
@@ -23,10 +24,26 @@ def members(spark):
     return baskets.memberships(table(spark, "number int, product int", units), "number", "product")
 
 
-@pytest.fixture(params=[4, 100], ids=["with large baskets", "all baskets small"])
+@pytest.fixture(params=[(4, 8), (3, 2), (100, 8)], ids=["in few large baskets", "in many", "all baskets small"])
 def large_basket(request, monkeypatch):
     monkeypatch.setattr(baskets, "TILE_SIZE", 8)
-    return request.param
+    monkeypatch.setattr(baskets, "FEW_BASKETS", request.param[1])
+    return request.param[0]
+
+
+def grid(side):
+    """Each cell of a square lies in a row, a column and a diagonal. One item follows cell 0, and one is in a dozen."""
+    lines = defaultdict(list)
+    for cell in range(side * side):
+        row, column = divmod(cell, side)
+        for line in (row, side + column, 2 * side + (row + column) % side):
+            lines[line] += [cell, -1] if cell == 0 else [cell]
+    return [cells + [-2] * (line % side < 4) for line, cells in lines.items()]
+
+
+def stored_members(spark, contents):
+    units = [(number, item) for number, basket in enumerate(contents) for item in basket]
+    return baskets.memberships(table(spark, "number int, product int", units), "number", "product")
 
 
 def test_frequent_pairs(members, large_basket):
@@ -40,6 +57,21 @@ def test_partner_counts(members, large_basket):
     assert dict(tuples(baskets.partner_counts(members, large_basket))) == Counter(item for item, _ in LINKS)
 
 
+def test_thinly_overlapping_large_baskets_are_exact_and_cost_what_they_hold(spark, tmp_path):
+    shuffled = []
+    for side in (30, 60):
+        members = stored_members(spark, grid(side))
+        with event_log(spark, tmp_path) as log:
+            pairs = tuples(baskets.frequent_pairs(members, 3, large_basket=8), "item", "partner", "together")
+            partners = dict(tuples(baskets.partner_counts(members, large_basket=8)))
+        shuffled.append(log.rows_shuffled)
+
+        links = Counter(pair for basket in grid(side) for pair in permutations(basket, 2))
+        assert pairs == sorted((a, b, shared) for (a, b), shared in links.items() if a < b and shared >= 3)
+        assert partners == Counter(item for item, _ in links)
+    assert shuffled[1] < 4.2 * shuffled[0]
+
+
 def test_page_rank(members):
     weights = Counter()
     for (item, _), shared in LINKS.items():
