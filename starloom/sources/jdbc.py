@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 CHUNK_ROWS = 50_000
 PUBLISH_ATTEMPTS = 3
 
+# The SQL states for an unknown table or schema in PostgreSQL, SQL Server, MySQL, Db2 and Derby.
+UNKNOWN_TABLE_STATES = ("42P01", "3F000", "S0002", "42S02", "42704", "42X05", "42Y07")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -51,10 +54,8 @@ class Database:
         filled = f"FROM {table} WHERE {column} IS NOT NULL"
         row_count = int(self.read_query(f"SELECT COUNT(*) AS filled {filled}").first()[0])
         step = max(math.ceil(row_count / self.connections), 1)
-        cuts = [
-            _literal(self._value_at(f"SELECT {column} {filled} ORDER BY {column}", offset))
-            for offset in range(step, row_count, step)
-        ]
+        found = self.read_query(every_nth_statement(self.url, column, filled, step)).collect()
+        cuts = [_literal(value) for _, value in sorted(found)]
         # Each range repeats all earlier cuts, so they cannot overlap even if the database reads a literal lossily.
         lower_bounds = list(accumulate((f" AND {column} >= {cut}" for cut in cuts), initial=f"{column} IS NOT NULL"))
         ranges = [f"{lower} AND {column} < {cut}" for lower, cut in zip(lower_bounds, cuts)]
@@ -86,14 +87,25 @@ class Database:
                 self.execute(f"DROP TABLE {draft}")
 
     def has_table(self, table: str) -> bool:
-        """Whether the table can be queried."""
+        """Whether the table exists. Any other trouble, such as a missing permission, is raised."""
         with self._connection() as connection:
             try:
                 connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
-            except Py4JJavaError:
-                return False
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in UNKNOWN_TABLE_STATES:
+                    return False
+                raise
             return True
 
+    def ensure_schema(self, schema: str) -> None:
+        """Create a schema unless there is one of that name."""
+        with self._connection() as connection:
+            known = connection.getMetaData().getSchemas()
+            while known.next():
+                if known.getString(1).lower() == schema.lower():
+                    return
+        self.execute(f"CREATE SCHEMA {schema}")
+
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
         with self._connection() as connection:
@@ -104,9 +116,6 @@ class Database:
     def _read_options(self) -> dict[str, str]:
         return {"fetchsize": str(self.chunk_rows), "preferTimestampNTZ": "true", **self.options}
 
-    def _value_at(self, ordered_query: str, offset: int) -> object:
-        return self.read_query(f"{ordered_query} OFFSET {offset} ROWS FETCH NEXT 1 ROWS ONLY").first()[0]
-
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
@@ -135,5 +144,15 @@ def rename_statement(url: str, table: str, new_table: str) -> str:
     return f"ALTER TABLE {table} RENAME TO {new_name}"
 
 
+def every_nth_statement(url: str, column: str, source: str, step: int) -> str:
+    """A query that sorts once, and gives the position and value of each row that follows a multiple of ``step``."""
+    ordered = f"SELECT ROW_NUMBER() OVER (ORDER BY {column}) - 1 AS place, {column} {source}"
+    if url.startswith("jdbc:derby:"):
+        in_order = f"SELECT {column} {source} ORDER BY {column}"
+        ordered = f"SELECT ROW_NUMBER() OVER () - 1 AS place, {column} FROM ({in_order}) in_order"
+    remainder = f"place % {step}" if url.startswith("jdbc:sqlserver:") else f"MOD(place, {step})"
+    return f"SELECT place, {column} FROM ({ordered}) numbered WHERE place > 0 AND {remainder} = 0"
+
+
 def _literal(value: object) -> str:
     return str(value) if isinstance(value, Number) else "'" + str(value).replace("'", "''") + "'"

@@ -5,12 +5,13 @@ from datetime import date
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom.errors import CopyFailed
 from starloom.plans.staging import extract_table
-from starloom.sources.jdbc import Database, rename_statement
+from starloom.sources.jdbc import Database, every_nth_statement, rename_statement
 from tests.support import table, tuples
 
 
@@ -76,6 +77,18 @@ def test_extracted_zips_become_text_and_null_stays_null(database, folder):
     assert tuples(extract_table(database, "shops", "id", folder, "stg_shops")) == [(1, "1037"), (2, None)]
 
 
+def test_only_an_unknown_table_counts_as_missing(database):
+    assert not database.has_table("nothing") and not database.has_table("nowhere.nothing")
+    with pytest.raises(Py4JJavaError, match="Syntax error"):
+        database.has_table("not a name")
+
+
+def test_all_cuts_come_from_one_sort():
+    for url, remainder in (("jdbc:postgresql:x", "MOD(place, 5)"), ("jdbc:sqlserver:x", "place % 5")):
+        statement = every_nth_statement(url, "id", "FROM t", 5)
+        assert statement.count("ORDER BY") == 1 and statement.endswith(f"{remainder} = 0")
+
+
 def test_renaming_follows_the_product():
     assert rename_statement("jdbc:postgresql:x", "dw.draft", "dw.final") == "ALTER TABLE dw.draft RENAME TO final"
     assert rename_statement("jdbc:sqlserver:x", "dw.draft", "dw.final") == "EXEC sp_rename 'dw.draft', 'final'"
