@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.incremental.changes import equal_periods, monthly_batches
 from starloom.incremental.facts import DeliveryFact, MonthlyPaymentFact
 from starloom.incremental.orders import OrderTable, StableOrderDimension
+from starloom.incremental.sales import SaleFact
 from starloom.incremental.sellers import SellerHistory, sales_with_address, seller_versions
-from starloom.sources.tables import output_folder, read_table, read_tables
+from starloom.session import side_by_side
+from starloom.sources.tables import TableFolder, output_folder, read_table, read_tables
+from starloom.warehouse import star
 
 SELLER_BATCHES = 2
 
@@ -49,6 +52,21 @@ def fact_delivery_incremental(
     return fact.read()
 
 
+def fact_sale_incremental(
+    spark: SparkSession, source_dir: str, target: str | None = None, reload: bool = True
+) -> DataFrame:
+    """The stored sales after merging each month's changes of items and orders."""
+    sources, fact = TableFolder(spark, source_dir), SaleFact(output_folder(spark, target))
+    if reload:
+        star.build_tables(["dim_customer", "dim_seller", "dim_product"], star.sources_as_staged(sources), fact.folder)
+        fact.load(sources.read("src_items"), sources.read("src_orders"))
+    feeds = [sources.read("item_changes"), sources.read("order_changes")]
+    by_month = side_by_side(spark, lambda feed: dict(monthly_batches(feed)), feeds)
+    for month in sorted(set().union(*by_month)):
+        fact.merge(*(batches.get(month, feed.limit(0)) for batches, feed in zip(by_month, feeds)), month)
+    return fact.read()
+
+
 def fact_payment_month_backfill(
     spark: SparkSession, source_dir: str, target: str | None = None, reload: bool = True
 ) -> DataFrame:

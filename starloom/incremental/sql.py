@@ -1,7 +1,7 @@
 """The outcome of each incremental job, restated as a full rebuild in DuckDB SQL for the tests."""
 
 from starloom.functions import sql
-from starloom.warehouse.sql import DELIVERY_MEASURES, ORDER_PARCELS
+from starloom.warehouse.sql import DELIVERY_MEASURES, DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, ORDER_PARCELS
 
 WINNING_CHANGES = """
 SELECT * FROM order_changes
@@ -30,6 +30,22 @@ FROM (
     FROM ({ORDERS_UPSERT}) LEFT JOIN ({ORDER_PARCELS}) USING (order_id) WHERE {sql.IS_DELIVERED}
 )"""
 
+FACT_SALE_INCREMENTAL = f"""
+WITH items AS (
+    SELECT *, min(coalesce({sql.month_key("received_at")}, 0)) OVER (PARTITION BY order_id, order_item_id) AS first_seen
+    FROM (FROM src_items UNION ALL BY NAME FROM item_changes)
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, order_item_id ORDER BY changed_at DESC NULLS LAST, change_id DESC
+    ) = 1
+)
+SELECT sale_sk, {sql.date_key("order_approved_at")} AS sale_date_key, customer_key, seller_key, product_key, order_key,
+    order_id, order_item_id, price, freight_value, hour(order_purchase_timestamp)::INTEGER AS purchase_hour
+FROM (SELECT *, row_number() OVER (ORDER BY first_seen, order_id, order_item_id) AS sale_sk FROM items) AS sales
+LEFT JOIN ({ORDERS_UPSERT}) USING (order_id) LEFT JOIN ({DIM_ORDER_STABLE_KEYS}) USING (order_id)
+LEFT JOIN ({DIM_CUSTOMER}) USING (customer_id) LEFT JOIN ({DIM_SELLER}) USING (seller_id)
+LEFT JOIN ({DIM_PRODUCT}) USING (product_id)
+WHERE sales.is_deleted IS NOT true"""
+
 FACT_PAYMENT_MONTH_BACKFILL = f"""
 WITH dated AS (
     SELECT payment_value, was.order_approved_at::DATE AS old_day, now.order_approved_at::DATE AS new_day

@@ -105,6 +105,7 @@ RAW_REVIEWS = as_text(REVIEWS)
 CSV_RECORDS = columns(layout=TEXT, file_name=TEXT, record_no=LONG, record_text=TEXT)
 CHANGE_HEADER = columns(change_id=LONG, changed_at=TIME, received_at=TIME)
 ORDER_CHANGES = combined(CHANGE_HEADER, columns(is_deleted=FLAG), ORDERS)
+ITEM_CHANGES = combined(CHANGE_HEADER, columns(is_deleted=FLAG), ITEMS)
 SELLER_CHANGES = combined(CHANGE_HEADER, SELLERS)
 
 
@@ -284,5 +285,10 @@ WAREHOUSE = {
     "fact_reviews": FACT_REVIEWS,
 }
 STAGING = {source.staging_table: source.schema for source in SOURCES.values()} | {"stg_reviews": REVIEWS}
-FEEDS = {"csv_records": CSV_RECORDS, "order_changes": ORDER_CHANGES, "seller_changes": SELLER_CHANGES}
+FEEDS = {
+    "csv_records": CSV_RECORDS,
+    "order_changes": ORDER_CHANGES,
+    "item_changes": ITEM_CHANGES,
+    "seller_changes": SELLER_CHANGES,
+}
 DECLARED = {source.table: source.schema for source in SOURCES.values()} | FEEDS | STAGING | WAREHOUSE

@@ -192,6 +192,17 @@ ORDER_CHANGES = [
     (10, "2018-10-09", "2018-10-09", False, "o7", "c1", "canceled", "2018-08-30 00:30", "2018-09-01"),
     (11, "2018-10-09", "2018-10-09", False, "o6", "ç5", None, None, "2019-01-01 09:00"),
 ]
+ITEM_CHANGES = [
+    (1, "2018-10-03", "2018-10-03", False, "new", 1, "p1", "s1", None, "7.00", "1.00"),
+    (1, "2018-10-03", "2018-10-03", False, "new", 1, "p1", "s1", None, "7.00", "1.00"),
+    (3, "2018-10-03", "2018-10-03", False, "o5", 2, None, "s2", None, None, "2.00"),
+    (2, "2018-10-03", "2018-12-01", False, "o5", 2, "p1", "s1", None, "9.00", "9.00"),
+    (4, "2018-10-04", "2018-10-04", True, "o5", 3),
+    (5, "2018-11-04", "2018-11-04", False, "o5", 3, "p2", "gone", None, "4.00", "0.00"),
+    (6, "2018-10-05", "2018-10-05", True, "o7", 1),
+    (7, "2018-10-05", "2018-10-05", True, "o7", 9),
+    (8, "2018-12-02", "2018-12-02", False, "unheard of", 1, "p4", None, None, "1.00", "1.00"),
+]
 SELLER_CHANGES = [
     (1, "2015-12-20", "2015-12-20", "s2", "20003", "Rio", "RJ"),
     (2, "2017-01-01 09:00", "2017-01-01 09:00", "s1", "99999", "Manaus", "AM"),
@@ -215,6 +226,7 @@ ODD_TABLES = {
     "raw_reviews": REVIEWS,
     "csv_records": CSV_RECORDS,
     "order_changes": ORDER_CHANGES,
+    "item_changes": ITEM_CHANGES,
     "seller_changes": SELLER_CHANGES,
 }
 

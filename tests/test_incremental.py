@@ -8,8 +8,12 @@ from starloom.incremental import sql
 from starloom.incremental.changes import apply_changes, equal_periods, monthly_batches
 from starloom.incremental.facts import DeliveryFact, MonthlyPaymentFact
 from starloom.incremental.orders import OrderTable, StableOrderDimension, snapshot_diff
+from starloom.incremental.queries import fact_sale_incremental
+from starloom.incremental.sales import SaleFact
 from starloom.incremental.sellers import SellerHistory
+from starloom.sources.keyed import KeyedTable
 from starloom.sources.tables import TableFolder
+from starloom.warehouse.sql import FACT_SALE
 from tests.support import assert_same_table, data_files, run_sql, table, tuples
 
 
@@ -55,6 +59,32 @@ def test_deliveries_merge_in_any_order_and_only_changed_orders_are_written(spark
     assert set(tuples(written, "order_id")) == set(tuples(sources.read("order_changes"), "order_id"))
 
 
+def test_sales_follow_items_and_orders_and_survive_a_stop_and_a_replay(spark, sources, folder, monkeypatch):
+    upsert = KeyedTable.upsert
+
+    def stop_before_the_sales(keyed, rows):
+        if keyed.path.endswith("fact_sale"):
+            raise KeyboardInterrupt
+        upsert(keyed, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(KeyedTable, "upsert", stop_before_the_sales)
+        fact_sale_incremental(spark, sources.root, folder.root)
+    fact = SaleFact(folder)
+    assert_same_table(fact.read().toArrow(), run_sql(sources.root, FACT_SALE))
+
+    merged = fact_sale_incremental(spark, sources.root, folder.root, reload=False)
+    fact.merge(sources.read("item_changes"), sources.read("order_changes"), 201901)
+
+    assert set(fact.read().inputFiles()) == set(merged.inputFiles())
+    columns = ("order_id", "order_item_id", "sale_sk", "order_key", "sale_date_key", "price")
+    sales = {row[:2]: row[2:] for row in tuples(merged, *columns)}
+    assert sales["new", 1] == (15, 11, 20181105, 7)
+    assert sales["o1", 1] == (4, 2, None, 100)
+    assert (sales["o5", 2], sales["o5", 3]) == ((10, 6, 19700101, None), (11, 6, 19700101, 4))
+    assert ("o7", 1) not in sales
+
+
 def test_a_late_seller_change_turns_an_idle_save_into_a_move(sources, folder):
     history = SellerHistory(folder)
     history.load(sources.read("src_sellers"))
