@@ -19,6 +19,11 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 
+def from_date_key(key: int) -> date:
+    """The day that a ``yyyyMMdd`` number stands for."""
+    return date(key // 10_000, key // 100 % 100, key % 100)
+
+
 def month_key(time: ColumnOrName) -> Column:
     """The month as a ``yyyyMM`` integer; null stays null."""
     return F.year(time) * 100 + F.month(time)

@@ -62,6 +62,12 @@ def calendar_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
     return report.withColumn("status", verdicts.fail_if(F.col("outside_rows") > 0))
 
 
+def date_keys_in_use(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every ``date_key`` that some row of the warehouse ``tables`` holds."""
+    keys = (tables[name].select(F.explode(F.array(*DATE_KEYS[name])).alias("date_key")) for name in DATE_KEYS)
+    return stack(keys).dropna().distinct()
+
+
 def _key_figures(layout: str, rows: DataFrame) -> DataFrame:
     source = SOURCES[layout]
     per_key = rows.groupBy(*source.key).agg(

@@ -5,16 +5,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.errors import ConversionFailed
+from starloom.errors import ConversionFailed, ValidationFailed
+from starloom.functions import dates
 from starloom.functions.orders import delivery_date_keys, is_delivered, order_date_keys
 from starloom.functions.reviews import review_date_keys
 from starloom.quality import anomalies, constraints, profiles, reconciliation
 from starloom.schemas import SOURCES
+from starloom.scratch import materialize
 from starloom.session import side_by_side
 from starloom.sources.csv_archive import unpacked_inbox
 from starloom.sources.csv_files import load_layout
 from starloom.sources.tables import output_folder, read_table, read_tables
 from starloom.warehouse.cleansing import clean_reviews_latest
+from starloom.warehouse.dimensions import dim_date
 
 log = logging.getLogger(__name__)
 
@@ -34,24 +37,18 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Date keys that a refresh would write outside the calendar, found without building the warehouse."""
-    orders, items, payments, raw_reviews = read_tables(
-        spark, source_dir, "src_orders", "src_items", "src_payments", "raw_reviews"
-    )
-    dated_orders = orders.withColumns(order_date_keys())
+    return constraints.calendar_coverage(_dated_tables(spark, source_dir))
 
-    def dated_by_approval(lines: DataFrame, key: str) -> DataFrame:
-        per_order = lines.groupBy("order_id").agg(F.count("*").alias("row_count"))
-        return per_order.join(dated_orders.withColumnRenamed("approved_date_key", key), "order_id", "left")
 
-    return constraints.calendar_coverage(
-        {
-            "dim_order": dated_orders,
-            "fact_sale": dated_by_approval(items, "sale_date_key"),
-            "fact_payment": dated_by_approval(payments, "payment_date_key"),
-            "fact_delivery": orders.filter(is_delivered()).withColumns(delivery_date_keys()),
-            "fact_reviews": clean_reviews_latest(raw_reviews).withColumns(review_date_keys()),
-        }
-    )
+def dim_date_widened(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Replace ``dim_date`` with a calendar that is wide enough for every date key, and verify that it is."""
+    used = materialize(constraints.date_keys_in_use(_dated_tables(spark, source_dir)), "date-keys")
+    ends = [dates.from_date_key(key) for key in used.agg(F.min("date_key"), F.max("date_key")).first() if key]
+    days = [dates.CALENDAR_START, dates.CALENDAR_END, *ends]
+    calendar = output_folder(spark, target).replace("dim_date", dim_date(spark, min(days), max(days)))
+    if outside := used.join(calendar, "date_key", "left_anti").count():
+        raise ValidationFailed(f"{outside} date keys lie outside the written calendar")
+    return calendar
 
 
 def check_strict_casts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -93,3 +90,23 @@ def city_spelling_map(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_payment_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders that were not paid what they were billed."""
     return reconciliation.order_payment_mismatches(*read_tables(spark, source_dir, "src_items", "src_payments"))
+
+
+def _dated_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The date keys that a refresh would write, with sales and payments condensed to a row per order."""
+    orders, items, payments, raw_reviews = read_tables(
+        spark, source_dir, "src_orders", "src_items", "src_payments", "raw_reviews"
+    )
+    dated_orders = orders.withColumns(order_date_keys())
+
+    def dated_by_approval(lines: DataFrame, key: str) -> DataFrame:
+        per_order = lines.groupBy("order_id").agg(F.count("*").alias("row_count"))
+        return per_order.join(dated_orders.withColumnRenamed("approved_date_key", key), "order_id", "left")
+
+    return {
+        "dim_order": dated_orders,
+        "fact_sale": dated_by_approval(items, "sale_date_key"),
+        "fact_payment": dated_by_approval(payments, "payment_date_key"),
+        "fact_delivery": orders.filter(is_delivered()).withColumns(delivery_date_keys()),
+        "fact_reviews": clean_reviews_latest(raw_reviews).withColumns(review_date_keys()),
+    }

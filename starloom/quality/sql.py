@@ -40,6 +40,15 @@ CHECK_CALENDAR_COVERAGE = f"WITH {STAR} " + " UNION ALL ".join(
     for key in keys
 )
 
+_FIRST_DAY = "(SELECT strptime(least(min(min_key), 20160101)::VARCHAR, '%Y%m%d')::DATE FROM coverage)"
+_LAST_DAY = "(SELECT strptime(greatest(max(max_key), 20181231)::VARCHAR, '%Y%m%d')::DATE FROM coverage)"
+
+DIM_DATE_WIDENED = f"""
+WITH coverage AS ({CHECK_CALENDAR_COVERAGE})
+SELECT full_date, {sql.date_key("full_date")} AS date_key, {sql.calendar_parts("full_date")},
+    {sql.is_holiday("full_date")} AS is_holiday_brazil
+FROM ({sql.day_series(_FIRST_DAY, _LAST_DAY)})"""
+
 CHECK_STRICT_CASTS = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) - count(raw) AS null_rows, count(typed) AS converted_rows,
