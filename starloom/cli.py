@@ -13,7 +13,8 @@ from starloom import catalog, files, schemas
 from starloom.errors import JobError
 from starloom.plans import staging
 from starloom.plans.bootstrap import bootstrap as bootstrap_sources
-from starloom.plans.refresh import Refresh
+from starloom.plans.from_csv import build_from_csv
+from starloom.plans.refresh import DATABASE_NAMES, Refresh
 from starloom.quality.checks import require_passed
 from starloom.quality.profiles import load_reviews_strictly
 from starloom.session import build_session
@@ -21,6 +22,7 @@ from starloom.sources.csv_files import load_inbox, require_accepted
 from starloom.sources.jdbc import Database
 from starloom.sources.tables import TableFolder, read_table
 from starloom.streaming import order_feed, source_feeds
+from starloom.warehouse.inferred import infer_members
 
 log = logging.getLogger(__name__)
 
@@ -70,9 +72,27 @@ def stage(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def refresh(spark: SparkSession, arguments: Arguments) -> None:
-    """Rebuild staging and the warehouse, then validate; fail, naming every failed check."""
+    """Rebuild staging and the warehouse, validate, and publish if asked; fail, naming every failed check."""
     job = Refresh(TableFolder(spark, arguments.target), arguments.retry_delay)
-    require_passed(job.run(_sources(spark, arguments.source), arguments.resume))
+    report = job.run(_sources(spark, arguments.source), arguments.resume)
+    if arguments.database:
+        database, names = _database(spark, arguments.database)
+        job.publish(database, names=names)
+    require_passed(report)
+
+
+def from_csv(spark: SparkSession, arguments: Arguments) -> None:
+    """Build and validate the warehouse straight from an inbox of CSV files; fail, naming every failed check."""
+    job = Refresh(TableFolder(spark, arguments.target))
+    build_from_csv(arguments.inbox, job).show(len(DATABASE_NAMES))
+    require_passed(job.report())
+
+
+def infer(spark: SparkSession, arguments: Arguments) -> None:
+    """Give unknown ids placeholders in a refreshed warehouse and check it again; fail, naming every failed check."""
+    job = Refresh(TableFolder(spark, arguments.target))
+    infer_members(job.staging, job.warehouse).groupBy("table_name").count().show()
+    require_passed(job.validate())
 
 
 def validate(spark: SparkSession, arguments: Arguments) -> None:
@@ -81,11 +101,9 @@ def validate(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def publish(spark: SparkSession, arguments: Arguments) -> None:
-    """Replace the tables of a SQL database with those of a refreshed warehouse."""
+    """Replace the tables of a SQL database with those of a refreshed warehouse and its staging."""
     database, names = _database(spark, arguments.database)
-    warehouse = Refresh(TableFolder(spark, arguments.target)).warehouse
-    for table in arguments.tables:
-        database.publish(warehouse.read(table), names.get(table, table))
+    Refresh(TableFolder(spark, arguments.target)).publish(database, arguments.tables, names)
 
 
 def merge(spark: SparkSession, arguments: Arguments) -> None:
@@ -171,9 +189,12 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = add(refresh, "source", "target")
     refreshing.add_argument("--resume", action="store_true", help="continue a refresh that was stopped")
     refreshing.add_argument("--retry-delay", type=float, default=300, help="seconds before a failed task's second try")
+    refreshing.add_argument("--database", help=".json connection file of a database to publish all tables to")
+    add(from_csv, "inbox", "target")
+    add(infer, "target")
     add(validate, "target")
     publishing = add(publish, "target", "database")
-    publishing.add_argument("--tables", nargs="+", choices=schemas.WAREHOUSE, default=schemas.WAREHOUSE)
+    publishing.add_argument("--tables", nargs="+", choices=DATABASE_NAMES, default=DATABASE_NAMES)
 
     queries = catalog.all_queries()
     merging = add(merge, "source", "target", names=[name for name in queries if catalog.takes(queries[name], "reload")])

@@ -6,10 +6,12 @@ Each writes under ``target``, or to scratch space without one, and returns a rep
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.bootstrap import bootstrap
-from starloom.plans.refresh import Refresh
+from starloom.plans.from_csv import build_from_csv
+from starloom.plans.refresh import REPORT_TABLE, Refresh
 from starloom.plans.staging import folder_reader, stage_sources, staging_report
 from starloom.sources.csv_archive import unpacked_inbox
 from starloom.sources.tables import TableFolder, output_folder
+from starloom.warehouse.inferred import infer_members
 
 
 def bootstrap_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -33,3 +35,16 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target: str | None =
 def validate_warehouse(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the whole warehouse, and return the outcome of its 26 checks."""
     return Refresh(output_folder(spark, target)).run(folder_reader(TableFolder(spark, source_dir)))
+
+
+def warehouse_from_csv(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Build and validate the warehouse straight from the archived CSV files, and measure its 21 tables."""
+    return build_from_csv(unpacked_inbox(spark, source_dir), Refresh(output_folder(spark, target)))
+
+
+def infer_missing_members(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Give unknown ids placeholders in the warehouse under ``target``, which is built first if there is none."""
+    refresh = Refresh(output_folder(spark, target))
+    if not refresh.target.is_complete(REPORT_TABLE):
+        refresh.run(folder_reader(TableFolder(spark, source_dir)))
+    return infer_members(refresh.staging, refresh.warehouse)

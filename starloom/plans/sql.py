@@ -3,7 +3,7 @@
 from starloom.functions import sql
 from starloom.schemas import SOURCES
 from starloom.sources.sql import CSV_ERROR_BUDGET, PARSED_RECORDS, loaded_rows
-from starloom.warehouse.sql import CLEAN_REVIEWS_LATEST, STAR
+from starloom.warehouse.sql import CLEAN_REVIEWS_LATEST, ORDER_PARCELS, STAR
 
 BOOTSTRAP_SOURCES = f"""
 WITH parsed AS ({PARSED_RECORDS}), raw_reviews AS ({loaded_rows("reviews")}), loads AS (
@@ -113,3 +113,46 @@ WITH {STAR}, figures (table_name, row_count, max_key, unresolved_rows, amount) A
         FROM fact_reviews
 ), failures AS (SELECT table_name, count(*) AS failed FROM ({VALIDATE_WAREHOUSE}) WHERE status = 'FAIL' GROUP BY 1)
 SELECT figures.*, coalesce(failed, 0) AS failed_checks FROM figures LEFT JOIN failures USING (table_name)"""
+
+ALL_TABLES = f"FROM ({REFRESH_WAREHOUSE}) UNION ALL BY NAME SELECT table_name, row_count FROM ({STAGE_ALL_SOURCES})"
+
+
+def _keyed(layout: str) -> str:
+    source = SOURCES[layout]
+    if source.table.startswith("raw_"):
+        return f"{source.table} AS MATERIALIZED ({loaded_rows(layout)})"
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in source.key + source.mandatory)
+    least = ", ".join(f"{name} NULLS LAST" for name in source.schema.names)
+    return f"""{source.table} AS MATERIALIZED (
+    FROM ({loaded_rows(layout)}) WHERE {complete}
+    QUALIFY row_number() OVER (PARTITION BY {", ".join(source.key)} ORDER BY {least}) = 1)"""
+
+
+WAREHOUSE_FROM_CSV = f"""
+WITH parsed AS MATERIALIZED ({PARSED_RECORDS}), {", ".join(map(_keyed, SOURCES))}
+SELECT table_name, row_count,
+    CASE WHEN table_name IN ('stg_geo', 'stg_reviews') THEN 0 WHEN table_name LIKE 'stg%'
+        THEN (SELECT count(*) FROM parsed WHERE 'stg_' || layout = table_name AND is_good AND accepted) - row_count
+    END AS set_aside_rows, unresolved_rows, amount, failed_checks
+FROM ({ALL_TABLES})"""
+
+INFER_MISSING_MEMBERS = f"""
+WITH facts AS (
+    SELECT 'sale' AS fact, order_id, customer_id, seller_id, product_id
+    FROM src_items LEFT JOIN src_orders USING (order_id)
+    UNION ALL SELECT 'payment', order_id, NULL, NULL, NULL FROM src_payments
+    UNION ALL SELECT 'delivery', order_id, customer_id, seller_id, NULL
+    FROM src_orders LEFT JOIN ({ORDER_PARCELS}) USING (order_id) WHERE {sql.IS_DELIVERED}
+    UNION ALL SELECT 'review', order_id, customer_id, NULL, NULL
+    FROM ({CLEAN_REVIEWS_LATEST}) LEFT JOIN src_orders USING (order_id)
+    UNION ALL SELECT 'order', NULL, customer_id, NULL, NULL FROM src_orders
+) """ + " UNION ALL ".join(
+    f"""
+    SELECT 'dim_{kind}' AS table_name, {kind}_id AS member_id,
+        (SELECT count(*) FROM src_{kind}s) + row_number() OVER (ORDER BY {kind}_id) AS member_key,
+        count(*) FILTER (fact = 'sale') AS sale_rows, count(*) FILTER (fact = 'payment') AS payment_rows,
+        count(*) FILTER (fact = 'delivery') AS delivery_rows, count(*) FILTER (fact = 'review') AS review_rows
+    FROM facts ANTI JOIN src_{kind}s USING ({kind}_id) WHERE {kind}_id IS NOT NULL
+    GROUP BY {kind}_id HAVING bool_or(fact <> 'review')"""
+    for kind in ("customer", "seller", "product", "order")
+)

@@ -3,6 +3,7 @@
 import csv
 import json
 import shutil
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom import cli, schemas
 from starloom.incremental.orders import OrderTable
 from starloom.incremental.sql import ORDERS_UPSERT
+from starloom.plans.queries import infer_missing_members
 from starloom.sources.jdbc import Database
 from starloom.sources.tables import read_table
 from tests.marketplace import ODD_TABLES, ORDER_CHANGES, SOUND_TABLES, typed, write_parquet, write_tables
@@ -73,6 +75,35 @@ def test_failed_checks_fail_the_refresh_but_leave_its_tables(odd_dir, folder, ca
     assert folder.subfolder("dw").names() == sorted(schemas.WAREHOUSE)
 
 
+def test_one_command_refreshes_and_publishes_every_value(odd_dir, database, folder, tmp_path):
+    connection = connection_file(tmp_path, database, {})
+    assert cli.main(["refresh", odd_dir, folder.root, "--database", connection]) == 1
+    for schema, names in (("staging", schemas.STAGING), ("dw", schemas.WAREHOUSE)):
+        for name in names:
+            assert tuples(database.read_table(f"{schema}.{name}")) == tuples(folder.subfolder(schema).read(name))
+
+
+def test_a_failed_publication_names_its_table_and_leaves_the_old_rows(database, folder, tmp_path, caplog):
+    database.execute("CREATE TABLE staging.stg_geo (legacy INT)", "INSERT INTO staging.stg_geo VALUES (7)")
+    write_parquet(Path(folder.subfolder("staging").path("stg_geo")), schemas.GEO, [("01001", float("nan"))])
+    assert cli.main(["publish", folder.root, connection_file(tmp_path, database, {}), "--tables", "stg_geo"]) == 1
+    assert "staging.stg_geo could not be published" in caplog.text
+    assert tuples(database.read_table("staging.stg_geo")) == [(7,)]
+
+
+def test_files_become_a_warehouse_whose_orphans_get_placeholders(spark, inbox, folder):
+    items = ["header", "o1,1,p9,s1,,1,1", ",1,p1,s1,,1,1", "o9,1,p1,s9,,1,1"]
+    (inbox / "items" / "more.csv").write_text("\n".join(items))
+
+    assert cli.main(["from-csv", str(inbox), folder.root]) == 1
+    set_aside = tuples(folder.subfolder("set_aside").read("stg_items"), "product_id", "reason")
+    assert set_aside == [("p1", "missing_value"), ("p9", "repeated_key")]
+
+    assert cli.main(["infer", folder.root]) == 0
+    again = tuples(infer_missing_members(spark, "unused", folder.root))
+    assert again == [("dim_order", "o9", 3, 1, 0, 0, 0), ("dim_seller", "s9", 3, 1, 0, 0, 0)]
+
+
 def test_a_sound_warehouse_validates_and_publishes(sound_refresh, database, folder, tmp_path):
     shutil.copytree(sound_refresh.target.root, folder.root)
     connection = connection_file(tmp_path, database, {"fact_delivery": "dw.deliveries"})
