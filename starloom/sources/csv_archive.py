@@ -52,12 +52,12 @@ def _self_contained(record: Column) -> Column:
     """A record that ends, in a file, just where it does in the archive.
 
     One with broken quotes becomes a single quoted field, and so one bad record. A line break outside quotes gets
-    quotes around its field. All other records stay as they are.
+    quotes around its field. The fields of every sound record stay as they are.
     """
     text = csv.without_final_return(record)
 
     def guarded(field: Column) -> Column:
         return F.when(field.contains("\n") & ~field.startswith('"'), csv.quoted(field)).otherwise(field)
 
-    rejoined = F.concat(F.array_join(F.transform(csv.raw_fields(text), guarded), ","), F.regexp_extract(record, r"\r\z", 0))
+    rejoined = F.concat(F.array_join(F.transform(csv.raw_fields(text), guarded), ","), F.lit("\r"))
     return F.when(~csv.is_whole(text), csv.quoted(text)).when(text.contains("\n"), rejoined).otherwise(record)

@@ -29,7 +29,7 @@ def with_position(lines: DataFrame) -> DataFrame:
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
-    """The records in ``lines``, each with the ``split`` and a ``line`` number that rises within it. Store them at once."""
+    """The records in ``lines``, to be stored at once. Each has its ``split`` and a ``line`` number that rises in it."""
     if lines.filter(csv.ends_inside_quotes("record_text")).count() == 0:
         return lines.withColumn("line", F.monotonically_increasing_id())
     placed = materialize(_with_record_start(materialize_numbered(_classified(lines), "line")), "csv-lines")
@@ -37,7 +37,7 @@ def join_lines(lines: DataFrame) -> DataFrame:
 
     is_record = F.bool_or("closes_record") & (F.sum(F.octet_length("record_text") + 1) <= MAX_RECORD_BYTES)
     strays = spanning.groupBy("file", "start").agg(is_record.alias("is_record")).filter(~F.col("is_record"))
-    spanning = lookup(spanning, materialize(strays, "stray-quotes"), ["file", "start"])
+    spanning = lookup(spanning, strays, ["file", "start"])
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "record_text")))
     text = F.array_join(in_order["record_text"], "\n").alias("record_text")
     joined = spanning.filter(F.isnull("is_record")).groupBy(*_FILE, "start.split", "start.line").agg(text)
@@ -76,7 +76,7 @@ def _with_record_start(lines: DataFrame) -> DataFrame:
     splits = _chained(lines.groupBy(*_SPLIT).agg(*effects), in_file)
     splits = splits.withColumn("begins_inside", F.lag(_state(F.lit(False)), default=False).over(in_file))
     earlier_start = F.max(_actual("start")).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    beginnings = materialize(splits.select(*_SPLIT, "begins_inside", earlier_start.alias("earlier_start")), "splits")
+    beginnings = splits.select(*_SPLIT, "begins_inside", earlier_start.alias("earlier_start"))
 
     start = F.when(_actual("follows") | F.col("opens"), F.coalesce(_actual("start"), "earlier_start"))
     closes_record = _actual("follows") & F.col("closes")

@@ -86,7 +86,8 @@ class TableFolder:
         """
         path, batches = self.path(name), iter(batches)
         first = next(batches, None)
-        loaded = self._write_and_switch(name, local_table(self.spark, schema) if first is None else _cast(first, schema))
+        first = local_table(self.spark, schema) if first is None else _cast(first, schema)
+        loaded = self._write_and_switch(name, first)
         log.info("%s: %d rows written", name, loaded)
         for batch in batches:
             loaded += write_counted(_cast(batch, schema), path, "append")

@@ -78,7 +78,8 @@ def latest_reviews(inbox: str, target: TableFolder, orders: DataFrame) -> Stream
 
     def store(batch: DataFrame, _: int) -> None:
         contenders = winners.rows_for(batch.select("review_id")).drop("customer_id").unionByName(batch)
-        latest = materialize(latest_answers(contenders).withColumn("cut_order_id", reviews.cut_id("order_id")), "latest")
+        latest = latest_answers(contenders).withColumn("cut_order_id", reviews.cut_id("order_id"))
+        latest = materialize(latest, "latest")
         winners.upsert(lookup(latest, matching(customers, latest, "cut_order_id"), "cut_order_id"))
 
     def result() -> DataFrame:
