@@ -12,6 +12,7 @@ from starloom.quality.gate import warehouse_checks
 from starloom.quality.profiles import load_reviews_strictly
 from starloom.quality.reconciliation import reconcile_facts
 from starloom.sources.tables import read_tables
+from starloom.steps import checks as steps
 from tests.support import table, tuples
 
 
@@ -118,3 +119,18 @@ def test_reconciliation_points_at_the_month_that_is_missing(spark, sound_dir, so
         ("fact_sale", 201512, 1, 0, 500, 0, "FAIL", "FAIL"),
         ("fact_sale", 201701, 3, 3, Decimal("131.5"), Decimal("131.5"), "PASS", "PASS"),
     ]
+
+
+def test_the_single_checks_fail_on_a_damaged_stored_warehouse(spark, sound_dir, sound_refresh, folder):
+    stored, read = folder.subfolder("dw"), damaged(sound_refresh, 1, 10, 15, 20, 26)
+    stored.replace_all({name: read(name) for name in schemas.WAREHOUSE})
+
+    def failing(query):
+        return set(tuples(query(spark, sound_dir, folder.root).filter("status = 'FAIL'"), "table_name"))
+
+    assert failing(steps.row_count_checks) == failing(steps.money_checks) == {("fact_sale",)}
+    assert failing(steps.mandatory_key_checks) == {("fact_payment",)}
+    assert failing(steps.uniqueness_checks) == {("fact_delivery",)}
+    assert failing(steps.null_rate_checks) == {("dim_product",)}
+    assert failing(steps.range_checks) == {("fact_reviews",)}
+    assert failing(steps.informative_checks) == set()

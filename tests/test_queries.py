@@ -1,12 +1,15 @@
 """Every ready-made query runs on generated, hand-written and empty tables, and agrees with its SQL."""
 
-import re
+from concurrent.futures import wait
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from starloom import catalog
+from tests.events import event_log
 from tests.support import assert_same_table, run_sql, selected, start_all
 
 QUERIES = catalog.all_queries()
@@ -40,9 +43,13 @@ def source_dir(request):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, source_dir):
+def run(request, spark, source_dir, tmp_path_factory):
+    """The outcome of each selected query, and the log of all that they executed."""
     names = selected(request, "name")
-    return start_all(spark, {name: query for name, query in QUERIES.items() if name in names}, source_dir)
+    with event_log(spark, tmp_path_factory.mktemp("events")) as log:
+        outcomes = start_all(spark, {name: query for name, query in QUERIES.items() if name in names}, source_dir)
+        wait(outcomes.values())
+    return outcomes, log
 
 
 def test_only_open_ended_queries_lack_sql():
@@ -50,10 +57,20 @@ def test_only_open_ended_queries_lack_sql():
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_is_right_and_stays_distributed(name, source_dir, outcomes):
-    plan, rows = outcomes[name].result()
-
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"(Window|Sort) \[.*\n.*Exchange SinglePartition", plan)
+def test_query_is_right(name, source_dir, run):
+    outcomes, _ = run
+    rows = outcomes[name].result().rows
     if name not in WITHOUT_SQL:
         assert_same_table(rows, run_sql(source_dir, sql_of(name)))
+
+
+def test_every_executed_plan_stays_distributed(run):
+    _, log = run
+    assert log.unscalable_steps() == []
+
+
+def test_the_log_shows_a_bad_plan_behind_a_stored_table(spark, folder, tmp_path):
+    with event_log(spark, tmp_path) as log:
+        pairs = spark.range(3).crossJoin(spark.range(3).toDF("other"))
+        folder.replace("pairs", pairs.withColumn("number", F.row_number().over(Window.orderBy("id"))))
+    assert sorted(step.split()[0] for step in log.unscalable_steps()) == ["BroadcastNestedLoopJoin", "Sort"]
