@@ -2,6 +2,9 @@
 
 Each stage takes what its predecessor kept. Its result is written as Parquet and read back, so no failure
 reaches further back than one stage. All stages but the last return the columns of ``documents``.
+
+In every stage, long texts are handled whole and an empty table gives an empty table. Extra columns, whatever
+their names, pass through to the last stage, which ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +25,8 @@ from starloom.sources.tables import read_table
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip each source's boilerplate, and drop short, repetitive and depleted documents.
 
-    Null and empty texts go. Repeated rows share a verdict, and null is a source like any other.
+    Null and empty texts go. Repeated rows share a verdict, a count that ties with its limit passes, a null id
+    stays, and null is a source like any other.
     """
     return _recounted(filter_documents(docs))
 
@@ -30,7 +34,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines within two edits of an earlier line, and drop the documents that are left without a word.
 
-    Null and empty texts go too. Rows with the same id and text are treated alike, and null ids come last.
+    Null and empty texts go too. Null ids come last, ties on id go by text hash, and repeated rows are treated alike.
     """
     return _recounted(dedup_lines(docs).filter(has_words()))
 
@@ -38,7 +42,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of the documents that are linked by 80% of their five-word shingles.
 
-    One of repeated rows stays. Null and empty texts link with nothing.
+    Null and empty texts link with nothing. Null ids come last, ties on id go by text hash, and one of repeated
+    rows stays.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
@@ -46,7 +51,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, under its own id, so that the sources reach their weights.
 
-    Null is a source like any other, and a source without words goes.
+    Null and empty texts weigh nothing, null is a source like any other, and a source without words goes. Repeated
+    rows are sampled each by itself, and sizes that tie are ordered by hash.
     """
     return mix_documents(docs, TRAINING_MIX)
 
@@ -55,7 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Pack the mix into sequences of 4,096 tokens, and return the pieces with their ids.
 
     All first copies come before all second ones, so that a sequence does not hold a text twice in a row. Null
-    and empty texts are their end id alone.
+    and empty texts are their end id alone. Null ids come last, and ties on id go by text hash.
     """
     copy = F.row_number().over(Window.partitionBy("document").orderBy("doc_id"))
     copies = docs.select("doc_id", "text", identity()).withColumn("copy", copy)
@@ -72,11 +78,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` of a folder through all stages.
-
-    Long texts are handled whole, ties on id go by text hash, extra columns of any name reach the last stage,
-    and an empty table gives no pieces.
-    """
+    """Take the ``documents`` of a folder through all stages, and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)

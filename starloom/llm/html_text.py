@@ -61,7 +61,8 @@ def smooth(values: np.ndarray, deviation: float) -> np.ndarray:
     """A Gaussian blur, with the values at the ends continued outwards."""
     radius = int(np.ceil(3 * deviation))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / deviation) ** 2)
-    return np.convolve(values.take(np.arange(-radius, len(values) + radius), mode="clip"), kernel / kernel.sum(), "valid")
+    continued = values.take(np.arange(-radius, len(values) + radius), mode="clip")
+    return np.convolve(continued, kernel / kernel.sum(), "valid")
 
 
 def threshold(values: np.ndarray) -> float:

@@ -78,12 +78,17 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, vocabulary: Vocabulary, capacity: int, pad_id: int) -> DataFrame:
-    """The pieces of ``pack_documents`` as a row per ``sequence_id``: padded ``ids`` and the pieces' ``lengths``."""
+    """The pieces of ``pack_documents`` as a row per ``sequence_id``, with its ``ids`` and the pieces' ``lengths``.
+
+    A sequence is padded to ``capacity`` unless its length is a power of two, which trainers batch as it is.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
-    joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    sequences = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("length"))
     pad = np.array([pad_id], vocabulary.dtype).tobytes()
-    padded = F.rpad(joined, capacity * len(pad), F.lit(pad)).alias("ids")
-    return pieces.groupBy("sequence_id").agg(in_order).select("sequence_id", padded, F.col("pieces.length").alias("lengths"))
+    size = F.when(F.bit_count("length") == 1, F.col("length")).otherwise(capacity) * len(pad)
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    padded = F.rpad(joined, size.cast("int"), F.lit(pad))
+    return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
 
 
 def cheapest_cuts(positions: list[int], penalties: list[int], capacity: int) -> list[int]:

@@ -101,7 +101,8 @@ def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
     texts = materialize(measured.groupBy("host", "text_hash").agg(F.first("lines").alias("lines")), "texts")
     limit = F.least(F.greatest(F.count("*") * rules.line_share, F.lit(rules.line_floor)), F.lit(rules.line_ceiling))
     limits = texts.groupBy("host").agg(limit.alias("limit"))
-    counts = texts.select("host", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("host", "line").count()
+    distinct_lines = texts.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
+    counts = distinct_lines.groupBy("host", "line").count()
     repeated = counts.filter(F.col("count") > min(rules.line_floor, rules.line_ceiling))
     frequent = lookup(repeated, limits, "host").filter(F.col("count") > F.col("limit")).select("host", "line")
 

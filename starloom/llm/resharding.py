@@ -135,7 +135,8 @@ def reshard(
     blocks, place = defaultdict(list), ["shard", "block", "part"]
     for row in in_parts(weights).groupBy(*place).agg(F.sum("size")).collect():
         blocks[row.shard].append(Block(*row))
-    transfers = cheapest_transfers({shard: sum(b.size for b in own) for shard, own in blocks.items()}, capacities, zones)
+    sizes = {shard: sum(part.size for part in own) for shard, own in blocks.items()}
+    transfers = cheapest_transfers(sizes, capacities, zones)
     planned = [move for shard, own in blocks.items() for move in _moves(own, transfers[shard], usual_size)]
     moves = _small_table(old.spark, "shard int, block long, part long, destination int", planned)
 

@@ -94,7 +94,8 @@ def store_token_stream(docs: DataFrame, vocabulary: Vocabulary, order_by: Sequen
     encoded = texts.mapInArrow(encode, f"order {type_of(texts, 'order')}, ids binary, n_tokens long")
     stored = store_with_running_total(encoded, "end", F.col("n_tokens"), Ranges.sample(texts, ["order"]), "zstd")
     shared.unpersist()
-    return stored.select("order.document.doc_id", "ids", "n_tokens", (F.col("end") - F.col("n_tokens")).alias("position"))
+    position = F.col("end") - F.col("n_tokens")
+    return stored.select("order.document.doc_id", "ids", "n_tokens", position.alias("position"))
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
@@ -131,8 +132,9 @@ def _encode_plain_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """Such words need none of the tokenizer's normalising and splitting, which is most of its time."""
     split = pc.replace_substring_regex(pc.utf8_lower(words), f"{PUNCTUATION}+", r" \0")
     pieces, piece_at, offsets = split_words(split)
-    merge, symbols = tokenizer.model.tokenize, (piece.decode("latin-1") for piece in pieces.cast(pa.binary()).to_pylist())
-    spellings = pa.array(([token.id for token in merge(text.translate(BYTE_SYMBOLS))] for text in symbols), ID_LISTS)
+    symbols = (piece.decode("latin-1").translate(BYTE_SYMBOLS) for piece in pieces.cast(pa.binary()).to_pylist())
+    merged = map(tokenizer.model.tokenize, symbols)
+    spellings = pa.array(([token.id for token in tokens] for tokens in merged), ID_LISTS)
     return arrays.to_lists(*_spell_out(spellings, piece_at, offsets))
 
 

@@ -19,7 +19,8 @@ LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def prose(seed: object, word_count: int, vocabulary: int = 5_000) -> str:
     """One line of random words, with a full stop now and then."""
     generator = random.Random(str(seed))
-    spelled = (random.Random(generator.randrange(vocabulary)).choices(string.ascii_lowercase, k=5) for _ in range(word_count))
+    spellers = (random.Random(generator.randrange(vocabulary)) for _ in range(word_count))
+    spelled = (speller.choices(string.ascii_lowercase, k=5) for speller in spellers)
     return " ".join("".join(letters) + "." * (generator.random() < 0.1) for letters in spelled)
 
 

@@ -58,7 +58,8 @@ def test_each_block_learns_the_totals_of_its_keys(spark):
 
     expected = Counter(chain(*keys[1:]))
     for number, own in enumerate(keys):
-        counts = counting.read_counts(np.array(own).view(np.uint64), answers.filter(answers["block"].to_numpy() == number))
+        received = answers.filter(answers["block"].to_numpy() == number)
+        counts = counting.read_counts(np.array(own).view(np.uint64), received)
         assert counts.totals[counts.key_at].tolist() == [expected[key] for key in own]
     assert sum(answers["n_distinct"].to_pylist()) == len(expected)
     assert sum(answers["n_counted"].to_pylist()) == expected.total()

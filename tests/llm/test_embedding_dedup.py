@@ -20,12 +20,13 @@ def test_groups_far_larger_than_the_window_are_counted_exactly(spark, monkeypatc
     monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 40)
     generator = np.random.default_rng(5)
     groups = [(200, 0.03), (150, np.linspace(0.05, 0.35, 150)[:, None]), (5, 0), *[(2, 0.2)] * 20, *[(1, 0)] * 100]
-    rows = np.vstack([generator.normal(size=32) + spread * generator.normal(size=(size, 32)) for size, spread in groups])
+    rows = np.vstack([generator.normal(size=32) + spread * generator.normal(size=(n, 32)) for n, spread in groups])
     generator.shuffle(rows)
     linked = unit(rows) @ unit(rows).T >= 0.9
     least = least_reachable(range(len(rows)), lambda a, b: linked[a, b])
 
-    found = near_duplicate_vectors(table(spark, SCHEMA, enumerate(rows.tolist())), Projections(window=16, recall=0.99999))
+    vectors = table(spark, SCHEMA, enumerate(rows.tolist()))
+    found = near_duplicate_vectors(vectors, Projections(window=16, recall=0.99999))
 
     assert tuples(found) == [(row, linked[row].sum() - 1, least[row], least[row] == row) for row in range(len(rows))]
 

@@ -25,8 +25,9 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{MENU}</header><main><article><header>{TITLE}</header>{BODY}
         <footer>{BLURB}</footer></article><section id="comments"><article><p>{RANT}</p></article></section></main>
         <aside><p>{RANT}</p></aside><form><label>{BLURB}</label></form><footer>{BLURB}</footer>""",
-    "named divs": f"""<div class="page has-sidebar"><div id="header">{BLURB}</div><div class="cookieNotice">{BLURB}</div>
-        <div class="post">{TITLE}{BODY}<div class="ad-slot">{BLURB}</div></div><div class="sidebar">{RANT}</div></div>""",
+    "named divs": f"""<div class="page has-sidebar"><div id="header">{BLURB}</div>
+        <div class="cookieNotice">{BLURB}</div><div class="post">{TITLE}{BODY}<div class="ad-slot">{BLURB}</div></div>
+        <div class="sidebar">{RANT}</div></div>""",
     "nameless divs": f"""<div class="x1">{MENU}</div><div class="x2">{BLURB}</div><div class="x3">{TITLE}{BODY}</div>
         <div class="x4">{f'<div class="x5"><b>Name</b><p>{BLURB}</p></div>' * 12}</div><div class="x6">{BLURB}</div>""",
     "bare divs": f"<div>{MENU}</div><div>{BLURB}</div><div>{TITLE}{BODY}</div><div>{MENU}</div><div>{BLURB}</div>",
@@ -39,16 +40,18 @@ LAYOUTS = {
     "hidden": f'<article>{TITLE}<p hidden>{RANT}</p><div style="display: none">{RANT}</div>{BODY}<!-- x --></article>',
     "all in a form": f"<form><nav>{MENU}</nav><div>{TITLE}{BODY}</div></form>",
 }
+TAGS = sorted(set(re.findall("<[^>]*>", "".join(LAYOUTS.values()))))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_left(layout):
-    head = f'<!DOCTYPE html><html><head><title>{BLURB}</title><style>p{{}}</style><script>x="</p>{BLURB}"</script></head>'
-    assert main_text(f"{head}<body>{LAYOUTS[layout]}</body></html>") == ARTICLE
+    head = f'<head><title>{BLURB}</title><style>p{{}}</style><script>x="</p>{BLURB}"</script></head>'
+    assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
 def test_blocks_references_and_white_space():
-    page = f"""<article><h1> A &amp;\n B </h1><p>{BLURB} <a href="x">li<i>nk</i></a>&#33;<br>&lt;p&gt;&eacute;&#x1F600;</p>
+    page = f"""<article><h1> A &amp;\n B </h1>
+        <p>{BLURB} <a href="x">li<i>nk</i></a>&#33;<br>&lt;p&gt;&eacute;&#x1F600;</p>
         <ul><li>one<li>two</ul><table><tr><td>1<td>2</table></article>"""
     assert main_text(page).split("\n\n") == ["A & B", f"{BLURB} link! <p>é😀", "one", "two", "1", "2"]
 
@@ -61,7 +64,7 @@ def test_smoothing_bridges_a_short_line_but_not_a_menu():
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from([*re.findall("<[^>]*>", "".join(LAYOUTS.values())), "<![x", "<", "&#", "9" * 5000, " a "])))
+@given(st.lists(st.sampled_from([*TAGS, "<![x", "<", "&#", "9" * 5000, " a "])))
 def test_any_soup_gives_tidy_blocks(parts):
     text = main_text("".join(parts))
     assert text == "" or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))

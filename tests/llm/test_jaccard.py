@@ -36,7 +36,7 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, percent,
     monkeypatch.setattr(arrays, "SLICE_BYTES", 9_000)
     rows = [*enumerate(drifting_texts(width)), *ODD_ROWS, (9100, f"{LONG_TEXT} more"), (9101, prose("no id", 70))]
     ids, sets = [row[0] for row in rows], [shingles(row[1], width) for row in rows]
-    least = least_reachable(ids, lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
+    least = least_reachable(ids, lambda a, b: 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0)
 
     found = jaccard_components(documents(spark, rows), width, percent / 100)
 

@@ -35,7 +35,8 @@ def plain_repeats(texts, max_edits, min_length):
     for doc_id, text in enumerate(texts):
         for line_no, line in enumerate(text.split("\n")):
             if words(line):
-                alike = (old for old in earlier if min(len(old), len(line)) >= min_length and abs(len(old) - len(line)) <= max_edits)
+                long = (old for old in earlier if min(len(old), len(line)) >= min_length)
+                alike = (old for old in long if abs(len(old) - len(line)) <= max_edits)
                 if line in earlier or any(edit_distance(old, line) <= max_edits for old in alike):
                     repeats.append((doc_id, line_no, line in earlier))
                 earlier.append(line)

@@ -52,19 +52,23 @@ def test_every_id_lies_in_one_piece_in_order_with_little_padding(spark, vocabula
     for (_, ids, lengths), (_, own) in zip(sequences, groupby(pieces, lambda piece: piece.sequence_id)):
         own = list(own)
         assert [piece.offset for piece in own] == list(accumulate(lengths, initial=0))[:-1]
-        assert ids == b"".join(piece.ids for piece in own) + b"\x07\x00" * (1024 - sum(lengths))
+        padding = 0 if sum(lengths).bit_count() == 1 else 1024 - sum(lengths)
+        assert ids == b"".join(piece.ids for piece in own) + b"\x07\x00" * padding
     assert sum(piece.length for piece in pieces) > 0.93 * 1024 * len(sequences)
 
     checksums = [zlib.crc32(np.frombuffer(piece.ids, "<u2").astype("<u4")) for piece in pieces]
-    assert [row[2] for row in tuples(with_checksums(packed, vocabulary), "sequence_id", "offset", "ids_crc32")] == checksums
+    digests = tuples(with_checksums(packed, vocabulary), "sequence_id", "offset", "ids_crc32")
+    assert [checksum for *_, checksum in digests] == checksums
 
 
 def test_cuts_prefer_documents_to_sentences_and_sentences_to_words(spark, vocabulary):
     rows = [(1, "a b c d e f"), (2, "a . b c"), (3, "a b c d . e f g h i j k"), (4, "a " * 14)]
-    packed = pack_documents(documents(spark, rows), vocabulary, Packing(10, sentence_penalty=2, mid_sentence_penalty=30))
+    packing = Packing(10, sentence_penalty=2, mid_sentence_penalty=30)
+    packed = pack_documents(documents(spark, rows), vocabulary, packing)
     pieces = tuples(packed, "doc_id", "start", "length", "sequence_id")
     assert pieces[:4] == [(1, 0, 7, 0), (2, 0, 5, 1), (3, 0, 5, 1), (3, 5, 8, 2)]
     assert len(pieces) == 6
+    assert [len(ids) // 2 for _, ids, _ in tuples(assemble_sequences(packed, vocabulary, 10, 0))][:3] == [10, 10, 8]
 
 
 def test_an_empty_table(spark, vocabulary):

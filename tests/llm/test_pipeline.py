@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starloom.llm import queries, sql
+from starloom.llm.__main__ import main
+from starloom.llm.resharding import Shards
 from starloom.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_table, tuples
@@ -40,7 +42,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, encode):
     assert {(3, prose(3, 100)), (23, prose(23, 60))} < set(kept["near_duplicates"])
     assert ids("mix_sources").count(3) == 3
     packed = pieces.groupBy("doc_position", "doc_id").agg(F.sum("length").alias("tokens"))
-    assert Counter(tuples(packed, "doc_id", "tokens")) == Counter((row[0], len(encode(row[1]))) for row in kept["mix_sources"])
+    expected = Counter((doc_id, len(encode(text))) for doc_id, text in kept["mix_sources"])
+    assert Counter(tuples(packed, "doc_id", "tokens")) == expected
 
 
 def test_an_empty_table_gives_no_pieces(spark, tmp_path):
@@ -54,3 +57,11 @@ def test_a_query_agrees_with_its_sql(spark, sample_dir, name):
         connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
         expected = pa.table(connection.sql(getattr(sql, name.upper())))
     assert_same_table(getattr(queries, name)(spark, sample_dir).toArrow(), expected)
+
+
+def test_a_query_runs_from_the_command_line(spark, sample_dir, folder):
+    main(["balanced_shards", sample_dir, folder.root])
+
+    sizes = [size for _, size in tuples(folder.read("result").groupBy("shard").sum("size"))]
+    assert sizes == pytest.approx([sum(sizes) / 16] * 16, rel=0.02)
+    assert Shards.open(spark, f"{folder.root}/shards").read().count() == folder.read("result").count() == 1_000

@@ -20,7 +20,8 @@ def plain_statistics(text):
 
 def test_statistics_of_whole_texts(spark):
     texts = [prose(number, 5 * number, vocabulary=2 + number).replace(". ", "\n") for number in range(30)]
-    texts += ["a a a a", "a\n a\na\n\n \na\r", f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}", prose(3, 49), prose(3, 50)]
+    texts += ["a a a a", "a\n a\na\n\n \na\r", f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"]
+    texts += [prose(3, 49), prose(3, 50)]
     rows = [*enumerate(texts), *ODD_ROWS]
 
     judged = judge_documents(documents(spark, rows))
@@ -45,7 +46,8 @@ def test_lines_over_their_hosts_limit_go_and_depleted_documents_with_them(spark)
     stripped = [(number, f"{prose(number, 60)}\n", None) for number in range(6)]
     thick_enough = [(number, prose(number, number - 10), "thin") for number in (36, 37)]
     odd = [row for row in ODD_ROWS if len(words(row[1])) >= 50]
-    assert Counter(tuples(kept, "doc_id", "text", "source")) == Counter(stripped + at_limit + copies + thick_enough + odd)
+    expected = stripped + at_limit + copies + thick_enough + odd
+    assert Counter(tuples(kept, "doc_id", "text", "source")) == Counter(expected)
     assert_extras_intact(kept)
 
 
