@@ -23,10 +23,10 @@ def build_from_csv(inbox: str, refresh: Refresh) -> DataFrame:
     """
     landed, set_aside = refresh.target.subfolder("landed"), refresh.target.subfolder("set_aside")
     load_inbox(inbox, landed, list(SOURCES.values()))
-    breakers = {source.staging_table: key_breakers(landed.read(source.table), source) for source in SOURCES.values()}
+    breakers = {layout: key_breakers(landed.read(source.table), source) for layout, source in SOURCES.items()}
     counts = stack(
-        rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("set_aside_rows"))
-        for table, rows in zip(breakers, set_aside.replace_all(breakers))
+        rows.agg(F.lit(source.staging_table).alias("table_name"), F.count("*").alias("set_aside_rows"))
+        for source, rows in zip(SOURCES.values(), set_aside.replace_all(breakers))
     )
     refresh.run(lambda source: key_keepers(landed.read(source.table), source))
     summary = refresh.full_summary().join(counts, "table_name", "left")

@@ -54,7 +54,8 @@ class Database:
         filled = f"FROM {table} WHERE {column} IS NOT NULL"
         row_count = int(self.read_query(f"SELECT COUNT(*) AS filled {filled}").first()[0])
         step = max(math.ceil(row_count / self.connections), 1)
-        found = self.read_query(every_nth_statement(self.url, column, filled, step)).collect()
+        statement = every_nth_statement(self.url, column, filled, step)
+        found = self.read_query(statement).collect() if row_count > step else []
         cuts = [_literal(value) for _, value in sorted(found)]
         # Each range repeats all earlier cuts, so they cannot overlap even if the database reads a literal lossily.
         lower_bounds = list(accumulate((f" AND {column} >= {cut}" for cut in cuts), initial=f"{column} IS NOT NULL"))

@@ -92,16 +92,17 @@ def test_a_failed_publication_names_its_table_and_leaves_the_old_rows(database,
 
 
 def test_files_become_a_warehouse_whose_orphans_get_placeholders(spark, inbox, folder):
-    items = ["header", "o1,1,p9,s1,,1,1", ",1,p1,s1,,1,1", "o9,1,p1,s9,,1,1"]
+    items = ["header", "o1,1,p9,s1,,1,1", ",1,p1,s1,,1,1", "o2,2,p1,s9,,1,1"]
     (inbox / "items" / "more.csv").write_text("\n".join(items))
+    (inbox / "payments" / "more.csv").write_text("header\no9,1,voucher,1,1")
 
     assert cli.main(["from-csv", str(inbox), folder.root]) == 1
-    set_aside = tuples(folder.subfolder("set_aside").read("stg_items"), "product_id", "reason")
+    set_aside = tuples(folder.subfolder("set_aside").read("items"), "product_id", "reason")
     assert set_aside == [("p1", "missing_value"), ("p9", "repeated_key")]
 
     assert cli.main(["infer", folder.root]) == 0
     again = tuples(infer_missing_members(spark, "unused", folder.root))
-    assert again == [("dim_order", "o9", 3, 1, 0, 0, 0), ("dim_seller", "s9", 3, 1, 0, 0, 0)]
+    assert again == [("dim_order", "o9", 3, 0, 1, 0, 0), ("dim_seller", "s9", 3, 1, 0, 0, 0)]
 
 
 def test_a_sound_warehouse_validates_and_publishes(sound_refresh, database, folder, tmp_path):
