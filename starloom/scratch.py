@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +51,19 @@ def materialize(rows: DataFrame, label: str, compression: str | None = None) ->
     column, and its true size is known when later joins are planned. Spark is told to release the shuffles
     behind it at once, so a job of many steps needs only the disk of its largest.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    with default_settings(spark, RELEASE_SHUFFLES):
-        rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, label), compression)
+
+
+def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize what a function of a DataFrame returns, and give up the scratch tables that it made on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, step.__name__)
+        with short_lived_scratch():
+            return _store(step(rows, *arguments, **options), folder)
+
+    return run
 
 
 def materialize_numbered(rows: DataFrame, name: str) -> DataFrame:
@@ -64,3 +73,10 @@ def materialize_numbered(rows: DataFrame, name: str) -> DataFrame:
     so a retried task cannot change them later.
     """
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()), name)
+
+
+def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    with default_settings(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression=compression)
+    return spark.read.schema(rows.schema).parquet(path)
