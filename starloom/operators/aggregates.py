@@ -2,9 +2,9 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import ColumnOrName, column
@@ -35,6 +35,18 @@ def aggregate_rows(rows: DataFrame, report_lines: Iterable[Mapping[str, Column]]
     return rows.agg(lines.alias("lines")).select(F.inline("lines"))
 
 
+def labelled(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """The rows of several tables, each with its table's label in column ``name``. Missing columns are null."""
+    marked = (rows.withColumn(name, F.lit(label)) for label, rows in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+
+
+def by_label(rows: DataFrame, name: str, labels: Iterable[str]) -> GroupedData:
+    """Group ``labelled`` rows, so that one shuffle serves all tables. A row of nulls keeps each empty table in."""
+    every_label = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(name))
+    return rows.unionByName(every_label, allowMissingColumns=True).groupBy(name)
+
+
 def most_frequent(value: str, count: str) -> Column:
     """Over rows that count each value once: the most frequent non-null value, the least on ties."""
     ranked = F.struct((-F.col(count)).alias("rarity"), F.col(value).alias("value"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.aggregates import stack
+from starloom.operators.aggregates import by_label, labelled, sum_where
 from starloom.quality.constraints import foreign_key_report, primary_key_report
 from starloom.schemas import SOURCES
 from starloom.sources.csv_files import load_inbox
@@ -33,13 +33,11 @@ def bootstrap(inbox: str, target: TableFolder) -> DataFrame:
 
 
 def _summary(file_report: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    sizes = stack(
-        rows.agg(F.lit(layout).alias("layout"), F.count("*").alias("table_rows")) for layout, rows in tables.items()
-    )
-    loads = file_report.groupBy("layout").agg(
-        F.count("*").alias("files"),
+    rows = labelled({layout: rows.select(F.lit(1).alias("row")) for layout, rows in tables.items()}, "layout")
+    return by_label(rows.unionByName(file_report, allowMissingColumns=True), "layout", tables).agg(
+        F.count("file_name").alias("files"),
         F.count_if(~F.col("accepted")).alias("rejected_files"),
-        F.sum("bad_records").alias("bad_records"),
-        F.sum("loaded_rows").alias("loaded_rows"),
+        sum_where("bad_records").alias("bad_records"),
+        sum_where("loaded_rows").alias("loaded_rows"),
+        F.count("row").alias("table_rows"),
     )
-    return sizes.join(loads, "layout", "left").fillna(0).select(*loads.columns, "table_rows")

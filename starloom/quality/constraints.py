@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import any_null, dates
-from starloom.operators.aggregates import aggregate_rows, stack, sum_where
+from starloom.operators.aggregates import aggregate_rows, by_label, labelled, stack, sum_where
 from starloom.quality import verdicts
-from starloom.schemas import SOURCES
+from starloom.schemas import SOURCES, Source
 
 
 class ForeignKey(NamedTuple):
@@ -43,13 +43,33 @@ DATE_KEYS = {
 
 def primary_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each layout in ``tables``: rows that lack a mandatory value, and complete keys that repeat."""
-    report = stack(_key_figures(layout, rows) for layout, rows in tables.items())
+    keys = labelled({layout: _keys(SOURCES[layout], rows) for layout, rows in tables.items()}, "layout")
+    per_key = keys.groupBy(*keys.drop("incomplete").columns).agg(
+        F.count("*").alias("rows"), F.count_if("incomplete").alias("incomplete")
+    )
+    report = by_label(per_key, "layout", tables).agg(
+        sum_where("rows").alias("total_rows"),
+        sum_where("incomplete").alias("null_rows"),
+        F.count_if((F.col("rows") > 1) & F.col("has_key")).alias("duplicate_keys"),
+    )
     return report.withColumn("status", verdicts.fail_if(F.col("null_rows") + F.col("duplicate_keys") > 0))
 
 
 def foreign_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each link between the layouts in ``tables``: its orphans, which are counted but tolerated."""
-    report = stack(_orphan_figures(link, tables[link.child], tables[link.parent]) for link in FOREIGN_KEYS)
+    ends = {f"{link.child}_{link.parent}": _link_ends(link, tables) for link in FOREIGN_KEYS}
+    values = (
+        labelled(ends, "reference")
+        .groupBy("reference", "value")
+        .agg(F.count_if(~F.col("is_parent")).alias("children"), F.bool_or("is_parent").alias("is_known"))
+    )
+    is_orphan = F.isnotnull("value") & ~F.col("is_known")
+    report = by_label(values, "reference", ends).agg(
+        sum_where("children").alias("child_rows"),
+        sum_where("children", F.isnull("value")).alias("null_rows"),
+        sum_where("children", is_orphan).alias("orphan_rows"),
+        F.count_if(is_orphan).alias("orphan_values"),
+    )
     return report.withColumn("status", F.lit(verdicts.INFO))
 
 
@@ -68,31 +88,18 @@ def date_keys_in_use(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(keys).dropna().distinct()
 
 
-def _key_figures(layout: str, rows: DataFrame) -> DataFrame:
-    source = SOURCES[layout]
-    per_key = rows.groupBy(*source.key).agg(
-        F.count("*").alias("rows"), F.count_if(any_null(source.key + source.mandatory)).alias("incomplete")
-    )
-    return per_key.agg(
-        F.lit(layout).alias("layout"),
-        sum_where("rows").alias("total_rows"),
-        sum_where("incomplete").alias("null_rows"),
-        F.count_if((F.col("rows") > 1) & ~any_null(source.key)).alias("duplicate_keys"),
+def _keys(source: Source, rows: DataFrame) -> DataFrame:
+    return rows.select(
+        *(F.col(name).alias(f"key_{index}") for index, name in enumerate(source.key)),
+        (~any_null(source.key)).alias("has_key"),
+        any_null(source.key + source.mandatory).alias("incomplete"),
     )
 
 
-def _orphan_figures(link: ForeignKey, children: DataFrame, parents: DataFrame) -> DataFrame:
+def _link_ends(link: ForeignKey, tables: Mapping[str, DataFrame]) -> DataFrame:
     (parent_key,) = SOURCES[link.parent].key
-    used = children.groupBy(F.col(link.column).alias("value")).count()
-    known = parents.select(F.col(parent_key).alias("known")).distinct()
-    is_orphan = F.isnotnull("value") & F.isnull("known")
-    return used.join(known, F.col("value") == F.col("known"), "left").agg(
-        F.lit(f"{link.child}_{link.parent}").alias("reference"),
-        sum_where("count").alias("child_rows"),
-        sum_where("count", F.isnull("value")).alias("null_rows"),
-        sum_where("count", is_orphan).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_values"),
-    )
+    children = tables[link.child].select(link.column, F.lit(False))
+    return children.union(tables[link.parent].select(parent_key, F.lit(True))).toDF("value", "is_parent")
 
 
 def _date_key_figures(table: str, rows: DataFrame) -> DataFrame:

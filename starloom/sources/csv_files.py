@@ -8,14 +8,14 @@ Files of every size are read by the same rules, and every line ends up in a row,
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom import files, schemas
 from starloom.errors import ErrorBudgetExceeded, JobError
 from starloom.functions import casts, csv
-from starloom.operators.aggregates import named, stack, sum_where
+from starloom.operators.aggregates import named, stack
 from starloom.operators.joins import lookup
 from starloom.schemas import Source
 from starloom.scratch import materialize
@@ -56,15 +56,20 @@ def load_lines(
     Two stray quotes can swallow the records between them. Unless the sender vouches for ``sound_quotes``, a bad
     record therefore also counts once for each of its later lines that has the fields of a record.
     """
-    records = materialize(_converted(join_lines(lines), schema, sound_quotes), "csv-records")
-    header = F.min(F.struct("split", "line", "good", "bad"))
-    counts = {f"{kind}_records": F.sum(kind) - header[kind] for kind in ("good", "bad")}
-    parts = records.groupBy("file_name", "file").agg(header["line"].alias("header_line"), *named(counts))
-    parts = materialize(parts, "csv-counts")
-    report = _file_report(parts, error_budget)
-    loaded_parts = parts if error_budget is None else lookup(parts, report.filter("accepted"), "file_name", "left_semi")
-    rows = _after_header(records.filter(F.col("good") > 0), loaded_parts).select(*schema.names)
-    return CsvLoad(rows, _after_header(records.filter(F.col("bad") > 0), parts).select(*QUARANTINE.names), report)
+    # Mostly every line is a record. The pass that assumes so also shows whether that was right.
+    open_fields = Observation()
+    watched = lines.observe(open_fields, F.count_if(csv.ends_inside_quotes("record_text")).alias("lines"))
+    numbered = watched.withColumn("line", F.monotonically_increasing_id())
+    records = materialize(_converted(numbered, schema, sound_quotes), "csv-records")
+    if open_fields.get["lines"]:
+        records = materialize(_converted(join_lines(lines), schema, sound_quotes), "csv-records")
+
+    parts = materialize(_judged_parts(records, error_budget), "csv-counts")
+    return CsvLoad(
+        _after_header(records.filter(F.col("good") > 0), parts.filter("accepted")).select(*schema.names),
+        _after_header(records.filter(F.col("bad") > 0), parts).select(*QUARANTINE.names),
+        parts.filter("is_first").drop("file", "header_line", "is_first"),
+    )
 
 
 def load_layout(spark: SparkSession, inbox: str, source: Source, budgeted: bool = True) -> CsvLoad:
@@ -149,13 +154,18 @@ def _after_header(records: DataFrame, parts: DataFrame) -> DataFrame:
     return in_parts.filter(F.col("line") != F.col("header_line"))
 
 
-def _file_report(parts: DataFrame, error_budget: int | None) -> DataFrame:
+def _judged_parts(records: DataFrame, error_budget: int | None) -> DataFrame:
+    """A row for each ``file`` on disk, with its header's line and the report on the delivery that it is part of."""
+    header, delivery = F.min(F.struct("split", "line", "good", "bad")), Window.partitionBy("file_name")
+    counts = {f"{kind}_records": F.sum(kind) - header[kind] for kind in ("good", "bad")}
     accepted = F.lit(True) if error_budget is None else F.col("bad_records") <= error_budget
     return (
-        parts.groupBy("file_name")
-        .agg(*(sum_where(name).alias(name) for name in ("good_records", "bad_records")))
+        records.groupBy("file_name", "file")
+        .agg(header["line"].alias("header_line"), *named(counts))
+        .withColumns({name: F.sum(name).over(delivery) for name in counts})
         .withColumns(
             {
+                "is_first": F.col("file") == F.min("file").over(delivery),
                 "error_budget": F.lit(error_budget).cast("int"),
                 "accepted": accepted,
                 "loaded_rows": F.when(accepted, F.col("good_records")).otherwise(0),

@@ -29,9 +29,7 @@ def with_position(lines: DataFrame) -> DataFrame:
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
-    """The records in ``lines``, to be stored at once. Each has its ``split`` and a ``line`` number that rises in it."""
-    if lines.filter(csv.ends_inside_quotes("record_text")).count() == 0:
-        return lines.withColumn("line", F.monotonically_increasing_id())
+    """The records in ``lines``, each with its ``split`` and a ``line`` number that rises within it."""
     placed = materialize(_with_record_start(materialize_numbered(_classified(lines), "line")), "csv-lines")
     alone, spanning = placed.filter(F.isnull("start")), placed.filter(F.isnotnull("start"))
 

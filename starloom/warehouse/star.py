@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.functions import any_null, money
-from starloom.operators.aggregates import stack
+from starloom.functions import any_null, column, money
+from starloom.operators.aggregates import by_label, labelled
 from starloom.scratch import materialize
 from starloom.session import side_by_side
 from starloom.sources.tables import TableFolder
@@ -93,14 +93,17 @@ def table_figures(read: Callable[[str], DataFrame]) -> DataFrame:
     """Per written table: its rows, greatest key, rows with an unresolved key, and money total."""
     amounts = {"fact_sale": money.item_revenue(), "fact_payment": "payment_value", "fact_delivery": "freight_value"}
 
-    def measure(name: str) -> DataFrame:
-        rows, nothing = read(name), F.lit(None)
-        return rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (nothing if name == "dim_date" else F.max(rows.columns[0])).cast("bigint").alias("max_key"),
-            F.count_if(any_null(DIMENSION_KEYS.get(name, ()))).alias("unresolved_rows"),
-            (money.total(amounts[name]) if name in amounts else nothing).cast(schemas.TOTAL).alias("amount"),
+    def measures(name: str) -> DataFrame:
+        rows = read(name)
+        return rows.select(
+            (F.lit(None) if name == "dim_date" else rows[0]).alias("key"),
+            any_null(DIMENSION_KEYS.get(name, ())).alias("unresolved"),
+            column(amounts.get(name, F.lit(None))).cast(schemas.TOTAL).alias("amount"),
         )
 
-    return stack(map(measure, RECIPES))
+    return by_label(labelled({name: measures(name) for name in RECIPES}, "table_name"), "table_name", RECIPES).agg(
+        F.count("unresolved").alias("row_count"),
+        F.max("key").alias("max_key"),
+        F.count_if("unresolved").alias("unresolved_rows"),
+        F.when(F.col("table_name").isin(*amounts), money.total("amount")).alias("amount"),
+    )
