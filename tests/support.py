@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
-from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -15,13 +14,6 @@ from starloom.sources.tables import local_table
 from tests.marketplace import INPUT_TABLES, typed
 
 
-class Outcome(NamedTuple):
-    """What a query planned and what it returned."""
-
-    plan: str
-    rows: pa.Table
-
-
 def table(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of tuples, in which times and amounts may be text and trailing nulls may be left out."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -59,15 +51,10 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def start_all(spark: SparkSession, queries: Mapping[str, Callable], folder: str) -> dict[str, Future[Outcome]]:
+def start_all(spark: SparkSession, queries: Mapping[str, Callable], folder: str) -> dict[str, Future[pa.Table]]:
     """Start queries several at a time, as planning small ones leaves most cores idle."""
     pool = ThreadPoolExecutor(max_workers=6)
-
-    def run(query: Callable) -> Outcome:
-        rows = query(spark.newSession(), folder)
-        return Outcome(plan_of(rows), rows.toArrow())
-
-    futures = {name: pool.submit(run, query) for name, query in queries.items()}
+    futures = {name: pool.submit(_run, query, spark.newSession(), folder) for name, query in queries.items()}
     pool.shutdown(wait=False)
     return futures
 
@@ -91,6 +78,10 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
+def _run(query: Callable, spark: SparkSession, folder: str) -> pa.Table:
+    return query(spark, folder).toArrow()
+
+
 def _roughly(value: object) -> object:
     return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
 

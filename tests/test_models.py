@@ -43,7 +43,7 @@ def trained(spark, large_sample_dir, outputs):
     outcomes = start_all(spark, jobs, large_sample_dir)
 
     def outcome(name):
-        return outcomes[name].result().rows.to_pandas(), dict(tuples(outputs.subfolder(name).read("metrics")))
+        return outcomes[name].result().to_pandas(), dict(tuples(outputs.subfolder(name).read("metrics")))
 
     return outcome
 

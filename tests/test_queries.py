@@ -59,7 +59,7 @@ def test_only_open_ended_queries_lack_sql():
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_is_right(name, source_dir, run):
     outcomes, _ = run
-    rows = outcomes[name].result().rows
+    rows = outcomes[name].result()
     if name not in WITHOUT_SQL:
         assert_same_table(rows, run_sql(source_dir, sql_of(name)))
 

@@ -449,11 +449,11 @@ def outcomes(request, spark, tmp_path_factory):
 def test_all_rows(outcomes, name):
     _, rows = CASES[name]
     expected = [tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in row) for row in rows]
-    assert tuples(outcomes[name].result().rows) == expected
+    assert tuples(outcomes[name].result()) == expected
 
 
 @pytest.mark.parametrize("name", LONG_CASES)
 def test_telling_rows(outcomes, name):
-    rows, (_, row_count, expected) = tuples(outcomes[name].result().rows), LONG_CASES[name]
+    rows, (_, row_count, expected) = tuples(outcomes[name].result()), LONG_CASES[name]
     assert len(rows) == row_count
     assert [row for row in expected if row not in rows] == []
