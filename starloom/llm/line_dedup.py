@@ -23,11 +23,11 @@ from starloom.llm.counting import count_keys, read_counts
 from starloom.llm.documents import has_words, identity, lines_of, remove_lines, type_of
 from starloom.llm.edit_distance import within_edits
 from starloom.operators.joins import lookup
-from starloom.scratch import materialize, materialize_numbered
+from starloom.scratch import materialize, materialize_numbered, stores_only_its_result
 
 TILE_LINES = 256
 TILE_CHARS = 1 << 20
-SPLIT_ROUNDS = 2
+SPLIT_DEPTH = 2
 HISTOGRAM_BINS = 32
 
 
@@ -40,6 +40,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
     return remove_lines(docs, repeated.groupBy("document").agg(F.collect_set("line_no").alias("line_numbers")))
 
 
+@stores_only_its_result
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
     """The lines for which an earlier one is equal or at most ``max_edits`` code points away.
 
@@ -83,8 +84,9 @@ def _probe_key(shorter: int, segment: int, shift: int, segments: int) -> Column:
     return F.xxhash64(length, F.lit(segment), F.substring("line", start + shift + 1, end - start))
 
 
+@stores_only_its_result
 def _lines_that_share_keys(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """A stored row for each line that has a copy or a bucket with others in it, with the ``keys`` of such buckets.
+    """A row for each line that has a copy or a bucket with others in it, with the ``keys`` of such buckets.
 
     Most lines have neither. They are sorted out by their hashes, before any text is shuffled.
     """
@@ -111,7 +113,7 @@ def _lines_that_share_keys(docs: DataFrame, max_edits: int, min_length: int) ->
 
     place_type = hashed.schema["line"].dataType["place"].dataType.simpleString()
     schema = f"place {place_type}, digest binary, keys array<struct<key:long,indexed:boolean>>"
-    return materialize(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(sharing, schema), "lines")
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(sharing, schema)
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,20 +149,20 @@ def _with_text(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """Store distinct lines with their text, taken from where they first occur."""
     wanted = F.collect_list(F.struct("line_id", F.col("first").alias("place"), "keys")).alias("wanted")
     by_document = firsts.groupBy(F.col("first.document").alias("document")).agg(wanted)
-    texts = docs.groupBy(identity()).agg(F.first("text").alias("text"))
-    found = texts.join(by_document, "document").select("wanted", lines_of().alias("lines"))
-    lines = found.select(F.inline("wanted"), "lines").withColumn("line", F.col("lines")[F.col("place.line_no")])
-    return materialize(lines.drop("lines").withColumn("length", F.length("line")), "candidates")
+    found = lookup(docs.select(identity(), "text"), by_document, "document", "inner").withColumn("lines", lines_of())
+    filled = F.transform("wanted", lambda line: line.withField("line", F.col("lines")[line["place"]["line_no"]]))
+    lines = found.select(F.inline(filled)).dropDuplicates(["line_id"])
+    return materialize(lines.withColumn("length", F.length("line")), "candidates")
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each of the distinct ``lines`` that is near an earlier one, once or more."""
     entries = _in_shared_buckets(lines.select("line_id", "length", F.inline("keys")))
-    for split_round in range(SPLIT_ROUNDS):
+    for depth in range(SPLIT_DEPTH):
         crowded = entries.filter(F.col("parts") > 1)
         if crowded.isEmpty():
             break
-        split = _split_by_alphabet(crowded, lines, max_edits, split_round)
+        split = _split_by_alphabet(crowded, lines, max_edits, depth)
         entries = entries.filter(F.col("parts") == 1).unionByName(_in_shared_buckets(split))
 
     part, indexed = F.pmod(F.xxhash64("line_id"), "parts"), F.col("indexed")
@@ -176,7 +178,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
         return _verify_tiles(tiles, max_edits)
 
     batches = seated.withColumn("batch", F.pmod("tile", F.lit(chars // TILE_CHARS + 1))).groupBy("batch")
-    return materialize(batches.applyInArrow(verify, f"place {type_of(lines, 'place')}"), "near")
+    return batches.applyInArrow(verify, f"place {type_of(lines, 'place')}")
 
 
 def _seat(index_part: Column, probe_part: Column, indexed: Column, probing: Column) -> Column:
