@@ -60,6 +60,7 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[p
     for batch in batches:
         for portion in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), SLICE_BYTES):
             yield batch[portion]
+        pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
