@@ -1,5 +1,7 @@
 """What the operators agree on about a document: its identity, its words and its lines."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def lines_of(text: str = "text") -> Column:
     return F.split(text, "\n")
 
 
+def from_lines(text: str, derive: Callable[[Column], Column]) -> Column:
+    """Derive a value from a text's lines. The optimizer cannot move this split into a loop over those lines."""
+    return F.transform(F.array(lines_of(text)), derive)[0]
+
+
 def remove_lines(docs: DataFrame, removals: DataFrame, how: str = "left", **more_keys: Column) -> DataFrame:
     """``docs`` without the lines that ``removals`` lists: one row of ``line_numbers``, from 0, per ``document``.
 
@@ -41,11 +48,13 @@ def remove_lines(docs: DataFrame, removals: DataFrame, how: str = "left", **more
     """
     rows = docs.select(identity(), *(key.alias(name) for name, key in more_keys.items()), F.struct("*").alias("row"))
     listed = lookup(rows, removals, ["document", *more_keys], how)
-    split = listed.withColumn("lines", F.when(F.size("line_numbers") > 0, lines_of("row.text")))
-    remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "line_numbers")
-    shortened = F.array_join(F.transform(remaining, lambda number: F.col("lines")[number]), "\n")
-    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(shortened)
-    return split.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+    def shortened(lines: Column) -> Column:
+        remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "line_numbers")
+        return F.array_join(F.transform(remaining, lambda number: lines[number]), "\n")
+
+    text = F.when(F.size("line_numbers") > 0, from_lines("row.text", shortened)).otherwise(F.col("row.text"))
+    return listed.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def type_of(rows: DataFrame, name: str) -> str:
