@@ -5,12 +5,12 @@ is indexed under ``max_edits + 1`` segments and its length. Those edits leave on
 line finds it by probing a few substrings for each length that it could match. Lines that meet in a bucket are
 verified by banded edit distance; no row is ever made for a pair.
 
-Copies of a line enter the join once. A crowded bucket, such as lines from one template, is split by a second
-lossless key. What is crowded even then is spread over tiles, so no line loses a partner.
+Copies of a line enter the join once, and one earlier partner settles a line. So the lines of crowded buckets,
+such as those from one template, first meet their neighbours in text order. Buckets that still hold many open
+lines are split by a second lossless key, and what is crowded even then is spread over tiles. No line loses a partner.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 
 from starloom.llm import arrays
 from starloom.llm.counting import count_keys, read_counts
-from starloom.llm.documents import has_words, identity, lines_of, remove_lines, type_of
+from starloom.llm.documents import from_lines, has_words, identity, lines_of, remove_lines, type_of
 from starloom.llm.edit_distance import within_edits
+from starloom.operators.aggregates import stack, sum_where
 from starloom.operators.joins import lookup
+from starloom.operators.ordering import Ranges, store_with_running_total
 from starloom.scratch import materialize, materialize_numbered, stores_only_its_result
 
 TILE_LINES = 256
 TILE_CHARS = 1 << 20
-SPLIT_DEPTH = 2
+CROWDED_PARTS = 2
+SPLIT_DEPTH = 3
 HISTOGRAM_BINS = 32
 
 
@@ -149,93 +152,121 @@ def _with_text(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """Store distinct lines with their text, taken from where they first occur."""
     wanted = F.collect_list(F.struct("line_id", F.col("first").alias("place"), "keys")).alias("wanted")
     by_document = firsts.groupBy(F.col("first.document").alias("document")).agg(wanted)
-    found = lookup(docs.select(identity(), "text"), by_document, "document", "inner").withColumn("lines", lines_of())
-    filled = F.transform("wanted", lambda line: line.withField("line", F.col("lines")[line["place"]["line_no"]]))
-    lines = found.select(F.inline(filled)).dropDuplicates(["line_id"])
+    found = lookup(docs.select(identity(), "text"), by_document, "document", "inner")
+
+    def filled(texts: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("line", texts[line["place"]["line_no"]]))
+
+    lines = found.select(F.inline(from_lines("text", filled))).dropDuplicates(["line_id"])
     return materialize(lines.withColumn("length", F.length("line")), "candidates")
 
 
+@stores_only_its_result
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each of the distinct ``lines`` that is near an earlier one, once or more."""
-    entries = _in_shared_buckets(lines.select("line_id", "length", F.inline("keys")))
+    entries = _in_shared_buckets(lines.select("line_id", "length", F.inline("keys"), F.lit(True).alias("open")))
+    found, is_crowded = [], F.col("open_parts") > CROWDED_PARTS
+    if not entries.filter(is_crowded).isEmpty():
+        found.append(_among_neighbours(lines.join(entries.filter(is_crowded), "line_id", "left_semi"), max_edits))
+        entries = _in_shared_buckets(entries.join(found[0], "line_id", "left").withColumn("open", F.isnull("place")))
     for depth in range(SPLIT_DEPTH):
-        crowded = entries.filter(F.col("parts") > 1)
-        if crowded.isEmpty():
+        if entries.filter(is_crowded).isEmpty():
             break
-        split = _split_by_alphabet(crowded, lines, max_edits, depth)
-        entries = entries.filter(F.col("parts") == 1).unionByName(_in_shared_buckets(split))
-
-    part, indexed = F.pmod(F.xxhash64("line_id"), "parts"), F.col("indexed")
-    others = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    probing = F.transform(others, lambda other: _seat(other, part, indexed & (other == part), F.lit(True)))
-    elsewhere = F.filter(others, lambda other: indexed & (other != part))
-    probed = F.transform(elsewhere, lambda other: _seat(part, other, indexed, F.lit(False)))
-    seats = entries.select("line_id", F.inline(F.concat(probing, probed)))
-    seated = lookup(seats, lines.select("line_id", "place", "line"), "line_id", "inner")
-    chars = entries.agg(F.sum(F.col("length") * (2 * F.col("parts") - 1))).first()[0] or 0
-
-    def verify(tiles: pa.Table) -> pa.Table:
-        return _verify_tiles(tiles, max_edits)
-
-    batches = seated.withColumn("batch", F.pmod("tile", F.lit(chars // TILE_CHARS + 1))).groupBy("batch")
-    return batches.applyInArrow(verify, f"place {type_of(lines, 'place')}")
+        split = _split_by_alphabet(entries.filter(is_crowded), lines, max_edits, depth)
+        entries = entries.filter(~is_crowded).unionByName(_in_shared_buckets(split))
+    return stack([*found, _within_buckets(entries, lines, max_edits)]).select("place")
 
 
-def _seat(index_part: Column, probe_part: Column, indexed: Column, probing: Column) -> Column:
-    tile = F.xxhash64("key", index_part, probe_part)
-    return F.struct(tile.alias("tile"), indexed.alias("indexed"), probing.alias("probing"))
+def _weight() -> Column:
+    return F.greatest("length", F.lit(TILE_CHARS // TILE_LINES))
 
 
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
-    """Store the entries of buckets with an indexed line and another, with the ``parts`` to cut the bucket into."""
-    lines = F.count("*")
-    parts = F.ceil(F.least(lines, F.greatest(lines / TILE_LINES, F.sum("length") / TILE_CHARS))).alias("parts")
-    useful = (F.bool_or("indexed") & (F.min("line_id") < F.max("line_id"))).alias("useful")
-    buckets = entries.groupBy("key").agg(parts, useful).filter("useful").drop("useful")
+    """Store the entries of buckets that can settle a line, with the parts that their lines and open lines fill."""
+    entries = entries.select("key", "line_id", "length", "indexed", "open")
+    parts = (
+        F.least(F.count_if(counted), F.ceil(sum_where(_weight(), counted) / TILE_CHARS)).alias(name)
+        for name, counted in (("parts", F.lit(True)), ("open_parts", F.col("open")))
+    )
+    useful = F.bool_or("indexed") & F.bool_or("open") & (F.min("line_id") < F.max("line_id"))
+    buckets = entries.groupBy("key").agg(*parts, useful.alias("useful")).filter("useful").drop("useful")
     return materialize(lookup(entries, buckets, "key", "inner"), "buckets")
 
 
-def _split_by_alphabet(entries: DataFrame, lines: DataFrame, max_edits: int, seed: int) -> DataFrame:
+def _among_neighbours(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Store the lines that are settled within one tile of the order by length and text."""
+    order = ["length", "line"]
+    ranked = store_with_running_total(lines.drop("keys"), "through", _weight(), Ranges.sample(lines, order))
+    tile = F.floor(F.col("through") / TILE_CHARS)
+    seated = ranked.withColumns({"tile": tile, "batch": tile, "asks": F.lit(True), "offers": F.lit(True)})
+    return materialize(_verified(seated, max_edits), "settled")
+
+
+def _within_buckets(entries: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """The open lines that their buckets settle. A tile holds a part of a bucket's open lines and a part of all."""
+
+    def seats(rows: DataFrame, asks: bool) -> DataFrame:
+        other = F.explode(F.sequence(F.lit(0), F.col("parts" if asks else "open_parts") - 1)).alias("other")
+        own = F.pmod(F.xxhash64("line_id"), "open_parts" if asks else "parts")
+        tile = F.xxhash64("key", own, "other") if asks else F.xxhash64("key", "other", own)
+        return rows.select("*", other).select("line_id", tile.alias("tile"), F.lit(asks).alias("asks"))
+
+    both = seats(entries.filter("open"), asks=True).union(seats(entries, asks=False))
+    roles = both.groupBy("line_id", "tile").agg(F.max("asks").alias("asks"), (~F.min("asks")).alias("offers"))
+    seated = lookup(roles, lines.select("line_id", "place", "line"), "line_id", "inner")
+    load = entries.agg(F.sum(_weight() * (F.col("open_parts") + F.col("open").cast("int") * (F.col("parts") - 1))))
+    batch_count = (load.first()[0] or 0) // (2 * TILE_CHARS) + 1
+    return _verified(seated.withColumn("batch", F.pmod("tile", F.lit(batch_count))), max_edits)
+
+
+def _verified(seated: DataFrame, max_edits: int) -> DataFrame:
+    def verify(tiles: pa.Table) -> pa.Table:
+        return _verify_tiles(tiles, max_edits)
+
+    return seated.groupBy("batch").applyInArrow(verify, f"line_id long, place {type_of(seated, 'place')}")
+
+
+def _split_by_alphabet(entries: DataFrame, lines: DataFrame, max_edits: int, depth: int) -> DataFrame:
     """Key each entry also by what is left of its line within each of ``2 * max_edits + 1`` parts of the alphabet.
 
     An edit touches two characters at most, so similar lines agree on one of those remainders.
     """
     classes = 2 * max_edits + 1
 
+    def part_of(code_point: Column) -> Column:
+        """Runs of code points, such as the digits, are spread over all parts, differently at each depth."""
+        return (code_point + depth * F.floor(code_point / classes)) % classes
+
     def remainder(number: int) -> Column:
-        kept = F.filter("characters", lambda character: F.pmod(F.hash(F.lit(seed), character), classes) == number)
+        kept = F.filter("characters", lambda character: part_of(F.ascii(character)) == number)
         return F.xxhash64(F.lit(number), kept)
 
     crowded = lines.join(entries, "line_id", "left_semi").select("line_id", F.split("line", "").alias("characters"))
     remainders = crowded.select("line_id", F.explode(F.array(*map(remainder, range(classes)))).alias("remainder"))
-    split = entries.join(remainders, "line_id")
-    return split.select("line_id", "length", F.xxhash64("key", "remainder").alias("key"), "indexed")
+    return entries.join(remainders, "line_id").withColumn("key", F.xxhash64("key", "remainder"))
 
 
 def _verify_tiles(tiles: pa.Table, max_edits: int) -> pa.Table:
-    """Compare each line with the earlier ones of its tile until one is near.
+    """Compare each line that ``asks`` with the earlier ones that its tile ``offers``, until one is near.
 
     An edit changes two character counts at most, which rules most pairs out without aligning them.
     """
     order = pa.table({"tile": tiles["tile"], "place": tiles["place"]}).flatten().flatten()
     tiles = tiles.take(pc.sort_indices(order, [(name, "ascending") for name in order.column_names]))
     texts, line_ids = tiles["line"].to_pylist(), tiles["line_id"].to_pylist()
-    indexed, probing = arrays.numbers(tiles["indexed"]), arrays.numbers(tiles["probing"])
-    histograms = _histograms(texts)
+    asks, offers = arrays.numbers(tiles["asks"]), arrays.numbers(tiles["offers"])
+    histograms, offered = _histograms(texts), np.flatnonzero(offers)
+    on_offer, offers_before = histograms[offered], arrays.offsets_of(offers)
+    by_tile = arrays.runs(arrays.numbers(tiles["tile"]))
+    first_offer = offers_before[by_tile[arrays.owners(by_tile)]]
     repeats: dict[int, int] = {}
-    for start, end in pairwise(arrays.runs(arrays.numbers(tiles["tile"])).tolist()):
-        for later in range(start + 1, end):
-            if line_ids[later] in repeats:
-                continue
-            close = np.abs(histograms[start:later] - histograms[later]).sum(axis=1) <= 2 * max_edits
-            if any(
-                (indexed[earlier] and probing[later] or probing[earlier] and indexed[later])
-                and line_ids[earlier] != line_ids[later]
-                and within_edits(texts[earlier], texts[later], max_edits)
-                for earlier in start + close.nonzero()[0]
-            ):
+    for later in np.flatnonzero(asks & (first_offer < offers_before[:-1])).tolist():
+        if line_ids[later] not in repeats:
+            earlier = slice(first_offer[later], offers_before[later])
+            close = np.abs(on_offer[earlier] - histograms[later]).sum(axis=1) <= 2 * max_edits
+            if any(within_edits(texts[other], texts[later], max_edits) for other in offered[earlier][close]):
                 repeats[line_ids[later]] = later
-    return tiles.select(["place"]).take(pa.array(list(repeats.values()), pa.int64()))
+    return tiles.select(["line_id", "place"]).take(pa.array(list(repeats.values()), pa.int64()))
 
 
 def _histograms(texts: list[str]) -> np.ndarray:

@@ -6,11 +6,13 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starloom.llm import line_dedup
 from starloom.llm.edit_distance import within_edits
 from starloom.llm.line_dedup import dedup_lines, repeated_lines
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_extras_intact, documents, words
+from tests.events import event_log
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_extras_intact, documents, prose, words
 from tests.support import tuples
 
 
@@ -49,7 +51,7 @@ def test_the_band_agrees_with_the_full_table(first, second, limit):
     assert within_edits(first, second, limit) == (edit_distance(first, second) <= limit)
 
 
-@pytest.mark.parametrize("max_edits, tile_lines", [(0, 256), (1, 256), (2, 3), (3, 256)])
+@pytest.mark.parametrize("max_edits, tile_lines", [(0, 256), (1, 3), (2, 2), (3, 256)])
 def test_every_near_repeat_is_found_even_in_crowded_buckets(spark, monkeypatch, max_edits, tile_lines):
     monkeypatch.setattr(line_dedup, "TILE_LINES", tile_lines)
     generator = random.Random(max_edits)
@@ -61,6 +63,15 @@ def test_every_near_repeat_is_found_even_in_crowded_buckets(spark, monkeypatch,
     assert tuples(found, "doc_id", "line_no", "exact") == plain_repeats(texts, max_edits, 6)
 
 
+def test_lines_from_one_template_cost_what_they_hold(spark, tmp_path):
+    count = 20_000
+    numbered = F.format_string("You are visitor number %05d of this page", "id")
+    docs = spark.range(count).select(F.col("id").alias("doc_id"), numbered.alias("text"))
+    with event_log(spark, tmp_path) as log:
+        assert repeated_lines(docs).count() == count - 1
+    assert log.rows_shuffled < 60 * count
+
+
 def test_only_repeated_lines_go_and_odd_rows_stay_as_they_are(spark):
     long_line = LONG_TEXT.replace("\n", " ")
     before = {
@@ -77,5 +88,11 @@ def test_only_repeated_lines_go_and_odd_rows_stay_as_they_are(spark):
     assert_extras_intact(result)
 
 
+def test_a_text_of_very_many_lines(spark):
+    lines = [prose(number, 6) for number in range(10_000)]
+    text = "\n".join(f"{line}\n{line}!" for line in lines)
+    assert tuples(dedup_lines(documents(spark, [(1, text)])).filter("text <> ''"), "text") == [("\n".join(lines),)]
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
