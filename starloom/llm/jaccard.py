@@ -26,12 +26,13 @@ from starloom.llm.words import block_about, block_words, store_word_blocks, wind
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import Ranges, store_with_running_total
-from starloom.scratch import materialize
+from starloom.scratch import materialize, stores_only_its_result
 
 BLOCK_ENTRIES = 1 << 19
 BLOCK_ROWS = 1 << 10
 WORK_CELLS = 1 << 20
 DENSE_SPEEDUP = 256
+LEFT, RIGHT = 1, 2
 
 
 def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -63,6 +64,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return marked.groupBy("document").agg(row, follows).filter(~F.col("follows")).select("row.*")
 
 
+@stores_only_its_result
 def _with_leaders(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """Each row's ``document`` and ``n_shingles``, and the least document of its group as ``leader``."""
     if shingle_words < 1 or not 0 < threshold <= 1:
@@ -73,23 +75,23 @@ def _with_leaders(docs: DataFrame, shingle_words: int, threshold: float) -> Data
     matrix = _matrix(linkable)
     entries = _rare_entries(matrix, share)
 
-    apart = entries.withColumn("component", F.col("row"))
-    first_links = materialize(_multiply(matrix, apart.filter("leads"), apart, share), "links")
-    components = materialize(connected_components(first_links), "components")
-    others = _with_component(entries.filter(~F.col("leads")), components)
+    apart, members = (rows.withColumn("component", F.col("row")) for rows in (entries, matrix))
+    merged = _connect(matrix, apart.filter("leads"), apart, share)
+    others, members = _relabelled(apart.filter(~F.col("leads")), merged), _relabelled(members, merged)
     strays = materialize(_outside_main_component(others), "strays")
     if not strays.isEmpty():
-        components = connected_components(components.toDF("a", "b").union(_multiply(matrix, strays, others, share)))
+        members = _relabelled(members, _connect(matrix, strays, others, share))
 
-    members = materialize(_with_component(matrix.select("row", "content", "document"), components), "members")
+    members = materialize(members.select("component", "content", "document"), "members")
     leaders = lookup(members, members.groupBy("component").agg(F.min("document").alias("leader")), "component")
     linked = lookup(linkable, leaders.select("content", "leader"), "content")
     alone = sets.filter(~F.col("linkable")).withColumn("leader", F.col("document"))
     return linked.unionByName(alone).select("document", "n_shingles", "leader")
 
 
+@stores_only_its_result
 def _shingle_sets(docs: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
-    """A stored row per document: its set's size and ``content`` hash, and its shared shingles, rarest first."""
+    """A row per document: its set's size and ``content`` hash, and its shared shingles, rarest first."""
     blocks = store_word_blocks(docs, identity())
     word_count = blocks.agg(F.sum("n_words")).first()[0] or 0
     counts = count_keys(blocks, lambda block: (_shingles(block, shingle_words)[0], True), word_count)
@@ -99,7 +101,7 @@ def _shingle_sets(docs: DataFrame, shingle_words: int, share: Fraction) -> DataF
 
     document = blocks.schema["about"].dataType.elementType.simpleString()
     schema = f"document {document}, n_shingles long, linkable boolean, content binary, anchor long, columns array<long>"
-    return materialize(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(describe, schema), "sets")
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(describe, schema)
 
 
 def _shingles(block: pa.RecordBatch | pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,9 +183,9 @@ def _quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = lookup(rows, components.toDF("row", "component"), "row")
-    return labelled.withColumn("component", F.coalesce("component", "row"))
+def _relabelled(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    labelled = lookup(rows, merged.toDF("component", "merged"), "component")
+    return labelled.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _outside_main_component(entries: DataFrame) -> DataFrame:
@@ -192,20 +194,21 @@ def _outside_main_component(entries: DataFrame) -> DataFrame:
     return lookup(entries, main, "column").filter(F.col("component") != F.col("main")).drop("main")
 
 
-def _multiply(matrix: DataFrame, left: DataFrame, right: DataFrame, share: Fraction) -> DataFrame:
-    """Links that connect every linked pair of a ``left`` and a ``right`` entry in one column.
+@stores_only_its_result
+def _connect(matrix: DataFrame, left: DataFrame, right: DataFrame, share: Fraction) -> DataFrame:
+    """New labels for the components that a linked pair of a ``left`` and a ``right`` entry of one column joins.
 
     A tile is the product of two blocks. It gets only those of their rows that have a possible partner in it.
     """
-    sides = _meetings(left, right).select("row", F.col("block").alias("i"), F.col("other").alias("j"), F.lit(1))
-    sides = sides.union(_meetings(right, left).select("row", "other", "block", F.lit(2))).toDF("row", "i", "j", "side")
-    members = sides.groupBy("row", "i", "j").agg(F.bit_or("side").alias("sides"))
+    on_left = _meetings(left, right).withColumns({"i": F.col("block"), "j": F.col("other"), "side": F.lit(LEFT)})
+    on_right = _meetings(right, left).withColumns({"i": F.col("other"), "j": F.col("block"), "side": F.lit(RIGHT)})
+    members = on_left.unionByName(on_right).groupBy("row", "component", "i", "j").agg(F.bit_or("side").alias("sides"))
 
     def links(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, share)
 
     tiles = lookup(members, matrix.select("row", "n_shingles", "columns"), "row", "inner").groupBy("i", "j")
-    return tiles.applyInArrow(links, LINKS)
+    return connected_components(tiles.applyInArrow(links, LINKS))
 
 
 def _meetings(entries: DataFrame, partners: DataFrame) -> DataFrame:
@@ -219,11 +222,12 @@ def _meetings(entries: DataFrame, partners: DataFrame) -> DataFrame:
 
 def _tile_links(tile: pa.Table, share: Fraction) -> pa.Table:
     sides, sizes = arrays.numbers(tile["sides"]), arrays.numbers(tile["n_shingles"])
-    on_left, on_right = sides & 1 > 0, sides & 2 > 0
+    on_left, on_right = sides & LEFT > 0, sides & RIGHT > 0
     overlap = overlaps(*arrays.from_lists(tile["columns"]), on_left, on_right)
     needed = np.add.outer(sizes[on_left], sizes[on_right]) * share.numerator
     left, right = np.nonzero(overlap * (share.numerator + share.denominator) >= needed)
-    return spanning_links(arrays.numbers(tile["row"]), np.flatnonzero(on_left)[left], np.flatnonzero(on_right)[right])
+    components = arrays.numbers(tile["component"])
+    return spanning_links(components, np.flatnonzero(on_left)[left], np.flatnonzero(on_right)[right])
 
 
 def overlaps(columns: np.ndarray, offsets: np.ndarray, on_left: np.ndarray, on_right: np.ndarray) -> np.ndarray:
