@@ -9,6 +9,7 @@ from starloom.functions.orders import is_delivered
 from starloom.functions.reviews import HIGHEST_SCORE, LOWEST_SCORE
 from starloom.quality import checks
 from starloom.sources.tables import TableFolder
+from starloom.warehouse.inferred import without_placeholders
 
 
 def warehouse_checks() -> list[checks.Check]:
@@ -38,7 +39,9 @@ def warehouse_checks() -> list[checks.Check]:
 
 
 def validation_report(staging: TableFolder, warehouse: TableFolder) -> DataFrame:
-    """Run every check against the written tables."""
-    return checks.run_checks(
-        warehouse_checks(), lambda table: (staging if table in schemas.STAGING else warehouse).read(table)
-    )
+    """Run every check against the written tables, leaving out inferred members."""
+
+    def read(table: str) -> DataFrame:
+        return staging.read(table) if table in schemas.STAGING else without_placeholders(table, warehouse)
+
+    return checks.run_checks(warehouse_checks(), read)

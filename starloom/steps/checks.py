@@ -14,6 +14,7 @@ from starloom.quality.gate import warehouse_checks
 from starloom.quality.verdicts import percentage
 from starloom.sources.tables import TableFolder, output_folder
 from starloom.warehouse import star
+from starloom.warehouse.inferred import without_placeholders
 
 
 def row_count_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -67,8 +68,11 @@ def _gate(spark: SparkSession, source_dir: str, target: str | None, kind: str) -
     read_staged = star.sources_as_staged(TableFolder(spark, source_dir))
     missing = {check.table for check in checks if not warehouse.is_complete(check.table)}
     star.build_tables(missing, read_staged, warehouse, keep_stored=True)
-    report = run_checks(checks, lambda table: warehouse.read(table) if table in star.RECIPES else read_staged(table))
-    return _with_share(report.drop("check_no"))
+
+    def read(table: str) -> DataFrame:
+        return without_placeholders(table, warehouse) if table in star.RECIPES else read_staged(table)
+
+    return _with_share(run_checks(checks, read).drop("check_no"))
 
 
 def _with_share(report: DataFrame) -> DataFrame:

@@ -83,6 +83,13 @@ def placeholder_report(warehouse: TableFolder) -> DataFrame:
     return stack(map(report, MEMBERS))
 
 
+def without_placeholders(table: str, warehouse: TableFolder) -> DataFrame:
+    """The rows of a warehouse table that come from a source, and so can be checked against it."""
+    if table.removeprefix("dim_") not in MEMBERS:
+        return warehouse.read(table)
+    return _stored(table, warehouse).filter(~F.col("is_inferred")).drop("is_inferred")
+
+
 def _stored(table: str, warehouse: TableFolder) -> DataFrame:
     if table in FACT_COUNTS:
         return warehouse.read(table)
