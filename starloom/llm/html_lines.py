@@ -39,6 +39,8 @@ FURNITURE_NAMES = frozenset(
 )
 # A name such as "has-sidebar" or "tag-cookies" says something about the content, not that it is furniture.
 QUALIFIERS = frozenset("category has no tag with without".split())
+# Beside such words, as in "content-sidebar-wrap" or "post comments-open", the element may hold the article itself.
+CONTENT_NAMES = frozenset("article content entry layout main page post story".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -54,6 +56,14 @@ class Region:
     kind: int
 
 
+@dataclass(eq=False, slots=True)
+class Furniture:
+    """An element whose tag or name sets it apart from the article, and whether it could yet be around that."""
+
+    parent: "Furniture | None"
+    may_hold_article: bool
+
+
 class Line(NamedTuple):
     """A block's text, its characters inside links, the tags since the line before, and where it stands."""
 
@@ -63,7 +73,7 @@ class Line(NamedTuple):
     block: str
     region: Region
     article: Region | None
-    furniture: bool
+    furniture: Furniture | None
 
 
 class _Open(NamedTuple):
@@ -73,14 +83,14 @@ class _Open(NamedTuple):
     block: str
     region: Region
     article: Region | None = None
-    furniture: bool = False
+    furniture: Furniture | None = None
     invisible: bool = False
     linked: bool = False
 
 
-def read_lines(html: str, furniture: frozenset[str] = FURNITURE) -> list[Line]:
+def read_lines(html: str) -> list[Line]:
     """The lines of a page in order, with character references decoded and white space collapsed."""
-    reader = _LineReader(furniture)
+    reader = _LineReader()
     reader.feed(OVERLONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_line()
@@ -88,12 +98,12 @@ def read_lines(html: str, furniture: frozenset[str] = FURNITURE) -> list[Line]:
 
 
 class _LineReader(HTMLParser):
-    def __init__(self, furniture: frozenset[str]) -> None:
+    def __init__(self) -> None:
         super().__init__()
-        self.furniture = furniture
         self.lines: list[Line] = []
         self.open = [_Open("", "body", Region("body", None, 0))]
         self.open_counts: Counter[str] = Counter()
+        self.headed_articles: set[Region] = set()
         self.pieces: list[str] = []
         self.link_chars = self.tags = 0
 
@@ -137,7 +147,10 @@ class _LineReader(HTMLParser):
 
     def _opened(self, tag: str, attributes: dict[str, str | None]) -> _Open:
         _, block, region, article, furniture, invisible, linked = self.open[-1]
-        named = bool(attributes) and tag not in ("html", "body", "main") and _is_named_furniture(attributes, article)
+        # In a listing, a class such as "comment" only colours the syntax.
+        is_syntax = tag not in BLOCKS and (self.open_counts["pre"] or self.open_counts["code"])
+        names = _names(attributes) if attributes and tag not in ("html", "body", "main") and not is_syntax else []
+        named = any(_names_furniture(words, article) for words in names)
         hidden = "hidden" in attributes or bool(HIDDEN_STYLE.search(attributes.get("style") or ""))
         invisible = invisible or hidden or tag in INVISIBLE or named and tag not in BLOCKS
         if tag in CONTAINERS:
@@ -146,8 +159,15 @@ class _LineReader(HTMLParser):
             article = article or region
         if tag in BLOCKS:
             heads_article = tag == "header" and (article is not None or region.parent.tag == "main")
+            is_comment = tag == "article" and article in self.headed_articles
             block = tag
-            furniture = tag != "main" and (furniture or named or tag in self.furniture and not heads_article)
+            if tag == "main":
+                furniture = None
+            elif named or is_comment or tag in FURNITURE and not heads_article:
+                is_doubtful = not is_comment and _may_hold_article(tag, names)
+                furniture = Furniture(furniture, is_doubtful and (furniture is None or furniture.may_hold_article))
+            elif tag == "h1" and article and not furniture:
+                self.headed_articles.add(article)
         return _Open(tag, block, region, article, furniture, invisible, linked or tag == "a" and "href" in attributes)
 
     def _close(self, tag: str) -> None:
@@ -160,10 +180,20 @@ class _LineReader(HTMLParser):
             self.open_counts[closed] -= 1
 
 
-def _is_named_furniture(attributes: dict[str, str | None], article: Region | None) -> bool:
-    for name in " ".join(attributes.get(attribute) or "" for attribute in ("class", "id", "role")).split():
-        words = [word.lower() for word in NAME_WORD.findall(name)]
-        heads_page = article is None and words in (["header"], ["site", "header"], ["page", "header"])
-        if heads_page or QUALIFIERS.isdisjoint(words) and not FURNITURE_NAMES.isdisjoint(words):
-            return True
-    return False
+def _names(attributes: dict[str, str | None]) -> list[list[str]]:
+    """The words of each class, id and role."""
+    names = " ".join(attributes.get(attribute) or "" for attribute in ("class", "id", "role")).split()
+    return [[word.lower() for word in NAME_WORD.findall(name)] for name in names]
+
+
+def _names_furniture(words: list[str], article: Region | None) -> bool:
+    heads_page = article is None and words in (["header"], ["site", "header"], ["page", "header"])
+    return heads_page or QUALIFIERS.isdisjoint(words) and not FURNITURE_NAMES.isdisjoint(words)
+
+
+def _may_hold_article(tag: str, names: list[list[str]]) -> bool:
+    """Some frameworks wrap the whole page in one form, and some themes name a wrapper after all that it holds."""
+    if tag in ("article", "form"):
+        return True
+    words = {word for name in names for word in name}
+    return tag not in FURNITURE and "header" not in words and not CONTENT_NAMES.isdisjoint(words)

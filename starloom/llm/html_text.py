@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.html_lines import FURNITURE, HEADINGS, Line, Region, read_lines
+from starloom.llm.html_lines import HEADINGS, Furniture, Line, Region, read_lines
 
 ARTICLE_ADVANTAGE = 4
 PROSE_BLOCKS = HEADINGS | {"p", "pre", "blockquote"}
@@ -43,11 +43,7 @@ def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 def main_text(html: str, smoothing: float = 1.0) -> str:
     """The blocks of a page's article, joined by blank lines. ``smoothing`` is the Gaussian's deviation in lines."""
-    html = html.removeprefix("\N{BYTE ORDER MARK}")
-    lines = read_lines(html)
-    if all(line.furniture for line in lines) and any(line.block == "h1" for line in lines):
-        # Some frameworks wrap the whole page in one form.
-        lines = read_lines(html, FURNITURE - {"form"})
+    lines = _unwrapped(read_lines(html.removeprefix("\N{BYTE ORDER MARK}")))
     if all(line.furniture for line in lines):
         return ""
     ratios = np.log1p([_plain_chars(line) / max(line.tags, 1) for line in lines])
@@ -77,6 +73,23 @@ def threshold(values: np.ndarray) -> float:
     return border
 
 
+def _unwrapped(lines: list[Line]) -> list[Line]:
+    """Free the lines of seeming furniture that holds the page's headline, and more prose than lies outside."""
+    headed = [line.furniture for line in lines if line.block == "h1"]
+    if not all(headed):
+        return lines
+    prose: Counter[Furniture | None] = Counter()
+    for line in lines:
+        if line.block == "p" or not line.furniture:
+            prose[line.furniture] += max(len(line.text) - line.link_chars, 0)
+    wrapper = max([None, *(around for around in headed if around.may_hold_article)], key=lambda at: prose[at])
+    wrappers = set()
+    while wrapper:
+        wrappers.add(wrapper)
+        wrapper = wrapper.parent
+    return [line._replace(furniture=None) if line.furniture in wrappers else line for line in lines]
+
+
 def _plain_chars(line: Line) -> int:
     return 0 if line.furniture else max(len(line.text) - line.link_chars, 0)
 
@@ -99,6 +112,10 @@ def _content(lines: list[tuple[Line, bool]]) -> list[Line]:
                 content.append(line)
         elif is_dense or line.block in PROSE_BLOCKS or _belongs_to_prose(line, with_prose):
             content.append(line)
+    # A last heading that is alone in its box introduced something that is gone, such as comments or links.
+    lines_in = Counter(line.region for line in content)
+    while len(content) > 1 and content[-1].block in HEADINGS - {"h1"} and lines_in[content[-1].region] == 1:
+        content.pop()
     return content if any(line.block == "h1" for line in content) else headline + content
 
 

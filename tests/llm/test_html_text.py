@@ -39,6 +39,15 @@ LAYOUTS = {
     "teasers": f"<div><article><h2>Other</h2><p>{RANT}</p></article></div><article>{TITLE}{BODY}</article>",
     "hidden": f'<article>{TITLE}<p hidden>{RANT}</p><div style="display: none">{RANT}</div>{BODY}<!-- x --></article>',
     "all in a form": f"<form><nav>{MENU}</nav><div>{TITLE}{BODY}</div></form>",
+    "a form after a notice": f"<div>{BLURB}</div><form><nav>{MENU}</nav><article>{TITLE}{BODY}</article></form>",
+    "a wrapper named after its sidebar": f"""<div class="content-sidebar-wrap"><div class="post">{TITLE}{BODY}</div>
+        <div class="sidebar"><h1>About</h1><p>{RANT}</p></div></div>""",
+    "an article open to comments": f'<nav>{MENU}</nav><article class="post comments-open">{TITLE}{BODY}</article>',
+    "comments as inner articles": f"""<article>{TITLE}{BODY}
+        <section><h3>One response</h3><article><p>{RANT}</p></article></section></article>""",
+    "a box of links": f"<article>{TITLE}{BODY}<div><h3>Read on</h3>{MENU}</div></article>",
+    "long comments under a headline": f"""<div>{TITLE}{BODY}</div>
+        <div class="post-comments"><h1>Comments</h1><p>{RANT}</p></div>""",
 }
 TAGS = sorted(set(re.findall("<[^>]*>", "".join(LAYOUTS.values()))))
 
@@ -56,6 +65,16 @@ def test_blocks_references_and_white_space():
     assert main_text(page).split("\n\n") == ["A & B", f"{BLURB} link! <p>é😀", "one", "two", "1", "2"]
 
 
+def test_a_listing_keeps_what_its_highlighter_calls_comments():
+    listing = '<pre><code>x = 1 <span class="comment"># one</span></code></pre>'
+    assert main_text(f"<article>{TITLE}{BODY}{listing}</article>") == f"{ARTICLE}\n\nx = 1 # one"
+
+
+@pytest.mark.parametrize("box", ["<form>{}<label>{}", '<div class="page-header">{}<p>{}', "<aside>{}<p>{}"])
+def test_a_headline_does_not_make_furniture_an_article(box):
+    assert main_text(box.format(TITLE, BLURB)) == ""
+
+
 def test_smoothing_bridges_a_short_line_but_not_a_menu():
     ratios = np.array([0, 0, 0, 0, 0, 5, 5, 1, 5, 5, 0, 0, 0, 0], float)
     smoothed = smooth(ratios, 1)
