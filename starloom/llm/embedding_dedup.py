@@ -1,17 +1,19 @@
 """Find near-duplicate vectors by sorted projection passes (Charikar, STOC 2002).
 
-A pass gives each vector the signs of 62 random projections, sorts all vectors by those bits, and compares each
+A pass gives each vector the signs of 64 random projections, sorts all vectors by those bits, and compares each
 with a window of its successors. Verified pairs of all passes are united into components. The number of passes
 follows from the number of vectors, so a pair at the threshold is equally likely to be found at any size.
 
+The passes sort one-byte codes of the vectors, which prove or refute nearly every pair. Only the rows that they
+leave open are sorted again with their vectors and compared in double precision.
+
 A window sees only part of a large group, so links are then counted exactly within each component. Vectors
 within half the threshold's angle of the component's centre all link with one another, and are counted without
 being compared. Only the others meet the rest of their component, tile by tile. No row is made for a pair.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from math import acos, ceil, cos, log, log2, pi
 
 import numpy as np
@@ -20,15 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import holds
-from starloom.llm import arrays
+from starloom.llm import arrays, vector_codes
+from starloom.llm.documents import type_of
 from starloom.llm.linking import LINKS, spanning_links
+from starloom.operators.aggregates import stack
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_dense_key
-from starloom.scratch import materialize, materialize_numbered
+from starloom.scratch import materialize, materialize_numbered, stores_only_its_result
 
-SIGNATURE_BITS = 62
-PASSES_PER_JOB = 16
+ORDER = ("pass", "length", "bits", "node")
+PASSES_PER_JOB = 6
 WINDOWS_PER_STRETCH = 8
 TILE_VECTORS = 1024
 ROUNDING_MARGIN = 1e-9
@@ -65,7 +69,8 @@ def near_duplicate_vectors(vectors: DataFrame, projections: Projections = Projec
     different lengths never link. Equal vectors, and so repeated rows, link with one another. A null id links
     like any other, and is kept only in a component without ids. Other columns are ignored. No rows give no rows.
     """
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    stored_as = "array<float>" if type_of(vectors, "embedding") == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(stored_as).alias("vector"))
     finite = F.forall("vector", lambda part: F.abs(part) < float("inf"))
     usable = holds(finite & F.exists("vector", lambda part: part != 0))
     digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
@@ -73,10 +78,7 @@ def near_duplicate_vectors(vectors: DataFrame, projections: Projections = Projec
     summary = F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id")
     distinct = materialize_numbered(hashed.groupBy("digest").agg(*summary), "node")
 
-    passes = range(projections.passes(distinct.count()))
-    jobs = (passes[first : first + PASSES_PER_JOB] for first in passes[::PASSES_PER_JOB])
-    links = reduce(DataFrame.union, (_window_links(distinct, job, projections) for job in jobs))
-    members = materialize(distinct.join(connected_components(links), "node"), "members")
+    members = materialize(distinct.join(_components(distinct, projections), "node"), "members")
     linked = _count_links(members, projections.threshold)
 
     described = distinct.drop("vector").join(linked, "node", "left").select(
@@ -89,16 +91,40 @@ def near_duplicate_vectors(vectors: DataFrame, projections: Projections = Projec
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _window_links(distinct: DataFrame, passes: range, projections: Projections) -> DataFrame:
-    """Stored links that connect what some passes verify.
+@stores_only_its_result
+def _components(distinct: DataFrame, projections: Projections) -> DataFrame:
+    """The ``component`` of each linked ``node``. The passes run a few at a time, which bounds the disk they need."""
+    codes = materialize(distinct.select("node", "vector").mapInArrow(vector_codes.encode, vector_codes.CODES), "codes")
+    vector_count = codes.count()
+    passes = range(projections.passes(vector_count))
+    jobs = (passes[first : first + PASSES_PER_JOB] for first in passes[::PASSES_PER_JOB])
+    screened = stack([_screened(codes, job, projections) for job in jobs])
+    links = [screened.selectExpr("leader AS a", "node AS b")]
+
+    still_open = materialize(screened.dropna(subset=["bits"]).select(*ORDER).distinct(), "open")
+    job_count = min(ceil(still_open.count() / max(vector_count, 1)), ceil(len(passes) / PASSES_PER_JOB))
+    for job in range(job_count):
+        links.append(_window_links(still_open.filter(F.col("pass") % job_count == job), distinct, projections))
+    return connected_components(stack(links))
+
 
-    The sorted order is cut into stretches by rank, so equal signatures cannot crowd a task. Each stretch also
-    gets the first window of the next.
+def _screened(codes: DataFrame, passes: range, projections: Projections) -> DataFrame:
+    """Sort the codes for some passes, in one shuffle, and store what ``vector_codes.screen`` reports."""
+    signed = codes.mapInArrow(partial(vector_codes.sign, passes=passes, seed=projections.seed), vector_codes.SIGNED)
+    rows = signed.select("node", "code", F.posexplode("signatures").alias("pass", "bits"))
+    rows = rows.withColumns({"pass": F.col("pass") + passes.start, "length": F.length("code")})
+    in_order = rows.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    screen = partial(vector_codes.screen, threshold=projections.threshold, window=projections.window)
+    return materialize(in_order.mapInArrow(screen, vector_codes.SCREENED), "screened")
+
+
+def _window_links(signed: DataFrame, distinct: DataFrame, projections: Projections) -> DataFrame:
+    """Stored links that connect what the vectors verify among some rows of the sorted passes.
+
+    Leaving out the other rows only brings a pair closer. The order is cut into stretches by rank, so equal
+    signatures cannot crowd a task. Each stretch also gets the first window of the next.
     """
-    sign = partial(_signatures, passes=passes, seed=projections.seed)
-    vectors = distinct.select("node", F.col("digest.high").alias("draw"), "vector")
-    signed = materialize(vectors.mapInArrow(sign, "node long, pass long, length long, bits long, draw long"), "signs")
-    ranked = with_dense_key(signed, "rank", ["pass", "length", "bits", "draw"], after=-1)
+    ranked = with_dense_key(signed, "rank", ORDER, after=-1)
     size = projections.window * WINDOWS_PER_STRETCH
     own, earlier = (F.floor(F.greatest(F.col("rank") - back, F.lit(0)) / size) for back in (0, projections.window))
     seats = ranked.select("node", "pass", "length", "rank", F.explode(F.sequence(earlier, own)).alias("stretch"))
@@ -112,7 +138,7 @@ def _window_links(distinct: DataFrame, passes: range, projections: Projections)
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows, scaled by powers of two, which is exact, so that no square overflows."""
-    rows = arrays.from_lists(vectors)[0].reshape(len(vectors), -1)
+    rows = arrays.from_lists(vectors)[0].reshape(len(vectors), -1).astype(np.float64)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
@@ -120,26 +146,6 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], passes: range, seed: int) -> Iterator[pa.RecordBatch]:
-    place_values = 1 << np.arange(SIGNATURE_BITS)
-    for batch in batches:
-        lengths = arrays.numbers(batch["vector"].value_lengths())
-        for length in np.unique(lengths).tolist():
-            alike = batch.filter(lengths == length)
-            rows, draws = _matrix(alike["vector"]), arrays.numbers(alike["draw"]).view(np.uint64)
-            for number in passes:
-                planes = np.random.default_rng([seed, number, length]).standard_normal((length, SIGNATURE_BITS))
-                yield pa.record_batch(
-                    {
-                        "node": alike["node"],
-                        "pass": np.full(len(rows), number),
-                        "length": np.full(len(rows), length),
-                        "bits": (rows @ planes > 0) @ place_values,
-                        "draw": arrays.mix(draws + number).view(np.int64),
-                    }
-                )
-
-
 def _compare_windows(stretch: pa.Table, projections: Projections) -> pa.Table:
     stretch, window = stretch.sort_by("rank"), projections.window
     rows, pairs = _matrix(stretch["vector"]), []

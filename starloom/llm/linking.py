@@ -12,12 +12,18 @@ def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa
     A group in which everything links with everything leaves the task as one row per member, not one per pair.
     """
     nodes, rank = np.unique(nodes, return_inverse=True)
-    left, right, root = rank[left], rank[right], np.arange(len(nodes))
+    root = roots(len(nodes), rank[left], rank[right])
+    linked = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.table({"a": nodes[root[linked]], "b": nodes[linked]})
+
+
+def roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each number below ``count``, the least one that links between ``left`` and ``right`` lead to."""
+    root = np.arange(count)
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(above := root[root], root):
             root = above
         left, right = root[left], root[right]
-    linked = np.flatnonzero(root != np.arange(len(nodes)))
-    return pa.table({"a": nodes[root[linked]], "b": nodes[linked]})
+    return root

@@ -7,7 +7,7 @@ import numpy as np
 from starloom.llm import embedding_dedup
 from starloom.llm.embedding_dedup import Projections, near_duplicate_vectors
 from tests.llm.corpus import least_reachable
-from tests.support import table, tuples
+from tests.support import table, tuples, with_settings
 
 SCHEMA = "vec_id long, embedding array<double>, node string, vector string, digest string, kept string"
 
@@ -44,6 +44,17 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert linked[0] >= 0.98 * 2_000 and linked[1] == 0
 
 
+def test_windows_reach_across_ranges_that_are_shorter_than_they_are(spark):
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    generator = np.random.default_rng(7)
+    rows = np.repeat(generator.normal(size=(30, 64)), 2, axis=0) + 0.2 * generator.normal(size=(60, 64))
+    at_threshold = [(60, [1.0, 0.0, 0.0, 0.0]), (61, [9.0, 3.0, 3.0, 1.0])]
+    schema = "vec_id long, embedding array<float>"
+    vectors = table(with_settings(spark, settings), schema, [*enumerate(rows.tolist()), *at_threshold])
+
+    assert tuples(near_duplicate_vectors(vectors)) == [(row, 1, row - row % 2, row % 2 == 0) for row in range(62)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     usable = [(20, [1e300, 1e299]), (21, [1e-300, 0.0]), (None, [1.0, 0.0]), (22, [1.0, 0.0, 0.0]), (None, [-1.0, 0.0])]
