@@ -119,6 +119,7 @@ class Source:
     key: tuple[str, ...]
     mandatory: tuple[str, ...] = ()
     error_budget: int = 100
+    expects_line_breaks: bool = False
 
     @property
     def staging_table(self) -> str:
@@ -136,7 +137,7 @@ SOURCES = {
         Source("items", "src_items", ITEMS, ("order_id", "order_item_id")),
         Source("payments", "src_payments", PAYMENTS, ("order_id", "payment_sequential")),
         Source("geo", "raw_geo", GEO, ("geolocation_zip_code_prefix",)),
-        Source("reviews", "raw_reviews", RAW_REVIEWS, ("review_id",), error_budget=1000),
+        Source("reviews", "raw_reviews", RAW_REVIEWS, ("review_id",), error_budget=1000, expects_line_breaks=True),
     )
 }
 

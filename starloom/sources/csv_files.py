@@ -40,28 +40,32 @@ class CsvLoad:
     files: DataFrame
 
 
-def load_csv(spark: SparkSession, folder: str, schema: StructType, error_budget: int | None = None) -> CsvLoad:
+def load_csv(
+    spark: SparkSession, folder: str, schema: StructType, error_budget: int | None = None, line_breaks: bool = False
+) -> CsvLoad:
     """Parse the files of a folder once. A file with more bad records than ``error_budget`` gives no rows."""
     if not files.exists(spark, folder):
         return load_lines(local_table(spark, schemas.combined(LINES, _PLACE)), schema, error_budget)
     in_parts = files.matches_any(spark, f"{folder}/file_name=*")
-    return load_lines(with_position(_scan(spark, folder, in_parts)), schema, error_budget, sound_quotes=in_parts)
+    return load_lines(with_position(_scan(spark, folder, in_parts)), schema, error_budget, in_parts, line_breaks)
 
 
 def load_lines(
-    lines: DataFrame, schema: StructType, error_budget: int | None = None, sound_quotes: bool = False
+    lines: DataFrame,
+    schema: StructType,
+    error_budget: int | None = None,
+    sound_quotes: bool = False,
+    line_breaks: bool = False,
 ) -> CsvLoad:
     """Parse all lines of some files, given ``with_position`` and a ``file_name``.
 
     Two stray quotes can swallow the records between them. Unless the sender vouches for ``sound_quotes``, a bad
     record therefore also counts once for each of its later lines that has the fields of a record.
+
+    Set ``line_breaks`` where fields are expected to hold some. That saves a pass, and never changes the result.
     """
-    # Mostly every line is a record. The pass that assumes so also shows whether that was right.
-    open_fields = Observation()
-    watched = lines.observe(open_fields, F.count_if(csv.ends_inside_quotes("record_text")).alias("lines"))
-    numbered = watched.withColumn("line", F.monotonically_increasing_id())
-    records = materialize(_converted(numbered, schema, sound_quotes), "csv-records")
-    if open_fields.get["lines"]:
+    records = None if line_breaks else _one_record_per_line(lines, schema, sound_quotes)
+    if records is None:
         records = materialize(_converted(join_lines(lines), schema, sound_quotes), "csv-records")
 
     parts = materialize(_judged_parts(records, error_budget), "csv-counts")
@@ -77,7 +81,7 @@ def load_layout(spark: SparkSession, inbox: str, source: Source, budgeted: bool
     folder = f"{inbox}/{source.layout}"
     if not files.exists(spark, folder):
         folder = f"{inbox}/layout={source.layout}"
-    return load_csv(spark, folder, source.schema, source.error_budget if budgeted else None)
+    return load_csv(spark, folder, source.schema, source.error_budget if budgeted else None, source.expects_line_breaks)
 
 
 def load_inbox(inbox: str, target: TableFolder, sources: Sequence[Source], budgeted: bool = True) -> DataFrame:
@@ -118,6 +122,15 @@ def _scan(spark: SparkSession, folder: str, in_parts: bool) -> DataFrame:
     return reader.load(folder, schema=LINES).withColumn("file_name", F.url_decode(encoded_name))
 
 
+def _one_record_per_line(lines: DataFrame, schema: StructType, sound_quotes: bool) -> DataFrame | None:
+    """Store the lines as records, unless that same pass shows that one of them leaves a field open."""
+    open_fields = Observation()
+    watched = lines.observe(open_fields, F.count_if(csv.ends_inside_quotes("record_text")).alias("lines"))
+    numbered = watched.withColumn("line", F.monotonically_increasing_id())
+    records = materialize(_converted(numbered, schema, sound_quotes), "csv-records")
+    return None if open_fields.get["lines"] else records
+
+
 def _converted(records: DataFrame, schema: StructType, sound_quotes: bool) -> DataFrame:
     """Type the fields of each record, and say how often it counts as ``good`` or ``bad``; an empty one as neither."""
     text, fields = F.col("record_text"), F.col("fields")

@@ -64,11 +64,13 @@ def _with_record_start(lines: DataFrame) -> DataFrame:
     in_split, in_file = Window.partitionBy(*_SPLIT).orderBy("line"), Window.partitionBy(*_FILE).orderBy("split")
     lines = _chained(lines, in_split)
     # Each split is worked out for both states that it may begin in.
+    follows, starts = {}, {}
     for state, begins_inside in (("out", False), ("in", True)):
         inside = F.lag(_state(F.lit(begins_inside)), default=begins_inside).over(in_split)
-        lines = lines.withColumn(f"follows_{state}", inside & (F.col("continues") | F.col("closes")))
+        follows[f"follows_{state}"] = inside & (F.col("continues") | F.col("closes"))
         opening = F.when(F.col("opens") & ~F.col(f"follows_{state}"), F.struct("split", "line"))
-        lines = lines.withColumn(f"start_{state}", F.max(opening).over(in_split))
+        starts[f"start_{state}"] = F.max(opening).over(in_split)
+    lines = lines.withColumns(follows).withColumns(starts)
 
     effects = (F.max_by(name, "line").alias(name) for name in ("sets", "flips", "start_out", "start_in"))
     splits = _chained(lines.groupBy(*_SPLIT).agg(*effects), in_file)

@@ -34,7 +34,7 @@ def csv_ingest(inbox: str, target: TableFolder, source: schemas.Source) -> Strea
     quarantine = AppendTable(target, "quarantine", csv_files.QUARANTINE)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        loaded = csv_files.load_lines(batch, source.schema)
+        loaded = csv_files.load_lines(batch, source.schema, line_breaks=source.expects_line_breaks)
         staged.append(loaded.rows, batch_no)
         quarantine.append(loaded.bad_records, batch_no)
 

@@ -78,6 +78,16 @@ def test_bad_records_are_quarantined_with_file_reason_and_text(spark, tmp_path):
     ]
 
 
+def test_expecting_line_breaks_does_not_change_the_result(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": 'h\n01,1,"a,b"\r\n\n  \n"a"b,2,c\n03,x,d"\n', "none.csv": "h"})
+
+    plain, expecting = (load_csv(spark, folder, NOTES, 3, line_breaks) for line_breaks in (False, True))
+
+    assert tuples(expecting.rows) == [("01", 1, "a,b")]
+    for outcome in ("rows", "bad_records", "files"):
+        assert tuples(getattr(plain, outcome)) == tuples(getattr(expecting, outcome))
+
+
 def test_one_error_names_every_refused_file_and_the_others_load(folder, tmp_path):
     sources = [schemas.Source(layout, f"{layout}_notes", NOTES, ("zip",), error_budget=2) for layout in ("new", "old")]
     contents = {
