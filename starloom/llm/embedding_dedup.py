@@ -1,8 +1,9 @@
 """Find near-duplicate vectors by sorted projection passes (Charikar, STOC 2002).
 
 A pass gives each vector the signs of 64 random projections, sorts all vectors by those bits, and compares each
-with a window of its successors. Verified pairs of all passes are united into components. The number of passes
-follows from the number of vectors, so a pair at the threshold is equally likely to be found at any size.
+with a window of its successors. Verified pairs of all passes are united into components. There are enough passes
+for a pair at the threshold to share its leading bits in one of them. Where more vectors share those bits than a
+window holds, the whole run is compared in tiles, so neither size nor crowding lowers the chance to find a pair.
 
 The passes sort one-byte codes of the vectors, which prove or refute nearly every pair. Only the rows that they
 leave open are sorted again with their vectors and compared in double precision.
@@ -32,6 +33,7 @@ from starloom.operators.ordering import with_dense_key
 from starloom.scratch import materialize, materialize_numbered, stores_only_its_result
 
 ORDER = ("pass", "length", "bits", "node")
+RUN = ["pass", "length", "prefix"]
 PASSES_PER_JOB = 6
 WINDOWS_PER_STRETCH = 8
 TILE_VECTORS = 1024
@@ -51,11 +53,15 @@ class Projections:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and self.window > 0):
             raise ValueError("threshold and recall must lie between 0 and 1, and the window must be positive")
 
+    def prefix_bits(self, vector_count: int) -> int:
+        """As many leading bits as leave at most a window of evenly spread vectors."""
+        return ceil(log2(max(vector_count / self.window, 1)))
+
     def passes(self, vector_count: int) -> int:
-        """A pair lies within a window if it agrees on as many leading bits as leave a window of vectors."""
+        """A pair is compared in each pass in which it agrees on the prefix, whatever else does."""
         if vector_count <= self.window:
             return 1
-        found_in_one = (1 - acos(self.threshold) / pi) ** log2(vector_count / self.window)
+        found_in_one = (1 - acos(self.threshold) / pi) ** self.prefix_bits(vector_count)
         return ceil(log(1 - self.recall) / log(1 - found_in_one))
 
 
@@ -97,7 +103,7 @@ def _components(distinct: DataFrame, projections: Projections) -> DataFrame:
     codes = materialize(distinct.select("node", "vector").mapInArrow(vector_codes.encode, vector_codes.CODES), "codes")
     vector_count = codes.count()
     passes = range(projections.passes(vector_count))
-    jobs = (passes[first : first + PASSES_PER_JOB] for first in passes[::PASSES_PER_JOB])
+    jobs = [passes[first : first + PASSES_PER_JOB] for first in passes[::PASSES_PER_JOB]]
     screened = stack([_screened(codes, job, projections) for job in jobs])
     links = [screened.selectExpr("leader AS a", "node AS b")]
 
@@ -105,15 +111,27 @@ def _components(distinct: DataFrame, projections: Projections) -> DataFrame:
     job_count = min(ceil(still_open.count() / max(vector_count, 1)), ceil(len(passes) / PASSES_PER_JOB))
     for job in range(job_count):
         links.append(_window_links(still_open.filter(F.col("pass") % job_count == job), distinct, projections))
-    return connected_components(stack(links))
+    known = connected_components(stack(links))
+    if vector_count <= projections.window:
+        return known
 
+    known = materialize(known, "known")
+    prefix = F.shiftright("bits", vector_codes.SIGNATURE_BITS - projections.prefix_bits(vector_count))
+    runs = (_signed(codes, job, projections).withColumn("prefix", prefix).select(*RUN, "node") for job in jobs)
+    beyond_windows = [_run_links(rows, known, distinct, projections) for rows in runs]
+    return connected_components(stack([known.selectExpr("component AS a", "node AS b"), *beyond_windows]))
 
-def _screened(codes: DataFrame, passes: range, projections: Projections) -> DataFrame:
-    """Sort the codes for some passes, in one shuffle, and store what ``vector_codes.screen`` reports."""
+
+def _signed(codes: DataFrame, passes: range, projections: Projections) -> DataFrame:
+    """A row for each code in each of some passes, with its signature as ``bits``."""
     signed = codes.mapInArrow(partial(vector_codes.sign, passes=passes, seed=projections.seed), vector_codes.SIGNED)
     rows = signed.select("node", "code", F.posexplode("signatures").alias("pass", "bits"))
-    rows = rows.withColumns({"pass": F.col("pass") + passes.start, "length": F.length("code")})
-    in_order = rows.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    return rows.withColumns({"pass": F.col("pass") + passes.start, "length": F.length("code")})
+
+
+def _screened(codes: DataFrame, passes: range, projections: Projections) -> DataFrame:
+    """Sort the codes for some passes, in one shuffle, and store what ``vector_codes.screen`` reports."""
+    in_order = _signed(codes, passes, projections).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     screen = partial(vector_codes.screen, threshold=projections.threshold, window=projections.window)
     return materialize(in_order.mapInArrow(screen, vector_codes.SCREENED), "screened")
 
@@ -136,6 +154,49 @@ def _window_links(signed: DataFrame, distinct: DataFrame, projections: Projectio
     return materialize(stretches.applyInArrow(compare, LINKS), "links")
 
 
+@stores_only_its_result
+def _run_links(rows: DataFrame, known: DataFrame, distinct: DataFrame, projections: Projections) -> DataFrame:
+    """Links between the ``known`` components, or single nodes, within each run that is too long for a window.
+
+    The largest component in a run is its core, whose members need not meet, so a large group costs little.
+    """
+    rows = materialize(rows, "runs")
+    long_runs = rows.groupBy(*RUN).count().filter(F.col("count") > projections.window).drop("count")
+    crowded = lookup(rows, long_runs, RUN, "inner").join(known, "node", "left")
+    crowded = materialize(crowded.withColumn("component", F.coalesce("component", "node")), "crowded")
+    runs = crowded.groupBy(*RUN, "component").count().groupBy(*RUN).agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.ceil(F.max("count") / TILE_VECTORS).alias("core_parts"),
+        F.ceil((F.sum("count") - F.max("count")) / TILE_VECTORS).alias("outer_parts"),
+    )
+    sized = lookup(crowded, runs, RUN).withColumn("core", F.col("component") == F.col("largest"))
+    seats = _tile_seats(sized.join(distinct.select("node", "digest", "vector"), "node"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _link_in_tile(tile, projections.threshold)
+
+    tiles = seats.select(*RUN, "i", "j", "part", "component", "vector").groupBy(*RUN, "i", "j")
+    return tiles.applyInArrow(compare, LINKS)
+
+
+def _tile_seats(sized: DataFrame) -> DataFrame:
+    """Each row with its ``part``, once for each tile ``i``, ``j`` of its group. No tile has two ``core`` parts."""
+    # The outer vectors fill the first parts of a group. Each part meets every outer part up to itself.
+    core, outer_parts, draw = F.col("core"), F.col("outer_parts"), F.col("digest.high")
+    part = F.when(core, outer_parts + F.pmod(draw, "core_parts")).otherwise(F.pmod(draw, outer_parts))
+    others = F.sequence(F.lit(0).cast("long"), outer_parts + F.when(core, 0).otherwise(F.col("core_parts")) - 1)
+    seats = sized.filter(outer_parts > 0).select("*", part.alias("part"), F.explode(others).alias("other"))
+    return seats.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")})
+
+
+def _link_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    rows, component, part = _matrix(tile["vector"]), arrays.numbers(tile["component"]), arrays.numbers(tile["part"])
+    left, right = (np.flatnonzero(part == tile[side][0].as_py()) for side in "ij")
+    linked = (_cosines(rows[left], rows[right]) >= threshold) & (component[left, None] != component[right])
+    ones, others = np.nonzero(linked)
+    return spanning_links(component, left[ones], right[others])
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows, scaled by powers of two, which is exact, so that no square overflows."""
     rows = arrays.from_lists(vectors)[0].reshape(len(vectors), -1).astype(np.float64)
@@ -169,17 +230,11 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     )
     sized = lookup(marked, components, "component")
 
-    # The outer vectors fill the first parts of a component. Each part meets every outer part up to itself.
-    outer_parts, draw = F.col("outer_parts"), F.col("digest.high")
-    part = F.when(core, outer_parts + F.pmod(draw, "core_parts")).otherwise(F.pmod(draw, outer_parts))
-    others = F.sequence(F.lit(0).cast("long"), outer_parts + F.when(core, 0).otherwise(F.col("core_parts")) - 1)
-    seats = sized.filter(outer_parts > 0).select("*", part.alias("part"), F.explode(others).alias("other"))
-    tile = F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")
-
     def count(tile: pa.Table) -> pa.Table:
         return _count_in_tile(tile, threshold)
 
-    tiles = seats.select("component", *tile, "part", "node", "copies", "vector").groupBy("component", "i", "j")
+    seats = _tile_seats(sized).select("component", "i", "j", "part", "node", "copies", "vector")
+    tiles = seats.groupBy("component", "i", "j")
     counted = tiles.applyInArrow(count, "node long, near long").groupBy("node").agg(F.sum("near").alias("near"))
     neighbours = F.coalesce("near", F.lit(0)) + F.when(core, F.col("core_copies")).otherwise(0)
     return sized.join(counted, "node", "left").select("node", "component_id", neighbours.alias("neighbours"))

@@ -44,6 +44,26 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert linked[0] >= 0.98 * 2_000 and linked[1] == 0
 
 
+def test_pairs_are_found_in_a_crowd_that_lies_just_below_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 300)
+    generator = np.random.default_rng(8)
+    crowd = np.hstack([np.full((3_000, 1), np.sqrt(0.76)), np.sqrt(0.24) * unit(generator.normal(size=(3_000, 63)))])
+    originals, noise = crowd[:500], generator.normal(size=(500, 64))
+    noise[:, 0] = 0
+    across = unit(originals * (np.arange(64) > 0))
+    sideways = unit(noise - across * (noise * across).sum(axis=1, keepdims=True))
+    turn = (0.901 - 0.76) / 0.24
+    partners = originals + np.sqrt(0.24) * ((turn - 1) * across + np.sqrt(1 - turn**2) * sideways)
+    rows = np.vstack([crowd, partners, unit(generator.normal(size=(1_000, 64)))])
+    left, right = np.nonzero(np.triu(rows @ rows.T >= 0.9, 1))
+
+    found = near_duplicate_vectors(table(spark, SCHEMA, enumerate(rows.tolist())), Projections(window=16))
+
+    _, n_links, component = np.array(tuples(found, "vec_id", "n_links", "component_id")).T
+    assert (component[left] == component[right]).mean() >= 0.98
+    assert n_links.sum() == 2 * (component[left] == component[right]).sum()
+
+
 def test_windows_reach_across_ranges_that_are_shorter_than_they_are(spark):
     settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     generator = np.random.default_rng(7)
