@@ -32,7 +32,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within two edits of an earlier line, and drop the documents that are left without a word.
+    """Remove lines 95% alike to an earlier line or within two edits, and drop the documents left without a word.
 
     Null and empty texts go too. Null ids come last, ties on id go by text hash, and repeated rows are treated alike.
     """

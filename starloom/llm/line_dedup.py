@@ -1,12 +1,13 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Remove lines that repeat an earlier line of the corpus, exactly or within edits that grow with their length.
 
-Near repeats are found by the segment-partition join of Li, Deng, Wang and Feng (Pass-Join, VLDB 2011). A line
-is indexed under ``max_edits + 1`` segments and its length. Those edits leave one segment whole, so a similar
-line finds it by probing a few substrings for each length that it could match. Lines that meet in a bucket are
-verified by banded edit distance; no row is ever made for a pair.
+Near repeats are found by the segment-partition join of Li, Deng, Wang and Feng (Pass-Join, VLDB 2011). A short
+line is indexed under ``max_edits + 1`` segments and its length. Those edits leave one segment whole, so a similar
+line finds it by probing a few substrings for each length that it could match. A longer line has more edits and
+so more segments, which ``line_segments`` turns into keys. Lines that meet in a bucket are verified by banded edit
+distance; no row is ever made for a pair.
 
 Copies of a line enter the join once, and one earlier partner settles a line. So the lines of crowded buckets,
-such as those from one template, first meet their neighbours in text order. Buckets that still hold many open
+such as those from one template, first meet their neighbours in text order. Buckets that still hold many open short
 lines are split by a second lossless key, and what is crowded even then is spread over tiles. No line loses a partner.
 """
 
@@ -22,6 +23,7 @@ from starloom.llm import arrays
 from starloom.llm.counting import count_keys, read_counts
 from starloom.llm.documents import from_lines, has_words, identity, lines_of, remove_lines, type_of
 from starloom.llm.edit_distance import within_edits
+from starloom.llm.line_segments import EditBudget, anchor_keys
 from starloom.operators.aggregates import stack, sum_where
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import Ranges, store_with_running_total
@@ -32,20 +34,24 @@ TILE_CHARS = 1 << 20
 CROWDED_PARTS = 2
 SPLIT_DEPTH = 3
 HISTOGRAM_BINS = 32
+CHARS_PER_KEY = 3
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, per_chars: int = 40) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` lists. Every row stays, if need be with an empty text.
 
     Null and empty texts and blank lines are left as they are, and so are all other columns, whatever their names.
     """
-    repeated = repeated_lines(docs, max_edits, min_length)
+    repeated = repeated_lines(docs, max_edits, min_length, per_chars)
     return remove_lines(docs, repeated.groupBy("document").agg(F.collect_set("line_no").alias("line_numbers")))
 
 
 @stores_only_its_result
-def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
-    """The lines for which an earlier one is equal or at most ``max_edits`` code points away.
+def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, per_chars: int = 40) -> DataFrame:
+    """The lines for which an earlier one is equal or only a few edits of code points away.
+
+    Two lines may differ by ``max_edits`` for every ``per_chars`` of the longer, rounded down, and always by
+    ``max_edits``. By default that is 5% of a paragraph, however long.
 
     Lines shorter than ``min_length`` match only their equals, and blank lines nothing; long lines are compared
     whole. The result has ``document``, ``doc_id``, ``line_no`` (from 0) and whether the repeat is ``exact``.
@@ -56,12 +62,15 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) ->
     """
     if not 0 <= max_edits < min_length:
         raise ValueError("max_edits must be at least 0 and less than min_length")
-    suspects = _lines_that_share_keys(docs, max_edits, min_length)
+    if per_chars <= max_edits:
+        raise ValueError("per_chars must be greater than max_edits")
+    budget = EditBudget(max_edits, per_chars)
+    suspects = _lines_that_share_keys(docs, budget, min_length)
     firsts = suspects.groupBy("digest").agg(F.min("place").alias("first"), F.first("keys").alias("keys"))
     firsts = materialize_numbered(firsts, "line_id")
     copies = lookup(suspects.select("digest", "place"), firsts.select("digest", "first"), "digest")
     exact = copies.filter(F.col("place") != F.col("first")).select("place", F.lit(True).alias("exact"))
-    near = _near_repeats(_with_text(firsts.filter(F.size("keys") > 0), docs), max_edits)
+    near = _near_repeats(_with_text(firsts.filter(F.size("keys") > 0), docs), budget)
     repeats = exact.union(near.withColumn("exact", F.lit(False))).distinct()
     return repeats.select("place.document", "place.document.doc_id", "place.line_no", "exact")
 
@@ -88,31 +97,32 @@ def _probe_key(shorter: int, segment: int, shift: int, segments: int) -> Column:
 
 
 @stores_only_its_result
-def _lines_that_share_keys(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _lines_that_share_keys(docs: DataFrame, budget: EditBudget, min_length: int) -> DataFrame:
     """A row for each line that has a copy or a bucket with others in it, with the ``keys`` of such buckets.
 
     Most lines have neither. They are sorted out by their hashes, before any text is shuffled.
     """
-    probes = _probes(max_edits)
+    probes = _probes(budget.edits)
     lines = docs.select(identity(), "text").select("document", F.posexplode(lines_of()).alias("line_no", "line"))
     lines = lines.filter(has_words("line")).withColumn("length", F.length("line").cast("long"))
     whole = F.xxhash64("line")
-    with_probes = F.array(whole, *(_probe_key(*probe, max_edits + 1) for probe in probes))
+    with_probes = F.array(whole, *(_probe_key(*probe, budget.edits + 1) for probe in probes))
+    is_short = F.col("length").between(min_length, budget.grows_at - 1)
     hashed = lines.select(
         F.struct(
             F.struct("document", "line_no").alias("place"),
             F.xxhash64("length", "line").alias("check"),
-            F.when(F.col("length") >= min_length, with_probes).otherwise(F.array(whole)).alias("hashes"),
+            F.when(is_short, with_probes).otherwise(F.array(whole)).alias("hashes"),
+            F.when(F.col("length") >= min_length, F.col("line")).alias("text"),
         ).alias("line")
     )
-    line_type = type_of(hashed, "line")
-    blocks = materialize_numbered(hashed.mapInArrow(_to_blocks, f"lines array<{line_type}>, n_lines long"), "block")
-    line_count = blocks.agg(F.sum("n_lines")).first()[0] or 0
-    counts = count_keys(blocks, lambda block: (_hashes(block)[0], True), line_count * (len(probes) + 1))
-    own = np.array([False, *(shorter == shift == 0 for shorter, _, shift in probes)])
+    block_schema = f"lines array<{type_of(hashed, 'line')}>, n_keys long"
+    blocks = materialize_numbered(hashed.select("line.*").mapInArrow(_to_blocks, block_schema), "block")
+    key_count = blocks.agg(F.sum("n_keys")).first()[0] or 0
+    counts = count_keys(blocks, lambda block: (_keys(block, budget)[1], True), key_count)
 
     def sharing(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _sharing_lines(block, answers, own)
+        return _sharing_lines(block, answers, budget)
 
     place_type = hashed.schema["line"].dataType["place"].dataType.simpleString()
     schema = f"place {place_type}, digest binary, keys array<struct<key:long,indexed:boolean>>"
@@ -120,32 +130,42 @@ def _lines_that_share_keys(docs: DataFrame, max_edits: int, min_length: int) ->
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({"lines": arrays.to_lists(batch["line"], [0, len(batch)]), "n_lines": [len(batch)]})
+    """A row for many lines, with about how many keys they have. Long lines take less room than their keys would."""
+    for batch in arrays.bounded_slices(batches, "text"):
+        n_keys = len(batch["hashes"].flatten()) + batch["text"].nbytes // CHARS_PER_KEY
+        yield pa.record_batch({"lines": arrays.to_lists(batch.to_struct_array(), [0, len(batch)]), "n_keys": [n_keys]})
 
 
-def _hashes(block: pa.RecordBatch | pa.Table) -> arrays.Ragged:
-    hashes, offsets = arrays.from_lists(arrays.whole(block["lines"]).flatten().field("hashes"))
-    return hashes.view(np.uint64), offsets
+def _keys(block: pa.RecordBatch | pa.Table, budget: EditBudget) -> tuple[np.ndarray, ...]:
+    """The line and hash of each key, and whether it is indexed. The stored hashes come first."""
+    lines = arrays.whole(block["lines"]).flatten()
+    hashes, offsets = arrays.from_lists(lines.field("hashes"))
+    own = np.array([False, *(shorter == shift == 0 for shorter, _, shift in _probes(budget.edits))])
+    stored = arrays.owners(offsets), hashes.view(np.uint64), own[arrays.spans(0, np.diff(offsets))]
+    return tuple(map(np.concatenate, zip(stored, anchor_keys(lines.field("text"), budget))))
 
 
-def _sharing_lines(block: pa.Table, answers: pa.Table, own: np.ndarray) -> pa.Table:
+def _sharing_lines(block: pa.Table, answers: pa.Table, budget: EditBudget) -> pa.Table:
     """Each line's first hash is that of the whole line, so a key with a greater count is in a different line."""
     lines = arrays.whole(block["lines"]).flatten()
-    hashes, offsets = _hashes(block)
+    owners, hashes, indexed = _keys(block, budget)
+    wholes = arrays.from_lists(lines.field("hashes"))[1][:-1]
     key_at, _, totals = read_counts(hashes, answers)
-    counts, lengths = totals[key_at], np.diff(offsets)
-    copies = counts[offsets[:-1]]
-    shared = counts > np.repeat(copies, lengths)
-    indexed = own[arrays.spans(0, lengths)[shared]]
-    keys = pa.StructArray.from_arrays([hashes[shared].view(np.int64), indexed], ["key", "indexed"])
-    digests = np.column_stack([hashes[offsets[:-1]].view(np.int64), arrays.numbers(lines.field("check"))])
+    counts = totals[key_at]
+    copies = counts[wholes]
+    shared = np.flatnonzero(counts > copies[owners])
+    # A line that repeats itself has a key many times. It is listed once for each role, in the order of the lines.
+    entries = owners[shared] << 32 | key_at[shared].astype(np.int64) << 1 | indexed[shared]
+    shared = shared[np.unique(entries, return_index=True)[1]]
+    n_shared = np.bincount(owners[shared], minlength=len(lines))
+    keys = pa.StructArray.from_arrays([hashes[shared].view(np.int64), indexed[shared]], ["key", "indexed"])
+    digests = np.column_stack([hashes[wholes].view(np.int64), arrays.numbers(lines.field("check"))])
     described = {
         "place": lines.field("place"),
-        "digest": arrays.to_binary(digests.ravel(), 2 * np.arange(len(offsets))),
-        "keys": arrays.to_lists(keys, arrays.offsets_of(shared)[offsets]),
+        "digest": arrays.to_binary(digests.ravel(), 2 * np.arange(len(lines) + 1)),
+        "keys": arrays.to_lists(keys, arrays.offsets_of(n_shared)),
     }
-    return pa.table(described).filter((copies > 1) | (arrays.sums(shared, offsets) > 0))
+    return pa.table(described).filter((copies > 1) | (n_shared > 0))
 
 
 def _with_text(firsts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -162,19 +182,20 @@ def _with_text(firsts: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 @stores_only_its_result
-def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(lines: DataFrame, budget: EditBudget) -> DataFrame:
     """The ``place`` of each of the distinct ``lines`` that is near an earlier one, once or more."""
     entries = _in_shared_buckets(lines.select("line_id", "length", F.inline("keys"), F.lit(True).alias("open")))
     found, is_crowded = [], F.col("open_parts") > CROWDED_PARTS
     if not entries.filter(is_crowded).isEmpty():
-        found.append(_among_neighbours(lines.join(entries.filter(is_crowded), "line_id", "left_semi"), max_edits))
+        found.append(_among_neighbours(lines.join(entries.filter(is_crowded), "line_id", "left_semi"), budget))
         entries = _in_shared_buckets(entries.join(found[0], "line_id", "left").withColumn("open", F.isnull("place")))
+    to_split = is_crowded & (F.col("longest") < budget.grows_at)
     for depth in range(SPLIT_DEPTH):
-        if entries.filter(is_crowded).isEmpty():
+        if entries.filter(to_split).isEmpty():
             break
-        split = _split_by_alphabet(entries.filter(is_crowded), lines, max_edits, depth)
-        entries = entries.filter(~is_crowded).unionByName(_in_shared_buckets(split))
-    return stack([*found, _within_buckets(entries, lines, max_edits)]).select("place")
+        split = _split_by_alphabet(entries.filter(to_split), lines, budget.edits, depth)
+        entries = entries.filter(~to_split).unionByName(_in_shared_buckets(split))
+    return stack([*found, _within_buckets(entries, lines, budget)]).select("place")
 
 
 def _weight() -> Column:
@@ -182,46 +203,54 @@ def _weight() -> Column:
 
 
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
-    """Store the entries of buckets that can settle a line, with the parts that their lines and open lines fill."""
+    """Store the entries of buckets that can settle a line, with the parts that their lines and open lines fill.
+
+    Similar long lines share many keys. Buckets with the same first and last line are of one ``family``.
+    """
     entries = entries.select("key", "line_id", "length", "indexed", "open")
     parts = (
         F.least(F.count_if(counted), F.ceil(sum_where(_weight(), counted) / TILE_CHARS)).alias(name)
         for name, counted in (("parts", F.lit(True)), ("open_parts", F.col("open")))
     )
     useful = F.bool_or("indexed") & F.bool_or("open") & (F.min("line_id") < F.max("line_id"))
-    buckets = entries.groupBy("key").agg(*parts, useful.alias("useful")).filter("useful").drop("useful")
-    return materialize(lookup(entries, buckets, "key", "inner"), "buckets")
+    family = F.hash(F.min("line_id"), F.max("line_id")).alias("family")
+    buckets = entries.groupBy("key").agg(*parts, F.max("length").alias("longest"), family, useful.alias("useful"))
+    return materialize(lookup(entries, buckets.filter("useful").drop("useful"), "key", "inner"), "buckets")
 
 
-def _among_neighbours(lines: DataFrame, max_edits: int) -> DataFrame:
+def _among_neighbours(lines: DataFrame, budget: EditBudget) -> DataFrame:
     """Store the lines that are settled within one tile of the order by length and text."""
     order = ["length", "line"]
     ranked = store_with_running_total(lines.drop("keys"), "through", _weight(), Ranges.sample(lines, order))
     tile = F.floor(F.col("through") / TILE_CHARS)
-    seated = ranked.withColumns({"tile": tile, "batch": tile, "asks": F.lit(True), "offers": F.lit(True)})
-    return materialize(_verified(seated, max_edits), "settled")
+    seated = ranked.withColumns({"batch": tile, "asks": F.array(tile), "offers": F.array(tile)})
+    return materialize(_verified(seated, budget), "settled")
+
 
+def _within_buckets(entries: DataFrame, lines: DataFrame, budget: EditBudget) -> DataFrame:
+    """The open lines that their buckets settle. A tile holds a part of a bucket's open lines and a part of all.
 
-def _within_buckets(entries: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    """The open lines that their buckets settle. A tile holds a part of a bucket's open lines and a part of all."""
+    The like tiles of a family go to one batch, which gets each line's text once.
+    """
+    load = entries.agg(F.sum(_weight() * (F.col("open_parts") + F.col("open").cast("int") * (F.col("parts") - 1))))
+    batch_count = (load.first()[0] or 0) // (2 * TILE_CHARS) + 1
 
     def seats(rows: DataFrame, asks: bool) -> DataFrame:
         other = F.explode(F.sequence(F.lit(0), F.col("parts" if asks else "open_parts") - 1)).alias("other")
         own = F.pmod(F.xxhash64("line_id"), "open_parts" if asks else "parts")
-        tile = F.xxhash64("key", own, "other") if asks else F.xxhash64("key", "other", own)
-        return rows.select("*", other).select("line_id", tile.alias("tile"), F.lit(asks).alias("asks"))
+        cell = (own, "other") if asks else ("other", own)
+        batch = F.pmod(F.xxhash64("family", *cell), F.lit(batch_count)).alias("batch")
+        tile = F.xxhash64("key", *cell).alias("asks" if asks else "offers")
+        return rows.select("*", other).select("line_id", batch, tile)
 
-    both = seats(entries.filter("open"), asks=True).union(seats(entries, asks=False))
-    roles = both.groupBy("line_id", "tile").agg(F.max("asks").alias("asks"), (~F.min("asks")).alias("offers"))
-    seated = lookup(roles, lines.select("line_id", "place", "line"), "line_id", "inner")
-    load = entries.agg(F.sum(_weight() * (F.col("open_parts") + F.col("open").cast("int") * (F.col("parts") - 1))))
-    batch_count = (load.first()[0] or 0) // (2 * TILE_CHARS) + 1
-    return _verified(seated.withColumn("batch", F.pmod("tile", F.lit(batch_count))), max_edits)
+    both = seats(entries.filter("open"), asks=True).unionByName(seats(entries, asks=False), allowMissingColumns=True)
+    roles = both.groupBy("line_id", "batch").agg(*(F.collect_list(role).alias(role) for role in ("asks", "offers")))
+    return _verified(lookup(roles, lines.select("line_id", "place", "line"), "line_id", "inner"), budget)
 
 
-def _verified(seated: DataFrame, max_edits: int) -> DataFrame:
+def _verified(seated: DataFrame, budget: EditBudget) -> DataFrame:
     def verify(tiles: pa.Table) -> pa.Table:
-        return _verify_tiles(tiles, max_edits)
+        return _verify_tiles(tiles, budget)
 
     return seated.groupBy("batch").applyInArrow(verify, f"line_id long, place {type_of(seated, 'place')}")
 
@@ -246,27 +275,30 @@ def _split_by_alphabet(entries: DataFrame, lines: DataFrame, max_edits: int, dep
     return entries.join(remainders, "line_id").withColumn("key", F.xxhash64("key", "remainder"))
 
 
-def _verify_tiles(tiles: pa.Table, max_edits: int) -> pa.Table:
-    """Compare each line that ``asks`` with the earlier ones that its tile ``offers``, until one is near.
+def _verify_tiles(tiles: pa.Table, budget: EditBudget) -> pa.Table:
+    """Compare each line with the earlier ones whose ``offers`` have a tile that it ``asks``, until one is near.
 
     An edit changes two character counts at most, which rules most pairs out without aligning them.
     """
-    order = pa.table({"tile": tiles["tile"], "place": tiles["place"]}).flatten().flatten()
+    order = tiles.select(["place"]).flatten().flatten()
     tiles = tiles.take(pc.sort_indices(order, [(name, "ascending") for name in order.column_names]))
-    texts, line_ids = tiles["line"].to_pylist(), tiles["line_id"].to_pylist()
-    asks, offers = arrays.numbers(tiles["asks"]), arrays.numbers(tiles["offers"])
-    histograms, offered = _histograms(texts), np.flatnonzero(offers)
-    on_offer, offers_before = histograms[offered], arrays.offsets_of(offers)
-    by_tile = arrays.runs(arrays.numbers(tiles["tile"]))
-    first_offer = offers_before[by_tile[arrays.owners(by_tile)]]
-    repeats: dict[int, int] = {}
-    for later in np.flatnonzero(asks & (first_offer < offers_before[:-1])).tolist():
-        if line_ids[later] not in repeats:
-            earlier = slice(first_offer[later], offers_before[later])
-            close = np.abs(on_offer[earlier] - histograms[later]).sum(axis=1) <= 2 * max_edits
-            if any(within_edits(texts[other], texts[later], max_edits) for other in offered[earlier][close]):
-                repeats[line_ids[later]] = later
-    return tiles.select(["line_id", "place"]).take(pa.array(list(repeats.values()), pa.int64()))
+    texts = tiles["line"].to_pylist()
+    (asked, asks), (offered, offers) = arrays.from_lists(tiles["asks"]), arrays.from_lists(tiles["offers"])
+    numbered = np.unique(np.concatenate([asked, offered]), return_inverse=True)[1] * len(texts)
+    asked, on_offer = numbered[: len(asked)], np.sort(numbered[len(asked) :] + arrays.owners(offers))
+    first_offer = np.searchsorted(on_offer, asked)
+    n_earlier = np.searchsorted(on_offer, asked + arrays.owners(asks)) - first_offer
+    histograms, offering = _histograms(texts), on_offer % len(texts)
+    allowed, repeats = budget.of(histograms.sum(axis=1)), []
+    for later in np.flatnonzero(arrays.sums(n_earlier, asks)).tolist():
+        own = slice(asks[later], asks[later + 1])
+        earlier = np.unique(offering[arrays.spans(first_offer[own], n_earlier[own])])
+        limits = np.maximum(allowed[earlier], allowed[later])
+        close = np.abs(histograms[earlier] - histograms[later]).sum(axis=1) <= 2 * limits
+        partners = zip(earlier[close].tolist(), limits[close].tolist())
+        if any(within_edits(texts[other], texts[later], limit) for other, limit in partners):
+            repeats.append(later)
+    return tiles.select(["line_id", "place"]).take(pa.array(repeats, pa.int64()))
 
 
 def _histograms(texts: list[str]) -> np.ndarray:

@@ -45,7 +45,7 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each text without the lines that are within two edits of an earlier line of the corpus."""
+    """Each text without the lines that are 95% alike to an earlier line of the corpus, or within two edits."""
     n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text", n_chars.alias("before"))
     removed = F.col("before") - n_chars

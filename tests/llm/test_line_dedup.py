@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom.llm import line_dedup
 from starloom.llm.edit_distance import within_edits
 from starloom.llm.line_dedup import dedup_lines, repeated_lines
+from starloom.llm.line_segments import EditBudget, anchor_keys
 from tests.events import event_log
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_extras_intact, documents, prose, words
 from tests.support import tuples
@@ -63,6 +65,38 @@ def test_every_near_repeat_is_found_even_in_crowded_buckets(spark, monkeypatch,
     assert tuples(found, "doc_id", "line_no", "exact") == plain_repeats(texts, max_edits, 6)
 
 
+def test_the_edits_allowed_grow_with_the_line(spark):
+    paragraph = prose("paragraph", 60).replace("\n", " ").split(" ")
+    texts, expected = [" ".join(paragraph), " ".join([*paragraph[:30], "REPLACEMENT", *paragraph[31:]])], [(1,)]
+    generator = random.Random(0)
+    for length in (40, 59, 60, 79, 80, 162, 800, 5_000):
+        for surplus in (0, 1):
+            for replacement in ("", "😀"):
+                line, edits = generator.choices("abcdefghé", k=length), max(length // 20, 2) + surplus
+                changed = {length * number // edits for number in range(edits)}
+                copy = [replacement if at in changed else character for at, character in enumerate(line)]
+                texts += generator.sample(["".join(line), "".join(copy)], 2)
+                expected += [] if surplus else [(len(texts) - 1,)]
+
+    assert tuples(repeated_lines(documents(spark, enumerate(texts))), "doc_id") == expected
+
+
+@pytest.mark.parametrize("budget", [EditBudget(2, 40), EditBudget(3, 10), EditBudget(1, 200)])
+def test_lines_within_the_budget_share_a_key_that_the_longer_is_indexed_under(budget):
+    generator = random.Random(1)
+    for _ in range(1_000):
+        alphabet = generator.choice(["a", "ab", "abcdefgh é😀"])
+        line = copy = "".join(generator.choices(alphabet, k=budget.grows_at + int(1_000 ** generator.random()) - 1))
+        edits, kinds = int(budget.of(len(line))), generator.choices([("", 1), ("X", 1), ("X", 0)], k=2)
+        for segment in sorted(generator.sample(range(edits + 1), edits), reverse=True):
+            at, (added, dropped) = len(line) * (2 * segment + 1) // (2 * edits + 2), generator.choice(kinds)
+            copy = copy[:at] + added + copy[at + dropped :]
+
+        owners, keys, indexed = anchor_keys(pa.array(sorted([copy, line], key=len)), budget)
+
+        assert set(keys[owners == 0]) & set(keys[(owners == 1) & indexed])
+
+
 def test_lines_from_one_template_cost_what_they_hold(spark, tmp_path):
     count = 20_000
     numbered = F.format_string("You are visitor number %05d of this page", "id")

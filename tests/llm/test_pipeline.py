@@ -23,6 +23,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, encode):
         (21, f"{prose(0, 100)}!", "b"),
         (22, f"{prose(1, 100)} and a few words more", "b"),
         (23, f"{prose(23, 60)}\n{prose(2, 100)}", "b"),
+        (24, f"{prose(4, 100)} {prose(24, 12)}", "b"),
     ]
     docs = documents(spark, clean + planted + ODD_ROWS).withColumn("n_chars", F.lit(0).cast("long"))
     columns, kept = docs.dtypes, {}
@@ -36,8 +37,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, encode):
     def ids(stage):
         return [doc_id for doc_id, _ in kept[stage]]
 
-    assert ids("quality_rules") == [None, *range(8), 21, 22, 23, 9004, 9004, 9005, 9005, 9007]
-    assert ids("line_dedup") == [None, *range(8), 22, 23, 9004, 9004, 9005, 9005, 9007]
+    assert ids("quality_rules") == [None, *range(8), 21, 22, 23, 24, 9004, 9004, 9005, 9005, 9007]
+    assert ids("line_dedup") == [None, *range(8), 23, 24, 9004, 9004, 9005, 9005, 9007]
     assert ids("near_duplicates") == [None, *range(8), 23, 9004, 9005, 9005, 9007]
     assert {(3, prose(3, 100)), (23, prose(23, 60))} < set(kept["near_duplicates"])
     assert ids("mix_sources").count(3) == 3
