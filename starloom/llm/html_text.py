@@ -128,11 +128,12 @@ def _belongs_to_prose(line: Line, with_prose: set[Region]) -> bool:
 def _content_regions(lines: list[Line], mass: Counter[Region]) -> list[Region]:
     """The region with the most dense text and, unless it has the headline to itself, those of its kind.
 
-    An article with a headline comes first, however short it is.
+    The dense text of articles weighs more: of those with a headline, if there are any. These also win a tie.
     """
     headlines = [line for line in lines if line.block == "h1"]
     headed = {line.article for line in headlines}
-    best = max(mass, key=lambda at: (at in headed, mass[at] * (ARTICLE_ADVANTAGE if at.tag == "article" else 1)))
+    favoured = headed - {None} or {region for region in mass if region.tag == "article"}
+    best = max(mass, key=lambda at: (mass[at] * (ARTICLE_ADVANTAGE if at in favoured else 1), at in headed))
     if not mass[best] and best not in headed:
         return []
     while best.tag != "article" and best.parent and best.parent.tag != "body" and mass[best.parent]:

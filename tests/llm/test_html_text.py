@@ -32,6 +32,8 @@ LAYOUTS = {
         <div class="x4">{f'<div class="x5"><b>Name</b><p>{BLURB}</p></div>' * 12}</div><div class="x6">{BLURB}</div>""",
     "bare divs": f"<div>{MENU}</div><div>{BLURB}</div><div>{TITLE}{BODY}</div><div>{MENU}</div><div>{BLURB}</div>",
     "headline apart": f'<div class="a">{MENU}</div><div class="b">{TITLE}</div><div class="c">{BODY}{MENU}</div>',
+    "only the headline in an article": f"<nav>{MENU}</nav><article>{TITLE}</article><div>{BODY}</div>",
+    "a headline article in a wrapper": f"<main><article>{TITLE}</article><div>{BODY}</div></main><div>{BLURB}</div>",
     "a div per paragraph": f"{MENU}<div>{TITLE}{BODY.replace('<p>', '<div><p>').replace('</p>', '</p></div>')}</div>",
     "table": f'<table><tr><td class="l">{MENU}<td>{TITLE}{BODY}<tr><td class="f">{BLURB}</table>',
     "no container": f"{MENU}{TITLE}{BODY}{MENU}",
