@@ -31,7 +31,8 @@ class QualityRules:
 
     A text fails by itself with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them in
     three-word windows that it repeats. A line is boilerplate once it is in more than ``line_share`` of a host's
-    documents; that limit is held between ``line_floor`` and ``line_ceiling`` documents. A document is depleted if
+    documents; that limit is held between ``line_floor`` and ``line_ceiling`` documents. A line of ``passage_words``
+    or more does not recur by chance, so its limit is the floor in a host of any size. A document is depleted if
     its other lines have fewer than ``min_words_left`` words, or under ``min_percent_left`` of all its words.
     """
 
@@ -42,6 +43,7 @@ class QualityRules:
     line_ceiling: int = 1000
     min_words_left: int = 20
     min_percent_left: int = 30
+    passage_words: int = 10
 
 
 def filter_documents(
@@ -101,10 +103,14 @@ def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
     texts = materialize(measured.groupBy("host", "text_hash").agg(F.first("lines").alias("lines")), "texts")
     limit = F.least(F.greatest(F.count("*") * rules.line_share, F.lit(rules.line_floor)), F.lit(rules.line_ceiling))
     limits = texts.groupBy("host").agg(limit.alias("limit"))
-    distinct_lines = texts.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-    counts = distinct_lines.groupBy("host", "line").count()
+    passages = F.filter("lines", lambda line: line["words"] >= rules.passage_words)["line"]
+    kinds = F.create_map(F.lit(True), F.array_distinct(passages), F.lit(False), F.array_except("lines.line", passages))
+    by_kind = texts.select("host", F.explode(kinds).alias("is_passage", "hashes"))
+    distinct_lines = by_kind.select("host", "is_passage", F.explode("hashes").alias("line"))
+    counts = distinct_lines.groupBy("host", "line", "is_passage").count()
     repeated = counts.filter(F.col("count") > min(rules.line_floor, rules.line_ceiling))
-    frequent = lookup(repeated, limits, "host").filter(F.col("count") > F.col("limit")).select("host", "line")
+    over_limit = F.col("is_passage") | (F.col("count") > F.col("limit"))
+    frequent = lookup(repeated, limits, "host").filter(over_limit).select("host", "line")
 
     lines = texts.select("host", "text_hash", F.inline("lines"))
     found = lookup(lines, materialize(frequent, "boilerplate"), ["host", "line"], "inner").groupBy("host", "text_hash")

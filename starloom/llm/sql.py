@@ -17,8 +17,9 @@ lines AS (
 ), limits AS (
     SELECT source, least(greatest(0.005 * count(DISTINCT [text]), 5), 1000) AS most FROM docs GROUP BY ALL
 ), by_line AS (
-    SELECT n, count(*) - count(DISTINCT line) AS repeats, count(*) FILTER (texts > most) AS lost_lines,
-        sum(size) FILTER (texts > most) AS lost_words
+    SELECT n, count(*) - count(DISTINCT line) AS repeats,
+        count(*) FILTER (texts > if(size >= 10, 5, most)) AS lost_lines,
+        sum(size) FILTER (texts > if(size >= 10, 5, most)) AS lost_words
     FROM (SELECT *, count(DISTINCT copy_of) OVER (PARTITION BY source, normalised) AS texts FROM lines) AS counted
     JOIN limits ON limits.source IS NOT DISTINCT FROM counted.source GROUP BY n
 ), windows AS (

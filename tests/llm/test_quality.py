@@ -60,5 +60,14 @@ def test_the_limit_grows_with_the_host_up_to_its_ceiling(spark):
     assert set(tuples(judged.filter("size(boilerplate_lines) > 0"), "doc_id")) == {(8,), (30,)}
 
 
+def test_a_passage_has_one_limit_in_hosts_of_any_size(spark):
+    def host(size):
+        shared = [prose("over the limit", 60)] * 6 + [prose("at the limit", 60)] * 5 + [""] * (size - 11)
+        return [(size + at, f"{passage}\n{prose(at, 3)}", str(size)) for at, passage in enumerate(shared)]
+
+    judged = judge_documents(documents(spark, host(100) + host(2_000)))
+    assert tuples(judged.filter("depleted"), "doc_id") == [(size + at,) for size in (100, 2_000) for at in range(6)]
+
+
 def test_an_empty_table(spark):
     assert filter_documents(documents(spark, [])).count() == 0
