@@ -2,6 +2,17 @@
 
 from os.path import commonprefix
 
+import numpy as np
+
+HISTOGRAM_BINS = 32
+
+
+def histograms(texts: list[str]) -> np.ndarray:
+    """A row of character counts for each text. An edit lowers one count and raises one at most."""
+    bins = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32) % HISTOGRAM_BINS
+    cells = np.repeat(np.arange(len(texts)) * HISTOGRAM_BINS, [len(text) for text in texts]) + bins
+    return np.bincount(cells, minlength=len(texts) * HISTOGRAM_BINS).reshape(-1, HISTOGRAM_BINS)
+
 
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions of code points turn one into the other.

@@ -2,9 +2,9 @@
 
 Near repeats are found by the segment-partition join of Li, Deng, Wang and Feng (Pass-Join, VLDB 2011). A short
 line is indexed under ``max_edits + 1`` segments and its length. Those edits leave one segment whole, so a similar
-line finds it by probing a few substrings for each length that it could match. A longer line has more edits and
-so more segments, which ``line_segments`` turns into keys. Lines that meet in a bucket are verified by banded edit
-distance; no row is ever made for a pair.
+line finds it by probing a few substrings for each length that it could match. Lines that meet in a bucket are
+verified by banded edit distance. A longer line has more edits and so more segments, which ``line_segments`` turns
+into keys. Those are too many for its text to follow, so it goes only to the partners that ``line_candidates`` finds.
 
 Copies of a line enter the join once, and one earlier partner settles a line. So the lines of crowded buckets,
 such as those from one template, first meet their neighbours in text order. Buckets that still hold many open short
@@ -12,6 +12,7 @@ lines are split by a second lossless key, and what is crowded even then is sprea
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from starloom.llm import arrays
 from starloom.llm.counting import count_keys, read_counts
 from starloom.llm.documents import from_lines, has_words, identity, lines_of, remove_lines, type_of
-from starloom.llm.edit_distance import within_edits
-from starloom.llm.line_segments import EditBudget, anchor_keys
+from starloom.llm.edit_distance import histograms, within_edits
+from starloom.llm.line_candidates import candidate_pairs, in_blocks, shared_keys
+from starloom.llm.line_segments import EditBudget
 from starloom.operators.aggregates import stack, sum_where
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import Ranges, store_with_running_total
@@ -33,8 +35,7 @@ TILE_LINES = 256
 TILE_CHARS = 1 << 20
 CROWDED_PARTS = 2
 SPLIT_DEPTH = 3
-HISTOGRAM_BINS = 32
-CHARS_PER_KEY = 3
+BATCHES_PER_BLOCK = 4
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, per_chars: int = 40) -> DataFrame:
@@ -69,9 +70,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, pe
     firsts = suspects.groupBy("digest").agg(F.min("place").alias("first"), F.first("keys").alias("keys"))
     firsts = materialize_numbered(firsts, "line_id")
     copies = lookup(suspects.select("digest", "place"), firsts.select("digest", "first"), "digest")
-    exact = copies.filter(F.col("place") != F.col("first")).select("place", F.lit(True).alias("exact"))
-    near = _near_repeats(_with_text(firsts.filter(F.size("keys") > 0), docs), budget)
-    repeats = exact.union(near.withColumn("exact", F.lit(False))).distinct()
+    exact = materialize(copies.filter(F.col("place") != F.col("first")).select("place"), "copies")
+    short = _near_repeats(_with_text(firsts.filter(F.size("keys") > 0), docs), budget)
+    near = short.union(_long_near_repeats(docs, exact, budget, min_length))
+    repeats = exact.withColumn("exact", F.lit(True)).union(near.withColumn("exact", F.lit(False))).distinct()
     return repeats.select("place.document", "place.document.doc_id", "place.line_no", "exact")
 
 
@@ -98,7 +100,7 @@ def _probe_key(shorter: int, segment: int, shift: int, segments: int) -> Column:
 
 @stores_only_its_result
 def _lines_that_share_keys(docs: DataFrame, budget: EditBudget, min_length: int) -> DataFrame:
-    """A row for each line that has a copy or a bucket with others in it, with the ``keys`` of such buckets.
+    """A row for each line that has a copy, or is short and has buckets with others in them, with their ``keys``.
 
     Most lines have neither. They are sorted out by their hashes, before any text is shuffled.
     """
@@ -113,7 +115,6 @@ def _lines_that_share_keys(docs: DataFrame, budget: EditBudget, min_length: int)
             F.struct("document", "line_no").alias("place"),
             F.xxhash64("length", "line").alias("check"),
             F.when(is_short, with_probes).otherwise(F.array(whole)).alias("hashes"),
-            F.when(F.col("length") >= min_length, F.col("line")).alias("text"),
         ).alias("line")
     )
     block_schema = f"lines array<{type_of(hashed, 'line')}>, n_keys long"
@@ -130,19 +131,19 @@ def _lines_that_share_keys(docs: DataFrame, budget: EditBudget, min_length: int)
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for many lines, with about how many keys they have. Long lines take less room than their keys would."""
-    for batch in arrays.bounded_slices(batches, "text"):
-        n_keys = len(batch["hashes"].flatten()) + batch["text"].nbytes // CHARS_PER_KEY
-        yield pa.record_batch({"lines": arrays.to_lists(batch.to_struct_array(), [0, len(batch)]), "n_keys": [n_keys]})
+    """A row for many lines, with how many keys they have."""
+    while parts := [batch.to_struct_array() for batch in islice(batches, BATCHES_PER_BLOCK)]:
+        lines = pa.concat_arrays(parts)
+        n_keys = len(lines.field("hashes").flatten())
+        yield pa.record_batch({"lines": arrays.to_lists(lines, [0, len(lines)]), "n_keys": [n_keys]})
 
 
 def _keys(block: pa.RecordBatch | pa.Table, budget: EditBudget) -> tuple[np.ndarray, ...]:
-    """The line and hash of each key, and whether it is indexed. The stored hashes come first."""
+    """The line and hash of each key, and whether it is indexed."""
     lines = arrays.whole(block["lines"]).flatten()
     hashes, offsets = arrays.from_lists(lines.field("hashes"))
     own = np.array([False, *(shorter == shift == 0 for shorter, _, shift in _probes(budget.edits))])
-    stored = arrays.owners(offsets), hashes.view(np.uint64), own[arrays.spans(0, np.diff(offsets))]
-    return tuple(map(np.concatenate, zip(stored, anchor_keys(lines.field("text"), budget))))
+    return arrays.owners(offsets), hashes.view(np.uint64), own[arrays.spans(0, np.diff(offsets))]
 
 
 def _sharing_lines(block: pa.Table, answers: pa.Table, budget: EditBudget) -> pa.Table:
@@ -183,21 +184,57 @@ def _with_text(firsts: DataFrame, docs: DataFrame) -> DataFrame:
 
 @stores_only_its_result
 def _near_repeats(lines: DataFrame, budget: EditBudget) -> DataFrame:
-    """The ``place`` of each of the distinct ``lines`` that is near an earlier one, once or more."""
+    """The ``place`` of each of the distinct, short ``lines`` that is near an earlier one, once or more."""
     entries = _in_shared_buckets(lines.select("line_id", "length", F.inline("keys"), F.lit(True).alias("open")))
     found, is_crowded = [], F.col("open_parts") > CROWDED_PARTS
     if not entries.filter(is_crowded).isEmpty():
         found.append(_among_neighbours(lines.join(entries.filter(is_crowded), "line_id", "left_semi"), budget))
         entries = _in_shared_buckets(entries.join(found[0], "line_id", "left").withColumn("open", F.isnull("place")))
-    to_split = is_crowded & (F.col("longest") < budget.grows_at)
     for depth in range(SPLIT_DEPTH):
-        if entries.filter(to_split).isEmpty():
+        if entries.filter(is_crowded).isEmpty():
             break
-        split = _split_by_alphabet(entries.filter(to_split), lines, budget.edits, depth)
-        entries = entries.filter(~to_split).unionByName(_in_shared_buckets(split))
+        split = _split_by_alphabet(entries.filter(is_crowded), lines, budget.edits, depth)
+        entries = entries.filter(~is_crowded).unionByName(_in_shared_buckets(split))
     return stack([*found, _within_buckets(entries, lines, budget)]).select("place")
 
 
+@stores_only_its_result
+def _long_near_repeats(docs: DataFrame, copies: DataFrame, budget: EditBudget, min_length: int) -> DataFrame:
+    """The ``place`` of each line but ``copies`` that is near an earlier one, where either is allowed extra edits."""
+    copied = copies.groupBy("place.document").agg(F.collect_set("place.line_no").alias("copied"))
+    texts = lookup(docs.select(identity(), "text"), copied, "document")
+
+    def originals(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("copied", F.array()))
+        return F.transform(numbers, lambda number: F.struct(number.alias("line_no"), lines[number].alias("line")))
+
+    lines = texts.select("document", F.inline(from_lines("text", originals))).withColumn("length", F.length("line"))
+    lines = lines.filter((F.col("length") >= max(min_length, budget.shortest_partner)) & has_words("line"))
+    turn = F.coalesce("document.doc_id", F.lit(np.iinfo(np.int64).max)).alias("turn")
+    lines = in_blocks(lines.select(F.struct("document", "line_no").alias("place"), turn, "line", "length"))
+    if lines.isEmpty():
+        return lines.select("place")
+    shared = shared_keys(lines, budget)
+    crowded = lines.join(shared.select(F.explode("crowded").alias("line_id")), "line_id", "left_semi")
+    crowded = materialize(crowded, "crowded")
+    settled = _among_neighbours(crowded, budget)
+    pairs = materialize(candidate_pairs(shared, crowded.join(settled, "line_id", "left_semi"), budget), "pairs")
+    return settled.union(_with_partners(pairs, lines, budget)).select("place")
+
+
+def _with_partners(pairs: DataFrame, lines: DataFrame, budget: EditBudget) -> DataFrame:
+    """The lines that their partners settle. A tile holds a line and as many of its partners as fit."""
+    pairs = lookup(pairs, lines.select("line_id", "length"), "line_id", "inner")
+    loads = materialize(pairs.groupBy("line_id").agg(F.sum(_weight()).alias("load")), "loads")
+    batch_count = (loads.agg(F.sum("load")).first()[0] or 0) // (4 * TILE_CHARS) + 1
+    tile = F.xxhash64("line_id", F.pmod(F.xxhash64("partner"), F.ceil(F.col("load") / TILE_CHARS)))
+    tiled = lookup(pairs.drop("length"), loads, "line_id", "inner").withColumn("tile", tile)
+    batch = F.pmod("tile", F.lit(batch_count)).alias("batch")
+    asking = tiled.select("line_id", batch, F.col("tile").alias("asks"))
+    offered = tiled.select(F.col("partner").alias("line_id"), batch, F.col("tile").alias("offers"))
+    return _verified_in_roles(asking.unionByName(offered, allowMissingColumns=True), lines, budget)
+
+
 def _weight() -> Column:
     return F.greatest("length", F.lit(TILE_CHARS // TILE_LINES))
 
@@ -205,7 +242,7 @@ def _weight() -> Column:
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     """Store the entries of buckets that can settle a line, with the parts that their lines and open lines fill.
 
-    Similar long lines share many keys. Buckets with the same first and last line are of one ``family``.
+    Similar lines share several keys. Buckets with the same first and last line are of one ``family``.
     """
     entries = entries.select("key", "line_id", "length", "indexed", "open")
     parts = (
@@ -214,7 +251,7 @@ def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     )
     useful = F.bool_or("indexed") & F.bool_or("open") & (F.min("line_id") < F.max("line_id"))
     family = F.hash(F.min("line_id"), F.max("line_id")).alias("family")
-    buckets = entries.groupBy("key").agg(*parts, F.max("length").alias("longest"), family, useful.alias("useful"))
+    buckets = entries.groupBy("key").agg(*parts, family, useful.alias("useful"))
     return materialize(lookup(entries, buckets.filter("useful").drop("useful"), "key", "inner"), "buckets")
 
 
@@ -244,7 +281,11 @@ def _within_buckets(entries: DataFrame, lines: DataFrame, budget: EditBudget) ->
         return rows.select("*", other).select("line_id", batch, tile)
 
     both = seats(entries.filter("open"), asks=True).unionByName(seats(entries, asks=False), allowMissingColumns=True)
-    roles = both.groupBy("line_id", "batch").agg(*(F.collect_list(role).alias(role) for role in ("asks", "offers")))
+    return _verified_in_roles(both, lines, budget)
+
+
+def _verified_in_roles(seats: DataFrame, lines: DataFrame, budget: EditBudget) -> DataFrame:
+    roles = seats.groupBy("line_id", "batch").agg(*(F.collect_set(role).alias(role) for role in ("asks", "offers")))
     return _verified(lookup(roles, lines.select("line_id", "place", "line"), "line_id", "inner"), budget)
 
 
@@ -288,20 +329,14 @@ def _verify_tiles(tiles: pa.Table, budget: EditBudget) -> pa.Table:
     asked, on_offer = numbered[: len(asked)], np.sort(numbered[len(asked) :] + arrays.owners(offers))
     first_offer = np.searchsorted(on_offer, asked)
     n_earlier = np.searchsorted(on_offer, asked + arrays.owners(asks)) - first_offer
-    histograms, offering = _histograms(texts), on_offer % len(texts)
-    allowed, repeats = budget.of(histograms.sum(axis=1)), []
+    counts, offering = histograms(texts), on_offer % len(texts)
+    allowed, repeats = budget.of(counts.sum(axis=1)), []
     for later in np.flatnonzero(arrays.sums(n_earlier, asks)).tolist():
         own = slice(asks[later], asks[later + 1])
         earlier = np.unique(offering[arrays.spans(first_offer[own], n_earlier[own])])
         limits = np.maximum(allowed[earlier], allowed[later])
-        close = np.abs(histograms[earlier] - histograms[later]).sum(axis=1) <= 2 * limits
+        close = np.abs(counts[earlier] - counts[later]).sum(axis=1) <= 2 * limits
         partners = zip(earlier[close].tolist(), limits[close].tolist())
         if any(within_edits(texts[other], texts[later], limit) for other, limit in partners):
             repeats.append(later)
     return tiles.select(["line_id", "place"]).take(pa.array(repeats, pa.int64()))
-
-
-def _histograms(texts: list[str]) -> np.ndarray:
-    bins = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32) % HISTOGRAM_BINS
-    cells = np.repeat(np.arange(len(texts)) * HISTOGRAM_BINS, [len(text) for text in texts]) + bins
-    return np.bincount(cells, minlength=len(texts) * HISTOGRAM_BINS).reshape(-1, HISTOGRAM_BINS)

@@ -1,6 +1,6 @@
 """Keys that two similar lines are certain to share, when the edits between them grow with their length.
 
-The longer line is cut into one segment more than it has edits, so one segment is whole in the other line. Seeking
+The longer line is cut into more segments than it has edits, so the surplus is whole in the other line. Seeking
 each segment at each shift and length would take probes by the cube of the edits. Instead a segment stands for its
 anchor, the substring of fixed size with the least hash, and a line probes only with the substrings that could be
 a segment's anchor. A key also holds a coarse length and position; anchors are listed under all within their reach.
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from starloom.llm import arrays
 
 ANCHOR_CHARS = 14
+EDITS_PER_SPARE_SEGMENT = 9
 CELL_BUDGETS = 4
 BEYOND_ANY_LINE = 1 << 31
 LENGTH_CLASSES = np.unique([5**power // 4**power for power in range(100)])
@@ -38,8 +39,19 @@ class EditBudget:
 
     def shortest_segment(self, lengths: np.ndarray | int) -> np.ndarray:
         """A lower bound on the segments of all anchored lines of the given length or more."""
-        lengths = np.maximum(lengths, self.grows_at)
-        return lengths * self.per_chars // (lengths * self.edits + self.per_chars)
+        levels_off = -(-EDITS_PER_SPARE_SEGMENT * self.per_chars // max(self.edits, 1))
+        lengths = np.maximum(np.minimum(lengths, levels_off), self.grows_at)
+        return np.maximum(lengths * self.per_chars // (lengths * self.edits + self.per_chars), 1)
+
+    def segments(self, lengths: np.ndarray) -> np.ndarray:
+        """How many segments a line is cut into: none below ``grows_at``, else more than it has edits."""
+        count = np.maximum(self.of(lengths) + 1, lengths // self.shortest_segment(BEYOND_ANY_LINE))
+        return np.where(lengths >= self.grows_at, count, 0)
+
+    @property
+    def shortest_partner(self) -> int:
+        """The least length of a line that can be near one of ``grows_at`` code points or more."""
+        return int(self.grows_at - self.of(self.grows_at))
 
 
 def anchor_keys(lines: pa.Array, budget: EditBudget) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,7 +61,7 @@ def anchor_keys(lines: pa.Array, budget: EditBudget) -> tuple[np.ndarray, np.nda
     or more. Null lines, and those too short for such a pair, have no keys.
     """
     lengths = arrays.numbers(pc.utf8_length(lines).fill_null(0)).astype(np.int64)
-    chosen = np.flatnonzero(lengths >= budget.grows_at - budget.of(budget.grows_at))
+    chosen = np.flatnonzero(lengths >= budget.shortest_partner)
     if not len(chosen):
         return chosen, np.zeros(0, np.uint64), np.zeros(0, bool)
     lengths, size = lengths[chosen], min(ANCHOR_CHARS, int(budget.shortest_segment(0)))
@@ -98,7 +110,7 @@ def _substring_hashes(text: str, size: int) -> np.ndarray:
 def _anchors(ranks: np.ndarray, offsets: np.ndarray, size: int, budget: EditBudget) -> np.ndarray:
     """Where the least substring of each segment starts."""
     lengths = np.diff(offsets)
-    segments = np.where(lengths >= budget.grows_at, budget.of(lengths) + 1, 0)
+    segments = budget.segments(lengths)
     line, number = arrays.owners(arrays.offsets_of(segments)), arrays.spans(0, segments)
     start, end = (offsets[line] + lengths[line] * edge // segments[line] for edge in (number, number + 1))
     least = np.minimum.reduceat(np.append(ranks, np.uint64(0)), np.column_stack([start, end - size + 1]).ravel())

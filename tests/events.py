@@ -20,6 +20,7 @@ class EventLog:
 
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
     jobs: int = 0
     plans: dict[int, dict] = field(default_factory=dict)
 
@@ -30,6 +31,7 @@ class EventLog:
         if metrics := event.get("Task Metrics"):
             self.rows_read += metrics["Input Metrics"]["Records Read"]
             self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
     def unscalable_steps(self) -> list[str]:
         """Cross joins, row-by-row Python, and sorts or windows that gather their input in one task."""

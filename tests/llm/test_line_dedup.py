@@ -130,3 +130,35 @@ def test_a_text_of_very_many_lines(spark):
 
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
+
+
+def test_paragraphs_that_share_phrases_are_not_sent_to_each_bucket(spark, tmp_path):
+    # The phrases are random letters, made up for the test.
+    generator = random.Random(2)
+    phrases = ["".join(generator.choices("abcdefghijklmnopqrstuvwxyz ", k=40)) for _ in range(3_000)]
+    texts = [" ".join(generator.choices(phrases, k=25)) for _ in range(3_000)]
+    docs = documents(spark, enumerate([*texts, f"X{texts[0][9:]}"]))
+    with event_log(spark, tmp_path) as log:
+        assert tuples(repeated_lines(docs), "doc_id") == [(len(texts),)]
+    assert log.bytes_shuffled < 14 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize("offers_per_tile", [2, 2_048])
+def test_long_lines_agree_with_comparing_all_pairs(spark, monkeypatch, offers_per_tile):
+    monkeypatch.setattr("starloom.llm.line_candidates.OFFERS_PER_TILE", offers_per_tile)
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 4)
+    generator = random.Random(offers_per_tile)
+    lines = ["".join(generator.choices("abcde é", k=length)) for length in (58, 62, 100, 179, 400, 900)] + ["ab" * 90]
+    for line in generator.choices(lines, [1, 1, 1, 4, 1, 1, 1], k=200):
+        for _ in range(len(line) // 45):
+            line = edited(line, generator)
+        lines.append(line)
+    generator.shuffle(lines)
+    expected = [
+        divmod(number, 3)
+        for number, line in enumerate(lines)
+        if any(within_edits(old, line, max(len(old), len(line)) // 20) for old in lines[:number])
+    ]
+    texts = ["\n".join(lines[start : start + 3]) for start in range(0, len(lines), 3)]
+
+    assert tuples(repeated_lines(documents(spark, enumerate(texts))), "doc_id", "line_no") == expected
