@@ -23,8 +23,9 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     surplus = len(pattern) - len(text)
     if surplus > limit:
         return False
-    shared = len(commonprefix((text, pattern)))
-    text, pattern = text[shared:], pattern[shared:]
+    for _ in ("start", "end"):
+        shared = len(commonprefix((text, pattern)))
+        text, pattern = text[shared:][::-1], pattern[shared:][::-1]
 
     lowest = 1 << 2 * limit
     band = 2 * lowest - 1

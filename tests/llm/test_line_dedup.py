@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from time import process_time
+from timeit import repeat
 
 import pyarrow as pa
 import pytest
@@ -162,3 +164,13 @@ def test_long_lines_agree_with_comparing_all_pairs(spark, monkeypatch, offers_pe
     texts = ["\n".join(lines[start : start + 3]) for start in range(0, len(lines), 3)]
 
     assert tuples(repeated_lines(documents(spark, enumerate(texts))), "doc_id", "line_no") == expected
+
+
+def test_a_shared_ending_is_skipped_like_a_shared_start():
+    line = "abcdefg" * 30_000
+
+    def seconds(other):
+        return min(repeat(lambda: within_edits(line, other, 2_000), timer=process_time, number=1, repeat=3))
+
+    assert within_edits(line, f"X{line[1:]}", 1)
+    assert seconds(f"X{line[1:]}") < 5 * seconds(f"{line[:-1]}X")
