@@ -7,6 +7,7 @@ carried over to the next. Where the cuts fall affects the balance only, never th
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -54,6 +55,38 @@ class Ranges:
             ranged = ranged.withColumn(_RANGE, node * 2 + holds(F.col("_sort_key") > F.get(cuts, node)).cast("int"))
         return ranged.drop("_sort_key")
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Copy rows that have only the first sort column, never null, into each range that can hold their value."""
+        if len(self.order_by) == 1:
+            return self.assign(rows)
+        value, ends = column(self.order_by[0]), ("_first", "_last")
+
+        def descend(end: str, cuts: Column) -> Column:
+            cut = F.get(cuts, F.col(end))
+            beyond = value > cut["part_0"] if end == "_first" else value >= cut["part_0"]
+            return F.col(end) * 2 + F.coalesce(beyond, cut.isNotNull()).cast("int")
+
+        ranged = rows.withColumns(dict.fromkeys(ends, F.lit(0)))
+        for cuts in self.levels:
+            ranged = ranged.withColumns({end: descend(end, cuts) for end in ends})
+        return ranged.withColumn(_RANGE, F.explode(F.sequence(*ends))).drop(*ends)
+
+    def attach(self, rows: DataFrame, parents: Sequence[DataFrame]) -> DataFrame:
+        """``assign``, and add the least value that each column of ``parents`` has for the first sort column.
+
+        The parents travel in the shuffle that sorts the ranges, so the rows need none for a join. A hot key is
+        split like any other stretch of the order. Null and unknown keys get nulls.
+        """
+        if not parents:
+            return self.assign(rows)
+        key = self.order_by[0]
+        offered = self.spread(_stacked(parents).dropna(subset=[key]))
+        both = _stacked([self.assign(rows).withColumn("_is_row", F.lit(True)), offered])
+        family = Window.partitionBy(_RANGE, key)
+        least = {name: F.min(name).over(family) for name in offered.columns if name not in (key, _RANGE)}
+        ordered = both.repartition(_RANGE).sortWithinPartitions(_RANGE, *self.order_by)
+        return ordered.withColumns(least).filter("_is_row").drop("_is_row")
+
     def sum_so_far(self, amount: Column) -> Column:
         """The sum of an amount from the start of the row's range through the row."""
         in_range = Window.partitionBy(_RANGE).orderBy(*self.order_by)
@@ -68,21 +101,33 @@ def with_dense_key(
     return numbered.select((F.col(name) + after).alias(name), *rows.columns)
 
 
+def numbered_with_parents(
+    rows: DataFrame, name: str, order_by: Sequence[str], parents: Sequence[DataFrame], origin: DataFrame
+) -> DataFrame:
+    """``with_dense_key``, which in the same shuffle adds the columns of ``parents``, as ``Ranges.attach`` does."""
+    ranges = Ranges.sample(origin, order_by)
+    totals, types = _range_totals(ranges.assign(origin), {name: F.count("*")})
+    return _numbered(rows, parents, ranges, totals, types[name])
+
+
 def numbered_members(
-    rows: DataFrame, name: str, natural_key: str, extend: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rows: DataFrame,
+    name: str,
+    natural_key: str,
+    extend: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    parents: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """One row per natural key, numbered from 1 in its order. ``extend`` joins on columns before the numbering.
 
     Repeated keys are rare. The pass that sizes the ranges also shows whether there are any to remove.
+    ``parents`` add columns by the natural key, as in ``Ranges.attach``.
     """
     ranges = Ranges.sample(rows, [natural_key])
     counts = {"rows": F.count("*"), name: F.count_distinct(natural_key) + F.max(F.isnull(natural_key).cast("int"))}
     totals, types = _range_totals(ranges.assign(rows), counts)
     if any(total["rows"] > total[name] for total in totals.values()):
         rows = first_per_key(rows, [natural_key])
-    members = extend(rows)
-    number = ranges.sum_so_far(F.lit(1)) + _in_earlier_ranges(totals, types[name]) if totals else F.lit(None)
-    return ranges.assign(members).select(number.cast("bigint").alias(name), *members.columns)
+    return _numbered(extend(rows), parents, ranges, totals, types[name])
 
 
 def with_running_totals(
@@ -132,6 +177,20 @@ def with_previous(rows: DataFrame, name: str, value: ColumnOrName, key: str, ran
     return marked.filter(~at_edge).unionByName(edges).select(*rows.columns, name)
 
 
+def _stacked(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
+def _numbered(
+    rows: DataFrame, parents: Sequence[DataFrame], ranges: Ranges, totals: Mapping[int, Row], count: StructField
+) -> DataFrame:
+    if not totals:
+        widened = _stacked([rows, *(parent.limit(0) for parent in parents)])
+        return widened.select(F.lit(None).cast("bigint").alias(count.name), "*")
+    number = ranges.sum_so_far(F.lit(1)) + _in_earlier_ranges(totals, count)
+    return ranges.attach(rows, parents).select(number.cast("bigint").alias(count.name), "*").drop(_RANGE)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -4,7 +4,7 @@ Surrogate keys run from 1 without gaps in the order of the natural key, so a rer
 them. A new natural key shifts the later ones, which is why facts are rebuilt along with their dimensions.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -15,7 +15,7 @@ from starloom.functions import codes, dates
 from starloom.functions.geometry import product_volume
 from starloom.functions.orders import PURCHASED, is_delivered, is_terminal, order_date_keys
 from starloom.operators.aggregates import most_frequent, named
-from starloom.operators.joins import join_aggregate, lookup, lookup_key
+from starloom.operators.joins import lookup, lookup_key
 from starloom.operators.ordering import numbered_members, with_dense_key
 from starloom.schemas import conform
 from starloom.scratch import materialize
@@ -192,9 +192,13 @@ def dim_orderstatus(orders: DataFrame) -> DataFrame:
     return conform(described, schemas.DIM_ORDERSTATUS)
 
 
-def order_members(orders: DataFrame, extend: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-    """One row per order with its own key and date keys. ``extend`` joins on more columns before the numbering."""
-    return numbered_members(orders, "order_key", "order_id", lambda rows: extend(rows.withColumns(order_date_keys())))
+def order_members(
+    orders: DataFrame, extend: Callable[[DataFrame], DataFrame] = lambda rows: rows, parents: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """One row per order with its own key and date keys. ``extend`` and ``parents`` add more columns."""
+    return numbered_members(
+        orders, "order_key", "order_id", lambda rows: extend(rows.withColumns(order_date_keys())), parents
+    )
 
 
 def with_customer_key(orders: DataFrame, customer_dim: DataFrame) -> DataFrame:
@@ -206,10 +210,10 @@ def dim_order(orders: DataFrame, items: DataFrame, customer_dim: DataFrame, stat
     """One row per order of any status: the bridge between customers and all four facts."""
 
     def extend(rows: DataFrame) -> DataFrame:
-        rows = with_customer_key(lookup_key(rows, status_dim, "order_status", "status_key"), customer_dim)
-        return join_aggregate(rows, items, "order_id", F.count("*").alias("item_count"))
+        return with_customer_key(lookup_key(rows, status_dim, "order_status", "status_key"), customer_dim)
 
-    return conform(order_members(orders, extend).withColumnRenamed("status_key", "order_status_key"), schemas.DIM_ORDER)
+    members = order_members(orders, extend, [items.groupBy("order_id").agg(F.count("*").alias("item_count"))])
+    return conform(members.withColumnRenamed("status_key", "order_status_key"), schemas.DIM_ORDER)
 
 
 def _numbered_groups(groups: DataFrame, surrogate_key: str, natural_key: str) -> DataFrame:

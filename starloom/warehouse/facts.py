@@ -3,11 +3,10 @@
 Each keeps the grain and the row count of its source: a row whose order, seller, product or location is
 unknown stays, with a null key. Sales and reviews get their customer key from the order dimension, which took
 it from the customer dimension; that saves them a shuffle by customer. Rows are numbered last, when ids have
-shrunk to keys, which also leaves the files in sorted runs of the natural key.
+shrunk to keys, which also leaves the files in sorted runs of the natural key. Where that key starts with the
+order id, what a row takes from its order joins it in the same shuffle.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from starloom.functions.orders import APPROVED, PURCHASED, delivery_date_keys, d
 from starloom.functions.reviews import ANSWERED, CREATED, has_comment, is_negative, review_date_keys
 from starloom.operators.aggregates import named
 from starloom.operators.joins import lookup, lookup_key, lookup_role_keys
-from starloom.operators.ordering import with_dense_key
+from starloom.operators.ordering import numbered_with_parents, with_dense_key
 from starloom.schemas import conform
 
 
@@ -49,20 +48,21 @@ def fact_sale(
     items: DataFrame, orders: DataFrame, order_dim: DataFrame, seller_dim: DataFrame, product_dim: DataFrame
 ) -> DataFrame:
     """One row per order item, dated by the order's approval, with the hour of its purchase."""
-    headers = _order_headers(orders, order_dim, sale_times(), "order_key", "customer_key")
+    headers = [order_dim.select("order_id", "order_key", "customer_key"), _times(orders, sale_times())]
     sales = lookup_key(items, current_rows(seller_dim), "seller_id", "seller_key")
     sales = lookup_key(sales, product_dim, "product_id", "product_key")
-    sales = lookup(sales, headers, "order_id")
-    return conform(with_dense_key(sales, "sale_sk", ["order_id", "order_item_id"], origin=items), schemas.FACT_SALE)
+    sales = numbered_with_parents(sales, "sale_sk", ["order_id", "order_item_id"], headers, origin=items)
+    return conform(sales, schemas.FACT_SALE)
 
 
 def fact_payment(
     payments: DataFrame, orders: DataFrame, order_dim: DataFrame, payment_type_dim: DataFrame
 ) -> DataFrame:
     """One row per payment, dated by the order's approval. It is apart from sales so that neither multiplies."""
-    headers = _order_headers(orders, order_dim, {"payment_date_key": dates.date_key(APPROVED)}, "order_key")
-    paid = lookup(lookup_key(payments, payment_type_dim, "payment_type", "payment_type_key"), headers, "order_id")
-    paid = with_dense_key(paid, "payment_sk", ["order_id", "payment_sequential"], origin=payments)
+    dated = _times(orders, {"payment_date_key": dates.date_key(APPROVED)})
+    headers = [order_dim.select("order_id", "order_key"), dated]
+    paid = lookup_key(payments, payment_type_dim, "payment_type", "payment_type_key")
+    paid = numbered_with_parents(paid, "payment_sk", ["order_id", "payment_sequential"], headers, origin=payments)
     return conform(paid, schemas.FACT_PAYMENT)
 
 
@@ -77,13 +77,14 @@ def fact_delivery(
 ) -> DataFrame:
     """One row per delivered order, even without a delivery time: timing, one seller and both locations."""
     timed = orders.filter(is_delivered()).withColumns(delivery_date_keys() | delivery_measures())
-    deliveries = timed.join(order_dim.select("order_id", "order_key"), "order_id", "left")
-    deliveries = deliveries.join(order_parcels(items, products), "order_id", "left")
     sellers = _located(current_rows(seller_dim), geo_dim, "geo_seller_key")
     customers = _located(customer_dim, geo_dim, "geo_customer_key")
-    deliveries = lookup(deliveries, sellers.select("seller_id", "seller_key", "geo_seller_key"), "seller_id")
-    deliveries = lookup(deliveries, customers.select("customer_id", "customer_key", "geo_customer_key"), "customer_id")
-    return conform(with_dense_key(deliveries, "delivery_sk", ["order_id"], origin=timed), schemas.FACT_DELIVERY)
+    parcels = order_parcels(items, products)
+    parcels = lookup(parcels, sellers.select("seller_id", "seller_key", "geo_seller_key"), "seller_id")
+    headers = [order_dim.select("order_id", "order_key"), parcels.drop("seller_id")]
+    deliveries = lookup(timed, customers.select("customer_id", "customer_key", "geo_customer_key"), "customer_id")
+    deliveries = numbered_with_parents(deliveries, "delivery_sk", ["order_id"], headers, origin=timed)
+    return conform(deliveries, schemas.FACT_DELIVERY)
 
 
 def fact_reviews(reviews: DataFrame, order_dim: DataFrame) -> DataFrame:
@@ -104,11 +105,8 @@ def fact_reviews(reviews: DataFrame, order_dim: DataFrame) -> DataFrame:
     return conform(described, schemas.FACT_REVIEWS)
 
 
-def _order_headers(orders: DataFrame, order_dim: DataFrame, times: Mapping[str, Column], *keys: str) -> DataFrame:
-    """Per order, in one shuffle: ``keys`` from the dimension, and ``times`` from the orders, which may be newer."""
-    timed = orders.select("order_id", *named(times))
-    both = order_dim.select("order_id", *keys).unionByName(timed, allowMissingColumns=True)
-    return both.groupBy("order_id").agg(*(F.min(name).alias(name) for name in [*keys, *times]))
+def _times(orders: DataFrame, times: dict[str, Column]) -> DataFrame:
+    return orders.select("order_id", *named(times))
 
 
 def _located(party_dim: DataFrame, geo_dim: DataFrame, role_key: str) -> DataFrame:
