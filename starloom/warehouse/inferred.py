@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.functions import any_null, codes, dates, holds
 from starloom.operators.aggregates import stack, sum_where
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, matching
 from starloom.operators.ordering import with_dense_key
 from starloom.scratch import materialize
 from starloom.session import side_by_side
@@ -44,7 +44,8 @@ FACT_COUNTS = {
 def infer_members(staging: TableFolder, warehouse: TableFolder) -> DataFrame:
     """Add the placeholders, fill in the keys that they resolve, and return ``placeholder_report``."""
     side_by_side(warehouse.spark, lambda kind: _add_placeholders(kind, staging, warehouse), MEMBERS)
-    orders, items = staging.read("stg_orders"), staging.read("stg_items")
+    orders = _behind_gaps(staging.read("stg_orders"), ["order_id"], ["customer"], warehouse)
+    items = _behind_gaps(staging.read("stg_items"), ["order_id", "order_item_id"], ["seller", "product"], warehouse)
 
     def found_by(kind: str, rows: DataFrame, *grain: str) -> DataFrame:
         """The placeholder key for each value of ``grain`` whose least id in ``rows`` is a placeholder's."""
@@ -70,8 +71,10 @@ def placeholder_report(warehouse: TableFolder) -> DataFrame:
 
     def report(kind: str) -> DataFrame:
         key = f"{kind}_key"
+        # Placeholders have their dimension's last keys, so few other rows are counted.
+        is_late = F.col(key) >= F.lit(_placeholders(kind, warehouse).agg(F.min(key)).first()[0])
         uses = stack(
-            warehouse.read(fact).groupBy(key).agg(F.lit(fact).alias("fact"), F.count("*").alias("rows"))
+            warehouse.read(fact).filter(is_late).groupBy(key).agg(F.lit(fact).alias("fact"), F.count("*").alias("rows"))
             for fact in FACT_COUNTS
             if key in schemas.WAREHOUSE[fact].names
         )
@@ -114,6 +117,17 @@ def _add_placeholders(kind: str, staging: TableFolder, warehouse: TableFolder) -
     warehouse.replace(table, members.unionByName(described, allowMissingColumns=True))
 
 
+def _behind_gaps(rows: DataFrame, grain: list[str], kinds: list[str], warehouse: TableFolder) -> DataFrame:
+    """Store the ids in the staged ``rows`` of those orders for which some table lacks a key of one of ``kinds``."""
+    gaps = stack(
+        warehouse.read(table).filter(any_null(keys)).select("order_id")
+        for table in ("dim_order", *FACT_COUNTS)
+        if (keys := [f"{kind}_key" for kind in kinds if f"{kind}_key" in schemas.WAREHOUSE[table].names])
+    )
+    ids = rows.select(*grain, *(f"{kind}_id" for kind in kinds))
+    return materialize(matching(ids, materialize(gaps.distinct(), "gaps"), "order_id"), "unresolved")
+
+
 def _fill_keys(table: str, sources: list[DataFrame], warehouse: TableFolder) -> None:
     """Fill null keys from ``sources``, whose last column is a key and whose others find the row.
 
