@@ -36,7 +36,8 @@ class SaleFact:
         """Start over from a full extract, with the rows that a full refresh gives."""
         side_by_side(self.folder.spark, lambda table: table.load(orders), [self.orders, self.order_dim])
         accounts = lookup_key(orders, self.folder.read("dim_customer"), "customer_id", "customer_key")
-        order_keys = self.order_dim.read().join(accounts.select("order_id", "customer_key"), "order_id")
+        customer_keys = accounts.select("order_id", "customer_key")
+        order_keys = self.order_dim.read().unionByName(customer_keys, allowMissingColumns=True)
         sellers, products = self.folder.read("dim_seller"), self.folder.read("dim_product")
         self.table.replace(unchanged(facts.fact_sale(items, orders, order_keys, sellers, products)))
 

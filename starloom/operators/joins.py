@@ -1,7 +1,7 @@
 """Joins from many rows to one.
 
-Nothing here forces a broadcast. Dimensions grow with the business, so Spark broadcasts a side only when
-its measured size allows and shuffles otherwise.
+No table is forced into a broadcast. Dimensions grow with the business, so Spark broadcasts a side only when
+its measured size allows and shuffles otherwise. Only Bloom filters, whose size is bounded, always are.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_number
+from starloom.session import broadcast_limit, estimated_bytes
+
+FILTER_WORDS = 1 << 19
 
 _ROUTE = "_route"
 
@@ -30,9 +33,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 def matching(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     """The rows of a large ``table`` whose keys occur in a stored ``batch``.
 
-    An outer join from the batch would shuffle the whole table. This only scans it, if the batch is small.
+    An outer join from the batch would shuffle the whole table. This only scans it if the batch can be broadcast,
+    and otherwise shuffles just the rows that pass a Bloom filter of the batch.
     """
-    return lookup(table, batch.select(*keys).distinct(), keys, "left_semi")
+    wanted = batch.select(*keys).distinct()
+    if _is_large(wanted):
+        table = _sifted(table, batch, keys, "left_semi")
+    return lookup(table, wanted, keys, "left_semi")
+
+
+def not_matching(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a stored ``table`` that ``matching`` leaves out, with as little shuffling."""
+    if not _is_large(batch.select(*keys)):
+        return table.join(batch, list(keys), "left_anti")
+    doubtful = _sifted(table, batch, keys, "left_semi")
+    return doubtful.join(batch, list(keys), "left_anti").unionByName(_sifted(table, batch, keys, "left_anti"))
 
 
 def lookup_key(rows: DataFrame, dimension: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
@@ -84,6 +99,23 @@ def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, day: str) -> Dat
     return matched.select(*rows.columns, *(valid[name].alias(name) for name in attributes))
 
 
+def _is_large(keys: DataFrame) -> bool:
+    """Whether a join may have to shuffle ``keys``, leaving room for the column that ``lookup`` adds."""
+    return 1.5 * estimated_bytes(keys) > broadcast_limit(keys.sparkSession)
+
+
+def _sifted(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi-join or anti-join ``table`` to a Bloom filter, in which each key of ``batch`` sets three bits of a word."""
+    code = F.xxhash64(*(_as_compared(table, batch, key) for key in keys))
+    word = F.shiftrightunsigned(code, 18) % FILTER_WORDS
+    bits = F.lit(0).cast("long")
+    for shift in (0, 6, 12):
+        position = F.shiftright(code, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return table.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
+
+
 def _as_compared(rows: DataFrame, table: DataFrame, key: str) -> Column:
     """A key in the type that both sides widen to. Equal values of different types have different hashes."""
     if rows.schema[key].dataType == table.schema[key].dataType:

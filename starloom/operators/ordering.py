@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from starloom.functions import ColumnOrName, column, holds
 from starloom.operators.dedup import first_per_key
 from starloom.scratch import materialize
+from starloom.session import estimated_bytes
 
 MAX_RANGES = 32_768
 RANGES_PER_PARTITION = 4
@@ -40,7 +41,7 @@ class Ranges:
         range_count = min(partitions * RANGES_PER_PARTITION, MAX_RANGES - 1)
         keys = rows.select(_sort_key(order_by).alias("key"))
         # The table's size gives a guess at its rows, which saves counting them unless the sample turns out thin.
-        guessed_rows = _estimated_bytes(keys) // GUESSED_ROW_BYTES
+        guessed_rows = estimated_bytes(keys) // GUESSED_ROW_BYTES
         cuts = _sampled_cuts(keys, guessed_rows, range_count)
         if guessed_rows > range_count * SAMPLES_PER_RANGE and len(cuts) < range_count / 2:
             cuts = _sampled_cuts(keys, rows.count(), range_count)
@@ -191,10 +192,6 @@ def _numbered(
     return ranges.attach(rows, parents).select(number.cast("bigint").alias(count.name), "*").drop(_RANGE)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _sampled_cuts(keys: DataFrame, row_count: int, range_count: int) -> list[str]:
     """At most ``range_count`` keys in order, as JSON, from a sample that is bounded even if ``row_count`` is wrong."""
     size = range_count * SAMPLES_PER_RANGE

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from starloom import files
 from starloom.operators.aggregates import stack
-from starloom.operators.joins import matching
+from starloom.operators.joins import matching, not_matching
 from starloom.schemas import conform
 from starloom.sources.tables import TableFolder, local_table, write_counted
 
@@ -53,7 +53,7 @@ class KeyedTable:
         if len(live) <= 1:
             return base
         deltas = self._rows(live[1:])
-        return self._newest(deltas).unionByName(base.join(deltas, list(self.key), "left_anti"))
+        return self._newest(deltas).unionByName(not_matching(base, deltas, *self.key))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are all or some of the key."""
