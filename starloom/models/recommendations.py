@@ -10,7 +10,7 @@ instead of ids: ``buyer`` is arbitrary, and ``product`` is the rank among the be
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import dates
@@ -30,6 +30,9 @@ SHRINKAGE_LINKS = 20
 # What the best seller scores without any evidence from the buyer; the product of rank n scores an n-th of it.
 BEST_SELLER_SCORE = 0.01
 
+# A buyer's candidates are ranked in one more share for every so many products that they own.
+OWNED_PER_SHARE = 1_000
+
 
 def recommend(
     items: DataFrame,
@@ -42,13 +45,14 @@ def recommend(
     """Write ``recommendations`` learned from purchases before the cutoff, and ``metrics`` from those after."""
     dated = with_buyer(orders.dropna(subset=[PURCHASED]), customers)
     purchases = lookup(items.dropna(subset=["product_id"]), dated, "order_id", "inner")
-    firsts = materialize(purchases.groupBy(BUYER, "product_id").agg(F.min(PURCHASED).alias(PURCHASED)), "purchases")
+    firsts = purchases.groupBy(BUYER, "product_id").agg(F.min(PURCHASED).alias(PURCHASED))
+    firsts = materialize(firsts, "purchases", "zstd")
     is_past = dates.day_of(PURCHASED) < cutoff
     buyers = materialize_numbered(firsts.filter(is_past).groupBy(BUYER).agg(F.count("*").alias("owned")), "buyer")
     popularity = materialize(firsts.filter(is_past).groupBy("product_id").count(), "popularity")
     products = with_dense_key(popularity, "product", [-F.col("count"), "product_id"]).drop("count")
     numbered = lookup(lookup(firsts, buyers, BUYER, "inner"), products, "product_id").drop(BUYER, "product_id")
-    numbered = materialize(numbered, "purchases")
+    numbered = materialize(numbered, "purchases", "zstd")
     owned, later = numbered.filter(is_past), numbered.filter(~is_past)
 
     chosen = _best_by_steps(buyers, owned, _steps(owned), count)
@@ -78,19 +82,21 @@ def _best_by_steps(buyers: DataFrame, owned: DataFrame, steps: DataFrame, count:
     No step beyond the first ``owned + count`` can matter, as ``count`` of those lead to new products.
     """
     spans = steps.groupBy("product").agg((F.min("step") - 1).alias("before"), F.count("*").alias("steps"))
-    next_best = steps.select("product", (F.col("step") - count - 1).alias("before"), F.col("score").alias("next_best"))
-    spans = materialize(spans.join(next_best, ["product", "before"], "left"), "spans")
+    leading = lookup(steps, spans, "product").withColumn("rank", F.col("step") - F.col("before"))
+    spans = leading.filter(F.col("rank") <= count + 1).groupBy(*spans.columns)
+    best = F.collect_list(F.when(F.col("rank") <= count, F.struct(F.col("companion").alias("product"), "score")))
+    next_best = F.max(F.when(F.col("rank") > count, F.col("score")))
+    spans = materialize(spans.agg(best.alias("best"), next_best.alias("next_best")), "spans", "zstd")
     starts = lookup(owned, spans, "product", "inner")
 
-    def reached(rows: DataFrame, depth: Column) -> DataFrame:
-        ranks = repeat_rows(rows.select("buyer", "owned", "before", "steps"), F.least("steps", depth), "rank")
-        taken = lookup(ranks.withColumn("step", F.col("before") + F.col("rank")), steps, "step")
-        return taken.withColumn("product", F.col("companion"))
-
-    likely = materialize(_best_new(buyers, owned, count, reached(starts, F.lit(count))), "likely")
+    likely = _best_new(buyers, owned, count, starts.select("buyer", "owned", F.inline("best")))
     last_places = likely.filter(F.col("position") == count).select("buyer", "score")
     undecided = lookup(starts, last_places, "buyer", "inner").filter(F.col("next_best") >= F.col("score"))
-    return materialize(_best_of(owned, count, likely, reached(undecided, F.col("owned") + count)), "chosen")
+    depth = F.least("steps", F.col("owned") + count)
+    ranks = repeat_rows(undecided.select("buyer", "owned", "before", "steps"), depth, "rank")
+    ranks = ranks.filter(F.col("rank") > count)
+    further = lookup(ranks.withColumn("step", F.col("before") + F.col("rank")), steps, "step")
+    return _best_of(owned, count, likely, further.withColumn("product", F.col("companion")))
 
 
 def _best_new(buyers: DataFrame, owned: DataFrame, count: int, *related: DataFrame) -> DataFrame:
@@ -100,14 +106,20 @@ def _best_new(buyers: DataFrame, owned: DataFrame, count: int, *related: DataFra
 
 
 def _best_of(owned: DataFrame, count: int, *candidates: DataFrame) -> DataFrame:
+    """The stored best candidates. They are shuffled once, and only buyers with several shares are ranked again."""
     vetoes = owned.withColumn("score", F.lit(float("inf")))
+    shares, ranking = F.floor(F.col("owned") / OWNED_PER_SHARE) + 1, [F.desc("score"), F.asc("product")]
     scores = (
-        stack(rows.select("buyer", "product", "score") for rows in (*candidates, vetoes))
-        .groupBy("buyer", "product")
-        .agg(F.max("score").alias("score"))
+        stack(rows.select("buyer", "owned", "product", "score") for rows in (*candidates, vetoes))
+        .withColumn("share", F.when(shares > 1, F.col("product") % shares))
+        .repartition("buyer", "share")
+        .groupBy("buyer", "share", "product")
+        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
         .filter(F.col("score") < float("inf"))
     )
-    return top_per_key(scores, ["buyer"], [F.desc("score"), F.asc("product")], count, "position")
+    best = materialize(top_per_key(scores, ["buyer", "share"], ranking, count, "position"), "best", "zstd")
+    merged = top_per_key(best.filter(F.isnotnull("share")), ["buyer"], ranking, count, "position")
+    return best.filter(F.isnull("share")).unionByName(merged).drop("share")
 
 
 def _hit_rates(bought_later: DataFrame, **lists: DataFrame) -> dict[str, float | None]:
