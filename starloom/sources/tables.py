@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 SUFFIX = ".parquet"
 SUPERSEDED = "_superseded"
+CODEC_SETTING, CODEC = "spark.sql.parquet.compression.codec", "zstd"
 
 
 def local_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence[object]] = ()) -> DataFrame:
@@ -28,9 +29,9 @@ def local_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence
 
 
 def write_counted(rows: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Write Parquet and return the number of rows, counted on their way out."""
-    written = Observation()
-    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    """Write Parquet and return the number of rows, counted on their way out. The session may name the codec."""
+    written, codec = Observation(), rows.sparkSession.conf.get(CODEC_SETTING, None) or CODEC
+    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path, compression=codec)
     return written.get["rows"]
 
 
