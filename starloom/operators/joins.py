@@ -23,10 +23,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Adaptive execution splits an oversized join partition only if both inputs come straight from a shuffle
     and nothing later relies on the join's partitioning. A neighbouring join or aggregate on the same key
     would share that partitioning and silently keep the hot key in one task. The extra, derived join column
-    gives this join shuffles of its own, so it can always be split.
+    gives this join shuffles of its own, so it can always be split. It is nearly always false, and so takes no
+    room in a compressed shuffle.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*(_as_compared(rows, table, key) for key in keys)).alias(_ROUTE)
+    route = (F.hash(*(_as_compared(rows, table, key) for key in keys)) == 0).alias(_ROUTE)
     return rows.select("*", route).join(table.select("*", route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
