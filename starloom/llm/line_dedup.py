@@ -202,7 +202,7 @@ def _near_repeats(lines: DataFrame, budget: EditBudget) -> DataFrame:
 def _long_near_repeats(docs: DataFrame, copies: DataFrame, budget: EditBudget, min_length: int) -> DataFrame:
     """The ``place`` of each line but ``copies`` that is near an earlier one, where either is allowed extra edits."""
     copied = copies.groupBy("place.document").agg(F.collect_set("place.line_no").alias("copied"))
-    texts = lookup(docs.select(identity(), "text"), copied, "document")
+    texts = docs.select(identity(), "text").dropDuplicates(["document"]).join(copied, "document", "left")
 
     def originals(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("copied", F.array()))

@@ -174,3 +174,9 @@ def test_a_shared_ending_is_skipped_like_a_shared_start():
 
     assert within_edits(line, f"X{line[1:]}", 1)
     assert seconds(f"X{line[1:]}") < 5 * seconds(f"{line[:-1]}X")
+
+
+def test_a_row_that_comes_twice_does_not_repeat_itself(spark):
+    line = prose("twice", 60).replace("\n", " ")
+    docs = documents(spark, [(1, line), (1, line), (2, f"{line}!"), (2, f"{line}!")])
+    assert tuples(dedup_lines(docs), "doc_id", "text") == [(1, line), (1, line), (2, ""), (2, "")]
