@@ -1,17 +1,114 @@
-"""Levenshtein distance up to a limit, by Hyyrö's banded form of Myers' bit-parallel algorithm."""
+"""Levenshtein distance up to a limit, within the band of diagonals that the limit allows.
+
+Many pairs are aligned side by side, by Ukkonen's furthest points on each diagonal. A single pair, or one with a wide
+band, is aligned by Hyyrö's banded form of Myers' bit-parallel algorithm.
+"""
 
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+
+from starloom.llm import arrays
 
 HISTOGRAM_BINS = 32
+BIGRAM_BINS = 256
+BIGRAM_FACTOR = 29
+CELLS_AT_ONCE = 1 << 17
+MOST_EDITS_SIDE_BY_SIDE = 192
+LEAST_PAIRS_SIDE_BY_SIDE = 4
+FIRST_STRIDE, STRIDE = 8, 64
+NO_CODE_POINT = 0x110000
+
+
+def histograms(symbols: np.ndarray, offsets: np.ndarray, bins: int = HISTOGRAM_BINS) -> np.ndarray:
+    """A row for each list that counts its symbols by their low bits, modulo 256."""
+    lengths, counts = np.diff(offsets), np.empty((len(offsets) - 1, bins), np.uint8)
+    for part in arrays.portions(lengths + bins, CELLS_AT_ONCE):
+        cells = np.repeat(np.arange(0, counts[part].size, bins), lengths[part])
+        cells += symbols[offsets[part.start] : offsets[part.stop]] & bins - 1
+        counts[part] = np.bincount(cells, minlength=counts[part].size).reshape(-1, bins)
+    return counts
+
+
+def count_gaps(counts: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """By how much pairs of histograms differ in all. Counting modulo 256 can only make them seem closer."""
+    gaps, step = np.empty(len(first), np.int64), CELLS_AT_ONCE // counts.shape[1]
+    for part in (slice(start, start + step) for start in range(0, len(first), step)):
+        differences = counts.take(first[part], axis=0) - counts.take(second[part], axis=0)
+        gaps[part] = np.abs(differences.view(np.int8)).view(np.uint8).sum(axis=1, dtype=np.uint16)
+    return gaps
+
+
+class Texts:
+    """Texts, none of them null, that are to be compared in many pairs."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.texts = texts.to_pylist()
+        self.lengths = arrays.numbers(pc.utf8_length(texts)).astype(np.int64)
+        self.offsets = arrays.offsets_of(self.lengths + 1)
+        codes = np.frombuffer("\0".join([*self.texts, "\0" * STRIDE]).encode("utf-32-le"), np.uint32)
+        low = codes.astype(np.uint8)
+        bigrams = low[:-1] * BIGRAM_FACTOR + low[1:]
+        bigrams[self.offsets[1:] - 1] = 0
+        self.characters, self.bigrams = histograms(low, self.offsets), histograms(bigrams, self.offsets, BIGRAM_BINS)
+        # The two sides of a comparison end their texts differently, so no match runs past an end.
+        self.left, self.right = codes.copy(), codes.copy()
+        self.left[self.offsets[1:] - 1], self.right[self.offsets[1:] - 1] = NO_CODE_POINT, NO_CODE_POINT + 1
+
+    def may_be_within(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The numbers of the pairs that counts allow. An edit changes two of characters and four of bigrams at most."""
+        surplus = np.abs(self.lengths[first] - self.lengths[second])
+        pairs = np.flatnonzero(surplus <= limits)
+        for counts, per_edit in ((self.characters, 2), (self.bigrams, 4)):
+            pairs = pairs[count_gaps(counts, first[pairs], second[pairs]) + surplus[pairs] <= per_edit * limits[pairs]]
+        return pairs
+
+    def within(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """``within_edits`` for each pair of texts, given by their numbers."""
+        near = np.abs(self.lengths[first] - self.lengths[second]) <= limits
+        is_narrow = (limits <= MOST_EDITS_SIDE_BY_SIDE) & (len(limits) >= LEAST_PAIRS_SIDE_BY_SIDE)
+        narrow = np.flatnonzero(near & is_narrow)
+        for pair in np.flatnonzero(near & ~is_narrow):
+            near[pair] = within_edits(self.texts[first[pair]], self.texts[second[pair]], int(limits[pair]))
+        for pairs in (narrow[part] for part in arrays.portions(limits[narrow] + 1, CELLS_AT_ONCE)):
+            near[pairs] = self._side_by_side(first[pairs], second[pairs], limits[pairs])
+        return near
 
+    def _side_by_side(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Allow one edit after the other, and note how far each diagonal that can still get to the end has come."""
+        ends, surplus = self.lengths[first], self.lengths[second] - self.lengths[first]
+        bands = arrays.offsets_of(2 * limits + 3)
+        main, reached = bands[:-1] + limits + 1, np.full(bands[-1], -1)
+        near, pairs, edits = np.zeros(len(limits), bool), np.arange(len(limits)), 0
+        while len(pairs):
+            spare = limits[pairs] - edits
+            lowest = np.maximum(surplus[pairs] - spare, -np.minimum(edits, ends[pairs]))
+            widths = np.minimum(surplus[pairs] + np.minimum(spare, ends[pairs]), edits) - lowest + 1
+            pair, diagonal = np.repeat(pairs, widths), arrays.spans(lowest, widths)
+            cell = main[pair] + diagonal
+            row = np.maximum(np.maximum(reached[cell], reached[cell + 1]) + 1, reached[cell - 1])
+            row = np.minimum(row, ends[pair] + np.minimum(surplus[pair] - diagonal, 0))
+            left, right = self.offsets[first][pair] + row, self.offsets[second][pair] + row + diagonal
+            reached[cell] = row + self._matching(left, right)
+            near[pairs] = reached[main[pairs] + surplus[pairs]] == ends[pairs]
+            pairs, edits = pairs[~near[pairs] & (spare > 0)], edits + 1
+        return near
 
-def histograms(texts: list[str]) -> np.ndarray:
-    """A row of character counts for each text. An edit lowers one count and raises one at most."""
-    bins = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32) % HISTOGRAM_BINS
-    cells = np.repeat(np.arange(len(texts)) * HISTOGRAM_BINS, [len(text) for text in texts]) + bins
-    return np.bincount(cells, minlength=len(texts) * HISTOGRAM_BINS).reshape(-1, HISTOGRAM_BINS)
+    def _matching(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How many code points in a row are equal from each two positions on."""
+        equal = self.left[left] == self.right[right]
+        matched, going, stride = equal.astype(np.int64), np.flatnonzero(equal), FIRST_STRIDE
+        ours, theirs = sliding_window_view(self.left, STRIDE), sliding_window_view(self.right, STRIDE)
+        while len(going):
+            differs = ours[left[going] + matched[going], :stride] != theirs[right[going] + matched[going], :stride]
+            run = differs.argmax(axis=1)
+            unbroken = (run == 0) & ~differs[:, 0]
+            matched[going] += run + stride * unbroken
+            going, stride = going[unbroken], STRIDE
+        return matched
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:

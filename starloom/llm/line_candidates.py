@@ -4,6 +4,9 @@ A line has a key for every few characters, and the larger the corpus, the more o
 first travel alone, cut to as few bits as tell them apart, and only the shared ones come back. Under those a line is
 listed with its length and character counts, which rule out nearly all chance meetings of moderate lines. Very long
 lines have alike counts, but must meet under several keys. None of the three tests loses a similar pair.
+
+Lines from one template, or with a passage in common, pass those tests in nearly all their pairs. Such crowded lines
+are therefore on offer by the pack: a line finds the packs that could hold a partner, not each of their lines.
 """
 
 from collections.abc import Iterator
@@ -16,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.edit_distance import HISTOGRAM_BINS, histograms
-from starloom.llm.line_segments import EditBudget, anchor_keys
+from starloom.llm.edit_distance import HISTOGRAM_BINS, count_gaps, histograms
+from starloom.llm.line_segments import EditBudget, anchor_keys, symbols_of
 from starloom.scratch import materialize, stores_only_its_result
 
 CHARS_PER_KEY = 2
@@ -30,13 +33,24 @@ LEAST_RANGES = 16
 OFFERS_PER_TILE = 2048
 PAIRS_AT_ONCE = 1 << 16
 
-# A line is crowded if this share of its keys is each in more than so many lines.
-CROWDED_SHARE = 0.125
+# A key is common if it is in more than so many lines. A line is crowded if that holds for this share of its keys,
+# or for so many of its anchors and half of those that a partner needs.
 CROWDED_LINES = 16
+CROWDED_SHARE = 0.125
+CROWDED_ANCHORS = 4
 
 ASKS, OFFERS = 1, 2
 SHARED = np.dtype([("key", "i8"), ("line", "u2"), ("anchors", "i4"), ("tiles", "i4")])
-PROFILE = np.dtype([("line_id", "i8"), ("turn", "i8"), ("length", "i4"), ("histogram", "u1", HISTOGRAM_BINS)])
+PROFILE = np.dtype(
+    [
+        ("line_id", "i8"),
+        ("pack", "i8"),
+        ("turn", "i8"),
+        ("length", "i4"),
+        ("needed", "i4"),
+        ("histogram", "u1", HISTOGRAM_BINS),
+    ]
+)
 ENTRY = np.dtype([("tile", "u4"), ("anchors", "i4"), ("role", "u1"), ("profile", f"V{PROFILE.itemsize}")])
 
 
@@ -55,7 +69,10 @@ def in_blocks(lines: DataFrame) -> DataFrame:
 
 @stores_only_its_result
 def shared_keys(lines: DataFrame, budget: EditBudget) -> DataFrame:
-    """Per ``block`` of distinct lines: the keys that could lead them to a partner, and the ``crowded`` lines' ids."""
+    """Per ``block`` of distinct lines: the keys that could lead them to a partner, and the ``crowded`` lines.
+
+    A crowded line's ``family`` is the least of its common keys, which alike lines tend to agree on.
+    """
     key_count = (lines.agg(F.sum("length")).first()[0] or 0) // CHARS_PER_KEY
     bits = min(key_count.bit_length() + SPARE_KEY_BITS, 62 - LINE_BITS)
     range_count = max(key_count // KEYS_PER_RANGE + 1, LEAST_RANGES)
@@ -76,23 +93,29 @@ def shared_keys(lines: DataFrame, budget: EditBudget) -> DataFrame:
     answers = questions.groupBy("range").applyInArrow(_answer, "block long, keys binary, totals binary")
     answers = materialize(answers, "shared-keys", "zstd")
     blocks = lines.select("block", "line_id", "turn", "line").groupBy("block").cogroup(answers.groupBy("block"))
-    return blocks.applyInArrow(describe, "block long, shared binary, profiles binary, n_keys long, crowded array<long>")
+    schema = "block long, shared binary, profiles binary, n_keys long, crowded array<struct<line_id:long,family:long>>"
+    return blocks.applyInArrow(describe, schema)
+
 
+def candidate_pairs(shared: DataFrame, packed: DataFrame, budget: EditBudget) -> DataFrame:
+    """Pairs of ``line_id`` and ``pack`` that give each open line all near lines of no later ``turn`` in other packs.
 
-def candidate_pairs(shared: DataFrame, settled: DataFrame, budget: EditBudget) -> DataFrame:
-    """Pairs of ``line_id`` and ``partner`` that give each unsettled line all near lines of no later ``turn``."""
+    ``packed`` lists the crowded lines with their negative ``pack`` and whether they are ``open``. Any other line is
+    open, and is a pack by itself under its own id.
+    """
     range_count = max((shared.agg(F.sum("n_keys")).first()[0] or 0) // ENTRIES_PER_RANGE + 1, LEAST_RANGES)
 
-    def enter(block: pa.Table, closed: pa.Table) -> pa.Table:
-        return _entries(block, arrays.numbers(closed["line_id"]), range_count)
+    def enter(block: pa.Table, crowded: pa.Table) -> pa.Table:
+        return _entries(block, crowded, range_count)
 
     def meet(entries: pa.Table) -> pa.Table:
         return _meetings(arrays.from_binary(entries["entries"], ENTRY)[0], budget)
 
-    blocks = shared.drop("crowded").groupBy("block").cogroup(settled.select("block", "line_id").groupBy("block"))
+    packed = packed.select("block", "line_id", "pack", "open")
+    blocks = shared.drop("crowded").groupBy("block").cogroup(packed.groupBy("block"))
     entries = blocks.applyInArrow(enter, "range long, entries binary")
-    met = entries.groupBy("range").applyInArrow(meet, "line_id long, partner long, anchors long, needed long")
-    pairs = met.groupBy("line_id", "partner").agg((F.sum("anchors") >= F.max("needed")).alias("enough"))
+    met = entries.groupBy("range").applyInArrow(meet, "line_id long, pack long, anchors long, needed long")
+    pairs = met.groupBy("line_id", "pack").agg((F.sum("anchors") >= F.min("needed")).alias("enough"))
     return pairs.filter("enough").drop("enough")
 
 
@@ -182,14 +205,26 @@ def _described(block: pa.Table, answers: pa.Table, budget: EditBudget, bits: int
     keys, lines, anchors = _distinct_keys(np.concatenate(likely))
     which, at = _found(keys, useful)
     totals = arrays.from_varints(answers["totals"])[0][first[at]]
-    tiles = (totals - 1) // OFFERS_PER_TILE + 1
-    shared = np.rec.fromarrays([keys[which], lines[which], anchors[which], tiles], SHARED)
-
-    counts = np.concatenate([histograms(texts[portion].to_pylist()) for portion in _cached_slices(texts)])
-    lengths = counts.sum(axis=1)
-    profiles = np.rec.fromarrays([line_ids, arrays.numbers(block["turn"]), lengths, counts.astype(np.uint8)], PROFILE)
-    n_common = np.bincount(shared["line"][totals > CROWDED_LINES], minlength=len(texts))
-    crowded = line_ids[n_common * CHARS_PER_KEY >= CROWDED_SHARE * lengths]
+    keys, lines, anchors, is_common = keys[which], lines[which], anchors[which], totals > CROWDED_LINES
+
+    symbols, offsets = symbols_of(texts)
+    lengths = np.diff(offsets)
+    needed = budget.segments(lengths) - budget.of(lengths)
+    n_common = np.bincount(lines[is_common], minlength=len(texts))
+    common_anchors = np.bincount(lines[is_common], anchors[is_common], len(texts)).astype(np.int64)
+    is_crowded = n_common * CHARS_PER_KEY >= CROWDED_SHARE * lengths
+    is_crowded |= common_anchors >= np.maximum(needed // 2, CROWDED_ANCHORS)
+    families = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(families, lines[is_common], keys[is_common])
+    crowded = pa.StructArray.from_arrays([line_ids[is_crowded], families[is_crowded]], ["line_id", "family"])
+
+    # Where the common anchors cannot be enough, every partner is taken to have them and is found by the others.
+    is_granted = common_anchors < needed
+    anchors[is_common & is_granted[lines]] = 0
+    needed -= common_anchors * is_granted
+    shared = np.rec.fromarrays([keys, lines, anchors, (totals - 1) // OFFERS_PER_TILE + 1], SHARED)
+    turns, counts = arrays.numbers(block["turn"]), histograms(symbols, offsets)
+    profiles = np.rec.fromarrays([line_ids, line_ids, turns, lengths, needed, counts], PROFILE)
     return pa.table(
         {
             "block": block["block"][:1],
@@ -201,11 +236,15 @@ def _described(block: pa.Table, answers: pa.Table, budget: EditBudget, bits: int
     )
 
 
-def _entries(block: pa.Table, settled: np.ndarray, range_count: int) -> pa.Table:
-    """A line is on offer in one tile of each of its buckets. Unless it is settled, it asks in all of them."""
-    shared, profiles = arrays.from_binary(block["shared"], SHARED)[0], arrays.from_binary(block["profiles"], PROFILE)[0]
-    is_open = ~np.isin(profiles["line_id"], settled)[shared["line"]]
-    home = (arrays.mix(profiles["line_id"].astype(np.uint64)) >> 1).view(np.int64)[shared["line"]] % shared["tiles"]
+def _entries(block: pa.Table, crowded: pa.Table, range_count: int) -> pa.Table:
+    """A line is on offer in one tile of each of its buckets, as is its whole pack. If open, it asks in all of them."""
+    shared = arrays.from_binary(block["shared"], SHARED)[0]
+    profiles = arrays.from_binary(block["profiles"], PROFILE)[0].copy()
+    by_id, is_open = np.argsort(profiles["line_id"]), np.ones(len(profiles), bool)
+    packed = by_id[np.searchsorted(profiles["line_id"][by_id], arrays.numbers(crowded["line_id"]))]
+    profiles["pack"][packed], is_open[packed] = arrays.numbers(crowded["pack"]), arrays.numbers(crowded["open"])
+    is_open = is_open[shared["line"]]
+    home = (arrays.mix(profiles["pack"].astype(np.uint64)) >> 1).view(np.int64)[shared["line"]] % shared["tiles"]
     copies = np.where(is_open, shared["tiles"], 1)
     source, part = arrays.owners(arrays.offsets_of(copies)), arrays.spans(np.where(is_open, 0, home), copies)
     tiles = arrays.mix(arrays.mix(shared["key"][source].view(np.uint64)) + part.view(np.uint64))
@@ -220,30 +259,44 @@ def _entries(block: pa.Table, settled: np.ndarray, range_count: int) -> pa.Table
 
 
 def _meetings(entries: np.ndarray, budget: EditBudget) -> pa.Table:
-    """The pairs of a tile that lengths and character counts allow, with the anchors that the longer line has there.
+    """The lines and packs of a tile that lengths and character counts allow, with the longer line's anchors there.
 
-    Counts are kept modulo 256, which can only make two lines seem closer.
+    The lines of a pack that have one length make one offer. It has the counts of one of them, and allows for how far
+    those of the others stray from these.
     """
     profiles = entries["profile"].copy().view(PROFILE)
-    seats = entries["tile"].astype(np.int64) << 31 | profiles["length"]
+    seats, roles = entries["tile"].astype(np.int64) << 31 | profiles["length"], entries["role"].copy()
+    line_ids, packs, turns, lengths, needed, counts = (profiles[name].copy() for name in PROFILE.names)
+    anchors, edits = entries["anchors"].astype(np.int64), budget.of(lengths.astype(np.int64))
     order = np.argsort(seats)
-    seats, roles, anchors = seats[order], entries["role"][order], entries["anchors"][order].astype(np.int64)
-    line_ids, lengths = profiles["line_id"][order], profiles["length"][order].astype(np.int64)
-    turns, counts, edits = profiles["turn"][order], profiles["histogram"][order], budget.of(lengths)
-    needed, found = budget.segments(lengths) - edits, [np.zeros((4, 0), np.int64)]
-    for own_role, other_role in ((ASKS, OFFERS), (OFFERS, ASKS)):
-        indexed, others = np.flatnonzero((roles & own_role > 0) & (anchors > 0)), np.flatnonzero(roles & other_role)
-        starts = np.searchsorted(seats[others], seats[indexed] - edits[indexed])
-        sizes = np.searchsorted(seats[others], seats[indexed], "right") - starts
+    order = order[np.argsort(arrays.owners(arrays.runs(seats[order])) << 32 | packs[order] & 0xFFFFFFFF, kind="stable")]
+    askers, members = order[roles[order] & ASKS > 0], order[roles[order] & OFFERS > 0]
+    starts = np.flatnonzero(np.diff(seats[members], prepend=-1) | np.diff(packs[members], prepend=0))
+    offers = members[starts]
+    strays = count_gaps(counts, members, np.repeat(offers, np.diff(starts, append=len(members))))
+    stray, offer_anchors = np.maximum.reduceat(strays, starts), np.maximum.reduceat(anchors[members], starts)
+    offer_turns, offer_needs = np.minimum.reduceat(turns[members], starts), np.minimum.reduceat(needed[members], starts)
+
+    found = [np.zeros((4, 0), np.int64)]
+    sides = (askers, offers, anchors[askers], needed[askers]), (offers, askers, offer_anchors, offer_needs)
+    for own, others, own_anchors, own_needs in sides:
+        indexed = np.flatnonzero(own_anchors)
+        firsts = np.searchsorted(seats[others], (seats - edits)[own[indexed]])
+        sizes = np.searchsorted(seats[others], seats[own[indexed]], "right") - firsts
         for portion in arrays.portions(sizes, PAIRS_AT_ONCE):
-            longer = np.repeat(indexed[portion], sizes[portion])
-            shorter = others[arrays.spans(starts[portion], sizes[portion])]
-            asking, offered = (longer, shorter) if own_role == ASKS else (shorter, longer)
-            in_turn = (turns[offered] <= turns[asking]) & (line_ids[offered] != line_ids[asking])
-            longer, shorter = longer[in_turn], shorter[in_turn]
-            gaps = np.abs((counts.take(longer, axis=0) - counts.take(shorter, axis=0)).view(np.int8)).view(np.uint8)
-            close = gaps.sum(axis=1, dtype=np.uint16) + lengths[longer] - lengths[shorter] <= 2 * edits[longer]
-            longer, shorter = longer[close], shorter[close]
-            asking, offered = (longer, shorter) if own_role == ASKS else (shorter, longer)
-            found.append(np.stack([line_ids[asking], line_ids[offered], anchors[longer], needed[longer]]))
-    return pa.table(list(np.concatenate(found, axis=1)), names=["line_id", "partner", "anchors", "needed"])
+            longer, shorter = np.repeat(indexed[portion], sizes[portion]), arrays.spans(firsts[portion], sizes[portion])
+            asking, offer = (askers[longer], shorter) if own is askers else (askers[shorter], longer)
+            in_turn = (offer_turns[offer] <= turns[asking]) & (packs[offers[offer]] != packs[asking])
+            longer, asking, offer = longer[in_turn], asking[in_turn], offer[in_turn]
+            gaps = count_gaps(counts, asking, offers[offer]) + np.abs(lengths[asking] - lengths[offers[offer]])
+            close = gaps - stray[offer] <= 2 * edits[own[longer]]
+            longer, asking, offered = longer[close], asking[close], offers[offer[close]]
+            found.append(_summed(np.stack([line_ids[asking], packs[offered], own_anchors[longer], own_needs[longer]])))
+    return pa.table(list(_summed(np.concatenate(found, axis=1))), names=["line_id", "pack", "anchors", "needed"])
+
+
+def _summed(meetings: np.ndarray) -> np.ndarray:
+    """Each line and pack once, with all their anchors and the least that are needed."""
+    lines, packs, anchors, needed = meetings[:, np.lexsort(meetings[:2])]
+    at = np.flatnonzero(np.diff(lines, prepend=-1) | np.diff(packs, prepend=0))
+    return np.stack([lines[at], packs[at], np.add.reduceat(anchors, at), np.minimum.reduceat(needed, at)])

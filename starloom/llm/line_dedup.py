@@ -8,7 +8,8 @@ into keys. Those are too many for its text to follow, so it goes only to the par
 
 Copies of a line enter the join once, and one earlier partner settles a line. So the lines of crowded buckets,
 such as those from one template, first meet their neighbours in text order. Buckets that still hold many open short
-lines are split by a second lossless key, and what is crowded even then is spread over tiles. No line loses a partner.
+lines are split by a second lossless key, and what is crowded even then is spread over tiles. Long lines stay in the
+packs in which they met, and an open one is sent once to each pack that could settle it. No line loses a partner.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from starloom.llm import arrays
 from starloom.llm.counting import count_keys, read_counts
 from starloom.llm.documents import from_lines, has_words, identity, lines_of, remove_lines, type_of
-from starloom.llm.edit_distance import histograms, within_edits
+from starloom.llm.edit_distance import Texts
 from starloom.llm.line_candidates import candidate_pairs, in_blocks, shared_keys
 from starloom.llm.line_segments import EditBudget
 from starloom.operators.aggregates import stack, sum_where
@@ -36,6 +37,10 @@ TILE_CHARS = 1 << 20
 CROWDED_PARTS = 2
 SPLIT_DEPTH = 3
 BATCHES_PER_BLOCK = 4
+TILES_PER_BATCH = 4
+ROW_CHARS = 256
+PAIRS_AT_ONCE = 1 << 18
+TRIES_GROWTH = 8
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, per_chars: int = 40) -> DataFrame:
@@ -188,7 +193,8 @@ def _near_repeats(lines: DataFrame, budget: EditBudget) -> DataFrame:
     entries = _in_shared_buckets(lines.select("line_id", "length", F.inline("keys"), F.lit(True).alias("open")))
     found, is_crowded = [], F.col("open_parts") > CROWDED_PARTS
     if not entries.filter(is_crowded).isEmpty():
-        found.append(_among_neighbours(lines.join(entries.filter(is_crowded), "line_id", "left_semi"), budget))
+        crowded = lines.drop("keys").join(entries.filter(is_crowded), "line_id", "left_semi")
+        found.append(_among_neighbours(_in_packs(crowded, "length", "line"), budget))
         entries = _in_shared_buckets(entries.join(found[0], "line_id", "left").withColumn("open", F.isnull("place")))
     for depth in range(SPLIT_DEPTH):
         if entries.filter(is_crowded).isEmpty():
@@ -215,24 +221,28 @@ def _long_near_repeats(docs: DataFrame, copies: DataFrame, budget: EditBudget, m
     if lines.isEmpty():
         return lines.select("place")
     shared = shared_keys(lines, budget)
-    crowded = lines.join(shared.select(F.explode("crowded").alias("line_id")), "line_id", "left_semi")
-    crowded = materialize(crowded, "crowded")
+    crowded = materialize(lines.join(shared.select(F.inline("crowded")), "line_id"), "crowded")
+    crowded = _in_packs(crowded, "family", "length", "line_id")
     settled = _among_neighbours(crowded, budget)
-    pairs = materialize(candidate_pairs(shared, crowded.join(settled, "line_id", "left_semi"), budget), "pairs")
-    return settled.union(_with_partners(pairs, lines, budget)).select("place")
-
-
-def _with_partners(pairs: DataFrame, lines: DataFrame, budget: EditBudget) -> DataFrame:
-    """The lines that their partners settle. A tile holds a line and as many of its partners as fit."""
-    pairs = lookup(pairs, lines.select("line_id", "length"), "line_id", "inner")
-    loads = materialize(pairs.groupBy("line_id").agg(F.sum(_weight()).alias("load")), "loads")
-    batch_count = (loads.agg(F.sum("load")).first()[0] or 0) // (4 * TILE_CHARS) + 1
-    tile = F.xxhash64("line_id", F.pmod(F.xxhash64("partner"), F.ceil(F.col("load") / TILE_CHARS)))
-    tiled = lookup(pairs.drop("length"), loads, "line_id", "inner").withColumn("tile", tile)
-    batch = F.pmod("tile", F.lit(batch_count)).alias("batch")
-    asking = tiled.select("line_id", batch, F.col("tile").alias("asks"))
-    offered = tiled.select(F.col("partner").alias("line_id"), batch, F.col("tile").alias("offers"))
-    return _verified_in_roles(asking.unionByName(offered, allowMissingColumns=True), lines, budget)
+    packed = crowded.drop("place").join(settled, "line_id", "left").withColumn("open", F.isnull("place"))
+    pairs = materialize(candidate_pairs(shared, packed, budget), "pairs")
+    return settled.union(_with_partners(pairs, lines, crowded, budget)).select("place")
+
+
+def _with_partners(pairs: DataFrame, lines: DataFrame, crowded: DataFrame, budget: EditBudget) -> DataFrame:
+    """The lines that the packs they are paired with settle. A tile holds a pack and as many of those lines as fit."""
+    lengths, size = lines.select("line_id", "length"), F.col("length") + ROW_CHARS
+    pairs = lookup(pairs, lengths, "line_id", "inner")
+    parts = pairs.groupBy("pack").agg(F.ceil(F.sum(size) / TILE_CHARS).alias("parts"))
+    asking = lookup(pairs, parts, "pack", "inner")
+    asking = asking.select("line_id", "length", F.xxhash64("pack", F.pmod(F.hash("line_id"), "parts")).alias("asks"))
+    members = lengths.withColumn("pack", F.col("line_id")).union(crowded.select("line_id", "length", "pack"))
+    offered = members.join(parts, "pack").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    offered = offered.select("line_id", "length", F.xxhash64("pack", "part").alias("offers"))
+    seats = materialize(asking.unionByName(offered, allowMissingColumns=True), "seats")
+    batch_count = (seats.agg(F.sum(size)).first()[0] or 0) // (TILES_PER_BATCH * TILE_CHARS) + 1
+    batch = F.pmod(F.coalesce("asks", "offers"), F.lit(batch_count))
+    return _verified_in_roles(seats.withColumn("batch", batch), lines, budget)
 
 
 def _weight() -> Column:
@@ -255,13 +265,16 @@ def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     return materialize(lookup(entries, buckets.filter("useful").drop("useful"), "key", "inner"), "buckets")
 
 
-def _among_neighbours(lines: DataFrame, budget: EditBudget) -> DataFrame:
-    """Store the lines that are settled within one tile of the order by length and text."""
-    order = ["length", "line"]
-    ranked = store_with_running_total(lines.drop("keys"), "through", _weight(), Ranges.sample(lines, order))
-    tile = F.floor(F.col("through") / TILE_CHARS)
-    seated = ranked.withColumns({"batch": tile, "asks": F.array(tile), "offers": F.array(tile)})
-    return materialize(_verified(seated, budget), "settled")
+def _in_packs(lines: DataFrame, *order: str) -> DataFrame:
+    """Store lines with their ``pack``, a stretch of the order that fills a tile. Unlike line ids, it is negative."""
+    ranked = store_with_running_total(lines, "through", _weight(), Ranges.sample(lines, list(order)))
+    return ranked.withColumn("pack", -1 - F.floor(F.col("through") / TILE_CHARS))
+
+
+def _among_neighbours(packed: DataFrame, budget: EditBudget) -> DataFrame:
+    """Store the lines that are settled within their own pack."""
+    seats = {"batch": F.floor(F.col("pack") / TILES_PER_BATCH), "asks": F.array("pack"), "offers": F.array("pack")}
+    return materialize(_verified(packed.withColumns(seats), budget), "settled")
 
 
 def _within_buckets(entries: DataFrame, lines: DataFrame, budget: EditBudget) -> DataFrame:
@@ -317,26 +330,32 @@ def _split_by_alphabet(entries: DataFrame, lines: DataFrame, max_edits: int, dep
 
 
 def _verify_tiles(tiles: pa.Table, budget: EditBudget) -> pa.Table:
-    """Compare each line with the earlier ones whose ``offers`` have a tile that it ``asks``, until one is near.
-
-    An edit changes two character counts at most, which rules most pairs out without aligning them.
-    """
+    """Compare each line with the earlier ones whose ``offers`` have a tile that it ``asks``, until one is near."""
     order = tiles.select(["place"]).flatten().flatten()
     tiles = tiles.take(pc.sort_indices(order, [(name, "ascending") for name in order.column_names]))
-    texts = tiles["line"].to_pylist()
+    texts, count = Texts(arrays.whole(tiles["line"])), len(tiles)
     (asked, asks), (offered, offers) = arrays.from_lists(tiles["asks"]), arrays.from_lists(tiles["offers"])
-    numbered = np.unique(np.concatenate([asked, offered]), return_inverse=True)[1] * len(texts)
+    numbered = np.unique(np.concatenate([asked, offered]), return_inverse=True)[1] * count
     asked, on_offer = numbered[: len(asked)], np.sort(numbered[len(asked) :] + arrays.owners(offers))
-    first_offer = np.searchsorted(on_offer, asked)
-    n_earlier = np.searchsorted(on_offer, asked + arrays.owners(asks)) - first_offer
-    counts, offering = histograms(texts), on_offer % len(texts)
-    allowed, repeats = budget.of(counts.sum(axis=1)), []
-    for later in np.flatnonzero(arrays.sums(n_earlier, asks)).tolist():
-        own = slice(asks[later], asks[later + 1])
-        earlier = np.unique(offering[arrays.spans(first_offer[own], n_earlier[own])])
-        limits = np.maximum(allowed[earlier], allowed[later])
-        close = np.abs(counts[earlier] - counts[later]).sum(axis=1) <= 2 * limits
-        partners = zip(earlier[close].tolist(), limits[close].tolist())
-        if any(within_edits(texts[other], texts[later], limit) for other, limit in partners):
-            repeats.append(later)
-    return tiles.select(["line_id", "place"]).take(pa.array(repeats, pa.int64()))
+    asking, offering, first_offer = arrays.owners(asks), on_offer % count, np.searchsorted(on_offer, asked)
+    n_earlier = np.searchsorted(on_offer, asked + asking) - first_offer
+    is_repeat = np.zeros(count, bool)
+    for own in arrays.portions(n_earlier, PAIRS_AT_ONCE):
+        sizes = n_earlier[own] * ~is_repeat[asking[own]]
+        later, earlier = np.repeat(asking[own], sizes), offering[arrays.spans(first_offer[own], sizes)]
+        is_repeat |= _near_any(texts, later, earlier, budget.of(texts.lengths))
+    return tiles.select(["line_id", "place"]).filter(is_repeat)
+
+
+def _near_any(texts: Texts, later: np.ndarray, earlier: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Whether each text is near one that it is paired with. It is aligned with one, then with ever more at a time."""
+    close = texts.may_be_within(later, earlier, np.maximum(allowed[later], allowed[earlier]))
+    later, earlier = np.divmod(np.unique(later[close] * len(allowed) + earlier[close]), len(allowed))
+    attempt, tried = arrays.spans(0, np.diff(arrays.runs(later))), 1
+    is_near = np.zeros(len(allowed), bool)
+    while len(later):
+        one, other = later[attempt < tried], earlier[attempt < tried]
+        is_near[one[texts.within(one, other, np.maximum(allowed[one], allowed[other]))]] = True
+        left = (attempt >= tried) & ~is_near[later]
+        later, earlier, attempt, tried = later[left], earlier[left], attempt[left], tried * TRIES_GROWTH
+    return is_near

@@ -54,6 +54,15 @@ class EditBudget:
         return int(self.grows_at - self.of(self.grows_at))
 
 
+def symbols_of(lines: pa.Array) -> arrays.Ragged:
+    """A byte for each code point of lines that are not null: its last in UTF-8. That only makes lines more alike."""
+    encoded, _ = arrays.from_binary(lines, np.int8)
+    offsets = arrays.offsets_of(arrays.numbers(pc.utf8_length(lines)))
+    if offsets[-1] < len(encoded):
+        encoded = encoded[np.append(encoded[1:] >= -64, True)]
+    return encoded.view(np.uint8), offsets
+
+
 def anchor_keys(lines: pa.Array, budget: EditBudget) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each key of ``lines``: the number of its line, its hash, and whether it is indexed or only a probe.
 

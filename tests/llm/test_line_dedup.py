@@ -5,6 +5,7 @@ from collections import Counter
 from time import process_time
 from timeit import repeat
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.llm import line_dedup
-from starloom.llm.edit_distance import within_edits
+from starloom.llm.edit_distance import Texts, within_edits
 from starloom.llm.line_dedup import dedup_lines, repeated_lines
 from starloom.llm.line_segments import EditBudget, anchor_keys
 from tests.events import event_log
@@ -180,3 +181,47 @@ def test_a_row_that_comes_twice_does_not_repeat_itself(spark):
     line = prose("twice", 60).replace("\n", " ")
     docs = documents(spark, [(1, line), (1, line), (2, f"{line}!"), (2, f"{line}!")])
     assert tuples(dedup_lines(docs), "doc_id", "text") == [(1, line), (1, line), (2, ""), (2, "")]
+
+
+def test_lines_with_a_passage_in_common_make_no_row_for_each_pair(spark, tmp_path):
+    # The passage and the openings are random letters, made up for the test. All lines have the same letter counts.
+    generator = random.Random(3)
+    passage, opening = ("".join(generator.choices("abcdefghijklmnopqrstuvwxyz ", k=size)) for size in (400, 60))
+    texts = ["".join(generator.sample(opening, len(opening))) + passage for _ in range(800)]
+    docs = documents(spark, enumerate([*texts, *(f"X{text}" for text in texts[:5])]))
+    with event_log(spark, tmp_path) as log:
+        assert tuples(repeated_lines(docs), "doc_id") == [(len(texts) + number,) for number in range(5)]
+    assert log.rows_shuffled < 100 * len(texts)
+
+
+@pytest.mark.parametrize("tile_lines, offers_per_tile", [(3, 2_048), (16, 8)])
+def test_packed_lines_agree_with_comparing_all_pairs(spark, monkeypatch, tile_lines, offers_per_tile):
+    monkeypatch.setattr("starloom.llm.line_candidates.OFFERS_PER_TILE", offers_per_tile)
+    monkeypatch.setattr(line_dedup, "TILE_LINES", tile_lines)
+    # The lines are random letters, made up for the test. Each has a copy that is about at the limit of its edits.
+    generator, letters, lines = random.Random(tile_lines), "abcdefghijklmnop é😀", []
+    passage = "".join(generator.choices(letters, k=400))
+    for shared, own in [(400, 30), (400, 60), (150, 250), (50, 900), (70, 8)] * 30:
+        line = copy = passage[:shared] + "".join(generator.choices(letters, k=own + generator.randrange(3)))
+        for at in sorted(generator.sample(range(len(line)), len(line) // 20 + generator.randrange(2)), reverse=True):
+            copy = copy[:at] + generator.choice(["", "X", f"X{copy[at]}"]) + copy[at + 1 :]
+        lines += [line, copy]
+    generator.shuffle(lines)
+    expected = [
+        (number,)
+        for number, line in enumerate(lines)
+        if any(within_edits(old, line, max(len(old), len(line)) // 20) for old in lines[:number])
+    ]
+
+    assert tuples(repeated_lines(documents(spark, enumerate(lines))), "doc_id") == expected
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.text("ab\0😀", max_size=12), st.text("ab\0😀", max_size=12), st.integers(0, 5)), min_size=4))
+def test_pairs_aligned_side_by_side_agree_with_the_full_table(pairs):
+    texts = Texts(pa.array(["ab" * 50 * (limit % 2) + text for *both, limit in pairs for text in both]))
+    first, limits = 2 * np.arange(len(pairs)), np.array([limit for *_, limit in pairs])
+    expected = [edit_distance(one, other) <= limit for one, other, limit in pairs]
+
+    assert texts.within(first, first + 1, limits).tolist() == expected
+    assert set(np.flatnonzero(expected)) <= set(texts.may_be_within(first, first + 1, limits))
