@@ -1,16 +1,15 @@
 """The pairs of long lines that are worth aligning, found without sending any text to a bucket.
 
 A line has a key for every few characters, and the larger the corpus, the more of them it shares by chance. So keys
-first travel alone, cut to as few bits as tell them apart, and only the shared ones come back. Under those a line is
-listed with its length and character counts, which rule out nearly all chance meetings of moderate lines. Very long
-lines have alike counts, but must meet under several keys. None of the three tests loses a similar pair.
+first travel in about four bytes each, their line's number included, and only the shared ones come back. Under those a
+line is listed with its length and character counts, which rule out nearly all chance meetings of moderate lines. Very
+long lines have alike counts, but must meet under several keys. None of the three tests loses a similar pair.
 
 Lines from one template, or with a passage in common, pass those tests in nearly all their pairs. Such crowded lines
 are therefore on offer by the pack: a line finds the packs that could hold a partner, not each of their lines.
 """
 
 from collections.abc import Iterator
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +22,12 @@ from starloom.llm.edit_distance import HISTOGRAM_BINS, count_gaps, histograms
 from starloom.llm.line_segments import EditBudget, anchor_keys, symbols_of
 from starloom.scratch import materialize, stores_only_its_result
 
-CHARS_PER_KEY = 2
+CHARS_PER_KEY = 3
 SPARE_KEY_BITS = 7
-LINE_BITS = 15
-CACHED_CHARS = 1 << 17
+LINE_BITS = 14
+TAG_BITS = LINE_BITS + 1
+LOW_BITS = 32 - TAG_BITS
+CACHED_CHARS = 1 << 18
 KEYS_PER_RANGE = 1 << 20
 ENTRIES_PER_RANGE = 1 << 17
 LEAST_RANGES = 16
@@ -39,8 +40,11 @@ CROWDED_LINES = 16
 CROWDED_SHARE = 0.125
 CROWDED_ANCHORS = 4
 
+QUESTIONS = "block long, range long, high binary, repeats binary, low binary, profiles binary"
+ANSWERS = "block long, keys binary, tags binary, totals binary, profiles binary"
+
 ASKS, OFFERS = 1, 2
-SHARED = np.dtype([("key", "i8"), ("line", "u2"), ("anchors", "i4"), ("tiles", "i4")])
+SHARED = np.dtype([("key", "i8"), ("line", "u2"), ("anchors", "u1"), ("tiles", "i4")])
 PROFILE = np.dtype(
     [
         ("line_id", "i8"),
@@ -51,20 +55,7 @@ PROFILE = np.dtype(
         ("histogram", "u1", HISTOGRAM_BINS),
     ]
 )
-ENTRY = np.dtype([("tile", "u4"), ("anchors", "i4"), ("role", "u1"), ("profile", f"V{PROFILE.itemsize}")])
-
-
-def in_blocks(lines: DataFrame) -> DataFrame:
-    """Store rows that have a ``line``, each with a ``line_id`` and a ``block`` that holds a few megabytes of them."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.bounded_slices(batches, "line"):
-            for start in range(0, len(batch), 1 << LINE_BITS):
-                block = batch.slice(start, 1 << LINE_BITS)
-                yield block.append_column("block", pa.repeat(block["line_id"][0], len(block)))
-
-    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-    return materialize(numbered.mapInArrow(cut, numbered.withColumn("block", F.col("line_id")).schema), "lines", "zstd")
+ENTRY = np.dtype([("tile", "u4"), ("anchors", "u1"), ("role", "u1"), ("profile", f"V{PROFILE.itemsize}")])
 
 
 @stores_only_its_result
@@ -79,22 +70,14 @@ def shared_keys(lines: DataFrame, budget: EditBudget) -> DataFrame:
     range_width = (1 << bits) // range_count + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in _regrouped(batches):
-            keys, _, anchors = _distinct_keys(np.concatenate(list(_tagged_keys(texts, budget, bits))))
-            edges = np.searchsorted(keys, np.arange(range_count + 1) * range_width)
-            ranges = np.flatnonzero(np.diff(edges))
-            coded = _to_deltas(keys << 1 | (anchors > 0), np.append(edges[ranges], len(keys)))
-            yield pa.record_batch({"block": np.full(len(ranges), block), "range": ranges, "keys": coded})
-
-    def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _described(block, answers, budget, bits)
-
-    questions = lines.select("block", "line").mapInArrow(ask, "block long, range long, keys binary")
-    answers = questions.groupBy("range").applyInArrow(_answer, "block long, keys binary, totals binary")
-    answers = materialize(answers, "shared-keys", "zstd")
-    blocks = lines.select("block", "line_id", "turn", "line").groupBy("block").cogroup(answers.groupBy("block"))
+        for batch in arrays.bounded_slices(batches, "line"):
+            for start in range(0, len(batch), 1 << LINE_BITS):
+                yield _questions(batch.slice(start, 1 << LINE_BITS), budget, bits, range_width)
+
+    questions = lines.select("line_id", "turn", "line").mapInArrow(ask, QUESTIONS)
+    answers = materialize(questions.groupBy("range").applyInArrow(_answer, ANSWERS), "shared-keys", "zstd")
     schema = "block long, shared binary, profiles binary, n_keys long, crowded array<struct<line_id:long,family:long>>"
-    return blocks.applyInArrow(describe, schema)
+    return answers.groupBy("block").applyInArrow(_described, schema)
 
 
 def candidate_pairs(shared: DataFrame, packed: DataFrame, budget: EditBudget) -> DataFrame:
@@ -119,45 +102,73 @@ def candidate_pairs(shared: DataFrame, packed: DataFrame, budget: EditBudget) ->
     return pairs.filter("enough").drop("enough")
 
 
-def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
-    """The lines of each run of one block. A block that is spread over tasks just asks in parts."""
-    pieces = (batch[a:b] for batch in batches for a, b in pairwise(arrays.runs(arrays.numbers(batch["block"]))))
-    for block, own in groupby(pieces, lambda piece: piece["block"][0].as_py()):
-        yield block, pa.concat_arrays([piece["line"] for piece in own])
-
-
-def _cached_slices(texts: pa.Array) -> Iterator[slice]:
-    return arrays.portions(arrays.numbers(pc.binary_length(texts)), CACHED_CHARS)
-
-
 def _tagged_keys(texts: pa.Array, budget: EditBudget, bits: int) -> Iterator[np.ndarray]:
-    """Numbers made of a shortened key, its line and whether it is indexed, for a few lines at a time."""
-    for portion in _cached_slices(texts):
+    """Numbers made of a shortened key and a tag: its line and whether it is indexed. A few lines go at a time."""
+    for portion in arrays.portions(arrays.numbers(pc.binary_length(texts)), CACHED_CHARS):
         owners, hashes, indexed = anchor_keys(texts[portion], budget)
         yield ((hashes >> 64 - bits).view(np.int64) << LINE_BITS | owners + portion.start) << 1 | indexed
 
 
-def _distinct_keys(tagged: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each key once for each line that has it, in order: the key, the line, and how many anchors it stands for."""
+def _questions(block: pa.RecordBatch, budget: EditBudget, bits: int, range_width: int) -> pa.RecordBatch:
+    """A row for each range with its tagged keys, each once for a line. One row also takes the lines' profiles along.
+
+    The low 32 bits go as they are, and the others once for each run. Anchors of a line that have the same key count
+    once, so as many fewer are needed.
+    """
+    line_ids, tagged = arrays.numbers(block["line_id"]), np.concatenate(list(_tagged_keys(block["line"], budget, bits)))
     tagged.sort()
-    repeats = arrays.runs(tagged >> 1)
-    distinct = tagged[repeats[:-1]] >> 1
-    return distinct >> LINE_BITS, distinct & (1 << LINE_BITS) - 1, arrays.sums(tagged & 1, repeats)
+    is_last = np.append(tagged[1:] ^ tagged[:-1] > 1, True)
+    merged = np.bincount(tagged[~is_last] & (1 << TAG_BITS) - 1, minlength=2 * len(block))[1::2]
+    tagged, bounds = tagged[is_last], np.arange(0, (1 << bits) + range_width, range_width) << TAG_BITS
+    edges = np.searchsorted(tagged, bounds)
+    ranges = np.flatnonzero(np.diff(edges))
+    edges, opens = np.append(edges[ranges], len(tagged)), np.ones(len(tagged) + 1, bool)
+    opens[1:-1] = tagged[1:] ^ tagged[:-1] >= 1 << 32
+    opens[edges] = True
+    runs = np.flatnonzero(opens)
+    run_edges = np.searchsorted(runs, edges)
+
+    symbols, offsets = symbols_of(block["line"])
+    lengths, turns = np.diff(offsets), arrays.numbers(block["turn"])
+    needed = np.maximum(budget.segments(lengths) - budget.of(lengths) - merged, 1)
+    profiles = np.rec.fromarrays([line_ids, line_ids, turns, lengths, needed, histograms(symbols, offsets)], PROFILE)
+    carried = [None] * len(ranges)
+    carried[(tagged[-1] >> TAG_BITS) % len(ranges)] = _compressed(profiles)
+    return pa.record_batch(
+        {
+            "block": np.full(len(ranges), line_ids[0]),
+            "range": ranges,
+            "high": _to_deltas(tagged[runs[:-1]] >> 32, run_edges),
+            "repeats": arrays.to_varints(np.diff(runs), run_edges),
+            "low": arrays.to_binary(tagged.astype(np.uint32), edges),
+            "profiles": carried,
+        }
+    )
+
+
+def _compressed(profiles: np.ndarray) -> bytes:
+    """Like bytes of all profiles are put side by side, where they compress best."""
+    planes = profiles.view(np.uint8).reshape(-1, PROFILE.itemsize).T.tobytes()
+    return len(planes).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _expanded(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[4:], int.from_bytes(data[:4]), "zstd"), np.uint8)
+    return planes.reshape(PROFILE.itemsize, -1).T.flatten().view(PROFILE)
 
 
-def _to_deltas(flagged: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """Code non-empty lists of rising keys by their differences. The lowest bit of each is a flag."""
-    deltas = np.diff(flagged >> 1, prepend=0) << 1 | flagged & 1
-    deltas[offsets[:-1]] = flagged[offsets[:-1]]
+def _to_deltas(keys: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Code non-empty lists of rising keys by their differences."""
+    deltas = np.diff(keys, prepend=0)
+    deltas[offsets[:-1]] = keys[offsets[:-1]]
     return arrays.to_varints(deltas, offsets)
 
 
-def _from_deltas(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys, flags and offsets that ``_to_deltas`` coded."""
-    coded, offsets = arrays.from_varints(column)
-    deltas = coded >> 1
+def _from_deltas(column: pa.ChunkedArray) -> np.ndarray:
+    """The keys that ``_to_deltas`` coded."""
+    deltas, offsets = arrays.from_varints(column)
     deltas[offsets[1:-1]] -= arrays.sums(deltas, offsets)[:-1]
-    return np.cumsum(deltas), coded & 1, offsets
+    return np.cumsum(deltas)
 
 
 def _sieve(keys: np.ndarray) -> np.ndarray:
@@ -176,45 +187,42 @@ def _found(keys: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Tell each block those of its keys that are in several lines and indexed in one, with the number of lines."""
-    keys, indexed, offsets = _from_deltas(questions["keys"])
-    ordered = np.sort(keys << 1 | indexed)
+    (low, offsets), high = arrays.from_binary(questions["low"], np.uint32), _from_deltas(questions["high"]) << LOW_BITS
+    origin, (counts, _) = high.min(), arrays.from_varints(questions["repeats"])
+    keys = np.repeat((high - origin).astype(np.uint32), counts) | low >> TAG_BITS
+    ordered = np.sort(keys << 1 | low & 1)
     again = ordered[1:][ordered[1:] ^ ordered[:-1] < 2]
     repeats = arrays.runs(again >> 1)
     lasts = again[repeats[1:] - 1]
     useful, totals = lasts[lasts & 1 == 1] >> 1, np.diff(repeats)[lasts & 1 == 1] + 1
     sieve = _sieve(useful)
-    likely = np.flatnonzero(sieve[keys & len(sieve) - 1])
+    likely = np.flatnonzero(sieve.take(keys & len(sieve) - 1))
     which, at = _found(keys[likely], useful)
     edges = np.searchsorted(likely[which], offsets)
     rows = np.flatnonzero(np.diff(edges))
     edges = np.append(edges[rows], len(at))
-    return pa.table(
-        {
-            "block": questions["block"].take(rows),
-            "keys": _to_deltas(useful[at] << 1, edges),
-            "totals": arrays.to_varints(totals[at], edges),
-        }
-    )
-
-
-def _described(block: pa.Table, answers: pa.Table, budget: EditBudget, bits: int) -> pa.Table:
-    texts, line_ids = arrays.whole(block["line"]), arrays.numbers(block["line_id"])
-    useful, first = np.unique(_from_deltas(answers["keys"])[0], return_index=True)
-    sieve = _sieve(useful)
-    likely = [tagged[sieve[tagged >> LINE_BITS + 1 & len(sieve) - 1]] for tagged in _tagged_keys(texts, budget, bits)]
-    keys, lines, anchors = _distinct_keys(np.concatenate(likely))
-    which, at = _found(keys, useful)
-    totals = arrays.from_varints(answers["totals"])[0][first[at]]
-    keys, lines, anchors, is_common = keys[which], lines[which], anchors[which], totals > CROWDED_LINES
-
-    symbols, offsets = symbols_of(texts)
-    lengths = np.diff(offsets)
-    needed = budget.segments(lengths) - budget.of(lengths)
-    n_common = np.bincount(lines[is_common], minlength=len(texts))
-    common_anchors = np.bincount(lines[is_common], anchors[is_common], len(texts)).astype(np.int64)
+    answers = {
+        "block": questions["block"].take(rows),
+        "keys": _to_deltas(useful[at].astype(np.int64) + origin, edges),
+        "tags": arrays.to_binary(low[likely[which]].astype(np.uint16) & (1 << TAG_BITS) - 1, edges),
+        "totals": arrays.to_varints(totals[at], edges),
+    }
+    carried = questions.select(["block", "profiles"]).drop_null()
+    return pa.concat_tables([pa.table(answers), carried], promote_options="default")
+
+
+def _described(answers: pa.Table) -> pa.Table:
+    profiles, found = _expanded(answers["profiles"].drop_null()[0].as_py()), answers.drop("profiles").drop_null()
+    keys, totals = _from_deltas(found["keys"]), arrays.from_varints(found["totals"])[0]
+    lines, anchors = np.divmod(arrays.from_binary(found["tags"], np.uint16)[0], 2)
+    line_ids, lengths, needed = profiles["line_id"], profiles["length"], profiles["needed"]
+
+    is_common = totals > CROWDED_LINES
+    n_common = np.bincount(lines[is_common], minlength=len(profiles))
+    common_anchors = np.bincount(lines[is_common & (anchors > 0)], minlength=len(profiles))
     is_crowded = n_common * CHARS_PER_KEY >= CROWDED_SHARE * lengths
     is_crowded |= common_anchors >= np.maximum(needed // 2, CROWDED_ANCHORS)
-    families = np.full(len(texts), np.iinfo(np.int64).max)
+    families = np.full(len(profiles), np.iinfo(np.int64).max)
     np.minimum.at(families, lines[is_common], keys[is_common])
     crowded = pa.StructArray.from_arrays([line_ids[is_crowded], families[is_crowded]], ["line_id", "family"])
 
@@ -223,11 +231,9 @@ def _described(block: pa.Table, answers: pa.Table, budget: EditBudget, bits: int
     anchors[is_common & is_granted[lines]] = 0
     needed -= common_anchors * is_granted
     shared = np.rec.fromarrays([keys, lines, anchors, (totals - 1) // OFFERS_PER_TILE + 1], SHARED)
-    turns, counts = arrays.numbers(block["turn"]), histograms(symbols, offsets)
-    profiles = np.rec.fromarrays([line_ids, line_ids, turns, lengths, needed, counts], PROFILE)
     return pa.table(
         {
-            "block": block["block"][:1],
+            "block": answers["block"][:1],
             "shared": [shared.tobytes()],
             "profiles": [profiles.tobytes()],
             "n_keys": [len(shared)],

@@ -18,17 +18,17 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
 from starloom.llm.counting import count_keys, read_counts
-from starloom.llm.documents import from_lines, has_words, identity, lines_of, remove_lines, type_of
+from starloom.llm.documents import WORD, identity, remove_lines, type_of
 from starloom.llm.edit_distance import Texts
-from starloom.llm.line_candidates import candidate_pairs, in_blocks, shared_keys
+from starloom.llm.line_candidates import candidate_pairs, shared_keys
 from starloom.llm.line_segments import EditBudget
 from starloom.operators.aggregates import stack, sum_where
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, matching
 from starloom.operators.ordering import Ranges, store_with_running_total
 from starloom.scratch import materialize, materialize_numbered, stores_only_its_result
 
@@ -71,17 +71,65 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, pe
     if per_chars <= max_edits:
         raise ValueError("per_chars must be greater than max_edits")
     budget = EditBudget(max_edits, per_chars)
-    suspects = _lines_that_share_keys(docs, budget, min_length)
-    firsts = suspects.groupBy("digest").agg(F.min("place").alias("first"), F.first("keys").alias("keys"))
-    firsts = materialize_numbered(firsts, "line_id")
-    copies = lookup(suspects.select("digest", "place"), firsts.select("digest", "first"), "digest")
-    exact = materialize(copies.filter(F.col("place") != F.col("first")).select("place"), "copies")
-    short = _near_repeats(_with_text(firsts.filter(F.size("keys") > 0), docs), budget)
-    near = short.union(_long_near_repeats(docs, exact, budget, min_length))
+    lines = _distinct_lines(docs, budget, min_length)
+    exact = lines.filter(F.isnull("length")).select("place")
+    short, long = (
+        lines.filter(fits).select("line_id", "place", "length", F.col(name).alias("line"))
+        for name, fits in _kinds_of_line(budget, min_length).items()
+    )
+    near = _near_repeats(_with_shared_keys(short, budget), budget).union(_long_near_repeats(long, budget))
     repeats = exact.withColumn("exact", F.lit(True)).union(near.withColumn("exact", F.lit(False))).distinct()
     return repeats.select("place.document", "place.document.doc_id", "place.line_no", "exact")
 
 
+def _kinds_of_line(budget: EditBudget, min_length: int) -> dict[str, Column]:
+    """Whether a line can be in a pair that is allowed the least edits, and in one that is allowed more."""
+    length = F.col("length")
+    shortest_long = max(min_length, budget.shortest_partner)
+    return {"short": length.between(min_length, budget.grows_at - 1), "long": length >= shortest_long}
+
+
+def _distinct_lines(docs: DataFrame, budget: EditBudget, min_length: int) -> DataFrame:
+    """Store the ``place`` of each copy of an earlier line, and the first lines that are long enough to be near another.
+
+    Only the latter have a ``length``. Their text is in a column for each kind, so one is read without the other.
+    """
+    texts = docs.select(identity(), "text")
+    schema = f"place struct<document:{type_of(texts, 'document')},line_no:int>, line string, length int"
+    route = F.when(F.isnull("line"), F.xxhash64("place")).otherwise(F.xxhash64("line"))
+    equals = Window.partitionBy("route", "line").orderBy("place")
+    ranks = {"rank": F.rank().over(equals), "number": F.row_number().over(equals)}
+    lines = texts.mapInArrow(_split_lines, schema).withColumn("route", route).withColumns(ranks)
+    lines = lines.withColumn("length", F.when(F.col("rank") == 1, F.col("length")))
+    lines = lines.filter(F.isnull("length") | (F.col("number") == 1) & (F.col("length") >= min_length))
+    kinds = (F.when(fits, F.col("line")).alias(name) for name, fits in _kinds_of_line(budget, min_length).items())
+    numbered = lines.select(F.monotonically_increasing_id().alias("line_id"), "place", "length", *kinds)
+    return materialize(numbered, "lines", "zstd")
+
+
+def _split_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that have a word. Those equal to an earlier one of their batch are null, so no line is very common."""
+    for batch in arrays.bounded_slices(batches, "text"):
+        pieces = pc.split_pattern(batch["text"].fill_null(""), "\n")
+        lines, sizes = pieces.flatten(), arrays.numbers(pc.list_value_length(pieces))
+        worded = np.flatnonzero(arrays.numbers(pc.match_substring_regex(lines, WORD.rstrip("+"))))
+        owners, numbers = arrays.owners(arrays.offsets_of(sizes))[worded], arrays.spans(0, sizes)[worded]
+        turns = _ranks(batch["document"])[owners] << 32 | numbers
+        distinct = lines.dictionary_encode()
+        which, firsts = arrays.numbers(distinct.indices)[worded], np.full(len(lines), np.iinfo(np.int64).max)
+        np.minimum.at(firsts, which, turns)
+        lines = distinct.dictionary.take(pa.array(which, mask=turns > firsts[which]))
+        parts = [batch["document"].take(owners), numbers.astype(np.int32)]
+        place = pa.StructArray.from_arrays(parts, ["document", "line_no"])
+        yield pa.record_batch({"place": place, "line": lines, "length": pc.utf8_length(lines)})
+
+
+def _ranks(documents: pa.StructArray) -> np.ndarray:
+    """Numbers that are ordered, and equal, as the documents' identities are."""
+    parts = [arrays.numbers(part.cast(pa.int64()).fill_null(0)) for part in documents.flatten()]
+    return np.unique(np.column_stack(parts), axis=0, return_inverse=True)[1].ravel()
+
+
 def _probes(max_edits: int) -> list[tuple[int, int, int]]:
     """How much shorter the indexed line is, which of its segments is sought, and how far that may have moved.
 
@@ -104,87 +152,46 @@ def _probe_key(shorter: int, segment: int, shift: int, segments: int) -> Column:
 
 
 @stores_only_its_result
-def _lines_that_share_keys(docs: DataFrame, budget: EditBudget, min_length: int) -> DataFrame:
-    """A row for each line that has a copy, or is short and has buckets with others in them, with their ``keys``.
+def _with_shared_keys(lines: DataFrame, budget: EditBudget) -> DataFrame:
+    """Those of the distinct, short ``lines`` that have buckets with others in them, with their ``keys``.
 
-    Most lines have neither. They are sorted out by their hashes, before any text is shuffled.
+    Most lines have none. They are sorted out by their hashes, before any text goes to a bucket.
     """
-    probes = _probes(budget.edits)
-    lines = docs.select(identity(), "text").select("document", F.posexplode(lines_of()).alias("line_no", "line"))
-    lines = lines.filter(has_words("line")).withColumn("length", F.length("line").cast("long"))
-    whole = F.xxhash64("line")
-    with_probes = F.array(whole, *(_probe_key(*probe, budget.edits + 1) for probe in probes))
-    is_short = F.col("length").between(min_length, budget.grows_at - 1)
-    hashed = lines.select(
-        F.struct(
-            F.struct("document", "line_no").alias("place"),
-            F.xxhash64("length", "line").alias("check"),
-            F.when(is_short, with_probes).otherwise(F.array(whole)).alias("hashes"),
-        ).alias("line")
-    )
-    block_schema = f"lines array<{type_of(hashed, 'line')}>, n_keys long"
-    blocks = materialize_numbered(hashed.select("line.*").mapInArrow(_to_blocks, block_schema), "block")
+    hashes = F.array(*(_probe_key(*probe, budget.edits + 1) for probe in _probes(budget.edits))).alias("hashes")
+    blocks = lines.select("line_id", hashes).mapInArrow(_to_blocks, "line_ids binary, hashes binary, n_keys long")
+    blocks = materialize_numbered(blocks, "block")
     key_count = blocks.agg(F.sum("n_keys")).first()[0] or 0
-    counts = count_keys(blocks, lambda block: (_keys(block, budget)[1], True), key_count)
+    counts = count_keys(blocks, lambda block: (arrays.from_binary(block["hashes"], np.uint64)[0], True), key_count)
 
     def sharing(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _sharing_lines(block, answers, budget)
 
-    place_type = hashed.schema["line"].dataType["place"].dataType.simpleString()
-    schema = f"place {place_type}, digest binary, keys array<struct<key:long,indexed:boolean>>"
-    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(sharing, schema)
+    schema = "line_id long, keys array<struct<key:long,indexed:boolean>>"
+    return lines.join(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(sharing, schema), "line_id")
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for many lines, with how many keys they have."""
-    while parts := [batch.to_struct_array() for batch in islice(batches, BATCHES_PER_BLOCK)]:
-        lines = pa.concat_arrays(parts)
-        n_keys = len(lines.field("hashes").flatten())
-        yield pa.record_batch({"lines": arrays.to_lists(lines, [0, len(lines)]), "n_keys": [n_keys]})
-
-
-def _keys(block: pa.RecordBatch | pa.Table, budget: EditBudget) -> tuple[np.ndarray, ...]:
-    """The line and hash of each key, and whether it is indexed."""
-    lines = arrays.whole(block["lines"]).flatten()
-    hashes, offsets = arrays.from_lists(lines.field("hashes"))
-    own = np.array([False, *(shorter == shift == 0 for shorter, _, shift in _probes(budget.edits))])
-    return arrays.owners(offsets), hashes.view(np.uint64), own[arrays.spans(0, np.diff(offsets))]
+    while parts := list(islice(batches, BATCHES_PER_BLOCK)):
+        lines = pa.Table.from_batches(parts)
+        line_ids, hashes = arrays.numbers(lines["line_id"]), arrays.from_lists(lines["hashes"])[0]
+        yield pa.record_batch({"line_ids": [line_ids.tobytes()], "hashes": [hashes.tobytes()], "n_keys": [len(hashes)]})
 
 
 def _sharing_lines(block: pa.Table, answers: pa.Table, budget: EditBudget) -> pa.Table:
-    """Each line's first hash is that of the whole line, so a key with a greater count is in a different line."""
-    lines = arrays.whole(block["lines"]).flatten()
-    owners, hashes, indexed = _keys(block, budget)
-    wholes = arrays.from_lists(lines.field("hashes"))[1][:-1]
+    line_ids = arrays.from_binary(block["line_ids"], np.int64)[0]
+    hashes = arrays.from_binary(block["hashes"], np.uint64)[0]
+    own = [shorter == shift == 0 for shorter, _, shift in _probes(budget.edits)]
+    owners, indexed = np.repeat(np.arange(len(line_ids)), len(own)), np.tile(own, len(line_ids))
     key_at, _, totals = read_counts(hashes, answers)
-    counts = totals[key_at]
-    copies = counts[wholes]
-    shared = np.flatnonzero(counts > copies[owners])
+    shared = np.flatnonzero(totals[key_at] > 1)
     # A line that repeats itself has a key many times. It is listed once for each role, in the order of the lines.
     entries = owners[shared] << 32 | key_at[shared].astype(np.int64) << 1 | indexed[shared]
     shared = shared[np.unique(entries, return_index=True)[1]]
-    n_shared = np.bincount(owners[shared], minlength=len(lines))
+    n_shared = np.bincount(owners[shared], minlength=len(line_ids))
     keys = pa.StructArray.from_arrays([hashes[shared].view(np.int64), indexed[shared]], ["key", "indexed"])
-    digests = np.column_stack([hashes[wholes].view(np.int64), arrays.numbers(lines.field("check"))])
-    described = {
-        "place": lines.field("place"),
-        "digest": arrays.to_binary(digests.ravel(), 2 * np.arange(len(lines) + 1)),
-        "keys": arrays.to_lists(keys, arrays.offsets_of(n_shared)),
-    }
-    return pa.table(described).filter((copies > 1) | (n_shared > 0))
-
-
-def _with_text(firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Store distinct lines with their text, taken from where they first occur."""
-    wanted = F.collect_list(F.struct("line_id", F.col("first").alias("place"), "keys")).alias("wanted")
-    by_document = firsts.groupBy(F.col("first.document").alias("document")).agg(wanted)
-    found = lookup(docs.select(identity(), "text"), by_document, "document", "inner")
-
-    def filled(texts: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("line", texts[line["place"]["line_no"]]))
-
-    lines = found.select(F.inline(from_lines("text", filled))).dropDuplicates(["line_id"])
-    return materialize(lines.withColumn("length", F.length("line")), "candidates")
+    described = {"line_id": line_ids, "keys": arrays.to_lists(keys, arrays.offsets_of(n_shared))}
+    return pa.table(described).filter(n_shared > 0)
 
 
 @stores_only_its_result
@@ -205,23 +212,14 @@ def _near_repeats(lines: DataFrame, budget: EditBudget) -> DataFrame:
 
 
 @stores_only_its_result
-def _long_near_repeats(docs: DataFrame, copies: DataFrame, budget: EditBudget, min_length: int) -> DataFrame:
-    """The ``place`` of each line but ``copies`` that is near an earlier one, where either is allowed extra edits."""
-    copied = copies.groupBy("place.document").agg(F.collect_set("place.line_no").alias("copied"))
-    texts = docs.select(identity(), "text").dropDuplicates(["document"]).join(copied, "document", "left")
-
-    def originals(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("copied", F.array()))
-        return F.transform(numbers, lambda number: F.struct(number.alias("line_no"), lines[number].alias("line")))
-
-    lines = texts.select("document", F.inline(from_lines("text", originals))).withColumn("length", F.length("line"))
-    lines = lines.filter((F.col("length") >= max(min_length, budget.shortest_partner)) & has_words("line"))
-    turn = F.coalesce("document.doc_id", F.lit(np.iinfo(np.int64).max)).alias("turn")
-    lines = in_blocks(lines.select(F.struct("document", "line_no").alias("place"), turn, "line", "length"))
+def _long_near_repeats(lines: DataFrame, budget: EditBudget) -> DataFrame:
+    """The ``place`` of each of the distinct ``lines`` that is near an earlier one, where either has extra edits."""
     if lines.isEmpty():
         return lines.select("place")
-    shared = shared_keys(lines, budget)
-    crowded = materialize(lines.join(shared.select(F.inline("crowded")), "line_id"), "crowded")
+    turn = F.coalesce("place.document.doc_id", F.lit(np.iinfo(np.int64).max))
+    shared = shared_keys(lines.withColumn("turn", turn), budget)
+    families = materialize(shared.select("block", F.inline("crowded")), "families")
+    crowded = materialize(matching(lines, families, "line_id").join(families, "line_id"), "crowded")
     crowded = _in_packs(crowded, "family", "length", "line_id")
     settled = _among_neighbours(crowded, budget)
     packed = crowded.drop("place").join(settled, "line_id", "left").withColumn("open", F.isnull("place"))
@@ -242,7 +240,7 @@ def _with_partners(pairs: DataFrame, lines: DataFrame, crowded: DataFrame, budge
     seats = materialize(asking.unionByName(offered, allowMissingColumns=True), "seats")
     batch_count = (seats.agg(F.sum(size)).first()[0] or 0) // (TILES_PER_BATCH * TILE_CHARS) + 1
     batch = F.pmod(F.coalesce("asks", "offers"), F.lit(batch_count))
-    return _verified_in_roles(seats.withColumn("batch", batch), lines, budget)
+    return _verified_in_roles(seats.withColumn("batch", batch), matching(lines, seats, "line_id"), budget)
 
 
 def _weight() -> Column:

@@ -2,11 +2,12 @@
 
 The longer line is cut into more segments than it has edits, so the surplus is whole in the other line. Seeking
 each segment at each shift and length would take probes by the cube of the edits. Instead a segment stands for its
-anchor, the substring of fixed size with the least hash, and a line probes only with the substrings that could be
+anchor, a substring of fixed size with the least rank, and a line probes only with the substrings that could be
 a segment's anchor. A key also holds a coarse length and position; anchors are listed under all within their reach.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ import pyarrow.compute as pc
 from starloom.llm import arrays
 
 ANCHOR_CHARS = 14
+WORD_CHARS, RANK_CHARS = 8, 4
+WIDEST_WINDOW = 127
 EDITS_PER_SPARE_SEGMENT = 9
 CELL_BUDGETS = 4
 BEYOND_ANY_LINE = 1 << 31
@@ -74,72 +77,100 @@ def anchor_keys(lines: pa.Array, budget: EditBudget) -> tuple[np.ndarray, np.nda
     if not len(chosen):
         return chosen, np.zeros(0, np.uint64), np.zeros(0, bool)
     lengths, size = lengths[chosen], min(ANCHOR_CHARS, int(budget.shortest_segment(0)))
-    offsets = arrays.offsets_of(lengths)
-    hashes = _substring_hashes("".join(lines.take(chosen).to_pylist()), size)
-
-    # Of equal hashes the first ranks lowest. Substrings that run over the end of their line rank 0 and are left out.
-    ranks = hashes >> 32 << 32
-    ranks |= np.arange(1, len(hashes) + 1, dtype=np.uint64)
-    ranks[arrays.spans(offsets[1:] - size + 1, np.full(len(lengths), size - 1))] = 0
-    anchors = _anchors(ranks, offsets, size, budget)
-    is_probe = _least_in_a_window(ranks, budget.shortest_segment(lengths) - size + 1, lengths)
-    is_probe[anchors] = False
+    symbols, offsets = symbols_of(lines.take(chosen))
+    words = _words(symbols, min(size, WORD_CHARS))
+
+    # Of equal ranks the first is the least. Substrings that run over the end of their line rank 0 and are left out.
+    ranks = _ranks(words, len(symbols), size, int(budget.shortest_segment(BEYOND_ANY_LINE)) - size + 1)
+    ranks[offsets[1:, None] - np.arange(1, size)] = 0
+    windows = np.minimum(budget.shortest_segment(lengths) - size + 1, WIDEST_WINDOW).astype(np.uint8)
+    line, anchors = _anchors(ranks, offsets, windows, budget)
+    is_probe = _least_in_a_window(ranks, windows, lengths)
     probes = np.flatnonzero(is_probe)
+    is_probe[anchors] = False
 
-    def placed(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The line, and twice the distance from its middle, which an edit changes by one at most."""
-        line = arrays.owners(np.searchsorted(at, offsets))
-        return line, 2 * at - (offsets[:-1] + offsets[1:])[line]
+    def contents(at: np.ndarray) -> np.ndarray:
+        hashes = words.take(at) * arrays.GOLDEN
+        hashes ^= hashes >> 32
+        hashes += words[max(size - WORD_CHARS, 0) :].take(at)
+        return hashes
 
-    widths = CELL_BUDGETS * budget.of(LENGTH_CLASSES)
+    # A position is twice the distance from the line's middle, which an edit changes by one at most.
+    widths, middles = CELL_BUDGETS * budget.of(LENGTH_CLASSES), offsets[:-1] + offsets[1:]
     own_class, edits = np.searchsorted(LENGTH_CLASSES, lengths), budget.of(lengths)
-    probing, position = placed(probes)
-    sought = _keys(hashes[probes], own_class[probing], position // widths[own_class][probing])
-
-    line, position = placed(anchors)
-    anchor, length_class = _each_between(np.searchsorted(LENGTH_CLASSES, lengths - edits)[line], own_class[line])
-    position, reach, width = position[anchor], edits[line[anchor]], widths[length_class]
-    listing, cell = _each_between((position - reach) // width, (position + reach) // width)
-    listed = _keys(hashes[anchors[anchor[listing]]], length_class[listing], cell)
-
-    owners = chosen[np.concatenate([line[anchor[listing]], probing])]
-    return owners, np.concatenate([listed, sought]), np.arange(len(owners)) < len(listed)
-
-
-def _substring_hashes(text: str, size: int) -> np.ndarray:
-    """A hash of the ``size`` code points from each position on, made from the hashes of two shorter substrings."""
-    hashes, covered = np.frombuffer((text + " " * (size - 1)).encode("utf-32-le"), np.uint32) * arrays.GOLDEN, 1
-    while step := min(covered, size - covered):
-        joined = hashes[:-step] * (arrays.mix(np.array([covered], np.uint64)) | 1)
-        joined += hashes[step:]
-        hashes, covered = joined, covered + step
-    return hashes
+    n_probes = np.diff(np.searchsorted(probes, offsets))
+    probing, middle, probe_class = (np.repeat(values, n_probes) for values in (chosen, middles, own_class))
+    sought = _keys(contents(probes), probe_class, _cells(2 * probes - middle, widths.take(probe_class)))
+
+    # An anchor is one of its line's probes, so only the other classes and cells within its reach are left to list.
+    position, reach, content = 2 * anchors - middles[line], edits[line], contents(anchors)
+    n_lower = own_class - np.searchsorted(LENGTH_CLASSES, lengths - edits)
+    owners, keys = [probing], [sought]
+    for lower in range(n_lower.max() + 1):
+        anchor = np.flatnonzero(n_lower[line] >= lower)
+        length_class = own_class[line[anchor]] - lower
+        at, width = position[anchor], widths[length_class]
+        first, last = _cells(at - reach[anchor], width), _cells(at + reach[anchor], width)
+        if lower:
+            listing, cell = _each_between(first, last)
+        else:
+            listing = np.flatnonzero(first < last)
+            cell = (first + last - _cells(at, width))[listing]
+        owners.append(chosen[line[anchor[listing]]])
+        keys.append(_keys(content[anchor[listing]], length_class[listing], cell))
+    owners = np.concatenate(owners)
+    return owners, np.concatenate(keys), np.append(~is_probe[probes], np.ones(len(owners) - len(probes), bool))
+
+
+def _words(symbols: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` symbols from each position on as one number, also for some positions past the end."""
+    padded = np.append(symbols, np.zeros(ANCHOR_CHARS + WORD_CHARS, np.uint8))
+    words = np.ndarray(len(symbols) + ANCHOR_CHARS, "<u8", padded, strides=1).copy()
+    return words if size == WORD_CHARS else words & (1 << 8 * size) - 1
+
+
+def _ranks(words: np.ndarray, count: int, size: int, window: int) -> np.ndarray:
+    """Rank each substring by the least hash of its short pieces that start at multiples of ``window``.
+
+    Such a piece makes one substring the least for several windows on end, so there are fewer probes than with a hash
+    of the whole substring (the mod-minimizer of Groot Koerkamp and Pibiri, WABI 2024).
+    """
+    pieces = words.astype(np.uint32) * np.uint32(arrays.GOLDEN >> 32)
+    return reduce(np.minimum, (pieces[at : at + count] for at in range(0, max(size - RANK_CHARS, 0) + 1, window))) | 1
 
 
-def _anchors(ranks: np.ndarray, offsets: np.ndarray, size: int, budget: EditBudget) -> np.ndarray:
-    """Where the least substring of each segment starts."""
+def _anchors(ranks: np.ndarray, offsets: np.ndarray, windows: np.ndarray, budget: EditBudget) -> tuple[np.ndarray, ...]:
+    """The line of each segment, and where the least substring of its first window starts."""
     lengths = np.diff(offsets)
     segments = budget.segments(lengths)
-    line, number = arrays.owners(arrays.offsets_of(segments)), arrays.spans(0, segments)
-    start, end = (offsets[line] + lengths[line] * edge // segments[line] for edge in (number, number + 1))
-    least = np.minimum.reduceat(np.append(ranks, np.uint64(0)), np.column_stack([start, end - size + 1]).ravel())
-    return least[::2].astype(np.uint32).astype(np.int64) - 1
+    line = arrays.owners(arrays.offsets_of(segments))
+    starts, window = offsets[line] + lengths[line] * arrays.spans(0, segments) // segments[line], windows[line]
+    least, shift = ranks[starts], np.zeros(len(starts), np.uint8)
+    for step in range(1, int(windows.max())):
+        rank = ranks[step:].take(starts, mode="clip")
+        shift = np.maximum(shift, ((rank < least) & (step < window)) * np.uint8(step))
+        least = np.minimum(least, rank)
+    return line, starts + shift
 
 
 def _least_in_a_window(ranks: np.ndarray, windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Whether a rank is the least of as many in a row as its line's window. A narrower window only marks more."""
-    windows = np.minimum(windows, np.iinfo(np.int8).max).astype(np.uint8)
-    ahead, behind, run = ranks > 0, ranks > 0, (ranks > 0).astype(np.uint8)
+    ahead, behind, run = ranks > 0, ranks > 0, (ranks > 0).view(np.uint8)
     for step in range(1, int(windows.max())):
-        rises = ranks[:-step] < ranks[step:]
+        rises = ranks[:-step] <= ranks[step:]
         ahead[:-step] &= rises
         behind[step:] &= ~rises
         ahead[-step:] = behind[:step] = False
-        run += ahead
-        run += behind
+        run += ahead.view(np.uint8)
+        run += behind.view(np.uint8)
     return run >= np.repeat(windows, lengths)
 
 
+def _cells(positions: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """``positions // widths``, by a division that is as exact for numbers of this size and several times faster."""
+    return np.floor(positions / widths).astype(np.int64)
+
+
 def _each_between(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each whole number in some closed ranges: which range it is in, and the number."""
     counts = lasts - firsts + 1

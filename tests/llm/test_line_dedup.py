@@ -16,6 +16,7 @@ from starloom.llm import line_dedup
 from starloom.llm.edit_distance import Texts, within_edits
 from starloom.llm.line_dedup import dedup_lines, repeated_lines
 from starloom.llm.line_segments import EditBudget, anchor_keys
+from starloom.session import default_settings
 from tests.events import event_log
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_extras_intact, documents, prose, words
 from tests.support import tuples
@@ -217,7 +218,7 @@ def test_packed_lines_agree_with_comparing_all_pairs(spark, monkeypatch, tile_li
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.tuples(st.text("ab\0😀", max_size=12), st.text("ab\0😀", max_size=12), st.integers(0, 5)), min_size=4))
+@given(st.lists(st.tuples(*[st.text("ab\0😀", max_size=12)] * 2, st.integers(0, 5)), min_size=4))
 def test_pairs_aligned_side_by_side_agree_with_the_full_table(pairs):
     texts = Texts(pa.array(["ab" * 50 * (limit % 2) + text for *both, limit in pairs for text in both]))
     first, limits = 2 * np.arange(len(pairs)), np.array([limit for *_, limit in pairs])
@@ -225,3 +226,13 @@ def test_pairs_aligned_side_by_side_agree_with_the_full_table(pairs):
 
     assert texts.within(first, first + 1, limits).tolist() == expected
     assert set(np.flatnonzero(expected)) <= set(texts.may_be_within(first, first + 1, limits))
+
+
+def test_the_whole_text_is_shuffled_only_once(spark, tmp_path):
+    # The lines are random letters, made up for the test.
+    generator = random.Random(4)
+    lines = ["".join(generator.choices("abcdefghijklmnopqrstuvwxyz ", k=1_000)) for _ in range(2_000)]
+    docs = documents(spark, enumerate([*lines, lines[0], f"X{lines[1]}"]))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), event_log(spark, tmp_path) as log:
+        assert tuples(repeated_lines(docs), "doc_id", "exact") == [(len(lines), True), (len(lines) + 1, False)]
+    assert log.bytes_shuffled < 3 * sum(map(len, lines))
