@@ -16,6 +16,7 @@ from starloom.llm import line_dedup
 from starloom.llm.edit_distance import Texts, within_edits
 from starloom.llm.line_dedup import dedup_lines, repeated_lines
 from starloom.llm.line_segments import EditBudget, anchor_keys
+from starloom.scratch import materialize
 from starloom.session import default_settings
 from tests.events import event_log
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_extras_intact, documents, prose, words
@@ -232,7 +233,7 @@ def test_the_whole_text_is_shuffled_only_once(spark, tmp_path):
     # The lines are random letters, made up for the test.
     generator = random.Random(4)
     lines = ["".join(generator.choices("abcdefghijklmnopqrstuvwxyz ", k=1_000)) for _ in range(2_000)]
-    docs = documents(spark, enumerate([*lines, lines[0], f"X{lines[1]}"]))
+    docs = materialize(documents(spark, enumerate([*lines, lines[0], f"X{lines[1]}"])), "documents")
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), event_log(spark, tmp_path) as log:
         assert tuples(repeated_lines(docs), "doc_id", "exact") == [(len(lines), True), (len(lines) + 1, False)]
     assert log.bytes_shuffled < 3 * sum(map(len, lines))
